@@ -4,10 +4,9 @@ Every record ends up in ``loaded_records``, with the row it became, or in ``reje
 the reason. Every file gets a line in ``file_ledger``, and is not loaded a second time.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions.periods import Moment
 from stockwright.operators import loading
 from stockwright.operators.groups import stacked
 from stockwright.operators.loading import CUSTOMER, EMPLOYEE, PRODUCT, REJECTED, accepted
@@ -66,16 +65,14 @@ _TARGETS = {
 }
 
 
-def open_store(
-    spark: SparkSession, data_dir: str, store_dir: str | None, landing_dir: str | None, run_time: Moment | None = None
-) -> Store:
-    """Open the store for a load. Live files are stamped by the clock, exported ones with a fixed time."""
-    return Store(spark, data_dir, store_dir, run_time or (None if landing_dir else LOAD_TIME))
+def default_run_time(landing_dir: str | None) -> str | None:
+    """Live files are stamped by the clock. Exported ones get a fixed time, so that a replay is repeatable."""
+    return None if landing_dir else LOAD_TIME
 
 
-def load_folder(store: Store, folder: str) -> None:
-    """Route and load the CSV and JSON files that are not in the ledger yet, in one step."""
-    files = new_files(store, folder, records.file_format().isNotNull())
+def load_folder(store: Store, folder: str, listing: DataFrame) -> None:
+    """Route and load the listed CSV and JSON files that are not in the ledger yet, in one step."""
+    files = new_files(store, folder, listing.where(records.file_format().isNotNull()))
     routed = staged(loading.route(records.file_records(files)).sortWithinPartitions("entity"))
 
     def judge_entity(entity: str) -> DataFrame:
@@ -86,9 +83,8 @@ def load_folder(store: Store, folder: str) -> None:
     store_files(store, files, judged, stored_name)
 
 
-def new_files(store: Store, folder: str, wanted: Column) -> DataFrame:
-    """Read the ``wanted`` files of the folder, apart from those in the ledger, which are not opened."""
-    listing = landing.list_files(store.spark, folder).where(wanted)
+def new_files(store: Store, folder: str, listing: DataFrame) -> DataFrame:
+    """Read the listed files, apart from those in the ledger, which are not opened."""
     return checkpointed(landing.read_files(listing.join(store.read(FILE_LEDGER), "delivery_id", "left_anti"), folder))
 
 

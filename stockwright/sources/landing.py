@@ -1,23 +1,27 @@
 """The landing folder, where CSV and JSON files wait to be loaded. Files are never moved or removed.
 
-A file can simply be dropped into the folder. Its modification time is then its time of receipt,
-and its id is a hash of its name, time and size, so a name that is used again is a new delivery.
+A file can simply be moved into the folder. Its modification time is then its time of receipt, and
+its id is a hash of its name, time and size, so a name that is used again is a new delivery.
 ``land`` instead writes deliveries that already have an id, under a label made of time, id and name.
 Other subfolders are left alone.
 
 Files are listed and read with Arrow's file systems inside tasks. Spark's own file sources skip
-empty files and names that start with an underscore, and both need a place in the ledger.
+empty files, names that start with an underscore and, in a stream, names that they have seen before;
+all of these need a place in the ledger.
 """
 
 import os
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from stockwright.sources.records import ORIGIN
 from stockwright.staging import parallelism
@@ -27,7 +31,9 @@ _LABEL = r"(?s)\A(\d{4}-\d\d-\d\d \d\d:\d\d:[\d.]+)_(-?\d+)_(.*)"
 _LABEL_BREAK = "/~"
 _NAME_LENGTH = 200
 
-_LISTING = pa.schema([("name", pa.string()), ("size", pa.int64()), ("modified_at", pa.timestamp("us"))])
+_LISTING = "name string, size bigint, modified_at timestamp_ntz"
+_ARROW_LISTING = pa.schema([("name", pa.string()), ("size", pa.int64()), ("modified_at", pa.timestamp("us"))])
+_BATCH_FILES = 10_000
 _BATCH_BYTES = 16 << 20
 
 
@@ -41,36 +47,77 @@ def land(deliveries: DataFrame, folder: str) -> None:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the ``name`` and ``size`` of each landed file with its origin, without opening any."""
-    listing = spark.range(1, numPartitions=1).mapInArrow(
-        partial(_list_files, _absolute(folder)), "name string, size bigint, modified_at timestamp_ntz"
-    )
+    """Return the ``name`` and the origin of each landed file, without opening any."""
+    location = _absolute(folder)
+    return _with_origin(spark.range(1, numPartitions=1).mapInArrow(lambda _: _listing(location), _LISTING))
+
+
+def watch(spark: SparkSession, folder: str) -> DataFrame:
+    """Return ``list_files`` as a stream, which has a batch whenever the folder has changed.
+
+    The batch lists all files; the ledger of loaded files tells which of them are new.
+    """
+    spark.dataSource.register(LandingFolder)
+    return _with_origin(spark.readStream.load(_absolute(folder), LandingFolder.name()))
+
+
+def read_files(listing: DataFrame, folder: str) -> DataFrame:
+    """Turn listed files into deliveries by reading their payloads, spread over the cluster."""
+    spread = listing.select(*ORIGIN, "name").repartition(parallelism(listing.sparkSession), "name")
+    schema = f"{spread.schema.toDDL()}, payload binary"
+    return spread.mapInArrow(partial(_read_files, _absolute(folder)), schema).drop("name")
+
+
+class LandingFolder(DataSource):
+    """The streaming source behind ``watch``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "landing_folder"
+
+    def schema(self) -> str:
+        return _LISTING
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _FolderChanges(self.options["path"])
+
+
+class _FolderChanges(DataSourceStreamReader):
+    """An offset sums up the folder's listing, so it stays small however many files there are."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def initialOffset(self) -> dict:
+        return {"files": 0, "checksum": 0}
+
+    def latestOffset(self) -> dict:
+        offset = self.initialOffset()
+        for entry in _walk(self.folder):
+            offset["files"] += 1
+            offset["checksum"] += zlib.crc32(repr(entry).encode())
+        return offset
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(self.folder)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        return _listing(partition.value)
+
+
+def _with_origin(listing: DataFrame) -> DataFrame:
     label = F.try_url_decode(F.replace("name", F.lit(_LABEL_BREAK), F.lit("")))
     received_at = F.regexp_extract(label, _LABEL, 1).try_cast("timestamp_ntz")
     delivery_id = F.regexp_extract(label, _LABEL, 2).try_cast("bigint")
     labelled = received_at.isNotNull() & delivery_id.isNotNull()
     return listing.where(labelled | ~F.col("name").contains("/")).select(
         "name",
-        "size",
         F.when(labelled, delivery_id).otherwise(F.xxhash64("name", "modified_at", "size")).alias("delivery_id"),
         F.when(labelled, received_at).otherwise(F.col("modified_at")).alias("received_at"),
         F.when(labelled, F.regexp_extract(label, _LABEL, 3)).otherwise(F.col("name")).alias("source_name"),
     )
 
 
-def read_files(listing: DataFrame, folder: str) -> DataFrame:
-    """Turn rows of ``list_files`` into deliveries by reading their payloads, spread over the cluster."""
-    spread = listing.select(*ORIGIN, "name").repartition(parallelism(listing.sparkSession), "name")
-    schema = f"{spread.schema.toDDL()}, payload binary"
-    return spread.mapInArrow(partial(_read_files, _absolute(folder)), schema).drop("name")
-
-
-def watch(spark: SparkSession, folder: str) -> DataFrame:
-    """Return a stream that has a batch whenever files have landed. It does not open them."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return spark.readStream.load(folder, "binaryFile", schema, recursiveFileLookup=True).select("path")
-
-
 def _absolute(folder: str) -> str:
     """Resolve a local path here, because tasks have another working directory."""
     location = str(folder).removeprefix("file://").removeprefix("file:")
@@ -83,6 +130,23 @@ def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1).rstrip("/"))
 
 
+def _walk(folder: str) -> Iterator[dict]:
+    files, root = _open_folder(folder)
+    pending = [root]
+    while pending:
+        for entry in files.get_file_info(fs.FileSelector(pending.pop(), allow_not_found=True)):
+            if entry.is_file:
+                yield {"name": entry.path[len(root) + 1 :], "size": entry.size, "modified_at": entry.mtime_ns // 1000}
+            elif len(entry.base_name) >= _NAME_LENGTH:
+                pending.append(entry.path)
+
+
+def _listing(folder: str) -> Iterator[pa.RecordBatch]:
+    entries = _walk(folder)
+    while batch := list(islice(entries, _BATCH_FILES)):
+        yield pa.RecordBatch.from_pylist(batch, _ARROW_LISTING)
+
+
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = _open_folder(folder)
     for batch in batches:
@@ -99,24 +163,6 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield batch.select(["name"])
 
 
-def _list_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = _open_folder(folder)
-
-    def walk(path: str) -> Iterator[fs.FileInfo]:
-        for entry in files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-            if entry.is_file:
-                yield entry
-            elif len(entry.base_name) >= _NAME_LENGTH:
-                yield from walk(entry.path)
-
-    for _ in batches:
-        found = [
-            {"name": entry.path[len(root) + 1 :], "size": entry.size, "modified_at": entry.mtime_ns // 1000}
-            for entry in walk(root)
-        ]
-        yield from pa.Table.from_pylist(found, _LISTING).to_batches(max_chunksize=10_000)
-
-
 def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = _open_folder(folder)
     for batch in batches:

@@ -88,7 +88,7 @@ def csv_rows(deliveries: DataFrame) -> DataFrame:
 
 def csv_cells(row: Column) -> Column:
     """Split a raw row into cells and unquote them."""
-    cells = F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    cells = F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(f",({_CELL})"), 1)
     return F.when(row.contains('"'), F.transform(cells, _unquoted)).otherwise(F.split(row, ","))
 
 

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from stockwright.schema import Table
 from stockwright.sources.folders import Folder
 from stockwright.staging import in_background, new_folder, parallelism
 
+_PATCH = "-patch"
 _REMOVED = "_removed"
 
 
@@ -30,13 +32,12 @@ _REMOVED = "_removed"
 class _Contents:
     """What a table currently consists of.
 
-    ``parts`` are folders below the store, one per write or, for a partitioned table, one per write
-    and partition. The rows in ``patch`` take the place of all other rows with their keys.
+    ``parts`` are folders below the store, in the order of writing: one per write or, for a partitioned
+    table, one per write and partition. The rows of a patch take the place of earlier rows with their keys.
     """
 
     with_export: bool = False
     parts: Sequence[str] = ()
-    patch: str | None = None
     last_identity: int = 0
 
 
@@ -66,17 +67,15 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """Return the table as it is now, with its declared schema. Later writes do not affect it."""
         contents = self._contents(table)
-        pieces = self._read_parts(table, contents.parts)
-        if contents.with_export:
-            pieces.append(self.read_export(table))
-        if not pieces:
-            pieces.append(table.conform(self.spark.range(0).select().limit(0), self.run_time))
-        rows = reduce(DataFrame.unionByName, pieces)
-        if contents.patch:
-            patch = self._read_patch(table, contents.patch)
-            written = patch.where(~F.col(_REMOVED)).drop(_REMOVED)
-            rows = rows.join(patch, list(table.key), "left_anti").unionByName(written)
-        return rows.select(*table.columns) if contents.patch or table.partition else rows
+        pieces = [self.read_export(table)] if contents.with_export else []
+        for is_patch, parts in groupby(contents.parts, lambda part: part.endswith(_PATCH)):
+            if is_patch:
+                patch = self._read_patch(table, *parts)
+                kept = reduce(DataFrame.unionByName, pieces or [self._empty(table)])
+                pieces = [patch.where(~F.col(_REMOVED)).drop(_REMOVED), kept.join(patch, list(table.key), "left_anti")]
+            else:
+                pieces += self._read_parts(table, list(parts))
+        return reduce(DataFrame.unionByName, pieces or [self._empty(table)])
 
     def read_export(self, table: Table) -> DataFrame:
         """Return the table as it was exported, before any job changed it."""
@@ -162,12 +161,12 @@ class Store:
             if removed is not None:
                 keys = removed.select(*table.key, F.lit(True).alias(_REMOVED))
                 patch = patch.unionByName(keys, allowMissingColumns=True)
-            if old.patch:
-                earlier = self._read_patch(table, old.patch).join(patch, list(table.key), "left_anti")
-                patch = patch.unionByName(earlier)
-            part = _new_part(table)
-            patch.write.parquet(self.folder.path(part))
-            return replace(old, patch=part)
+            parts = list(old.parts)
+            if parts and parts[-1].endswith(_PATCH):
+                patch = patch.unionByName(self._read_patch(table, parts.pop()).join(patch, list(table.key), "left_anti"))
+            parts.append(_new_part(table) + _PATCH)
+            patch.write.parquet(self.folder.path(parts[-1]))
+            return replace(old, parts=parts)
 
         self._start(table, write)
 
@@ -192,14 +191,18 @@ class Store:
         return [f"{part}/{name}" for name in self.folder.names(f"{part}/{table.partition}=*")]
 
     def _read_parts(self, table: Table, parts: Sequence[str]) -> list[DataFrame]:
-        by_root: dict[str | None, list[str]] = {}
-        for path in map(self.folder.path, parts):
-            by_root.setdefault(path.rpartition("/")[0] if table.partition else None, []).append(path)
+        paths = list(map(self.folder.path, parts))
+        if not table.partition:
+            return [self.spark.read.schema(table.ddl).parquet(*paths)]
         return [
-            self.spark.read.schema(table.ddl).options(**({"basePath": root} if root else {})).parquet(*paths)
-            for root, paths in by_root.items()
+            self.spark.read.schema(table.ddl).option("basePath", root).parquet(*partitions).selectExpr(*table.columns)
+            for root, partitions in groupby(paths, lambda path: path.rpartition("/")[0])
         ]
 
+    def _empty(self, table: Table) -> DataFrame:
+        columns = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
+        return self.spark.sql(f"SELECT {columns} WHERE false")
+
     def _read_patch(self, table: Table, part: str) -> DataFrame:
         return self.spark.read.schema(f"{table.ddl}, {_REMOVED} boolean").parquet(self.folder.path(part))
 

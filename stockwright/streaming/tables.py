@@ -11,7 +11,6 @@ from stockwright.plans.orders import apply_changes, logging_failure, start_summa
 from stockwright.plans.summaries import read_summaries
 from stockwright.schema import DELIVERIES, ID, MOMENT, ORDER_CHANGES, PRODUCT_REQUESTS, PRODUCTS, Table, plain_fields
 from stockwright.sources import landing, records
-from stockwright.sources.folders import Folder
 from stockwright.sources.store import Store
 from stockwright.staging import checkpointed
 from stockwright.streaming.service import Service
@@ -42,10 +41,9 @@ def stream_landing_load(
     interval: str | None = None,
 ) -> DataFrame:
     """Load each newly landed file exactly once, and return the records that have been loaded."""
-    store = loader.open_store(spark, data_dir, store_dir, landing_dir)
+    store = Store(spark, data_dir, store_dir, loader.default_run_time(landing_dir))
     folder = str(landing_dir or store.folder.path("landing"))
-    Folder(spark, folder).make()
-    service = Service(store, "landing", lambda announced, _: loader.load_folder(store, folder))
+    service = Service(store, "landing", lambda listing, _: loader.load_folder(store, folder, listing))
     arrivals = landing.watch(spark, folder)
     if landing_dir:
         service.run(arrivals, interval)
