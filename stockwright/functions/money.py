@@ -21,12 +21,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def exact_mean(total: Column, count: Column, places: int = 2) -> Column:
-    """Return ``total / count`` rounded to ``places``, or null if the count is zero.
+def mean_in_cents(total: Column, count: Column) -> Column:
+    """Return ``total / count`` rounded to cents, or null if the count is zero.
 
     Dividing wide decimals rounds to six places first, which turns 0.0049999 into 0.01. Cutting
-    the quotient off one place further down keeps exactly the digit that decides the rounding.
+    the quotient off after three places keeps exactly the digit that decides the rounding.
     """
-    step = F.lit(Decimal(1).scaleb(-places - 1))
-    steps = F.call_function("div", total, F.nullif(count, F.lit(0)) * step)
-    return F.round(steps * step, places)
+    thousandth = F.lit(Decimal("0.001"))
+    return cents(F.call_function("div", total, F.nullif(count, F.lit(0)) * thousandth) * thousandth)

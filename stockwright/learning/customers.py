@@ -51,8 +51,8 @@ def recommend_products(purchases: DataFrame, places: int) -> DataFrame:
     own_list = F.coalesce(F.col("category_id").cast("string"), F.lit("none"))
     on_lists = owned.withColumn("list", F.explode(F.array(own_list, F.lit("all"))))
 
-    buyers = on_lists.groupBy("list", "product_id").agg(F.count("*").alias("buyers"))
-    best_sellers = staged(scan(buyers, ["list"], [F.desc("buyers"), "product_id"], rank=running_count()))
+    buyers = staged(on_lists.groupBy("list", "product_id").agg(F.count("*").alias("buyers")))
+    best_sellers = staged(scan(buyers, ["list"], [-F.col("buyers"), "product_id"], rank=running_count()))
     shares = best_sellers.groupBy("list").agg((F.sum("buyers") / max(owned.count(), 1)).alias("share"))
     liking = or_zero(F.when(F.col("list") != "all", F.col("count") / F.col("share"))) / PRIOR_PURCHASES + 1
     tastes = attach(on_lists.groupBy("customer_id", "list").count(), shares, ["list"]).select(

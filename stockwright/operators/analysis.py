@@ -6,13 +6,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.money import cents, exact_mean, line_amount, or_zero
+from stockwright.functions.money import cents, line_amount, mean_in_cents, or_zero
 from stockwright.functions.periods import MONTHLY, Moment, as_date, day_of, each_day, period_start, within
 from stockwright.functions.text import is_cancelled
-from stockwright.operators.ordering import descending_ranks, following, previous, running_count, running_sum, scan
+from stockwright.operators.ordering import following, previous, rank, running_count, running_sum, scan
 from stockwright.operators.sales import categorised, product_sales
 from stockwright.schema import EXACT_TOTAL, QUANTITY_TOTAL
-from stockwright.staging import checkpointed
+from stockwright.staging import staged
 
 _IN_TIME = ["order_date", "product_name", "category_name"]
 
@@ -28,30 +28,16 @@ def ranked_sales(dated: DataFrame, names: DataFrame) -> DataFrame:
     The previous and next revenue are those of the neighbouring rows in time, of whatever product;
     rows of one instant are ordered by their names.
     """
-    sold = checkpointed(sales_by_instant(dated, names))
+    sold = staged(sales_by_instant(dated, names))
     revenue = F.col("total_revenue")
-    ranks = descending_ranks(sold, [], "total_revenue", "revenue_rank")
-    return (
-        scan(sold, [], _IN_TIME, prev_period_revenue=previous(revenue), next_period_revenue=following(revenue))
-        .join(ranks, "total_revenue")
-        # The further sort keys let the rows of one common revenue spread over several tasks.
-        .orderBy("revenue_rank", *_IN_TIME)
-        .select(
-            "product_name",
-            "category_name",
-            "total_quantity",
-            "total_revenue",
-            "avg_price",
-            "revenue_rank",
-            "prev_period_revenue",
-            "next_period_revenue",
-        )
-    )
+    neighbours = {"prev_period_revenue": previous(revenue), "next_period_revenue": following(revenue)}
+    ranked = rank(sold, [], -revenue, "revenue_rank", onto=scan(sold, [], _IN_TIME, **neighbours))
+    return ranked.select(*sold.columns, "revenue_rank", *neighbours).drop("order_date")
 
 
 def monthly_trend(dated: DataFrame) -> DataFrame:
     """Return each product's months, with its rank and its revenue in the adjacent calendar months."""
-    months = checkpointed(
+    months = staged(
         dated.groupBy("product_id", period_start(MONTHLY, "order_date").alias("month_start")).agg(*_sales_figures())
     )
     own_months = Window.partitionBy("product_id").orderBy("month_start")
@@ -60,18 +46,14 @@ def monthly_trend(dated: DataFrame) -> DataFrame:
         adjacent = F.lead("month_start", offset).over(own_months) == F.add_months("month_start", offset)
         return F.when(adjacent, F.lead("total_revenue", offset).over(own_months))
 
-    ranks = descending_ranks(months, ["month_start"], "total_revenue", "revenue_rank")
-    return (
-        months.withColumns({"prev_month_revenue": revenue_in(-1), "next_month_revenue": revenue_in(1)})
-        .join(ranks, ["month_start", "total_revenue"])
-        .select(*months.columns, "revenue_rank", "prev_month_revenue", "next_month_revenue")
-    )
+    neighbours = {"prev_month_revenue": revenue_in(-1), "next_month_revenue": revenue_in(1)}
+    return rank(months, ["month_start"], -F.col("total_revenue"), "revenue_rank").withColumns(neighbours)
 
 
 def abc_classes(products: DataFrame, lines: DataFrame, a_share: Decimal, b_share: Decimal) -> DataFrame:
     """Rank all products by revenue and class them by the share of revenue that comes before them."""
     sold = lines.groupBy("product_id").agg(F.sum(line_amount()).alias("revenue"))
-    revenues = checkpointed(
+    revenues = staged(
         products.join(sold, "product_id", "left").select(
             "product_id", or_zero("revenue").cast(EXACT_TOTAL).alias("revenue")
         )
@@ -80,7 +62,7 @@ def abc_classes(products: DataFrame, lines: DataFrame, a_share: Decimal, b_share
     total = F.lit(revenues.agg(or_zero(F.sum(gain))).first()[0])
     before = F.col("cumulative_revenue") - gain
     ranked = scan(
-        revenues, [], [F.desc("revenue"), "product_id"], place=running_count(), cumulative_revenue=running_sum(gain)
+        revenues, [], [-F.col("revenue"), "product_id"], place=running_count(), cumulative_revenue=running_sum(gain)
     )
     return ranked.withColumn(
         "abc_class",
@@ -156,7 +138,7 @@ def net_revenue(orders: DataFrame, lines: DataFrame) -> DataFrame:
         cents(F.col("discount")).alias("discount_amount"),
         cents(net).alias("net_revenue"),
         "net_orders",
-        cents(exact_mean(net, F.col("net_orders"))).alias("avg_net_order"),
+        mean_in_cents(net, F.col("net_orders")).alias("avg_net_order"),
     )
 
 
@@ -220,5 +202,5 @@ def _sales_figures() -> list[Column]:
     return [
         F.sum("quantity").alias("total_quantity"),
         F.sum("amount").cast(EXACT_TOTAL).alias("total_revenue"),
-        exact_mean(F.sum("unit_price"), F.count("*"), places=6).cast("decimal(14,6)").alias("avg_price"),
+        (F.sum("unit_price") / F.count("*")).cast("decimal(14,6)").alias("avg_price"),
     ]

@@ -12,10 +12,10 @@ from stockwright.functions.money import or_zero
 from stockwright.functions.text import match_name, product_code
 from stockwright.operators.changes import LINE
 from stockwright.operators.constraints import column_violations, with_parent_found
-from stockwright.operators.groups import attach, best
+from stockwright.operators.groups import attach, best, stacked
 from stockwright.operators.ordering import following, last_known, number_rows, running_count, scan
 from stockwright.schema import MONEY, PRODUCTS
-from stockwright.staging import checkpointed
+from stockwright.staging import checkpointed, staged
 
 REQUEST_ORDER = ["requested_at", "request_id"]
 PATCHED_COLUMNS = ("product_name", "unit_price", "units_in_stock")
@@ -216,11 +216,9 @@ def history(products: DataFrame, judged_updates: DataFrame) -> DataFrame:
     tracked = ["product_name", "unit_price"]
     updates = judged_updates.where(F.col("status") == "OK").select("product_id", *REQUEST_ORDER, *tracked)
     # The stored row has no request, and so sorts before all of them.
-    events = updates.dropna(how="all", subset=tracked).unionByName(
-        products.select("product_id", *tracked), allowMissingColumns=True
-    )
+    events = staged(stacked([updates.dropna(how="all", subset=tracked), products.select("product_id", *tracked)]))
     before = {f"old_{name}": last_known(F.col(name), include_own=False) for name in tracked}
-    versions = (
+    versions = staged(
         scan(events, ["product_id"], REQUEST_ORDER, **before)
         .where("request_id IS NULL OR product_name <> old_product_name OR unit_price <> old_unit_price")
         .select("product_id", *REQUEST_ORDER, *(F.coalesce(name, f"old_{name}").alias(name) for name in tracked))
@@ -248,9 +246,8 @@ def price_differences(feed: DataFrame, judged_updates: DataFrame, products: Data
     repriced = judged_updates.where("status = 'OK' AND unit_price IS NOT NULL").selectExpr(
         "product_id", "requested_at AS at", "request_id", "unit_price"
     )
-    prices = repriced.unionByName(products.select("product_id", "unit_price"), allowMissingColumns=True)
     price = F.when(F.col("unit_price").isNotNull(), F.struct("unit_price", "request_id"))
-    events = charged.unionByName(prices, allowMissingColumns=True)
+    events = staged(stacked([charged, repriced, products.select("product_id", "unit_price")]))
     return (
         scan(events, ["product_id"], ["at", "change_id", "request_id"], in_force=last_known(price))
         .where("change_id IS NOT NULL AND in_force IS NOT NULL")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions.planning import computed_once
 from stockwright.operators.groups import attach
 from stockwright.operators.loading import LAYOUTS
 from stockwright.operators.ordering import running_count, scan
-from stockwright.sources.records import ORIGIN, computed_once, csv_cells, csv_rows
-from stockwright.staging import checkpointed
+from stockwright.sources.records import ORIGIN, csv_cells, csv_rows
+from stockwright.staging import staged
 
 _ARRIVAL = ["received_at", "delivery_id"]
 
@@ -18,15 +19,13 @@ def repeats(files: DataFrame) -> DataFrame:
     Payloads are reduced to a SHA-256 digest as they are read, so they are never shuffled.
     """
     payload = F.coalesce("payload", F.lit(b""))
-    digests = checkpointed(
-        files.select(*ORIGIN, F.sha2(payload, 256).alias("digest"), F.length(payload).cast("bigint").alias("size_bytes"))
-    )
+    size = F.length(payload).cast("bigint")
+    digests = staged(files.select(*ORIGIN, F.sha2(payload, 256).alias("digest"), size.alias("size_bytes")))
     originals = digests.groupBy("digest").agg(F.min(F.struct(*_ARRIVAL))["delivery_id"].alias("first_delivery_id"))
-    by_name = scan(digests.select(*ORIGIN), ["source_name"], _ARRIVAL, name_number=running_count())
-    return (
-        attach(scan(digests, ["digest"], _ARRIVAL, copy_number=running_count()), originals, ["digest"])
-        .join(by_name, "delivery_id")
-        .select("delivery_id", "first_delivery_id", "copy_number", "name_number", "size_bytes")
+    numbered = scan(digests, ["source_name"], _ARRIVAL, name_number=running_count())
+    numbered = scan(digests, ["digest"], _ARRIVAL, onto=numbered, copy_number=running_count())
+    return attach(numbered, originals, ["digest"]).select(
+        "delivery_id", "first_delivery_id", "copy_number", "name_number", "size_bytes"
     )
 
 

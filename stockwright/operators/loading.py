@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.parsing import UNSIGNED_NUMBER, matches, parse_as
+from stockwright.functions.planning import computed_once
 from stockwright.functions.text import is_email
 from stockwright.operators.constraints import column_violations, listed, with_parent_found
 from stockwright.operators.ordering import number_rows
 from stockwright.operators.uniqueness import first_accepted
 from stockwright.schema import CUSTOMERS, EMPLOYEES, PRODUCTS, TEXT, Table
-from stockwright.sources.records import ORIGIN, RECORD_KEY, RECORD_ORDER, computed_once
+from stockwright.sources.records import ORIGIN, RECORD_KEY, RECORD_ORDER
 from stockwright.staging import checkpointed
 
 PRODUCT, CUSTOMER, EMPLOYEE, REJECTED = "product", "customer", "employee", "rejected"

@@ -1,9 +1,10 @@
 """Row numbers, ranks, running totals and neighbours over orders of any length.
 
 A window function sends each of its partitions to one task, which fails for a global order or a
-hot key. Here the rows are cut into sorted slices of about equal size, by key and then by order,
-so a hot key simply spans many slices. Windows run inside each slice, and what they miss from the
-other slices is carried over through a table with at most two rows per slice.
+hot key. Here a sample cuts the rows into slices of about equal size, by key and then by order, so
+a hot key simply spans many slices. Windows run inside each slice, after a single shuffle. What they
+miss from other slices is carried over through a table with a few rows per slice, because only a
+slice's first and last group can continue in another.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,11 +14,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stockwright.functions.planning import computed_once
 from stockwright.operators.groups import attach
-from stockwright.staging import checkpointed, staged
+from stockwright.staging import checkpointed, parallelism
 
+SAMPLE_ROWS_PER_SLICE = 100
+
+_KEY = "_sort_key"
 _SLICE = "_slice"
-_POSITION = "_position"
+_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,7 @@ def last_known(value: Column, include_own: bool = True) -> Measure:
     """The latest value that is not null, up to the row or up to the row before it."""
     return Measure(
         inside=lambda rows: F.last(value, ignorenulls=True).over(_up_to(rows, 0 if include_own else -1)),
-        of_slice=F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION))),
+        of_slice=F.max_by(value, F.when(value.isNotNull(), F.col(_KEY))),
         carried=lambda last, slices: F.last(last, ignorenulls=True).over(_up_to(slices, -1)),
     )
 
@@ -58,7 +63,7 @@ def previous(value: Column) -> Measure:
     """The value in the row before. It must not be null, except in a group's last row."""
     return Measure(
         inside=lambda rows: F.lag(value).over(rows),
-        of_slice=F.max_by(value, _POSITION),
+        of_slice=F.max_by(value, _KEY),
         carried=lambda last, slices: F.lag(last).over(slices),
     )
 
@@ -67,64 +72,116 @@ def following(value: Column) -> Measure:
     """The value in the row after. It must not be null, except in a group's first row."""
     return Measure(
         inside=lambda rows: F.lead(value).over(rows),
-        of_slice=F.min_by(value, _POSITION),
+        of_slice=F.min_by(value, _KEY),
         carried=lambda first, slices: F.lead(first).over(slices),
     )
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure) -> DataFrame:
-    """Add a column per measure, taken over each group of ``keys`` in ``order``.
+def scan(
+    stored: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    onto: DataFrame | None = None,
+    **measures: Measure,
+) -> DataFrame:
+    """Add a column per measure, taken over each group of ``keys`` in ascending ``order``, nulls first.
 
-    With no keys, all rows form one group.
+    With no keys, all rows form one group. ``stored`` is read several times, so it should be a written
+    table. ``onto`` may give the same rows with further columns, such as those of another scan.
     """
-    sliced = _sliced(rows, [*keys, *order])
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
+    slices = _Slices(stored, keys, order)
+    across = Window.partitionBy(*keys).orderBy(_SLICE)
     carried = (
-        sliced.groupBy(_SLICE, *keys)
-        .agg(*(measure.of_slice.alias(name) for name, measure in measures.items()))
-        .select(
-            _SLICE,
-            *keys,
-            F.coalesce(F.lag(_SLICE).over(slices), F.lead(_SLICE).over(slices)).alias("_other_slice"),
-            *(m.carried(F.col(name), slices).alias(f"_carried_{name}") for name, m in measures.items()),
-        )
-        # Only a slice's first and last group can continue in another, which bounds the broadcast.
-        .where(F.col("_other_slice").isNotNull())
+        slices.at_edges(slices.locate(stored))
+        .groupBy(_SLICE, *keys)
+        .agg(*(m.carried(m.of_slice, across).alias(f"_carried_{name}") for name, m in measures.items()))
     )
-    inside = Window.partitionBy(_SLICE, *keys).orderBy(_POSITION)
-    return attach(sliced, F.broadcast(carried), [_SLICE, *keys], "left").select(
-        *rows.columns,
-        *(m.combine(m.inside(inside), F.col(f"_carried_{name}")).alias(name) for name, m in measures.items()),
+    inside = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    rows = stored if onto is None else onto
+    measured = slices.shuffle(slices.locate(rows)).withColumns({name: m.inside(inside) for name, m in measures.items()})
+    return attach(measured, F.broadcast(carried), [_SLICE, *keys], "left").select(
+        *rows.columns, *(m.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, m in measures.items())
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps. The numbers are the same each time the result is read."""
-    sliced = _sliced(rows, order)
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    rows_before = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{_SLICE}]")
-    row_in_slice = F.col(_POSITION) - F.shiftleft(F.col(_SLICE).cast("bigint"), 33)
-    return sliced.withColumn(name, rows_before + row_in_slice + 1).drop(_SLICE, _POSITION)
-
+def rank(stored: DataFrame, keys: Sequence[str], value: Column, name: str, onto: DataFrame | None = None) -> DataFrame:
+    """Add each row's rank in its group: one plus the number of rows with a lower ``value``.
 
-def descending_ranks(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Return the rank of each distinct value in its group: one plus the rows with a higher value.
+    The result is sorted by keys and rank. ``stored`` and ``onto`` are as for ``scan``.
 
-    Equal values are counted before they are ordered, so a value that many rows share is one row.
+    A value that is so common that slices begin with it is dealt out over all of them. It forms a tier
+    of its own, while each other tier is the inside of one slice; so a rank is the rank within the
+    tier's share of a slice plus the rows of earlier tiers.
     """
-    values = rows.groupBy(*keys, value).agg(F.count("*").alias("_ties"))
-    counted = scan(values, keys, [F.desc(value)], _rows_so_far=running_sum(F.col("_ties")))
-    return staged(counted.select(*keys, value, (F.col("_rows_so_far") - F.col("_ties") + 1).alias(name)))
+    slices = _Slices(stored, keys, [value])
 
+    def in_tiers(rows: DataFrame) -> DataFrame:
+        located = slices.locate(slices.locate(rows, "_last"), _SLICE, before_equal_bounds=True)
+        return located.withColumn("_tier", F.col(_SLICE) + F.col("_last"))
 
-def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort rows into slices. Their bounds come from a sample, so the result must be kept."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpointed(
-        ordered.withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
+    earlier_tiers = _up_to(Window.partitionBy(*keys).orderBy("_tier"), -1)
+    carried = (
+        slices.at_edges(in_tiers(stored))
+        .groupBy("_tier", *keys)
+        .agg(F.sum(F.count("*")).over(earlier_tiers).alias("_earlier"))
+    )
+    rows = stored if onto is None else onto
+    dealt = F.col(_SLICE) + F.pmod(F.hash(*stored.columns), F.col("_last") - F.col(_SLICE) + 1)
+    inside = Window.partitionBy(*keys, _SLICE, "_tier").orderBy(value)
+    ranked = slices.shuffle(in_tiers(rows).withColumn(_SLICE, dealt)).withColumn(name, F.rank().over(inside))
+    return attach(ranked, F.broadcast(carried), ["_tier", *keys], "left").select(
+        *rows.columns, (F.col(name) + F.coalesce("_earlier", F.lit(0))).alias(name)
     )
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 without gaps. The result is kept, so it is cheap to read again.
+
+    No window is needed: after a range sort, a row's number is its place in its partition plus the
+    sizes of the partitions before.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    placed = checkpointed(ordered.withColumns({_SLICE: F.spark_partition_id(), name: place}))
+    sizes = dict(placed.groupBy(_SLICE).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})[{_SLICE}]")
+    return placed.withColumn(name, start + F.col(name)).drop(_SLICE)
+
+
+class _Slices:
+    """Bounds that cut rows into one slice per task. Any bounds give right results; these give even ones."""
+
+    def __init__(self, stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
+        self.count = parallelism(stored.sparkSession)
+        self.key = F.struct(F.struct(F.lit(0), *keys).alias("group"), F.struct(*order).alias("order"))
+        fraction = min(1.0, SAMPLE_ROWS_PER_SLICE * self.count / max(stored.count(), 1))
+        bounds = (
+            stored.sample(fraction, seed=0)
+            .agg(F.sort_array(F.collect_list(self.key)).alias("keys"))
+            .selectExpr(f"filter(keys, (key, index) -> (index + 1) % (size(keys) DIV {self.count} + 1) = 0) AS keys")
+        )
+        as_text = bounds.select(F.to_json("keys", _FULL_PRECISION)).first()[0]
+        self.bounds = F.sort_array(F.from_json(F.lit(as_text), bounds.schema["keys"].dataType, _FULL_PRECISION))
+
+    def locate(self, rows: DataFrame, name: str = _SLICE, before_equal_bounds: bool = False) -> DataFrame:
+        """Add the number of each row's slice, found by binary search."""
+        rows = rows.withColumns({_KEY: self.key, name: F.lit(0)})
+        found, key = F.col(name), F.col(_KEY)
+        for power in reversed(range((self.count - 1).bit_length())):
+            bound = F.get(self.bounds, found + (2**power - 1))
+            is_beyond = bound < key if before_equal_bounds else bound <= key
+            rows = rows.withColumn(name, F.when(is_beyond, found + 2**power).otherwise(found))
+        return rows.withColumn(name, computed_once(found))
+
+    def at_edges(self, located: DataFrame) -> DataFrame:
+        """Keep the rows whose group reaches one of the two bounds of their slice."""
+        lower, upper = (F.get(self.bounds, F.col(_SLICE) - back)["group"] for back in (1, 0))
+        return located.where((lower == F.col(_KEY)["group"]) | (upper == F.col(_KEY)["group"]))
+
+    def shuffle(self, located: DataFrame) -> DataFrame:
+        return located.drop(_KEY).repartitionById(self.count, _SLICE)
+
+
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)

@@ -7,10 +7,15 @@ loss by prefix filtering (Chaudhuri, Ganti and Kaushik 2006).
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions.planning import computed_once
 from stockwright.operators.groups import attach, spread_join
 from stockwright.staging import checkpointed, parallelism, staged
 
@@ -22,11 +27,9 @@ def similar_pairs(names: DataFrame, threshold: float, crowded_bucket: int = CROW
     """Return ``(name_a, name_b, similarity)`` for different values of ``name`` that reach the threshold."""
     if not 0 < threshold < 1:
         raise ValueError("The similarity threshold must lie between 0 and 1.")
-    distinct = names.where(F.length("name") >= 3).distinct()
-    names = checkpointed(
-        distinct.repartition(parallelism(names.sparkSession)).select(F.xxhash64("name").alias("id"), "name")
-    )
-    buckets = names.select("id", _pieces("name").alias("pieces")).select("id", _buckets(threshold).alias("bucket"))
+    distinct = names.where(F.length("name") >= 3).distinct().repartition(parallelism(names.sparkSession))
+    names = checkpointed(distinct.select(F.xxhash64("name").alias("id"), "name", _pieces("name").alias("pieces")))
+    buckets = names.select("id", "pieces").mapInArrow(partial(_band_buckets, threshold), "id bigint, bucket bigint")
     entries = staged(_shared(checkpointed(buckets)))
     crowded = entries.where(F.col("size") > crowded_bucket)
     if not crowded.isEmpty():
@@ -40,29 +43,49 @@ def similar_pairs(names: DataFrame, threshold: float, crowded_bucket: int = CROW
         .select("id", "other_id")
         .distinct()
     )
-    mine, theirs = _pieces("name"), _pieces("other_name")
+    in_both = F.size(F.array_intersect("pieces", "other_pieces"))
     return (
         candidates.join(names, "id")
-        .join(names.toDF("other_id", "other_name"), "other_id")
+        .join(names.toDF("other_id", "other_name", "other_pieces"), "other_id")
+        .withColumn("in_both", computed_once(in_both))
         .select(
             F.least("name", "other_name").alias("name_a"),
             F.greatest("name", "other_name").alias("name_b"),
-            (F.size(F.array_intersect(mine, theirs)) / F.size(F.array_union(mine, theirs))).alias("similarity"),
+            F.expr("in_both / (size(pieces) + size(other_pieces) - in_both)").alias("similarity"),
         )
         .where(F.col("similarity") >= threshold)
     )
 
 
 def _pieces(column: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(column, F.lit("(?s)(?=(.{3})).")))
+    """Return the distinct runs of three code points, each packed into one number without loss."""
+    runs = f"regexp_extract_all({column}, '(?s)(?=(...)).')"
+    packed = "(bigint(ascii(run)) << 42) + (bigint(ascii(substr(run, 2))) << 21) + ascii(substr(run, 3))"
+    return F.expr(f"array_distinct(transform({runs}, run -> {packed}))")
 
 
-def _buckets(threshold: float) -> Column:
-    """Repeat a row per band. Bands are as long as leaves a pair at the threshold a chance of 1 in 5."""
+def _band_buckets(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each name a bucket per band. A band is as long as leaves a pair at the threshold a chance of 1 in 5."""
     band_length = max(1, math.floor(math.log(0.2) / math.log(threshold)))
     bands = math.ceil(math.log(MISS_PROBABILITY) / math.log(1 - threshold**band_length))
-    minima = ", ".join(f"array_min(transform(pieces, p -> hash(band, {row}, p)))" for row in range(band_length))
-    return F.explode(F.expr(f"transform(sequence(1, {bands}), band -> xxhash64(band, {minima}))"))
+    # Multiplying scrambled pieces by an odd number puts them in another random order.
+    factors = _scrambled(np.arange(1, bands * band_length + 1, dtype=np.uint64)) | np.uint64(1)
+    for batch in batches:
+        pieces = _scrambled(batch["pieces"].flatten().to_numpy().astype(np.uint64))
+        sizes = batch["pieces"].value_lengths().to_numpy()
+        starts = sizes.cumsum() - sizes
+        for band in factors.reshape(bands, band_length):
+            bucket = np.zeros(len(batch), np.uint64)
+            for factor in band:
+                bucket = _scrambled(bucket + np.minimum.reduceat(pieces * factor, starts))
+            yield pa.record_batch({"id": batch["id"], "bucket": bucket.view(np.int64)})
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """Permute 64-bit numbers with the finaliser of the SplitMix64 generator."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
 
 
 def _shared(entries: DataFrame) -> DataFrame:
@@ -72,7 +95,7 @@ def _shared(entries: DataFrame) -> DataFrame:
 
 def _rarest_pieces(names: DataFrame, threshold: float) -> DataFrame:
     """Return enough of each name's rarest pieces that any name similar to it must list one too."""
-    pieces = names.select("id", F.explode(_pieces("name")).alias("piece"))
+    pieces = names.select("id", F.explode("pieces").alias("piece"))
     by_rarity = (
         attach(pieces, pieces.groupBy("piece").count(), ["piece"])
         .groupBy("id")

@@ -14,10 +14,10 @@ from stockwright.functions.money import or_zero
 from stockwright.functions.periods import Moment, as_date, day_of, each_day
 from stockwright.operators.changes import LINE, deciding_changes, missing_values
 from stockwright.operators.constraints import with_parent_found
-from stockwright.operators.groups import attach
+from stockwright.operators.groups import attach, stacked
 from stockwright.operators.ordering import last_known, running_count, running_sum, scan
 from stockwright.schema import QUANTITY, QUANTITY_TOTAL
-from stockwright.staging import checkpointed
+from stockwright.staging import staged
 
 
 def line_writes(feed: DataFrame, products: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def low_stock_alerts(
     The movement that creates a stock row is no update of it, and so raises no alert.
     """
     running = scan(
-        movements.select("change_id", "product_id", "changed_at", "received_at", "user_name", "quantity"),
+        staged(movements.select("change_id", "product_id", "changed_at", "received_at", "user_name", "quantity")),
         ["product_id"],
         [time, "change_id"],
         moved=running_sum(F.col("quantity")),
@@ -121,7 +121,7 @@ def daily_levels(
 
 def booking_drift(feed: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Compare, per product in the feed, the quantity booked with the real change in ordered quantity."""
-    deciding = checkpointed(deciding_changes(feed, LINE).select(*LINE.key, "op", "quantity"))
+    deciding = staged(deciding_changes(feed, LINE).select(*LINE.key, "op", "quantity"))
     is_booked = F.col("op").isin("INSERT", "UPDATE") & F.col("unit_price").isNotNull()
     booked = (
         feed.where(F.col("entity") == LINE.name)
@@ -157,20 +157,15 @@ def allocate(feed: DataFrame, inventory: DataFrame) -> DataFrame:
         .join(demands, "product_id", "left_semi")
         .selectExpr("product_id", "false AS is_demand", "warehouse_id AS id", "quantity")
     )
-    spans = scan(
-        demands.unionByName(supplies, allowMissingColumns=True),
-        ["product_id", "is_demand"],
-        ["changed_at", "id"],
-        stop=running_sum(F.col("quantity")),
-    )
+    both = staged(stacked([demands, supplies]))
+    spans = scan(both, ["product_id", "is_demand"], ["changed_at", "id"], stop=running_sum(F.col("quantity")))
     span = F.struct("id", "stop")
     cuts = spans.groupBy("product_id", (F.col("stop") - F.col("quantity")).alias("cut")).agg(
         F.max(F.when(F.col("is_demand"), span)).alias("new_demand"),
         F.max(F.when(~F.col("is_demand"), span)).alias("new_supply"),
     )
-    current = scan(
-        cuts, ["product_id"], ["cut"], demand=last_known(F.col("new_demand")), supply=last_known(F.col("new_supply"))
-    )
+    in_force = {name: last_known(F.col(f"new_{name}")) for name in ("demand", "supply")}
+    current = scan(staged(cuts), ["product_id"], ["cut"], **in_force)
     taken = current.selectExpr(
         "demand.id AS change_id",
         "supply.id AS warehouse_id",
@@ -180,9 +175,11 @@ def allocate(feed: DataFrame, inventory: DataFrame) -> DataFrame:
     # What is left of a demand after all that it took is its back order, which has no warehouse.
     entries = taken.selectExpr(
         "change_id", "product_id", "stack(2, warehouse_id, quantity, NULL, -quantity) AS (warehouse_id, quantity)"
-    ).unionByName(demands.selectExpr("id AS change_id", "product_id", "quantity"), allowMissingColumns=True)
+    )
+    asked = both.where("is_demand").selectExpr("id AS change_id", "product_id", "quantity")
     return (
-        entries.groupBy("change_id", "warehouse_id", "product_id")
+        stacked([entries, asked])
+        .groupBy("change_id", "warehouse_id", "product_id")
         .agg(F.sum("quantity").cast(QUANTITY).alias("quantity"))
         .where("quantity > 0")
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.money import cents, exact_mean
+from stockwright.functions.money import cents, mean_in_cents
 from stockwright.functions.periods import DAILY, GRAINS, PERIOD, Moment, each_period, moment, period_end
 from stockwright.operators.groups import best
 from stockwright.operators.sales import categorised
@@ -38,9 +38,11 @@ def summarise(
     is_category = F.col("kind") == "category"
     return (
         _seller_totals(sales, names, grains, periods)
-        .groupBy(*PERIOD)
+        .groupBy("period_start", "period_type")
         .agg(
-            *_sums(where=is_category),
+            F.sum("line_count").alias("line_count"),
+            F.sum("revenue").alias("revenue"),
+            F.sum(F.when(is_category, F.col("quantity"))).alias("quantity"),
             best("seller_name", "quantity", where=named & ~is_category).alias("top_selling_product"),
             best("seller_name", "quantity", where=named & is_category).alias("top_selling_category"),
         )
@@ -148,21 +150,19 @@ def _in_periods(sales: DataFrame, grains: Sequence[str], periods: DataFrame | No
 def _seller_totals(
     sales: DataFrame, names: DataFrame, grains: Sequence[str], periods: DataFrame | None = None
 ) -> DataFrame:
-    """Add up sales per period twice: by product name and by category name. Null names are kept."""
-    sellers = F.expr("stack(2, 'product', product_name, 'category', category_name) AS (kind, seller_name)")
-    return (
-        _in_periods(sales.join(names, "product_id", "left"), grains, periods)
-        .select("*", sellers)
-        .groupBy(*PERIOD, "kind", "seller_name")
-        .agg(*_sums())
-    )
+    """Add up quantities per period twice: by product name and by category name.
+
+    Null names are kept, so the few category rows also hold the period's lines and revenue.
+    """
+    sellers = """stack(
+        2, 'product', product_name, NULL, NULL, 'category', category_name, line_count, revenue
+    ) AS (kind, seller_name, line_count, revenue)"""
+    by_kind = sales.join(names, "product_id", "left").selectExpr("sales_day", "quantity", sellers)
+    return _in_periods(by_kind, grains, periods).groupBy(*PERIOD, "kind", "seller_name").agg(*_sums())
 
 
-def _sums(where: Column | None = None) -> list[Column]:
-    return [
-        F.sum(name if where is None else F.when(where, F.col(name))).alias(name)
-        for name in ("line_count", "quantity", "revenue")
-    ]
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("line_count", "quantity", "revenue")]
 
 
 def _rounded_totals() -> dict[str, Column]:
@@ -171,5 +171,5 @@ def _rounded_totals() -> dict[str, Column]:
         "period_end": period_end(),
         "total_quantity": F.col("quantity").cast(QUANTITY_TOTAL),
         "total_revenue": cents(F.col("revenue")),
-        "avg_order_value": cents(exact_mean(F.col("revenue"), F.col("line_count"))),
+        "avg_order_value": mean_in_cents(F.col("revenue"), F.col("line_count")),
     }

@@ -57,7 +57,7 @@ def _first_on_both_keys(undecided: DataFrame) -> DataFrame:
 def _walk_chains(undecided: DataFrame, walk_rows: int) -> DataFrame:
     # Two keys with one hash only put two chains into one walk, which changes no verdict.
     nodes = undecided.withColumns({"id": F.xxhash64("left", F.lit(0)), "other": F.xxhash64("right", F.lit(1))})
-    chains = nodes.join(connected_components(nodes.select("id", "other"), walk_rows), "id")
+    chains = staged(nodes.join(connected_components(nodes.select("id", "other"), walk_rows), "id"))
     starts = scan(chains, ["component"], ["position"], step=running_count()).where(F.col("step") <= walk_rows)
     return _walk(starts.repartition("component"))
 

@@ -76,6 +76,8 @@ def sales_fact_build(
     """Write the wide table of order lines, partitioned by month: all of it, or the month of one date."""
     store = Store(spark, data_dir, store_dir)
     facts = sales.sales_facts(store.read(ORDER_HEADERS), store.read(ORDER_DETAILS), read_product_names(store))
+    # Rebalancing gathers a small month into few files, and splits a hot one over many tasks.
+    facts = facts.hint("rebalance", "order_month")
     if month is None:
         store.replace(SALES_FACTS, facts)
     else:

@@ -19,6 +19,7 @@ every file has a header of its own.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions.planning import computed_once
 from stockwright.staging import parallelism
 
 ORIGIN = ["delivery_id", "received_at", "source_name"]
@@ -138,11 +139,6 @@ def json_records(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def computed_once(value: Column) -> Column:
-    """Keep Spark from copying a costly expression into every filter and lambda that uses its result."""
-    return F.explode(F.array(value))
-
-
 def _dealt_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), "delivery_id", F.expr(f"seq DIV {_BLOCK_RECORDS}"))
 

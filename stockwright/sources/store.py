@@ -34,11 +34,12 @@ class _Contents:
 
     ``parts`` are folders below the store, in the order of writing: one per write or, for a partitioned
     table, one per write and partition. The rows of a patch take the place of earlier rows with their keys.
+    ``identity_before`` is the highest identity given before the last part.
     """
 
     with_export: bool = False
     parts: Sequence[str] = ()
-    last_identity: int = 0
+    identity_before: int = 0
 
 
 class Store:
@@ -122,12 +123,9 @@ class Store:
         """Add rows to a table, numbering them if it has an identity column."""
 
         def write(old: _Contents) -> _Contents:
-            if not table.identity:
-                return replace(old, parts=[*old.parts, *self._write_parts(table, rows)])
-            parts = self._write_parts(table, _with_identity(rows, table.identity, old.last_identity))
-            (written,) = self._read_parts(table, parts)
-            last = written.agg(F.max(table.identity)).first()[0] or old.last_identity
-            return replace(old, parts=[*old.parts, *parts], last_identity=last)
+            last = self._last_identity(table, old)
+            numbered = _with_identity(rows, table.identity, last) if table.identity else rows
+            return replace(old, parts=[*old.parts, *self._write_parts(table, numbered)], identity_before=last)
 
         self._start(table, write)
 
@@ -137,9 +135,11 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._start(
-            table, lambda old: _Contents(parts=self._write_parts(table, rows), last_identity=old.last_identity)
-        )
+
+        def write(old: _Contents) -> _Contents:
+            return _Contents(parts=self._write_parts(table, rows), identity_before=self._last_identity(table, old))
+
+        self._start(table, write)
 
     def replace_partition(self, table: Table, value: object, rows: DataFrame) -> None:
         """Make ``rows``, which may be none, the partition ``value``; other partitions stay as they are."""
@@ -182,14 +182,17 @@ class Store:
 
     def _write_parts(self, table: Table, rows: DataFrame) -> list[str]:
         part = _new_part(table)
-        rows = table.conform(rows, self.run_time)
+        table.conform(rows, self.run_time).write.parquet(self.folder.path(part), partitionBy=table.partition)
         if not table.partition:
-            rows.write.parquet(self.folder.path(part))
             return [part]
-        # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
-        rows.hint("rebalance", table.partition).write.parquet(self.folder.path(part), partitionBy=table.partition)
         return [f"{part}/{name}" for name in self.folder.names(f"{part}/{table.partition}=*")]
 
+    def _last_identity(self, table: Table, contents: _Contents) -> int:
+        if not (table.identity and contents.parts):
+            return contents.identity_before
+        (newest,) = self._read_parts(table, contents.parts[-1:])
+        return max(newest.agg(F.max(table.identity)).first()[0] or 0, contents.identity_before)
+
     def _read_parts(self, table: Table, parts: Sequence[str]) -> list[DataFrame]:
         paths = list(map(self.folder.path, parts))
         if not table.partition:

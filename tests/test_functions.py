@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from stockwright.functions.money import exact_mean
+from stockwright.functions.money import mean_in_cents
 from stockwright.functions.parsing import parse_decimal, parse_integer
 from stockwright.functions.periods import hour_of
 from stockwright.functions.text import is_email, is_national_id, product_code
@@ -18,7 +18,7 @@ def evaluate(spark, expression, texts):
 
 def test_a_mean_is_rounded_once_and_away_from_zero(spark):
     cases = {"4.99999": "0.00", "5": "0.01", "-5": "-0.01", "-4.99999": "0.00", "123456789012345": "123456789012.35"}
-    means = evaluate(spark, exact_mean(F.col("text").cast("decimal(38,5)"), F.lit(1000)), cases)
+    means = evaluate(spark, mean_in_cents(F.col("text").cast("decimal(38,5)"), F.lit(1000)), cases)
     assert means == {total: Decimal(mean) for total, mean in cases.items()}
 
 

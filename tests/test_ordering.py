@@ -21,7 +21,7 @@ def rows(spark):
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
-@pytest.mark.parametrize("slices", [1, 40])
+@pytest.mark.parametrize("slices", [3, 40])
 def test_a_scan_equals_plain_windows(spark, rows, keys, slices):
     value, sparse = F.col("value"), F.col("sparse")
     window = Window.partitionBy(*keys).orderBy("time")
@@ -45,7 +45,7 @@ def test_a_scan_spreads_one_key_over_many_tasks(spark):
         scanned = ordering.scan(one_key, ["key"], ["id"], number=ordering.running_count())
         sizes = scanned.where("number = id + 1").groupBy(F.spark_partition_id()).count().collect()
     assert sum(size for _, size in sizes) == 20_000
-    assert max(size for _, size in sizes) < 20_000 / 3
+    assert max(size for _, size in sizes) < 20_000 / 8
 
 
 @pytest.mark.parametrize("count", [0, 2, 500])
@@ -54,9 +54,20 @@ def test_rows_are_numbered_without_gaps(spark, count):
     assert rows_of(numbered) == [(index, count - index) for index in range(count)]
 
 
-def test_equal_values_share_a_rank(rows):
-    expected = rows.select("key", "value", F.rank().over(Window.partitionBy("key").orderBy(F.desc("value"))))
-    assert rows_of(ordering.descending_ranks(rows, ["key"], "value", "rank")) == rows_of(expected.distinct())
+@pytest.mark.parametrize("keys", [[], ["key"]])
+@pytest.mark.parametrize("slices", [3, 40])
+def test_equal_values_share_a_rank_and_come_in_order(spark, rows, keys, slices):
+    value = F.when(F.col("time") % 3 == 0, 100).otherwise(-F.col("time") % 150)
+    with settings(spark, {"spark.sql.shuffle.partitions": slices}):
+        ranked = ordering.rank(rows, keys, value, "rank")
+    assert rows_of(ranked) == rows_of(rows.withColumn("rank", F.rank().over(Window.partitionBy(*keys).orderBy(value))))
+    assert [(*(row[key] for key in keys), row["rank"]) for row in ranked.collect()] == rows_of(ranked, *keys, "rank")
+
+
+def test_a_rank_spreads_one_value_over_many_tasks(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 16}):
+        ranked = ordering.rank(spark.range(20_000), [], F.greatest("id", F.lit(10_000)), "rank")
+    assert max(size for _, size in ranked.groupBy(F.spark_partition_id()).count().collect()) < 20_000 / 8
 
 
 def test_joining_an_aggregate_back_lets_spark_split_a_hot_group(spark):
