@@ -1,4 +1,4 @@
-"""Steering how Spark evaluates an expression."""
+"""Expressions that concern how Spark runs a plan, rather than what the data means."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,3 +10,8 @@ def computed_once(value: Column) -> Column:
     Filters are pushed through a projection by substitution, but not through a generator.
     """
     return F.explode(F.array(value))
+
+
+def row_in_partition() -> Column:
+    """Count a partition's rows from 0. A monotonic id holds that count below the partition's number."""
+    return F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)

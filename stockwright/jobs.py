@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from stockwright import maintenance
 from stockwright.plans import (
     catalogue,
     files,
@@ -38,6 +39,7 @@ _MODULES = (
     models,
     tables,
     live_sales,
+    maintenance,
 )
 
 

@@ -67,10 +67,6 @@ def deciding_changes(feed: DataFrame, entity: Entity, versions: DataFrame | None
     return deciding.join(applied, entity.key, "left").where(newer).drop("_applied")
 
 
-def removals(deciding: DataFrame) -> DataFrame:
-    return deciding.where(F.col("op") == "DELETE")
-
-
 def written_rows(stored: DataFrame, deciding: DataFrame, entity: Entity) -> DataFrame:
     """Return the table rows that the deciding inserts and updates leave. A row keeps its creation time."""
     writes = deciding.where(F.col("op") != "DELETE")
@@ -92,6 +88,6 @@ def merged(stored: DataFrame, deciding: DataFrame, entity: Entity) -> DataFrame:
 
 def touched_days(feed: DataFrame, orders: DataFrame, deciding_orders: DataFrame) -> DataFrame:
     """Return the days that the feed's orders are dated, before the merge and after it."""
-    before = orders.join(feed, "order_id", "left_semi").select("order_date")
+    before = orders.join(feed.select("order_id").distinct(), "order_id", "left_semi").select("order_date")
     after = deciding_orders.where(F.col("op") != "DELETE").select("order_date")
     return before.unionByName(after).select(day_of("order_date").alias("sales_day")).dropna().distinct()

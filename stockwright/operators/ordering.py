@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockwright.functions.planning import computed_once
+from stockwright.functions.planning import computed_once, row_in_partition
 from stockwright.operators.groups import attach
 from stockwright.staging import checkpointed, parallelism
 
@@ -141,8 +141,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     sizes of the partitions before.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    placed = checkpointed(ordered.withColumns({_SLICE: F.spark_partition_id(), name: place}))
+    placed = checkpointed(ordered.withColumns({_SLICE: F.spark_partition_id(), name: row_in_partition()}))
     sizes = dict(placed.groupBy(_SLICE).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})[{_SLICE}]")

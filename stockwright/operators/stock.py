@@ -154,7 +154,7 @@ def allocate(feed: DataFrame, inventory: DataFrame) -> DataFrame:
     )
     supplies = (
         inventory.where("quantity > 0")
-        .join(demands, "product_id", "left_semi")
+        .join(demands.select("product_id").distinct(), "product_id", "left_semi")
         .selectExpr("product_id", "false AS is_demand", "warehouse_id AS id", "quantity")
     )
     both = staged(stacked([demands, supplies]))

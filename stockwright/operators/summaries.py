@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.money import cents, mean_in_cents
-from stockwright.functions.periods import DAILY, GRAINS, PERIOD, Moment, each_period, moment, period_end
+from stockwright.functions.periods import GRAINS, PERIOD, Moment, each_period, moment, period_end
 from stockwright.operators.groups import best
 from stockwright.operators.sales import categorised
 from stockwright.schema import QUANTITY_TOTAL
@@ -98,15 +98,15 @@ def top_sellers(sales: DataFrame, names: DataFrame, places: int) -> DataFrame:
     )
 
 
-def periods_of(days: DataFrame, column: str, grains: Sequence[str] = GRAINS) -> DataFrame:
-    """Return the distinct periods that the given days fall in."""
-    return days.select(each_period(column, grains)).distinct()
+def periods_of(days: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
+    """Return the distinct periods that the values of ``sales_day`` fall in."""
+    return days.select(each_period("sales_day", grains)).distinct()
 
 
-def active_periods(summaries: DataFrame, start: Moment, end: Moment) -> DataFrame:
-    """Return the months, quarters and years that have a daily summary wholly inside the range."""
-    days = chart_series(summaries, DAILY, start, end).select(F.col("period_start").alias("sales_day"))
-    return periods_of(days, "sales_day", GRAINS[1:])
+def active_periods(summarised_days: DataFrame, start: Moment, end: Moment) -> DataFrame:
+    """Return the months, quarters and years of the days that lie wholly inside the range."""
+    inside = (F.col("sales_day") >= moment(start)) & (F.date_add("sales_day", 1) <= moment(end))
+    return periods_of(summarised_days.where(inside), GRAINS[1:])
 
 
 def is_overall() -> Column:

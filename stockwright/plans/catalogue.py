@@ -42,6 +42,20 @@ REQUEST_OUTCOMES = Table(
     key=("request_id",),
 )
 
+# Per product and column, the newest value that an update has set and the request that set it.
+PRODUCT_PATCHES = Table(
+    "product_patches",
+    plain_fields(
+        product_id=ID,
+        patched_at=MOMENT,
+        **{
+            f"new_{name}": f"struct<requested_at: {MOMENT}, request_id: {ID}, value: {PRODUCTS.field(name).type}>"
+            for name in catalogue.PATCHED_COLUMNS
+        },
+    ),
+    key=("product_id",),
+)
+
 ASSIGNED_IDS = Table(
     "assigned_product_ids", plain_fields(request_id=ID, product_id=ID, generated="boolean"), key=("request_id",)
 )
@@ -201,10 +215,13 @@ def process_requests(store: Store, *ops: str) -> DataFrame:
         lives = lives.drop("deleted").join(catalogue.deleted_products(judged[DELETE]), "product_id", "left")
     if UPDATE in ops:
         judged[UPDATE] = checkpointed(catalogue.judge_updates(requests_of(requests, UPDATE), lives))
-        products = catalogue.apply_patches(products, catalogue.fold_patches(catalogue.patches_of(judged[UPDATE])))
 
     all_judged = stacked(judged.values())
     with store.step():
+        record_outcomes(store, all_judged)
+        keep_last_id(store, PRODUCTS, last)
+        if UPDATE in ops:
+            products = catalogue.apply_patches(products, advance_patches(store, judged[UPDATE]))
         if DELETE in ops:
             store.append(DELETED_RECORDS_ARCHIVE, audit.archive_rows(judged[DELETE], products))
             products = products.join(catalogue.deleted_products(judged[DELETE]), "product_id", "left_anti")
@@ -212,8 +229,6 @@ def process_requests(store: Store, *ops: str) -> DataFrame:
             store.append(PRODUCTS, added)
         else:
             store.replace(PRODUCTS, products)
-        record_outcomes(store, all_judged)
-        keep_last_id(store, PRODUCTS, last)
     return all_judged
 
 
@@ -224,6 +239,15 @@ def record_outcomes(store: Store, judged: DataFrame) -> None:
         store.append(OPERATION_LOGS, audit.request_entries(judged))
 
 
+def advance_patches(store: Store, judged_updates: DataFrame) -> DataFrame:
+    """Fold successful updates into the patches of earlier runs, and return those of the updated products."""
+    new = catalogue.patches_of(judged_updates)
+    earlier = store.read(PRODUCT_PATCHES).join(new.select("product_id").distinct(), "product_id", "left_semi")
+    patches = checkpointed(catalogue.fold_patches(new.unionByName(earlier)))
+    store.upsert(PRODUCT_PATCHES, patches)
+    return patches
+
+
 def _judge_adds(store: Store, requests: DataFrame, last_number: int) -> DataFrame:
     categories, suppliers = store.read(PRODUCT_CATEGORIES), store.read(SUPPLIERS)
     return catalogue.judge_adds(requests_of(requests, ADD), categories, suppliers, last_number)

@@ -151,8 +151,9 @@ def book_changes(
             store.append(OPERATION_LOGS, audit.unbooked_entries(movements))
             return
         quarantine(store, "stock", (ORDER_CHANGES, writes))
-        store.upsert(INVENTORY, stock.booked_rows(movements, inventory, warehouse_id))
         store.append(OPERATION_LOGS, audit.movement_entries(movements))
+        moved = movements.select(F.lit(warehouse_id).cast(ID).alias("warehouse_id"), "product_id").distinct()
+        store.upsert(INVENTORY, stock.booked_rows(movements, inventory, warehouse_id), keys=moved)
         if alert_order:
             _raise_alerts(store, movements, inventory, warehouse_id, alert_order)
 

@@ -86,19 +86,23 @@ def month_end_close(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Close each month of the feed: merge its changes, book stock, refresh summaries, record control totals.
 
     A close is published whole or not at all, so a rerun resumes at the first month without one.
+    A month that has received further changes since its close is closed again.
     """
     store = Store(spark, data_dir, store_dir)
     feed = store.read(ORDER_CHANGES)
-    months = feed.select(period_start(MONTHLY, "received_at").alias("close_month")).distinct()
-    open_months = sorted(month for (month,) in store.unseen(MONTH_CLOSES, months).collect())
+    by_month = feed.groupBy(period_start(MONTHLY, "received_at").alias("close_month"))
+    months = by_month.agg(F.count_distinct("change_id").alias("changes"))
+    open_months = sorted(months.join(store.read(MONTH_CLOSES), months.columns, "left_anti").collect())
     with logging_failure(store):
         start_summaries(store)
-        for month in open_months:
+        for month, change_count in open_months:
             received = feed.where(within("received_at", month, next_period(MONTHLY, month)))
             with store.step():
                 book_changes(store, received)
                 apply_changes(store, received, rewrite=True)
-                store.append(MONTH_CLOSES, _control_totals(store, received).withColumn("close_month", F.lit(month)))
+                close = _control_totals(store).withColumns({"close_month": F.lit(month), "changes": F.lit(change_count)})
+                others = store.read(MONTH_CLOSES).where(F.col("close_month") != month)
+                store.replace(MONTH_CLOSES, others.unionByName(close))
     return store.read(MONTH_CLOSES)
 
 
@@ -161,19 +165,19 @@ def _merge(store: Store, deciding: DataFrame, entity: Entity, rewrite: bool) ->
     if rewrite:
         store.replace(entity.table, changes.merged(stored, deciding, entity))
     else:
-        store.upsert(entity.table, changes.written_rows(stored, deciding, entity), changes.removals(deciding))
+        store.upsert(entity.table, changes.written_rows(stored, deciding, entity), keys=deciding)
     store.upsert(entity.versions, deciding)
 
 
 def _refresh(store: Store, days: DataFrame) -> DataFrame:
-    periods = summaries.periods_of(days, "sales_day")
+    periods = summaries.periods_of(days)
     first, last = days.agg(F.min("sales_day"), F.max("sales_day")).first()
     if first is None:
         return periods
     orders = store.read(ORDER_HEADERS).where(day_of("order_date").between(first, last))
     orders = orders.join(F.broadcast(days), day_of("order_date") == F.col("sales_day"), "left_semi")
     daily = sales.product_sales(sales.dated_lines(orders, store.read(ORDER_DETAILS)))
-    store.upsert(DAILY_PRODUCT_SALES, daily, removed=days)
+    store.upsert(DAILY_PRODUCT_SALES, daily, keys=days)
 
     whole_years = F.col("sales_day").between(date(first.year, 1, 1), date(last.year, 12, 31))
     fresh = _summarise(store, store.read(DAILY_PRODUCT_SALES).where(whole_years), periods)
@@ -190,15 +194,14 @@ def _summarise(store: Store, daily: DataFrame, periods: DataFrame | None = None)
     return stacked(fresh)
 
 
-def _control_totals(store: Store, received: DataFrame) -> DataFrame:
-    yearly_revenue = F.when(F.col("period_type") == YEARLY, F.col("total_revenue"))
+def _control_totals(store: Store) -> DataFrame:
+    yearly_revenue = F.sum(F.when(F.col("period_type") == YEARLY, F.col("total_revenue")))
     totals = stacked(
         [
-            received.agg(F.count_distinct("change_id").alias("changes")),
             store.read(ORDER_HEADERS).agg(F.count("*").alias("order_count")),
             store.read(ORDER_DETAILS).agg(F.count("*").alias("line_count")),
             store.read(INVENTORY).agg(F.sum("quantity").alias("stock_quantity")),
-            read_summaries(store).agg(F.count("*").alias("summary_rows"), F.sum(yearly_revenue).alias("summary_revenue")),
+            read_summaries(store).agg(F.count("*").alias("summary_rows"), yearly_revenue.alias("summary_revenue")),
         ]
     )
     return totals.agg(*(or_zero(F.max(name)).alias(name) for name in totals.columns))

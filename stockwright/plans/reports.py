@@ -66,8 +66,20 @@ def sales_analysis(
     Both bounds are instants and both are included, so a date as ``end`` means only its midnight.
     """
     store = Store(spark, data_dir, store_dir)
-    dated = read_dated_lines(store, where=F.col("order_date").between(moment(start), moment(end)))
-    return analysis.ranked_sales(dated, read_product_names(store))
+    return analysis.ranked_sales(_lines_between(store, start, end), read_product_names(store))
+
+
+def product_sales(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    start: Moment = HISTORY_START,
+    end: Moment = HISTORY_END,
+) -> DataFrame:
+    """List the rows of the sales analysis with the order time that it leaves out, and without ranking them."""
+    store = Store(spark, data_dir, store_dir)
+    return analysis.sales_by_instant(_lines_between(store, start, end), read_product_names(store))
 
 
 def sales_fact_build(
@@ -163,3 +175,7 @@ def approx_frequent_products(
     """Find the product names on at least ``share`` of a month's lines, with approximate counts."""
     store = Store(spark, data_dir, store_dir)
     return sketches.frequent_products(read_dated_lines(store), store.read(PRODUCTS), share)
+
+
+def _lines_between(store: Store, start: Moment, end: Moment) -> DataFrame:
+    return read_dated_lines(store, where=F.col("order_date").between(moment(start), moment(end)))

@@ -23,6 +23,12 @@ def ranked_sales(start: str, end: str) -> str:
 
 SALES_ANALYSIS = ranked_sales("2022-01-01", "2024-12-31")
 
+PRODUCT_SALES = f"""
+SELECT order_date, product_name, category_name, {_FIGURES}
+FROM {dated_lines()} WHERE category_id IS NOT NULL AND order_date BETWEEN '2022-01-01' AND '2024-12-31'
+GROUP BY 1, 2, 3
+"""
+
 SALES_FACT_BUILD = f"""
 SELECT order_id, product_id, order_date, date_trunc('month', order_date)::DATE AS order_month, customer_id,
        product_name, category_name, quantity, unit_price, {AMOUNT}::DECIMAL(26, 5) AS amount

@@ -13,11 +13,12 @@ from stockwright.functions.periods import (
     Moment,
     as_date,
     as_datetime,
+    day_of,
     next_period,
     within,
 )
 from stockwright.operators import summaries
-from stockwright.operators.sales import product_sales
+from stockwright.operators.sales import categorised, product_sales
 from stockwright.operators.summaries import SUMMARY_COLUMNS, is_listed, is_overall, replace_summaries, summarise
 from stockwright.plans.common import HISTORY_END, read_dated_lines, read_product_names
 from stockwright.schema import SALES_SUMMARIES
@@ -26,6 +27,9 @@ from stockwright.staging import checkpointed
 
 HAS_CATEGORY_SUMMARIES = "summaries/per_category"
 
+_BACKFILL_START = "2022-01-15"
+_BACKFILL_END = "2024-12-01"
+
 
 def daily_summary(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, day: Moment | None = None
@@ -70,8 +74,8 @@ def backfill_summaries(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    start: Moment = "2022-01-15",
-    end: Moment = "2024-12-01",
+    start: Moment = _BACKFILL_START,
+    end: Moment = _BACKFILL_END,
 ) -> DataFrame:
     """Rebuild the days from ``start`` to ``end``, then every month, quarter and year active in between.
 
@@ -85,14 +89,30 @@ def backfill_summaries(
     sales = product_sales(read_dated_lines(store, where=whole_years))
     candidates = checkpointed(SALES_SUMMARIES.conform(summarise(sales, read_product_names(store)), store.run_time))
 
-    active = summaries.active_periods(candidates, start, end)
-    days = (F.col("period_type") == DAILY) & F.col("period_start").between(first_day, last_day)
+    is_daily = F.col("period_type") == DAILY
+    active = summaries.active_periods(candidates.where(is_daily).selectExpr("period_start AS sales_day"), start, end)
+    days = is_daily & F.col("period_start").between(first_day, last_day)
     rebuilt = is_overall() & (days | F.col("active"))
     stored, fresh = (is_listed(rows, active, "active") for rows in (store.read(SALES_SUMMARIES), candidates))
     store.replace(SALES_SUMMARIES, replace_summaries(stored, fresh.where(rebuilt), rebuilt))
     return read_summaries(store)
 
 
+def active_periods(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    start: Moment = _BACKFILL_START,
+    end: Moment = _BACKFILL_END,
+) -> DataFrame:
+    """List the months, quarters and years that a backfill of the range would rebuild, writing nothing."""
+    store = Store(spark, data_dir, store_dir)
+    sold = read_dated_lines(store, where=within("order_date", start, end))
+    days = sold.join(categorised(read_product_names(store)), "product_id", "left_semi")
+    return summaries.active_periods(days.select(day_of("order_date").alias("sales_day")).distinct(), start, end)
+
+
 def sales_chart_data(
     spark: SparkSession,
     data_dir: str,

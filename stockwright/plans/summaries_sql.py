@@ -46,6 +46,8 @@ WHERE period_type <> 'DAILY' AND EXISTS (
 )
 """
 
+ACTIVE_PERIODS = f"SELECT period_type, period_start FROM ({BACKFILL_SUMMARIES}) WHERE period_type <> 'DAILY'"
+
 SALES_CHART_DATA = f"SELECT * FROM {all_summaries()} WHERE period_start >= '2022-02-01' AND period_end <= '2024-12-31'"
 
 CATEGORY_SUMMARIES = f"""

@@ -168,5 +168,5 @@ def _json_kind(value: Column) -> Column:
 def _json_text(value: Column) -> Column:
     """Return a value as text. Spark prints 3.0 as 3, which would pass for an integer."""
     text = value.cast("string")
-    lost_its_point = F.schema_of_variant(value).startswith("DECIMAL") & text.rlike(r"\A-?[0-9]{1,18}\z")
+    lost_its_point = F.schema_of_variant(value).startswith("DECIMAL") & text.try_cast("bigint").isNotNull()
     return F.when(lost_its_point, F.concat(text, F.lit(".0"))).otherwise(text)

@@ -20,26 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.periods import Moment, as_datetime
+from stockwright.functions.planning import row_in_partition
 from stockwright.schema import Table
 from stockwright.sources.folders import Folder
 from stockwright.staging import in_background, new_folder, parallelism
 
-_PATCH = "-patch"
-_REMOVED = "_removed"
+# Rows and removed keys carry the number of upserts before them, so a key hides only older rows.
+_AGE = "_upserts_before"
 
 
 @dataclass(frozen=True)
 class _Contents:
-    """What a table currently consists of.
-
-    ``parts`` are folders below the store, in the order of writing: one per write or, for a partitioned
-    table, one per write and partition. The rows of a patch take the place of earlier rows with their keys.
-    ``identity_before`` is the highest identity given before the last part.
-    """
+    """The folders of a table, relative to the store. A partitioned table has one per partition."""
 
     with_export: bool = False
-    parts: Sequence[str] = ()
-    identity_before: int = 0
+    rows: Sequence[str] = ()
+    removed_keys: Sequence[str] = ()
+    identity_before_last_write: int = 0
 
 
 class Store:
@@ -65,18 +62,27 @@ class Store:
         """Tell whether the table was exported or has been written."""
         return table.exported or table.name in self._tables or table.name in self._writes
 
+    def folder_count(self, table: Table) -> int:
+        """Return the number of folders in the store that reading the table takes."""
+        contents = self._contents(table)
+        return len(contents.rows) + len(contents.removed_keys)
+
     def read(self, table: Table) -> DataFrame:
         """Return the table as it is now, with its declared schema. Later writes do not affect it."""
         contents = self._contents(table)
-        pieces = [self.read_export(table)] if contents.with_export else []
-        for is_patch, parts in groupby(contents.parts, lambda part: part.endswith(_PATCH)):
-            if is_patch:
-                patch = self._read_patch(table, *parts)
-                kept = reduce(DataFrame.unionByName, pieces or [self._empty(table)])
-                pieces = [patch.where(~F.col(_REMOVED)).drop(_REMOVED), kept.join(patch, list(table.key), "left_anti")]
-            else:
-                pieces += self._read_parts(table, list(parts))
-        return reduce(DataFrame.unionByName, pieces or [self._empty(table)])
+        pieces = self._read_rows(table, contents.rows)
+        if contents.with_export:
+            pieces.append(self.read_export(table).selectExpr("*", f"0 AS {_AGE}"))
+        if not pieces:
+            nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
+        rows = reduce(DataFrame.unionByName, pieces)
+        if contents.removed_keys:
+            schema = ", ".join([*(f"{name} {table.field(name).type}" for name in table.key), f"{_AGE} int"])
+            removed = self.spark.read.schema(schema).parquet(*map(self.folder.path, contents.removed_keys))
+            hidden = [*(rows[name] == removed[name] for name in table.key), rows[_AGE] <= removed[_AGE]]
+            rows = rows.join(removed, hidden, "left_anti")
+        return rows.selectExpr(*table.columns)
 
     def read_export(self, table: Table) -> DataFrame:
         """Return the table as it was exported, before any job changed it."""
@@ -121,52 +127,38 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, numbering them if it has an identity column."""
-
-        def write(old: _Contents) -> _Contents:
-            last = self._last_identity(table, old)
-            numbered = _with_identity(rows, table.identity, last) if table.identity else rows
-            return replace(old, parts=[*old.parts, *self._write_parts(table, numbered)], identity_before=last)
-
-        self._start(table, write)
+        self._start(table, lambda old: self._with_rows(table, old, rows))
 
     def append_missing(self, table: Table, rows: DataFrame, key: Sequence[str] = ()) -> None:
         """Add the rows whose ``key``, by default the table's, is not stored yet."""
-        self.append(table, rows.join(self.read(table), list(key or table.key), "left_anti") if self.has(table) else rows)
+        self.append(table, rows.join(self.read(table), list(key or table.key), "left_anti"))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-
-        def write(old: _Contents) -> _Contents:
-            return _Contents(parts=self._write_parts(table, rows), identity_before=self._last_identity(table, old))
-
-        self._start(table, write)
+        self._start(table, lambda old: self._with_rows(table, _Contents(), rows))
 
     def replace_partition(self, table: Table, value: object, rows: DataFrame) -> None:
         """Make ``rows``, which may be none, the partition ``value``; other partitions stay as they are."""
 
         def write(old: _Contents) -> _Contents:
-            kept = [part for part in old.parts if not part.endswith(f"/{table.partition}={value}")]
-            return replace(old, parts=[*kept, *self._write_parts(table, rows)])
+            kept = [folder for folder in old.rows if not folder.endswith(f"/{table.partition}={value}")]
+            return self._with_rows(table, replace(old, rows=kept), rows)
 
         self._start(table, write)
 
-    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Drop the stored rows whose key is in ``rows`` or ``removed``, then add ``rows``.
+    def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Swap the stored rows that have one of ``keys`` for ``rows``, writing only the difference.
 
-        Only the rows changed since the last ``replace`` are written, not the table.
+        ``keys`` has each key once, and includes those of ``rows``, which are the default.
         """
 
         def write(old: _Contents) -> _Contents:
-            patch = table.conform(rows, self.run_time).withColumn(_REMOVED, F.lit(False))
-            if removed is not None:
-                keys = removed.select(*table.key, F.lit(True).alias(_REMOVED))
-                patch = patch.unionByName(keys, allowMissingColumns=True)
-            parts = list(old.parts)
-            if parts and parts[-1].endswith(_PATCH):
-                patch = patch.unionByName(self._read_patch(table, parts.pop()).join(patch, list(table.key), "left_anti"))
-            parts.append(_new_part(table) + _PATCH)
-            patch.write.parquet(self.folder.path(parts[-1]))
-            return replace(old, parts=parts)
+            folder = _new_folder(table)
+            removed = (rows if keys is None else keys).selectExpr(*table.key, f"{len(old.removed_keys)} AS {_AGE}")
+            removal = in_background(self.spark, lambda: removed.write.parquet(self.folder.path(folder)))
+            contents = self._with_rows(table, replace(old, removed_keys=[*old.removed_keys, folder]), rows)
+            removal.result()
+            return contents
 
         self._start(table, write)
 
@@ -180,34 +172,29 @@ class Store:
             return self._writes[table.name].result()
         return self._tables.get(table.name, _Contents(with_export=table.exported))
 
-    def _write_parts(self, table: Table, rows: DataFrame) -> list[str]:
-        part = _new_part(table)
-        table.conform(rows, self.run_time).write.parquet(self.folder.path(part), partitionBy=table.partition)
-        if not table.partition:
-            return [part]
-        return [f"{part}/{name}" for name in self.folder.names(f"{part}/{table.partition}=*")]
+    def _with_rows(self, table: Table, contents: _Contents, rows: DataFrame) -> _Contents:
+        if table.identity:
+            last = self._last_identity(table, contents)
+            contents = replace(contents, identity_before_last_write=last)
+            if table.identity not in rows.columns:
+                rows = _numbered(rows, table.identity, last)
+        folder = _new_folder(table)
+        rows = table.conform(rows, self.run_time).selectExpr("*", f"{len(contents.removed_keys)} AS {_AGE}")
+        rows.write.parquet(self.folder.path(folder), partitionBy=table.partition)
+        partitions = self.folder.names(f"{folder}/{table.partition}=*") if table.partition else None
+        written = [folder] if partitions is None else [f"{folder}/{name}" for name in partitions]
+        return replace(contents, rows=[*contents.rows, *written])
 
     def _last_identity(self, table: Table, contents: _Contents) -> int:
-        if not (table.identity and contents.parts):
-            return contents.identity_before
-        (newest,) = self._read_parts(table, contents.parts[-1:])
-        return max(newest.agg(F.max(table.identity)).first()[0] or 0, contents.identity_before)
-
-    def _read_parts(self, table: Table, parts: Sequence[str]) -> list[DataFrame]:
-        paths = list(map(self.folder.path, parts))
-        if not table.partition:
-            return [self.spark.read.schema(table.ddl).parquet(*paths)]
-        return [
-            self.spark.read.schema(table.ddl).option("basePath", root).parquet(*partitions).selectExpr(*table.columns)
-            for root, partitions in groupby(paths, lambda path: path.rpartition("/")[0])
-        ]
-
-    def _empty(self, table: Table) -> DataFrame:
-        columns = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
-        return self.spark.sql(f"SELECT {columns} WHERE false")
-
-    def _read_patch(self, table: Table, part: str) -> DataFrame:
-        return self.spark.read.schema(f"{table.ddl}, {_REMOVED} boolean").parquet(self.folder.path(part))
+        highest = (rows.agg(F.max(table.identity)).first()[0] for rows in self._read_rows(table, contents.rows[-1:]))
+        return next(highest, None) or contents.identity_before_last_write
+
+    def _read_rows(self, table: Table, folders: Sequence[str]) -> list[DataFrame]:
+        """Read folders in one scan, or in one per write if they are partitions."""
+        paths = map(self.folder.path, folders)
+        scans = groupby(paths, lambda path: {"basePath": path.rpartition("/")[0]} if table.partition else {})
+        schema = f"{table.ddl}, {_AGE} int"
+        return [self.spark.read.schema(schema).options(**options).parquet(*group) for options, group in scans]
 
     def _load_index(self) -> None:
         latest = self.folder.last_name("index/*.json")
@@ -225,13 +212,11 @@ class Store:
         self.folder.create_text(f"index/{self._version:010d}.json", json.dumps(index, indent=1))
 
 
-def _new_part(table: Table) -> str:
+def _new_folder(table: Table) -> str:
     return f"tables/{table.name}/{uuid.uuid4().hex}"
 
 
-def _with_identity(rows: DataFrame, column: str, last: int) -> DataFrame:
+def _numbered(rows: DataFrame, column: str, last: int) -> DataFrame:
     """Number rows above ``last`` without a shuffle: of n tasks, each takes every n-th number."""
     tasks = parallelism(rows.sparkSession)
-    task = F.spark_partition_id().cast("bigint")
-    row_in_task = F.monotonically_increasing_id() - F.shiftleft(task, 33)
-    return rows.coalesce(tasks).withColumn(column, row_in_task * tasks + task + (last + 1))
+    return rows.coalesce(tasks).withColumn(column, row_in_partition() * tasks + F.spark_partition_id() + (last + 1))

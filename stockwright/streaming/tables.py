@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.operators import catalogue
 from stockwright.operators.changes import LINE
 from stockwright.plans import loader
-from stockwright.plans.catalogue import REQUEST_OUTCOMES, UPDATE, record_outcomes
+from stockwright.plans.catalogue import REQUEST_OUTCOMES, UPDATE, advance_patches, record_outcomes
 from stockwright.plans.inventory import STOCK_ALERTS, book_changes, read_booked_inventory
 from stockwright.plans.orders import apply_changes, logging_failure, start_summaries
 from stockwright.plans.summaries import read_summaries
-from stockwright.schema import DELIVERIES, ID, MOMENT, ORDER_CHANGES, PRODUCT_REQUESTS, PRODUCTS, Table, plain_fields
+from stockwright.schema import DELIVERIES, ORDER_CHANGES, PRODUCT_REQUESTS, PRODUCTS
 from stockwright.sources import landing, records
 from stockwright.sources.store import Store
 from stockwright.staging import checkpointed
@@ -17,20 +17,6 @@ from stockwright.streaming.service import Service
 
 REFRESH_ATTEMPTS = 3
 
-# Per product and column, the newest value that an update has set and the request that set it.
-PRODUCT_PATCHES = Table(
-    "product_patches",
-    plain_fields(
-        product_id=ID,
-        patched_at=MOMENT,
-        **{
-            f"new_{name}": f"struct<requested_at: {MOMENT}, request_id: {ID}, value: {PRODUCTS.field(name).type}>"
-            for name in catalogue.PATCHED_COLUMNS
-        },
-    ),
-    key=("product_id",),
-)
-
 
 def stream_landing_load(
     spark: SparkSession,
@@ -132,12 +118,10 @@ def stream_product_updates(
         products = store.read(PRODUCTS)
         updates = catalogue.requests_of(store.unseen(REQUEST_OUTCOMES, requests), UPDATE)
         judged = checkpointed(catalogue.judge_updates(updates, catalogue.lifetimes(products)))
-        earlier = store.read(PRODUCT_PATCHES).join(judged, "product_id", "left_semi")
         with store.step():
             record_outcomes(store, judged)
-            patches = checkpointed(catalogue.fold_patches(catalogue.patches_of(judged).unionByName(earlier)))
-            store.upsert(PRODUCT_PATCHES, patches)
-            store.upsert(PRODUCTS, catalogue.apply_patches(products, patches, "inner"))
+            patches = advance_patches(store, judged)
+            store.upsert(PRODUCTS, catalogue.apply_patches(products, patches, "inner"), keys=patches)
 
     Service(store, "product_updates", update).follow(PRODUCT_REQUESTS, feed_dir, interval)
     return store.read(PRODUCTS).select("product_id", *catalogue.PATCHED_COLUMNS, "updated_at")

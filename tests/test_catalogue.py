@@ -77,6 +77,15 @@ def test_the_id_of_a_deleted_product_is_never_given_again(spark, export, store_d
     assert rows_of(Store(spark, data_dir, store_dir).read(PRODUCTS), "product_id")[4:] == [(5,), (9,)]
 
 
+def test_a_late_update_sets_only_what_no_newer_one_has(spark, export, store_dir):
+    data_dir = export(**SHOP, product_requests=[request(2, "UPDATE", product_id=1, unit_price=-5)])
+    catalogue.update_products(spark, data_dir, store_dir)
+    late = request(1, "UPDATE", product_id=1, product_name="Mallet", unit_price=7)
+    write_table(f"{data_dir}/product_requests.parquet", PRODUCT_REQUESTS, [late])
+    updated = catalogue.update_products(spark, data_dir, store_dir).where("product_id = 1")
+    assert rows_of(updated, "product_name", "unit_price", "updates") == [("Mallet", -5, 2)]
+
+
 def test_assigned_ids_go_on_from_the_last_run(spark, export, store_dir):
     data_dir = export(**SHOP, product_requests=[request(2, "ADD"), request(3, "ADD", product_id=40)])
     catalogue.assign_ids(spark, data_dir, store_dir)

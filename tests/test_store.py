@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from stockwright.schema import ID, ORDER_HEADERS, PRODUCT_CATEGORIES, TEXT, Table, plain_fields
+from stockwright.maintenance import compact_store, show_table
+from stockwright.schema import ID, OPERATION_LOGS, ORDER_HEADERS, PRODUCT_CATEGORIES, TEXT, Table, plain_fields
 from stockwright.sources.store import Store
 from stockwright.staging import shared_folder, staged
 from tests.shop import SHOP
@@ -46,8 +47,8 @@ def test_upserts_replace_and_remove_by_key_without_touching_files(spark, reopen,
     store = reopen()
     store.replace(NOTES, notes(spark, 1, 2, 3))
     before, files_before = store.read(NOTES), set(Path(store_dir).rglob("*"))
-    store.upsert(NOTES, notes(spark, 1, 4, note="b"), removed=notes(spark, 2, 3))
-    store.upsert(NOTES, notes(spark, 2, note="c"), removed=notes(spark, 4))
+    store.upsert(NOTES, notes(spark, 1, 4, note="b"), keys=notes(spark, 1, 2, 3, 4))
+    store.upsert(NOTES, notes(spark, 2, note="c"), keys=notes(spark, 2, 4))
     store.append(NOTES, notes(spark, 3, note="d"))
     assert rows_of(reopen().read(NOTES)) == [(1, "b"), (2, "c"), (3, "d")]
     store.upsert(NOTES, notes(spark, 1, note="e"))
@@ -74,6 +75,20 @@ def test_identities_are_positive_and_rise_from_append_to_append(spark, reopen):
     assert 0 < min(entries[:500]) and max(entries[:500]) < min(entries[500:])
 
 
+def test_compaction_keeps_rows_and_identities(spark, reopen):
+    store = reopen()
+    for number in (1, 2):
+        store.append(OPERATION_LOGS, spark.range(3).selectExpr("id AS source_id"))
+        store.upsert(PRODUCT_CATEGORIES, spark.sql(f"SELECT 1L AS category_id, 'Name {number}' AS category_name"))
+    log = rows_of(store.read(OPERATION_LOGS))
+
+    places = (spark, store.data_dir, store.folder.location)
+    assert rows_of(compact_store(*places, min_folders=2)) == [("operation_logs", 2), ("product_categories", 4)]
+    assert rows_of(show_table(*places, table="product_categories"), "category_name") == [("Garden",), ("Name 2",)]
+    reopen().append(OPERATION_LOGS, spark.range(1).selectExpr("id AS source_id"))
+    assert rows_of(show_table(*places))[:-1] == log
+
+
 def test_a_second_writer_is_refused(spark, reopen):
     one, other = reopen(), reopen()
     one.append(NOTES, notes(spark, 1))
