@@ -14,12 +14,12 @@ from stockwright.operators.sales import categorised, product_sales
 from stockwright.schema import EXACT_TOTAL, QUANTITY_TOTAL
 from stockwright.staging import staged
 
-_IN_TIME = ["order_date", "product_name", "category_name"]
+IN_TIME = ["order_date", "product_name", "category_name"]
 
 
 def sales_by_instant(dated: DataFrame, names: DataFrame) -> DataFrame:
     """Add up the lines that have a category, per order time, product name and category name."""
-    return dated.join(categorised(names), "product_id").groupBy(*_IN_TIME).agg(*_sales_figures())
+    return dated.join(categorised(names), "product_id").groupBy(*IN_TIME).agg(*_sales_figures())
 
 
 def ranked_sales(dated: DataFrame, names: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def ranked_sales(dated: DataFrame, names: DataFrame) -> DataFrame:
     sold = staged(sales_by_instant(dated, names))
     revenue = F.col("total_revenue")
     neighbours = {"prev_period_revenue": previous(revenue), "next_period_revenue": following(revenue)}
-    ranked = rank(sold, [], -revenue, "revenue_rank", onto=scan(sold, [], _IN_TIME, **neighbours))
+    ranked = rank(sold, [], -revenue, "revenue_rank", onto=scan(sold, [], IN_TIME, **neighbours))
     return ranked.select(*sold.columns, "revenue_rank", *neighbours).drop("order_date")
 
 

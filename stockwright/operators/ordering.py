@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.planning import computed_once, row_in_partition
 from stockwright.operators.groups import attach
-from stockwright.staging import checkpointed, parallelism
+from stockwright.staging import checkpointed, shuffle_partitions
 
+MIN_SLICE_ROWS = 100_000
 SAMPLE_ROWS_PER_SLICE = 100
 
 _KEY = "_sort_key"
 _SLICE = "_slice"
-_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ def scan(
     With no keys, all rows form one group. ``stored`` is read several times, so it should be a written
     table. ``onto`` may give the same rows with further columns, such as those of another scan.
     """
-    slices = _Slices(stored, keys, order)
+    slices = Slices(stored, keys, order)
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     carried = (
         slices.at_edges(slices.locate(stored))
@@ -113,7 +113,7 @@ def rank(stored: DataFrame, keys: Sequence[str], value: Column, name: str, onto:
     of its own, while each other tier is the inside of one slice; so a rank is the rank within the
     tier's share of a slice plus the rows of earlier tiers.
     """
-    slices = _Slices(stored, keys, [value])
+    slices = Slices(stored, keys, [value])
 
     def in_tiers(rows: DataFrame) -> DataFrame:
         located = slices.locate(slices.locate(rows, "_last"), _SLICE, before_equal_bounds=True)
@@ -148,20 +148,29 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return placed.withColumn(name, start + F.col(name)).drop(_SLICE)
 
 
-class _Slices:
-    """Bounds that cut rows into one slice per task. Any bounds give right results; these give even ones."""
+class Slices:
+    """Bounds that cut rows into one slice per task. A sample decides their balance, never a result.
 
-    def __init__(self, stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
-        self.count = parallelism(stored.sparkSession)
+    There is a slice per core and, as far as the rows fill them, per shuffle partition. If ``stored``
+    lacks some of the columns, ``complete`` adds them to the sample.
+    """
+
+    def __init__(
+        self,
+        stored: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        complete: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+    ):
+        spark, size = stored.sparkSession, max(stored.count(), 1)
+        self.count = max(spark.sparkContext.defaultParallelism, min(shuffle_partitions(spark), size // MIN_SLICE_ROWS))
+        sample = complete(stored.sample(min(1.0, SAMPLE_ROWS_PER_SLICE * self.count / size), seed=0))
         self.key = F.struct(F.struct(F.lit(0), *keys).alias("group"), F.struct(*order).alias("order"))
-        fraction = min(1.0, SAMPLE_ROWS_PER_SLICE * self.count / max(stored.count(), 1))
-        bounds = (
-            stored.sample(fraction, seed=0)
-            .agg(F.sort_array(F.collect_list(self.key)).alias("keys"))
-            .selectExpr(f"filter(keys, (key, index) -> (index + 1) % (size(keys) DIV {self.count} + 1) = 0) AS keys")
-        )
-        as_text = bounds.select(F.to_json("keys", _FULL_PRECISION)).first()[0]
-        self.bounds = F.sort_array(F.from_json(F.lit(as_text), bounds.schema["keys"].dataType, _FULL_PRECISION))
+        evenly_spaced = f"filter(keys, (key, index) -> (index + 1) % (size(keys) DIV {self.count} + 1) = 0) AS keys"
+        bounds = sample.agg(F.sort_array(F.collect_list(self.key)).alias("keys")).selectExpr(evenly_spaced)
+        # As a subquery the bounds reach each task as one block of bytes. As a literal they would be
+        # objects, and unpacking thousands of those takes a task longer than its rows do.
+        self.bounds = checkpointed(bounds).scalar()
 
     def locate(self, rows: DataFrame, name: str = _SLICE, before_equal_bounds: bool = False) -> DataFrame:
         """Add the number of each row's slice, found by binary search."""

@@ -62,7 +62,8 @@ def merged_orders(changes: str = CHANGES) -> str:
 def merged_lines(changes: str = CHANGES) -> str:
     complete = "op IN ('INSERT', 'UPDATE') AND quantity IS NOT NULL AND unit_price IS NOT NULL"
     usable = f"entity = 'LINE' AND product_id IS NOT NULL AND (op = 'DELETE' OR {complete})"
-    return _merged("order_details", "order_id, product_id", "unit_price, quantity, discount", f"{changes} WHERE {usable}")
+    columns = "unit_price, quantity, discount"
+    return _merged("order_details", "order_id, product_id", columns, f"{changes} WHERE {usable}")
 
 
 def _merged(table: str, key: str, columns: str, changes: str) -> str:

@@ -100,9 +100,9 @@ def month_end_close(spark: SparkSession, data_dir: str, store_dir: str | None =
             with store.step():
                 book_changes(store, received)
                 apply_changes(store, received, rewrite=True)
-                close = _control_totals(store).withColumns({"close_month": F.lit(month), "changes": F.lit(change_count)})
+                heading = {"close_month": F.lit(month), "changes": F.lit(change_count)}
                 others = store.read(MONTH_CLOSES).where(F.col("close_month") != month)
-                store.replace(MONTH_CLOSES, others.unionByName(close))
+                store.replace(MONTH_CLOSES, others.unionByName(_control_totals(store).withColumns(heading)))
     return store.read(MONTH_CLOSES)
 
 

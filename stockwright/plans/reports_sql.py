@@ -85,7 +85,9 @@ FROM (
 """
 
 REVENUE_RUNNING_TOTALS = f"""
-WITH sold AS (SELECT category_id, order_date::DATE AS sold_on, sum(amount) AS amount FROM {dated_lines()} GROUP BY 1, 2),
+WITH sold AS (
+    SELECT category_id, order_date::DATE AS sold_on, sum(amount) AS amount FROM {dated_lines()} GROUP BY 1, 2
+),
 series AS (SELECT category_id, DATE '2022-01-01' + range::INT AS sales_day FROM product_categories, range(1096))
 SELECT s.category_id, sales_day,
        {cents("sum(amount) FILTER (sold_on = sales_day)")} AS revenue,

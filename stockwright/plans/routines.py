@@ -11,23 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.periods import Moment, as_datetime
 from stockwright.functions.text import national_id_rule
-from stockwright.operators.analysis import sales_by_instant
-from stockwright.plans.common import FEEDS_START, HISTORY_START, read_dated_lines, read_product_names
+from stockwright.operators.analysis import IN_TIME, sales_by_instant
+from stockwright.operators.ordering import Slices
+from stockwright.operators.sales import dated_lines
+from stockwright.plans.common import FEEDS_START, HISTORY_START, read_product_names
 from stockwright.plans.summaries import ensure_summaries
-from stockwright.schema import BUSINESS_TABLES, DELETED_RECORDS_ARCHIVE, OPERATION_LOGS, SALES_SUMMARIES
+from stockwright.schema import (
+    BUSINESS_TABLES,
+    DELETED_RECORDS_ARCHIVE,
+    OPERATION_LOGS,
+    ORDER_DETAILS,
+    ORDER_HEADERS,
+    SALES_SUMMARIES,
+)
 from stockwright.sources.store import Store
 
-# A SQL function cannot sample its input, so its two global orders are cut at fixed points instead:
-# time by the hour, and the distinct revenues into bands of one part in a thousand. Only the one row
-# per hour or band passes through an unpartitioned window.
+# Neither global order passes through one task. The view comes cut into slots of time order, and the
+# distinct revenues are cut into bands of one part in a thousand. The unpartitioned windows see one
+# row per slot or band.
 _SALES_ANALYSIS = """
 CREATE OR REPLACE TEMPORARY FUNCTION sales_analysis(range_start TIMESTAMP_NTZ, range_end TIMESTAMP_NTZ)
 RETURNS TABLE
 RETURN
 WITH sold AS (
-    SELECT *, unix_date(date(order_date)) * 24 + hour(order_date) AS slot
-    FROM sales_by_instant
-    WHERE order_date >= range_start AND order_date <= range_end
+    SELECT * FROM sales_by_instant WHERE order_date >= range_start AND order_date <= range_end
 ),
 slot_edges AS (
     SELECT slot,
@@ -98,7 +105,7 @@ def register(store: Store) -> None:
     """Make the store's tables, as they are now, and the three routines available to the session's SQL."""
     for table in (*BUSINESS_TABLES.values(), SALES_SUMMARIES, OPERATION_LOGS, DELETED_RECORDS_ARCHIVE):
         store.read(table).createOrReplaceTempView(table.name)
-    sales_by_instant(read_dated_lines(store), read_product_names(store)).createOrReplaceTempView("sales_by_instant")
+    _sales_in_slots(store).createOrReplaceTempView("sales_by_instant")
     for definition in (_SALES_ANALYSIS, _SALES_CHART_DATA, _VALID_NATIONAL_ID):
         store.spark.sql(definition)
 
@@ -120,3 +127,10 @@ def sql_reports(
     ensure_summaries(store)
     register(store)
     return spark.sql(query or _OVERVIEW, args={"start": str(as_datetime(start)), "end": str(as_datetime(end))})
+
+
+def _sales_in_slots(store: Store) -> DataFrame:
+    """A SQL function cannot sample its input, so the slots are fixed here, from a sample of the lines."""
+    orders, lines, names = store.read(ORDER_HEADERS), store.read(ORDER_DETAILS), read_product_names(store)
+    slices = Slices(lines, [], IN_TIME, lambda sample: dated_lines(orders, sample).join(names, "product_id"))
+    return slices.locate(sales_by_instant(dated_lines(orders, lines), names), "slot")

@@ -61,9 +61,17 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def parallelism(spark: SparkSession) -> int:
-    """Return the number of tasks for work whose cost does not show in the size of its input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Return the number of tasks for work whose cost does not show in the size of its input.
+
+    A cluster may not have started all its executors yet, so there the cores are only a lower limit.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if runs_locally(spark) else max(cores, shuffle_partitions(spark))
 
 
 def in_background(spark: SparkSession, work: Callable[[], T]) -> Future[T]:

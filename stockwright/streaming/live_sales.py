@@ -135,11 +135,14 @@ def stream_hourly_demand(
 
 
 def _pairs(with_lines: DataFrame, with_orders: DataFrame) -> DataFrame:
+    """Join on the day as well, so that an order id that is used again and again meets only nearby lines."""
     lines = with_lines.where(F.col("entity") == LINE.name).selectExpr(
-        "order_id", "change_id AS line_change_id", "changed_at", "product_id", "amount"
+        "order_id", "date(changed_at) AS day", "change_id AS line_change_id", "changed_at", "product_id", "amount"
     )
-    orders = with_orders.where(F.col("entity") == ORDER.name).selectExpr(
-        "order_id", "change_id AS order_change_id", "changed_at AS ordered_at", "order_date"
+    orders = (
+        with_orders.where(F.col("entity") == ORDER.name)
+        .selectExpr("order_id", "change_id AS order_change_id", "changed_at AS opens", "order_date")
+        .withColumn("closes", F.col("opens") + PAIRING_WINDOW)
+        .withColumn("day", F.expr("explode(sequence(date(opens), date(closes)))"))
     )
-    ordered_at = F.col("ordered_at")
-    return lines.join(orders, "order_id").where(F.col("changed_at").between(ordered_at, ordered_at + PAIRING_WINDOW))
+    return lines.join(orders, ["order_id", "day"]).where("changed_at BETWEEN opens AND closes")

@@ -12,9 +12,16 @@ import random
 from datetime import datetime, timedelta
 
 BIG = 5_000_000_000
-NAMES = ["Saw", "saw", "Saw ", " SAW", "Long  saw", "long saw", 'Pipe 3/4", blue', "Łom", "łom", "～", "🔧", "🔧" * 100]
-EMAILS = ["a@x.example", "A@X.example", "b@x.example\n", "b@x.example\r", " c@x.example", "é@x.example", "a@b", "none", ""]
+NAMES = [
+    *("Saw", "saw", "Saw ", " SAW", "Long  saw", "long saw", 'Pipe 3/4", blue'),
+    *("Łom", "łom", "～", "🔧", "🔧" * 100),
+]
+EMAILS = [
+    *("a@x.example", "A@X.example", "b@x.example\n"),
+    *("b@x.example\r", " c@x.example", "é@x.example", "a@b", "none", ""),
+]
 PHONES = ["555-0100 1", "(555) 01001", "5550102", "000", "5" * 20]
+NATIONAL_IDS = ["12345678903", "00000000000", "12345678901", "", "123", "1234567890\n", "\u0661" * 11]
 PRICES = ["0", "0.01", "1.50", "1.50", "9.99", "1234.56"]
 QUANTITIES = ["0", "1", "1", "2", "2", "0.333", "-1.5", "7", "1000000.001"]
 ORDER_TIMES = [
@@ -50,15 +57,18 @@ NUMBER_TEXTS = [
     *("0", "007", " 1.005 ", "1e2", ".5", "5.", "+3", "-0", "-0.001", "2.0", "127.5", "1e-50", "1e400", "99999999.995"),
     *("nan", "-NaN", "Inf", "-infinity", "12,50", "1_0", "1d", "1\n", "\t1", "１", " ", "", "9" * 20),
 ]
-FILE_NAMES = ["a.csv", "a.csv", "_b.csv", "Ż 100%+.CSV", "c.d.json", "c.d.json", "_e.JSON", "f.csv.tmp", "ż" * 120 + ".csv"]
+FILE_NAMES = [
+    *("a.csv", "a.csv", "_b.csv", "Ż 100%+.CSV"),
+    *("c.d.json", "c.d.json", "_e.JSON", "f.csv.tmp", "ż" * 120 + ".csv"),
+]
 BROKEN_PAYLOADS = [
     None,
     b"",
     b"\n\n",
     b"\xff\xfe",
     b"product_name,unit_price\n\xb3om,1\n",
-    "﻿product_name,unit_price\nSaw,1\n".encode(),
-    "﻿[]".encode(),
+    "\ufeffproduct_name,unit_price\nSaw,1\n".encode(),
+    "\ufeff[]".encode(),
     b"product_name;unit_price\nSaw;1\n",
     b'"a,b"\r\n"1,""x,y"""\r\n""\r\n"2"\r\n',
     b'"a,b"\n"1,2",3\n',
@@ -95,10 +105,10 @@ class _Export:
         return 1 if self.rng.random() < 1 / 3 else self.pick([*self.product_ids, 99, BIG + 2, BIG + 4, BIG + 6])
 
     def tables(self):
-        category_names = ["Tools", "Tools", "tools", "IT", "Świece"]
+        categories = zip(self.category_ids, ["Tools", "Tools", "tools", "IT", "Świece"])
         stocked = {(self.pick([-4, 3, 3, 5, 9]), self.pick([*self.product_ids[:14], 99])) for _ in range(40)}
         return {
-            "product_categories": [{"category_id": i, "category_name": n} for i, n in zip(self.category_ids, category_names)],
+            "product_categories": [{"category_id": i, "category_name": n} for i, n in categories],
             "warehouses": [{"warehouse_id": i, "warehouse_name": "Depot"} for i in (5, 3, BIG)],
             "suppliers": [{"supplier_id": i, **self.firm()} for i in self.supplier_ids],
             "customers": [{"customer_id": i, **self.firm()} for i in (-1, *range(1, 12), BIG)],
@@ -129,7 +139,7 @@ class _Export:
             "hire_date": "2020-01-01",
             "email": self.maybe(EMAILS),
             "manager_id": self.employee_ids[index - 1] if chained else self.pick([None, 404, index, index + 2]),
-            "national_id": self.maybe(["12345678903", "00000000000", "12345678901", "", "123", "1234567890\n", "١" * 11]),
+            "national_id": self.maybe(NATIONAL_IDS),
         }
 
     def product(self, product_id):
@@ -227,7 +237,11 @@ class _Export:
                 **{name: value(NUMBER_TEXTS, NUMBER_TEXTS) for name in counts},
             }
         if kind == "customer":
-            return {"company_name": value(NAMES, texts), "email": value(EMAILS[:3], EMAILS), "phone": value(PHONES, texts)}
+            return {
+                "company_name": value(NAMES, texts),
+                "email": value(EMAILS[:3], EMAILS),
+                "phone": value(PHONES, texts),
+            }
         return {
             "employee_id": value([str(number) for number in range(30, 70)], NUMBER_TEXTS),
             "first_name": value(["Test"], texts),
@@ -273,4 +287,7 @@ class _Export:
             rows.append(("master", "list", data_type, None, self.master_payload()))
         columns = ("channel", "source_name", "data_type", "http_status", "payload")
         ids = self.rng.sample([*range(-5, 300), BIG], len(rows))
-        return [{"delivery_id": i, "received_at": self.pick(FEED_TIMES), **dict(zip(columns, row))} for i, row in zip(ids, rows)]
+        return [
+            {"delivery_id": delivery_id, "received_at": self.pick(FEED_TIMES), **dict(zip(columns, row))}
+            for delivery_id, row in zip(ids, rows)
+        ]

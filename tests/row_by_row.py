@@ -155,7 +155,8 @@ def accept_employees(records, tables, unrouted=False):
             continue
         ids.add(integer(key))
         emails.add(email)
-        accepted[record[:2]] = (integer(key), first, last, email or None, calendar_date(hired), title or None, money(salary))
+        row = (integer(key), first, last, email or None, calendar_date(hired), title or None, money(salary))
+        accepted[record[:2]] = row
     return accepted
 
 
@@ -245,5 +246,6 @@ class Catalogue:
         if request["product_id"] in self.used:
             return "BLOCKED"
         product = self.products.pop(request["product_id"])
-        self.archive.append({key: product[key] for key in ("product_id", "product_name", "unit_price", "units_in_stock")})
+        kept = ("product_id", "product_name", "unit_price", "units_in_stock")
+        self.archive.append({key: product[key] for key in kept})
         return "OK"

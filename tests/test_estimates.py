@@ -8,7 +8,7 @@ import pytest
 
 from stockwright.plans import models, reports
 from stockwright.plans.common_sql import cents, dated_lines, in_periods
-from tests.support import query, read_export, rows_of
+from tests.support import assert_same_rows, query, read_export, rows_of
 
 MONTH = "date_trunc('month', order_date)::DATE"
 
@@ -40,7 +40,7 @@ def test_quantiles_are_order_values_of_nearly_the_right_rank(spark, any_dir):
     values = f"SELECT {MONTH} AS month, {cents('sum(amount)')} AS value FROM {dated_lines()} GROUP BY order_id, month"
     months = dict(query(any_dir, f"SELECT month, list(value) FROM ({values}) GROUP BY month").fetchall())
     found = rows_of(reports.approx_order_value_quantiles(spark, any_dir))
-    assert {month: count for month, count, *_ in found} == {month: len(all_values) for month, all_values in months.items()}
+    assert [row[:2] for row in found] == [(month, len(months[month])) for month in sorted(months)]
     for month, count, *quantiles in found:
         for share, quantile in zip((0.5, 0.9, 0.99), quantiles):
             assert quantile in months[month]
@@ -63,7 +63,8 @@ def test_frequent_names_are_all_found_and_rare_ones_are_not(spark, any_dir):
 def test_the_forecast_beats_the_flat_baseline(spark, large_dir):
     forecast = models.demand_forecast(spark, large_dir)
     errors = ("sum(abs(forecast - actual_quantity))", "sum(abs(baseline - actual_quantity))")
-    [(learned, flat, lowest, weeks)] = rows_of(forecast, *errors, "min(forecast)", "count(*) / count(DISTINCT category_id)")
+    shape = ("min(forecast)", "count(*) / count(DISTINCT category_id)")
+    [(learned, flat, lowest, weeks)] = rows_of(forecast, *errors, *shape)
     assert learned < 0.9 * flat and lowest >= 0 and weeks == 13
 
 
@@ -77,7 +78,7 @@ def test_the_forecast_is_finite_and_shows_what_was_sold(spark, awkward_dir):
         WHERE category_id IS NOT NULL GROUP BY category_id, week HAVING min(day) < 0 ORDER BY 1, 2
     """
     found = rows_of(models.demand_forecast(spark, awkward_dir))
-    assert [row[:4] for row in found] == [(*row[:3], pytest.approx(row[3])) for row in query(awkward_dir, sql).fetchall()]
+    assert_same_rows([row[:4] for row in found], query(awkward_dir, sql).fetchall())
     assert all(0 <= row[4] < math.inf for row in found)
 
 

@@ -64,7 +64,9 @@ def test_groups_span_long_chains_and_hot_keys(spark, finish_edges):
 def test_rejected_rows_block_nothing(spark, walk_rows):
     rng = random.Random(5)
     chains = [(base + index // 2, f"{base} {(index + 1) // 2}") for index in range(100) for base in (1000, 2000)]
-    crowd = [(rng.choice([0, rng.randrange(40)]), rng.choice([None, "hot", str(rng.randrange(40))])) for _ in range(200)]
+    crowd = [
+        (rng.choice([0, rng.randrange(40)]), rng.choice([None, "hot", str(rng.randrange(40))])) for _ in range(200)
+    ]
     rows = [(position, *keys) for position, keys in enumerate(crowd + chains)]
 
     expected, ids, emails = [], set(), set()

@@ -12,7 +12,7 @@ from stockwright.sources.http import Fetcher, http_get
 from stockwright.sources.jdbc import URL_SETTING, Database
 from stockwright.sources.store import Store
 from tests.shop import SHOP
-from tests.support import rows_of, settings
+from tests.support import rows_of, settings, table
 
 
 def test_routines_give_the_rows_of_their_jobs(spark, awkward_dir, store_dir):
@@ -23,8 +23,9 @@ def test_routines_give_the_rows_of_their_jobs(spark, awkward_dir, store_dir):
     assert rows_of(analysis) == rows_of(reports.sales_analysis(spark, awkward_dir, **span))
 
     for category_id, argument in ((None, ""), (2, ", category => 2")):
-        chart = summaries.sales_chart_data(spark, awkward_dir, store_dir, period_type="DAILY", category_id=category_id, **span)
-        assert spark.sql(f"SELECT * FROM sales_chart_data('DAILY', {bounds}{argument})").collect() == chart.collect() != []
+        options = {"period_type": "DAILY", "category_id": category_id, **span}
+        chart = summaries.sales_chart_data(spark, awkward_dir, store_dir, **options).collect()
+        assert chart and spark.sql(f"SELECT * FROM sales_chart_data('DAILY', {bounds}{argument})").collect() == chart
 
 
 def test_fetched_responses_are_retried_saved_and_loaded(spark, export, store_dir):
@@ -40,8 +41,8 @@ def test_fetched_responses_are_retried_saved_and_loaded(spark, export, store_dir
         return (503, b"") if first_try else (200, b'[{"company_name": "Acme"}]')
 
     urls = [f"https://partner.example/{name}" for name in ("busy", "gone", "silent", "busy")]
-    saved = [{"delivery_id": i, "channel": "api", "source_name": url, "data_type": "customers"} for i, url in enumerate(urls)]
-    data_dir = export(deliveries=saved)
+    saved = [(number, "api", url, "customers") for number, url in enumerate(urls)]
+    data_dir = export(deliveries=table("delivery_id channel source_name data_type", *saved))
     fetched = responses.api_fetch(spark, data_dir, store_dir, Fetcher(transport, first_pause=0))
     assert rows_of(fetched, "url", "http_status", "error") == [
         (urls[0], 200, None),

@@ -37,12 +37,15 @@ def employee_file(*ids_and_emails):
     return "\n".join([EMPLOYEE_HEADER, *rows])
 
 
-@pytest.mark.parametrize("entity, job, target", [("product", jobs.load_products, PRODUCTS), ("customer", jobs.load_customers, CUSTOMERS)])
+@pytest.mark.parametrize(
+    "entity, job, target", [("product", jobs.load_products, PRODUCTS), ("customer", jobs.load_customers, CUSTOMERS)]
+)
 def test_accepted_records_get_rising_new_ids(spark, awkward_dir, store_dir, tables, loaded, entity, job, target):
     (key,) = target.key
     first_id = max(row[key] for row in tables[target.name]) + 1
     defaults = (0, 0, 0, 0) if entity == "product" else ()
-    expected = [(*where, new_id, *row, *defaults) for new_id, (where, row) in enumerate(loaded[entity].items(), first_id)]
+    numbered = enumerate(loaded[entity].items(), first_id)
+    expected = [(*origin, new_id, *row, *defaults) for new_id, (origin, row) in numbered]
     assert_same_rows(rows_of(job(spark, awkward_dir, store_dir)), expected)
 
     assert job(spark, awkward_dir, store_dir).isEmpty()
@@ -70,7 +73,8 @@ def test_the_folder_load_accounts_for_every_file_and_record(spark, awkward_dir,
 
     store = Store(spark, awkward_dir, store_dir)
     for entity, target in (("product", PRODUCTS), ("customer", CUSTOMERS), ("employee", EMPLOYEES)):
-        assert store.read(target).select(*target.key).distinct().count() == len(tables[target.name]) + len(loaded[entity])
+        ids = store.read(target).select(*target.key).distinct()
+        assert ids.count() == len(tables[target.name]) + len(loaded[entity])
     quarantined = rows_of(store.read(loader.REJECTED_RECORDS), "reason", "record_data")
     assert len(quarantined) == sum(row[-1] for row in ledger)
     assert all(reason and json.loads(record) for reason, record in quarantined)
@@ -85,13 +89,14 @@ def test_dropped_files_load_once_and_a_reused_name_loads_again(spark, export, st
     (folder / "empty.JSON").touch()
 
     def load():
-        ledger = jobs.landing_folder_load(spark, data_dir, store_dir, landing_dir=folder, run_time="2025-06-18 12:35:39")
+        options = {"landing_dir": folder, "run_time": "2025-04-05 06:07:08"}
+        ledger = jobs.landing_folder_load(spark, data_dir, store_dir, **options)
         return rows_of(ledger, "stored_name", "status", "records", "employees_loaded")
 
     first = load()
-    assert first == [("_staff_20250618_123539.csv", "archive", 3, 2), ("empty_20250618_123539.JSON", "error", 0, 0)]
+    assert first == [("_staff_20250405_060708.csv", "archive", 3, 2), ("empty_20250405_060708.JSON", "error", 0, 0)]
     os.utime(folder / "_staff.csv", (2e9, 2e9))
-    assert load() == [("_staff_20250618_123539.csv", "archive", 3, 0), *first]
+    assert load() == [("_staff_20250405_060708.csv", "archive", 3, 0), *first]
     assert len(list(folder.rglob("*.*"))) == 4
 
 
@@ -146,7 +151,8 @@ def test_master_lists_insert_only_new_ids(spark, awkward_dir, store_dir, tables)
         expected += [(name, record_id, *row) for record_id, row in rows.items() if record_id is not None]
 
     assert_same_rows(rows_of(jobs.seed_dimensions(spark, awkward_dir, store_dir)), expected)
-    assert_same_rows(rows_of(jobs.seed_dimensions(spark, awkward_dir, store_dir)), [(*row[:3], False) for row in expected])
+    unchanged = [(*row[:3], False) for row in expected]
+    assert_same_rows(rows_of(jobs.seed_dimensions(spark, awkward_dir, store_dir)), unchanged)
     quarantined = rows_of(Store(spark, awkward_dir, store_dir).read(loader.REJECTED_RECORDS), "delivery_id", "seq")
     assert quarantined and len(set(quarantined)) == len(quarantined)
 
@@ -155,7 +161,7 @@ def test_products_survive_the_trip_through_a_database(spark, awkward_dir, loaded
     assert_same_rows(rows_of(jobs.relational_bulk_append(spark, awkward_dir)), flat(loaded["product"]))
 
 
-def test_the_entry_point_resumes_after_its_last_finished_stage(spark, awkward_dir, store_dir, tables, loaded, monkeypatch):
+def test_the_entry_point_repeats_no_finished_stage(spark, awkward_dir, store_dir, tables, loaded, monkeypatch):
     def stop(*_):
         raise InterruptedError
 

@@ -9,6 +9,11 @@ from stockwright.operators.groups import attach
 from tests.support import rows_of, settings
 
 
+@pytest.fixture(autouse=True)
+def tiny_slices(monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 1)
+
+
 @pytest.fixture
 def rows(spark):
     """Half of the rows share a key, some have none, and ``sparse`` is null over whole slices."""

@@ -21,7 +21,8 @@ def test_every_checked_row_is_accepted_or_quarantined_once(spark, awkward_dir, s
 def test_repeated_inserts_are_quarantined_whole(spark, awkward_dir, store_dir):
     rejected = quality.check_unique(spark, awkward_dir, store_dir).where("outcome <> 'ACCEPTED'")
     kept = rows_of(Store(spark, awkward_dir, store_dir).read(REJECTED_ROWS), "row_data", "reason")
-    assert sorted((json.loads(row)["change_id"], reason) for row, reason in kept) == rows_of(rejected, "change_id", "outcome")
+    read_back = sorted((json.loads(row)["change_id"], reason) for row, reason in kept)
+    assert read_back == rows_of(rejected, "change_id", "outcome")
 
 
 def test_every_foreign_key_holds_after_the_initial_load(spark, awkward_dir, store_dir):

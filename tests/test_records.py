@@ -37,7 +37,7 @@ def test_csv_cells_are_bound_by_each_files_own_header(spark, awkward_dir, record
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(st.randoms(use_true_random=True))
 def test_any_text_is_read_as_the_standard_csv_module_reads_it(spark, tmp_path_factory, rng):
-    texts = ["".join(rng.choices('ab,,""\n\r \\ 🔧', k=rng.randint(0, 30))) for _ in range(300)]
+    texts = ["".join(rng.choices('ab,,""\n\r \\\u2028🔧', k=rng.randint(0, 30))) for _ in range(300)]
     deliveries = files(*(("random.csv", text) for text in texts))
     data_dir = write_export(tmp_path_factory.mktemp("random"), deliveries=deliveries)
     expected = cells(row_by_row.file_records({"deliveries": deliveries}))
@@ -70,7 +70,10 @@ def test_a_repeated_json_key_keeps_its_last_value_and_trailing_text_fails_the_fi
 
 @pytest.mark.parametrize(
     "job, rule",
-    [(inspection.validate_products, row_by_row.product_problem), (inspection.validate_customers, row_by_row.customer_problem)],
+    [
+        (inspection.validate_products, row_by_row.product_problem),
+        (inspection.validate_customers, row_by_row.customer_problem),
+    ],
 )
 def test_validation_gives_the_first_reason(spark, awkward_dir, records, job, rule):
     expected = [(*record[:2], rule(record.value) is None, rule(record.value)) for record in records]
@@ -86,8 +89,8 @@ def test_records_are_routed_to_an_output_per_entity(spark, awkward_dir, store_di
 
 
 def test_only_absent_counts_get_their_default(spark, awkward_dir, records):
-    quantity = (3, 10**12)
-    shapes = {"units_in_stock": quantity, "units_on_order": quantity, "reorder_level": quantity, "discontinued": (0, 128)}
+    shapes = dict.fromkeys(["units_in_stock", "units_on_order", "reorder_level"], (3, 10**12))
+    shapes["discontinued"] = (0, 128)
     expected = [
         (
             *record[:2],
@@ -110,7 +113,8 @@ def test_headers_are_matched_with_the_closest_layout(spark, awkward_dir, tables)
             layout = max(["unknown", *LAYOUTS], key=lambda name: len(header.intersection(LAYOUTS.get(name, ()))))
             names = set(LAYOUTS.get(layout, ()))
             missing = ",".join(sorted(names - header))
-            expected.append((delivery["delivery_id"], layout, missing, len(header - names), len(rows[0]), len(rows) - 1))
+            counts = (len(header - names), len(rows[0]), len(rows) - 1)
+            expected.append((delivery["delivery_id"], layout, missing, *counts))
     assert_same_rows(rows_of(inspection.header_drift(spark, awkward_dir)), expected)
 
 

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -22,7 +23,7 @@ def assert_nearly_all(found, expected):
 
 def test_typos_in_the_catalogue_are_found(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    names = {" ".join(filter(None, row["product_name"].lower().split(" "))) for row in read_export(data_dir)["products"]}
+    names = {re.sub(" +", " ", row["product_name"].lower().strip(" ")) for row in read_export(data_dir)["products"]}
     assert_nearly_all(rows_of(similar_product_names(spark, data_dir)), all_similar(names))
 
 

@@ -27,8 +27,8 @@ def reopen(spark, export, store_dir):
 
 def test_appends_lie_over_the_export_and_get_defaults(spark, reopen):
     reopen().append(ORDER_HEADERS, spark.sql("SELECT 20 AS order_id, CAST(NULL AS TIMESTAMP_NTZ) AS order_date"))
-    orders = reopen().read(ORDER_HEADERS)
-    assert rows_of(orders, "order_id", "order_date", "status", "created_at")[5:] == [(20, None, "NEW", datetime(2025, 3, 1))]
+    orders = rows_of(reopen().read(ORDER_HEADERS), "order_id", "order_date", "status", "created_at")
+    assert orders[5:] == [(20, None, "NEW", datetime(2025, 3, 1))]
     assert reopen().read_export(ORDER_HEADERS).count() == 5
 
 
