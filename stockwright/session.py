@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object that repeats a key keeps the last value instead of failing its file.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state is kept on disk, so it is not limited by the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -34,6 +34,14 @@ _QUOTED = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED}"?)?+[^,\n]*+'
 _ROW = rf"(?=[^\n]){_CELL}(?:,{_CELL})*+"
 
+# Read as text, a JSON string could not be told from other values, and Spark would respell numbers.
+# So before parsing, "text" is tagged as ":text" and 1.50 as "1.50:". A value's first character then
+# gives its kind. Tagging makes no invalid document valid.
+_JSON_TEXT = r'(?:[^"\\]++|\\.)*+'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_UNTAGGED = rf'"({_JSON_TEXT})"|({_JSON_NUMBER})(?!\s*:)'
+_TAGGED = rf'"({_JSON_NUMBER}):"|("):({_JSON_TEXT}")'
+_KINDS = {":": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -57,9 +65,7 @@ def is_json_array() -> Column:
 
 
 def is_json() -> Column:
-    """Tell whether the payload is one JSON value. The added brackets expose any text after it."""
-    as_array = F.from_json(_bracketed(), "array<variant>", _STRICT_JSON)
-    return is_json_array() | F.array_size(as_array).eqNullSafe(1)
+    return _json_document("string").isNotNull()
 
 
 def is_readable() -> Column:
@@ -99,9 +105,7 @@ def csv_records(deliveries: DataFrame) -> DataFrame:
     Missing cells are empty, surplus cells are dropped, and a repeated name takes its last column.
     """
     rows = (
-        csv_rows(deliveries)
-        .withColumn("names", F.array_distinct("header"))
-        .withColumn("columns", F.expr("transform(names, n -> int(size(header) - array_position(reverse(header), n)))"))
+        _with_columns_by_name(csv_rows(deliveries))
         .select(*ORIGIN, "names", "columns", F.posexplode("rows").alias("seq", "row"))
         .where("seq > 0")
     )
@@ -122,23 +126,36 @@ def json_records(deliveries: DataFrame) -> DataFrame:
     """Return a record per element of each payload that is a JSON array.
 
     An element that is no object, or an empty one, is described by one field with an empty name.
+    Numbers keep their spelling, and a repeated key takes its last value.
     """
     elements = deliveries.select(*ORIGIN, F.posexplode(_json_elements()).alias("seq", "element"))
-    keys = F.col("element").try_cast("map<string, variant>")
-    return (
+    members = (
         _dealt_out(elements)
-        .withColumn("keys", keys)
-        .withColumn("values", F.expr("if(size(keys) > 0, keys, map('', element))"))
+        .withColumn("members", F.expr("from_json(if(element LIKE '{%', element, NULL), 'map<string, string>')"))
+        .withColumn("members", computed_once(F.expr("if(size(members) > 0, members, map(':', element))")))
+        .withColumn("header", F.map_keys("members"))
+    )
+    names = F.transform("names", lambda name: F.substr(name, F.lit(2)))
+    return (
+        _with_columns_by_name(members)
+        .withColumns({"names": names, "values": F.expr("transform(columns, c -> map_values(members)[c])")})
         .select(
             *ORIGIN,
             (F.col("seq").cast("bigint") + 1).alias("seq"),
             F.lit("json").alias("file_format"),
-            F.transform_values("values", lambda _, value: _json_text(value)).alias("fields"),
-            F.transform_values("values", lambda _, value: _json_kind(value)).alias("kinds"),
+            F.map_from_arrays("names", F.transform("values", _json_text)).alias("fields"),
+            F.map_from_arrays("names", F.transform("values", _json_kind)).alias("kinds"),
         )
     )
 
 
+def _with_columns_by_name(rows: DataFrame) -> DataFrame:
+    """Add the distinct ``names`` in ``header``, and the last of the ``columns`` that each one heads."""
+    return rows.withColumn("names", F.array_distinct("header")).withColumn(
+        "columns", F.expr("transform(names, name -> int(size(header) - array_position(reverse(header), name)))")
+    )
+
+
 def _dealt_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), "delivery_id", F.expr(f"seq DIV {_BLOCK_RECORDS}"))
 
@@ -148,25 +165,32 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
 
-def _bracketed() -> Column:
-    return F.concat(F.lit("["), payload_text(), F.lit("]"))
+def _json_document(data_type: str) -> Column:
+    """Parse the tagged payload. The result is null unless it is one value of the type, found at index 0.
+
+    Spark ignores text after the first value. So the payload is put in an array before an untagged
+    ``[0]``, which no payload can produce, and is sound only if that mark comes second and last.
+    """
+    tagged = F.regexp_replace(payload_text(), _UNTAGGED, '"$2:$1"')
+    parsed = F.from_json(F.concat(F.lit("["), tagged, F.lit(",[0]]")), f"array<{data_type}>", _STRICT_JSON)
+    sound = F.filter(F.array(parsed), lambda found: (F.size(found) == 2) & (found[1].cast("string") == "[0]"))
+    return F.get(sound, 0)
 
 
 def _json_elements() -> Column:
-    """Parse an array element by element, so that the size limit of a variant is not one per file."""
-    documents = F.from_json(_bracketed(), "array<array<variant>>", _STRICT_JSON)
-    return F.transform(F.array(documents), lambda found: F.when(F.array_size(found) == 1, found[0]))[0]
+    return _json_document("array<string>")[0]
 
 
-def _json_kind(value: Column) -> Column:
-    kinds = {"VOID": "null", "STRI": "string", "BOOL": "boolean", "ARRA": "array", "OBJE": "object"}
-    by_type = F.create_map(*(F.lit(text) for pair in kinds.items() for text in pair))
-    type_name = F.coalesce(F.substring(F.schema_of_variant(value), 1, 4), F.lit("VOID"))
-    return F.coalesce(by_type[type_name], F.lit("number"))
+def _json_kind(tagged: Column) -> Column:
+    kind = F.when(tagged.isNull(), "null")
+    for first_character, name in _KINDS.items():
+        kind = kind.when(tagged.startswith(first_character), name)
+    return kind.otherwise("number")
 
 
-def _json_text(value: Column) -> Column:
-    """Return a value as text. Spark prints 3.0 as 3, which would pass for an integer."""
-    text = value.cast("string")
-    lost_its_point = F.schema_of_variant(value).startswith("DECIMAL") & text.try_cast("bigint").isNotNull()
-    return F.when(lost_its_point, F.concat(text, F.lit(".0"))).otherwise(text)
+def _json_text(tagged: Column) -> Column:
+    return (
+        F.when(tagged.startswith(":"), F.substr(tagged, F.lit(2)))
+        .when(tagged.endswith(":"), F.substring_index(tagged, ":", 1))
+        .otherwise(F.regexp_replace(tagged, _TAGGED, "$1$2$3"))
+    )

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from datetime import datetime
 
 import pytest
@@ -11,6 +12,8 @@ from hypothesis import strategies as st
 from stockwright.operators.loading import LAYOUTS
 from stockwright.plans import inspection
 from stockwright.plans.files import landing_folder_load
+from stockwright.schema import DELIVERIES
+from stockwright.sources.records import is_readable, json_records, payload_text
 from stockwright.sources.store import Store
 from tests import row_by_row
 from tests.support import assert_same_rows, files, read_export, rows_of, write_export
@@ -63,9 +66,22 @@ def test_json_values_keep_their_kinds(spark, awkward_dir, records):
     assert_same_rows(rows_of(inspection.json_records(spark, awkward_dir)), expected)
 
 
-def test_a_repeated_json_key_keeps_its_last_value_and_trailing_text_fails_the_file(spark, export):
-    data_dir = export(deliveries=files(("a.json", '[{"a": "x", "a": "y"}]'), ("b.json", '[{"a": "x"}] and more')))
-    assert rows_of(inspection.json_records(spark, data_dir), "delivery_id", "text_value") == [(1, "y")]
+def test_json_numbers_keep_their_spelling_and_a_repeated_key_its_last_value(spark, export):
+    payload = r'[{"a": "x", "b": 1.50, "c": -1E+2, "d": {"e": [2.0, "3:", ":\""]}, "a": "1:"}]'
+    stored = Store(spark, export(deliveries=files(("a.json", payload)))).read(DELIVERIES)
+    fields = json_records(stored).first()["fields"]
+    assert fields == {"a": "1:", "b": "1.50", "c": "-1E+2", "d": r'{"e":[2.0,"3:",":\""]}'}
+
+
+def test_damaged_json_is_readable_exactly_if_the_standard_parser_reads_it(spark, export):
+    rng = random.Random(2)
+    sound = r'[{"a": -10.5e1, "b\"": ["\u00e9", null]}, 0, true]'
+    pieces = ["", "", *'"\\{}[],:.-+e01 \n\t', "[]", '"a"', "1:", "'a'"]
+    spans = (sorted(rng.choices(range(len(sound) + 1), k=2)) for _ in range(3000))
+    texts = {sound[:start] + rng.choice(pieces) + sound[rng.choice([start, start + 1, end]) :] for start, end in spans}
+    stored = Store(spark, export(deliveries=files(*(("a.json", text) for text in texts)))).read(DELIVERIES)
+    expected = [(text, row_by_row.json_document(text.encode()) is not row_by_row.UNREADABLE) for text in texts]
+    assert_same_rows(rows_of(stored.select(payload_text(), is_readable())), expected)
 
 
 @pytest.mark.parametrize(
