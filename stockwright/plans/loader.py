@@ -57,6 +57,8 @@ FILE_LEDGER = Table(
     key=("delivery_id",),
 )
 
+_HAS_PARTLY_LOADED_FILES = "loader/partly_loaded_files"
+
 # The table that each kind of record is loaded into, and the column that names a row of it.
 _TARGETS = {
     PRODUCT: (PRODUCTS, "product_name"),
@@ -73,7 +75,7 @@ def default_run_time(landing_dir: str | None) -> str | None:
 def load_folder(store: Store, folder: str, listing: DataFrame) -> None:
     """Route and load the listed CSV and JSON files that are not in the ledger yet, in one step."""
     files = new_files(store, folder, listing.where(records.file_format().isNotNull()))
-    routed = staged(loading.route(records.file_records(files)).sortWithinPartitions("entity"))
+    routed = staged(loading.route(unsettled(store, records.file_records(files))).sortWithinPartitions("entity"))
 
     def judge_entity(entity: str) -> DataFrame:
         return judge(store, entity, routed.where(F.col("entity") == entity))
@@ -88,6 +90,22 @@ def new_files(store: Store, folder: str, listing: DataFrame) -> DataFrame:
     return checkpointed(landing.read_files(listing.join(store.read(FILE_LEDGER), "delivery_id", "left_anti"), folder))
 
 
+def load_entity(store: Store, entity: str, routed: DataFrame) -> DataFrame:
+    """Load the records of one entity, and return the accepted ones. Their files stay open for the others."""
+    with store.step():
+        store.set_mark(_HAS_PARTLY_LOADED_FILES, 1)
+        judged = judge(store, entity, unsettled(store, routed))
+        store_records(store, {entity: judged})
+    return accepted(judged)
+
+
+def unsettled(store: Store, delivered: DataFrame) -> DataFrame:
+    """Drop the records that are loaded or rejected already. While files load whole, the ledger sees to that."""
+    if not store.mark(_HAS_PARTLY_LOADED_FILES):
+        return delivered
+    return delivered.join(_all_outcomes(store), records.RECORD_KEY, "left_anti")
+
+
 def judge(store: Store, entity: str, routed: DataFrame) -> DataFrame:
     """Judge records of one entity against the stored tables, and give new ids to those that need one."""
     if entity == PRODUCT:
@@ -131,9 +149,16 @@ def store_files(store: Store, files: DataFrame, judged: dict[str, DataFrame], st
         F.count_if(~loaded).alias("rejected"),
     ]
     with store.step():
-        per_file = store_records(store, judged).groupBy("delivery_id").agg(*counts)
+        outcomes = store_records(store, judged)
+        if store.mark(_HAS_PARTLY_LOADED_FILES):
+            outcomes = _all_outcomes(store)
+        per_file = outcomes.groupBy("delivery_id").agg(*counts)
         store.append(FILE_LEDGER, described.join(per_file, "delivery_id", "left").fillna(0))
 
 
 def rejected_records(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).withColumn("record_data", F.to_json("fields"))
+
+
+def _all_outcomes(store: Store) -> DataFrame:
+    return stacked([store.read(LOADED_RECORDS), store.read(REJECTED_RECORDS)])

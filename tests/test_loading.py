@@ -13,7 +13,7 @@ from stockwright.schema import CUSTOMERS, EMPLOYEES, PRODUCTS
 from stockwright.sources.store import Store
 from stockwright.streaming.tables import stream_landing_load
 from tests import row_by_row
-from tests.support import assert_same_rows, read_export, rows_of
+from tests.support import assert_same_rows, files, read_export, rows_of
 
 EMPLOYEE_HEADER = ",".join(row_by_row.EMPLOYEE_FIELDS)
 
@@ -100,6 +100,14 @@ def test_dropped_files_load_once_and_a_reused_name_loads_again(spark, export, st
     assert len(list(folder.rglob("*.*"))) == 4
 
 
+def test_a_folder_load_completes_files_whose_products_are_loaded_already(spark, export, store_dir):
+    data_dir = export(deliveries=files(("mixed.csv", "product_name,unit_price,company_name\nSaw,1,\n,,Acme")))
+    jobs.load_products(spark, data_dir, store_dir)
+    ledger = jobs.landing_folder_load(spark, data_dir, store_dir)
+    assert rows_of(ledger, "records", "products_loaded", "customers_loaded") == [(2, 1, 1)]
+    assert Store(spark, data_dir, store_dir).read(PRODUCTS).count() == 1
+
+
 def test_the_loader_service_loads_what_the_batch_job_loads(spark, awkward_dir, tables, loaded):
     found = rows_of(stream_landing_load(spark, awkward_dir))
     name_index = {"product": 0, "customer": 0, "employee": 2}
