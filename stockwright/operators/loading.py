@@ -75,10 +75,17 @@ def route(records: DataFrame) -> DataFrame:
     return records.withColumn("entity", computed_once(entity))
 
 
-def judge_unrouted(records: DataFrame) -> DataFrame:
+def near_miss() -> Column:
+    """Say why a record that has the fields of a product or a customer was not routed as one; else null."""
+    problems = {PRODUCT: product_problem(), CUSTOMER: customer_problem()}
+    return listed(
+        F.concat(F.lit(f"{entity}:"), F.nullif(problem, F.lit("MISSING_FIELD"))) for entity, problem in problems.items()
+    )
+
+
+def judge_unmatched(records: DataFrame) -> DataFrame:
     """Give the records that match no entity their reason."""
-    reason = F.concat(F.lit("product:"), product_problem(), F.lit(",customer:"), customer_problem())
-    return records.withColumn("reason", reason)
+    return records.withColumn("reason", F.coalesce(near_miss(), F.lit("MISSING_FIELD")))
 
 
 def judge_columns(records: DataFrame, table: Table, columns: Sequence[str], *problems: Column) -> DataFrame:
@@ -124,6 +131,8 @@ def judge_employees(records: DataFrame, employees: DataFrame, unrouted: bool = F
     problems = [F.when(~has(name), f"{name}:absent") for name in needed if not EMPLOYEES.field(name).required]
     if not unrouted:
         problems.append(F.when(text("salary") == "", "salary:null"))
+        # A record without any employee id was meant to be something else, and is told why it is not.
+        records = records.withColumn("reason", F.when(F.coalesce(text("employee_id"), F.lit("")) == "", near_miss()))
     judged = judge_columns(records, EMPLOYEES, LAYOUTS[EMPLOYEE], *problems)
     placed = checkpointed(judged).withColumn("position", F.struct(*RECORD_ORDER))
     # The hint gives the stored emails a shuffle of their own, without which a hot email is not split.

@@ -149,9 +149,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 
 class Slices:
-    """Bounds that cut rows into one slice per task. A sample decides their balance, never a result.
+    """Bounds that cut rows into slices of a sort order. A sample decides their balance, never a result.
 
-    There is a slice per core and, as far as the rows fill them, per shuffle partition. If ``stored``
+    There is a task per core and, as far as the rows fill them, per shuffle partition. If ``stored``
     lacks some of the columns, ``complete`` adds them to the sample.
     """
 
@@ -161,9 +161,11 @@ class Slices:
         keys: Sequence[str],
         order: Sequence[Column | str],
         complete: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+        per_task: int = 1,
     ):
         spark, size = stored.sparkSession, max(stored.count(), 1)
-        self.count = max(spark.sparkContext.defaultParallelism, min(shuffle_partitions(spark), size // MIN_SLICE_ROWS))
+        tasks = max(spark.sparkContext.defaultParallelism, min(shuffle_partitions(spark), size // MIN_SLICE_ROWS))
+        self.count = tasks * per_task
         sample = complete(stored.sample(min(1.0, SAMPLE_ROWS_PER_SLICE * self.count / size), seed=0))
         self.key = F.struct(F.struct(F.lit(0), *keys).alias("group"), F.struct(*order).alias("order"))
         evenly_spaced = f"filter(keys, (key, index) -> (index + 1) % (size(keys) DIV {self.count} + 1) = 0) AS keys"

@@ -135,6 +135,8 @@ def chart_series(
 
     A period's end is exclusive, so January is only inside a range that reaches 1 February.
     """
+    if period_type not in (None, *GRAINS):
+        raise ValueError(f"The period type must be one of {', '.join(GRAINS)}.")
     wanted = is_overall() if category_id is None else F.col("category_id") == category_id
     if period_type is not None:
         wanted &= F.col("period_type") == period_type

@@ -115,7 +115,7 @@ def judge(store: Store, entity: str, routed: DataFrame) -> DataFrame:
         return loading.with_new_ids(loading.judge_customers(routed), "customer_id", last_id(store, CUSTOMERS))
     if entity == EMPLOYEE:
         return loading.judge_employees(routed, store.read(EMPLOYEES))
-    return loading.judge_unrouted(routed)
+    return loading.judge_unmatched(routed)
 
 
 def store_records(store: Store, judged: dict[str, DataFrame]) -> DataFrame:

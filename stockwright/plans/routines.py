@@ -132,5 +132,6 @@ def sql_reports(
 def _sales_in_slots(store: Store) -> DataFrame:
     """A SQL function cannot sample its input, so the slots are fixed here, from a sample of the lines."""
     orders, lines, names = store.read(ORDER_HEADERS), store.read(ORDER_DETAILS), read_product_names(store)
-    slices = Slices(lines, [], IN_TIME, lambda sample: dated_lines(orders, sample).join(names, "product_id"))
+    # SQL hashes slots to tasks, which evens out only if each task gets many.
+    slices = Slices(lines, [], IN_TIME, lambda some: dated_lines(orders, some).join(names, "product_id"), per_task=8)
     return slices.locate(sales_by_instant(dated_lines(orders, lines), names), "slot")

@@ -41,14 +41,16 @@ def land(deliveries: DataFrame, folder: str) -> None:
     """Write each delivery as a file of its own, unless it is there already."""
     label = F.url_encode(F.concat_ws("_", F.col("received_at").cast("string"), "delivery_id", "source_name"))
     name = F.regexp_replace(label, f"(.{{{_NAME_LENGTH}}})(?=.)", f"$1{_LABEL_BREAK}")
-    files = deliveries.select(name.alias("name"), "payload")
-    written = files.mapInArrow(partial(_write_files, _absolute(folder)), "name string")
-    written.write.format("noop").mode("append").save()
+    location = _absolute(folder)
+    files, root = _open_folder(location)
+    files.create_dir(root)
+    named = deliveries.select(name.alias("name"), "payload")
+    named.mapInArrow(partial(_write_files, location), "name string").write.format("noop").mode("append").save()
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Return the ``name`` and the origin of each landed file, without opening any."""
-    location = _absolute(folder)
+    location = _existing(folder)
     return _with_origin(spark.range(1, numPartitions=1).mapInArrow(lambda _: _listing(location), _LISTING))
 
 
@@ -58,7 +60,7 @@ def watch(spark: SparkSession, folder: str) -> DataFrame:
     The batch lists all files; the ledger of loaded files tells which of them are new.
     """
     spark.dataSource.register(LandingFolder)
-    return _with_origin(spark.readStream.load(_absolute(folder), LandingFolder.name()))
+    return _with_origin(spark.readStream.load(_existing(folder), LandingFolder.name()))
 
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:
@@ -124,6 +126,14 @@ def _absolute(folder: str) -> str:
     return location if ":/" in location else os.path.abspath(location)
 
 
+def _existing(folder: str) -> str:
+    location = _absolute(folder)
+    files, root = _open_folder(location)
+    if files.get_file_info(root).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"There is no landing folder {location}.")
+    return location
+
+
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     if folder.startswith("/"):
         return fs.LocalFileSystem(), folder
@@ -134,7 +144,7 @@ def _walk(folder: str) -> Iterator[dict]:
     files, root = _open_folder(folder)
     pending = [root]
     while pending:
-        for entry in files.get_file_info(fs.FileSelector(pending.pop(), allow_not_found=True)):
+        for entry in files.get_file_info(fs.FileSelector(pending.pop())):
             if entry.is_file:
                 yield {"name": entry.path[len(root) + 1 :], "size": entry.size, "modified_at": entry.mtime_ns // 1000}
             elif len(entry.base_name) >= _NAME_LENGTH:
@@ -156,7 +166,8 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 continue
             # A reader must never see half a file, and no loader takes a file with this suffix.
             draft = f"{root}/.{uuid.uuid4().hex}.draft"
-            files.create_dir(path.rpartition("/")[0])
+            if _LABEL_BREAK in name:
+                files.create_dir(path.rpartition("/")[0])
             with files.open_output_stream(draft) as out:
                 out.write(payload.as_py() or b"")
             files.move(draft, path)

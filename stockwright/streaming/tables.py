@@ -30,14 +30,13 @@ def stream_landing_load(
     store = Store(spark, data_dir, store_dir, loader.default_run_time(landing_dir))
     folder = str(landing_dir or store.folder.path("landing"))
     service = Service(store, "landing", lambda listing, _: loader.load_folder(store, folder, listing))
-    arrivals = landing.watch(spark, folder)
     if landing_dir:
-        service.run(arrivals, interval)
+        service.run(landing.watch(spark, folder), interval)
     else:
         files = records.file_deliveries(store.read(DELIVERIES))
         for batch in service.split(DELIVERIES, files):
             landing.land(spark.read.schema(files.schema).parquet(store.folder.path(batch)), folder)
-            service.run(arrivals)
+            service.run(landing.watch(spark, folder))
     return store.read(loader.LOADED_RECORDS)
 
 

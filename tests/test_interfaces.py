@@ -10,7 +10,6 @@ from stockwright import cli
 from stockwright.plans import reports, responses, routines, summaries
 from stockwright.sources.http import Fetcher, http_get
 from stockwright.sources.jdbc import URL_SETTING, Database
-from stockwright.sources.store import Store
 from tests.shop import SHOP
 from tests.support import rows_of, settings, table
 

@@ -100,6 +100,29 @@ def test_dropped_files_load_once_and_a_reused_name_loads_again(spark, export, st
     assert len(list(folder.rglob("*.*"))) == 4
 
 
+def test_a_missing_landing_folder_is_an_error(spark, export, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no landing folder"):
+        jobs.landing_folder_load(spark, export(), landing_dir=tmp_path / "mistyped")
+
+
+def test_the_quarantine_names_the_rule_that_a_record_nearly_met(spark, export, store_dir):
+    delivered = files(
+        ("firms.csv", "company_name,email\nAcme,nope"),
+        ("goods.json", '[{"product_name": "Saw", "unit_price": -1}, {"product_name": "", "unit_price": "nan"}, 7]'),
+        ("staff.csv", employee_file((1, "a"), (1, "b"), ("x", "c"))),
+    )
+    data_dir = export(deliveries=delivered)
+    jobs.landing_folder_load(spark, data_dir, store_dir)
+    assert rows_of(Store(spark, data_dir, store_dir).read(loader.REJECTED_RECORDS), "source_name", "seq", "reason") == [
+        ("firms.csv", 1, "customer:BAD_EMAIL"),
+        ("goods.json", 1, "product:NEGATIVE_PRICE"),
+        ("goods.json", 2, "product_name:null,unit_price:unreadable"),
+        ("goods.json", 3, "MISSING_FIELD"),
+        ("staff.csv", 2, "key:duplicate"),
+        ("staff.csv", 3, "employee_id:unreadable"),
+    ]
+
+
 def test_a_folder_load_completes_files_whose_products_are_loaded_already(spark, export, store_dir):
     data_dir = export(deliveries=files(("mixed.csv", "product_name,unit_price,company_name\nSaw,1,\n,,Acme")))
     jobs.load_products(spark, data_dir, store_dir)
