@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators.groups import attach, best
-from stockwright.staging import checkpointed, staged
+from stockwright.staging import staged
 
 # A word counts as seen this many more times, in no category, so rare words carry little weight.
 SMOOTHING = 3
@@ -19,7 +19,7 @@ def suggest_categories(training: DataFrame, products: DataFrame) -> DataFrame:
     So a word that belongs to one category outvotes many that are spread over all. A name with no
     known word gets the commonest category.
     """
-    uses = checkpointed(training.select("category_id", _words().alias("word")).groupBy("word", "category_id").count())
+    uses = staged(training.select("category_id", _words().alias("word")).groupBy("word", "category_id").count())
     share = F.col("count") / (F.col("total") + SMOOTHING)
     model = staged(
         attach(uses, uses.groupBy("word").agg(F.sum("count").alias("total")), ["word"]).select(

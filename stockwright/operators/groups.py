@@ -53,7 +53,7 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], member:
     tasks = parallelism(left.sparkSession)
     copies = left.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("size")
     shares = right.withColumn("_block", F.pmod(F.xxhash64(member), blocks)).drop("size")
-    return copies.repartition(tasks, *on).join(shares.repartition(tasks, *on), on).drop("_block")
+    return copies.repartition(tasks, *on).join(shares.repartition(tasks, *on).hint("merge"), on).drop("_block")
 
 
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:

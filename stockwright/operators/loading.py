@@ -17,7 +17,7 @@ from stockwright.operators.ordering import number_rows
 from stockwright.operators.uniqueness import first_accepted
 from stockwright.schema import CUSTOMERS, EMPLOYEES, PRODUCTS, TEXT, Table
 from stockwright.sources.records import ORIGIN, RECORD_KEY, RECORD_ORDER
-from stockwright.staging import checkpointed
+from stockwright.staging import checkpointed, staged
 
 PRODUCT, CUSTOMER, EMPLOYEE, REJECTED = "product", "customer", "employee", "rejected"
 
@@ -134,7 +134,7 @@ def judge_employees(records: DataFrame, employees: DataFrame, unrouted: bool = F
         # A record without any employee id was meant to be something else, and is told why it is not.
         records = records.withColumn("reason", F.when(F.coalesce(text("employee_id"), F.lit("")) == "", near_miss()))
     judged = judge_columns(records, EMPLOYEES, LAYOUTS[EMPLOYEE], *problems)
-    placed = checkpointed(judged).withColumn("position", F.struct(*RECORD_ORDER))
+    placed = staged(judged).withColumn("position", F.struct(*RECORD_ORDER))
     # The hint gives the stored emails a shuffle of their own, without which a hot email is not split.
     taken_emails = employees.select("email").distinct().hint("rebalance")
     free = (
@@ -150,7 +150,7 @@ def judge_employees(records: DataFrame, employees: DataFrame, unrouted: bool = F
 def with_new_ids(judged: DataFrame, column: str, last_id: int) -> DataFrame:
     """Give the accepted records consecutive ids after ``last_id``, in order of arrival."""
     rejected = F.col("reason").isNotNull()
-    lean = checkpointed(judged.withColumn("fields", F.when(rejected, F.col("fields"))))
+    lean = staged(judged.withColumn("fields", F.when(rejected, F.col("fields"))))
     numbered = number_rows(lean, [rejected, *RECORD_ORDER], column)
     return numbered.withColumn(column, F.when(~rejected, F.col(column) + last_id))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.planning import computed_once
 from stockwright.operators.groups import attach, spread_join
-from stockwright.staging import checkpointed, parallelism, staged
+from stockwright.staging import parallelism, staged
 
 CROWDED_BUCKET = 64
 MISS_PROBABILITY = 0.002
@@ -28,13 +28,13 @@ def similar_pairs(names: DataFrame, threshold: float, crowded_bucket: int = CROW
     if not 0 < threshold < 1:
         raise ValueError("The similarity threshold must lie between 0 and 1.")
     distinct = names.where(F.length("name") >= 3).distinct().repartition(parallelism(names.sparkSession))
-    names = checkpointed(distinct.select(F.xxhash64("name").alias("id"), "name", _pieces("name").alias("pieces")))
+    names = staged(distinct.select(F.xxhash64("name").alias("id"), "name", _pieces("name").alias("pieces")))
     buckets = names.select("id", "pieces").mapInArrow(partial(_band_buckets, threshold), "id bigint, bucket bigint")
-    entries = staged(_shared(checkpointed(buckets)))
+    entries = staged(_shared(staged(buckets)))
     crowded = entries.where(F.col("size") > crowded_bucket)
     if not crowded.isEmpty():
         divided = crowded.join(_rarest_pieces(names.join(crowded, "id", "left_semi"), threshold), "id")
-        divided = checkpointed(divided.select("id", F.xxhash64("bucket", "piece").alias("bucket")))
+        divided = staged(divided.select("id", F.xxhash64("bucket", "piece").alias("bucket")))
         entries = entries.where(F.col("size") <= crowded_bucket).unionByName(staged(_shared(divided)))
 
     candidates = (

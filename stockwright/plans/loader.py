@@ -26,7 +26,7 @@ from stockwright.schema import (
 )
 from stockwright.sources import landing, records
 from stockwright.sources.store import Store
-from stockwright.staging import checkpointed, side_by_side, staged
+from stockwright.staging import side_by_side, staged
 
 LOADED_RECORDS = Table(
     "loaded_records",
@@ -87,7 +87,7 @@ def load_folder(store: Store, folder: str, listing: DataFrame) -> None:
 
 def new_files(store: Store, folder: str, listing: DataFrame) -> DataFrame:
     """Read the listed files, apart from those in the ledger, which are not opened."""
-    return checkpointed(landing.read_files(listing.join(store.read(FILE_LEDGER), "delivery_id", "left_anti"), folder))
+    return staged(landing.read_files(listing.join(store.read(FILE_LEDGER), "delivery_id", "left_anti"), folder))
 
 
 def load_entity(store: Store, entity: str, routed: DataFrame) -> DataFrame:

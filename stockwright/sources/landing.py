@@ -64,7 +64,10 @@ def watch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_files(listing: DataFrame, folder: str) -> DataFrame:
-    """Turn listed files into deliveries by reading their payloads, spread over the cluster."""
+    """Turn listed files into deliveries by reading their payloads, spread over the cluster.
+
+    Spark cannot know the size of the result, so write it down before joining it with anything.
+    """
     spread = listing.select(*ORIGIN, "name").repartition(parallelism(listing.sparkSession), "name")
     schema = f"{spread.schema.toDDL()}, payload binary"
     return spread.mapInArrow(partial(_read_files, _absolute(folder)), schema).drop("name")

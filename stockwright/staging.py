@@ -52,8 +52,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` as Parquet and read them back, in ``spark`` if it is given.
 
-    Unlike a checkpoint, the result has a measured size and can be read column by column. That
-    suits wide rows, join inputs that may be small, and loops, where size estimates compound.
+    A checkpoint keeps Spark's estimate of its size; this result has a measured one, and can be read
+    column by column. Use it in loops, where estimates compound, and before joining exploded rows or
+    file contents, which Spark would take for as small as their source, and broadcast.
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "staged")

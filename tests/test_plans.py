@@ -2,12 +2,16 @@
 
 import contextlib
 import io
+import random
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from stockwright.jobs import JOBS
+from stockwright.plans import loader
 from stockwright.plans.reports import product_sales
+from stockwright.sources import landing
+from stockwright.sources.store import Store
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 # These two report a line per table, even for an empty one.
@@ -44,6 +48,12 @@ def test_a_job_runs_on_empty_tables_without_cross_joins_or_row_udfs(spark, expor
     assert not [shape for plan in (*plans, physical_plan(result)) for shape in UNSCALABLE if shape in plan]
 
 
+def test_landed_files_are_not_taken_for_small_enough_to_broadcast(spark, export, tmp_path):
+    (tmp_path / "large.csv").write_bytes(random.Random(9).randbytes(2_000_000))
+    files = loader.new_files(Store(spark, export()), tmp_path, landing.list_files(spark, tmp_path))
+    assert int(str(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > 1_000_000
+
+
 def test_a_date_range_and_the_needed_columns_reach_the_scan(spark, sample_dir):
     with contextlib.redirect_stdout(io.StringIO()) as explained:
         product_sales(spark, sample_dir, start="2024-01-01", end="2024-02-01").explain("formatted")
