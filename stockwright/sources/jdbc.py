@@ -45,40 +45,44 @@ class Database:
         holding table, and the database moves its distinct rows over in one transaction.
         """
         holding = f"{table}_{uuid.uuid4().hex[:8]}"
-        with closing(self._connect()) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            quoted = {name: f"{quote}{name}{quote}" for name in rows.columns}
-            columns = ", ".join(quoted.values())
-            same_key = " AND ".join(f"t.{quoted[name]} = h.{quoted[name]}" for name in key)
-            statement = connection.createStatement()
-            for name in (table, holding):
-                self._writer(rows.limit(0), name).option("createTableColumnTypes", column_types).save()
-            try:
-                self._writer(rows, holding).save()
-                statement.executeUpdate(
-                    f"INSERT INTO {table} ({columns})"
-                    f" SELECT DISTINCT {', '.join(f'h.{name}' for name in quoted.values())}"
-                    f" FROM {holding} h LEFT JOIN {table} t ON {same_key} WHERE t.{quoted[key[0]]} IS NULL"
-                )
-            finally:
-                statement.executeUpdate(f"DROP TABLE {holding}")
+        columns, key_columns = self._quoted(rows.columns), self._quoted(key)
+        move = f"""
+            INSERT INTO {table} ({", ".join(columns)})
+            SELECT DISTINCT {", ".join(f"h.{name}" for name in columns)}
+            FROM {holding} h LEFT JOIN {table} t ON {" AND ".join(f"t.{name} = h.{name}" for name in key_columns)}
+            WHERE t.{key_columns[0]} IS NULL
+        """
+        for name in (table, holding):
+            self._writer(rows.limit(0), name).option("createTableColumnTypes", column_types).save()
+        try:
+            self._writer(rows, holding).save()
+            self._execute(move)
+        finally:
+            self._execute(f"DROP TABLE {holding}")
 
     def read(self, table: str, split_column: str) -> DataFrame:
         """Read a table over several connections, each taking a range of an integer column."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=table, **self.login)
+        (column,) = self._quoted([split_column])
         with closing(self._connect()) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            column = f"{quote}{split_column}{quote}"
             bounds = connection.createStatement().executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {table}")
             bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        return reader.load(
-            partitionColumn=split_column, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
-        )
+            ranges = {"partitionColumn": split_column, "lowerBound": bounds.getLong(1), "upperBound": bounds.getLong(2)}
+        return self.spark.read.format("jdbc").options(**self._options(table), **ranges, fetchsize=10_000).load()
+
+    def _options(self, table: str) -> dict:
+        return {"url": self.url, "dbtable": table, "numPartitions": self.connections, **self.login}
+
+    def _quoted(self, columns: Sequence[str]) -> list[str]:
+        with closing(self._connect()) as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        return [f"{quote}{name}{quote}" for name in columns]
+
+    def _execute(self, statement: str) -> None:
+        with closing(self._connect()) as connection:
+            connection.createStatement().executeUpdate(statement)
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
-        options = {"url": self.url, "dbtable": table, "numPartitions": self.connections, "batchsize": 10_000}
-        return rows.write.format("jdbc").mode("append").options(**options, **self.login)
+        return rows.write.format("jdbc").mode("append").options(**self._options(table), batchsize=10_000)
 
     def _connect(self):
         properties = self.spark._jvm.java.util.Properties()

@@ -128,13 +128,13 @@ def test_late_orders_get_higher_risks(spark, large_dir):
     assert pairs_in_order / (late * punctual) > 0.83
 
 
-def test_segments_are_tight(spark, medium_dir):
-    found = rows_of(models.customer_segments(spark, medium_dir))
+def test_segments_are_tight(spark, large_dir):
+    found = rows_of(models.customer_segments(spark, large_dir))
     sql = f"""
         SELECT customer_id, DATE '2025-01-01' - max(order_date)::DATE, count(DISTINCT order_id), {cents("sum(amount)")}
         FROM {dated_lines()} JOIN customers USING (customer_id) WHERE order_date < '2025-01-01' GROUP BY 1 ORDER BY 1
     """
-    assert [row[:4] for row in found] == query(medium_dir, sql).fetchall()
+    assert [row[:4] for row in found] == query(large_dir, sql).fetchall()
 
     features = np.log1p(np.array([row[1:4] for row in found], dtype=float).clip(0))
     features = (features - features.mean(axis=0)) / features.std(axis=0)
@@ -144,7 +144,7 @@ def test_segments_are_tight(spark, medium_dir):
     assert (((features[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == segments).mean() > 0.95
 
 
-@pytest.mark.parametrize("source", ["medium_dir", "awkward_dir"])
+@pytest.mark.parametrize("source", ["large_dir", "awkward_dir"])
 def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark, request, source):
     data_dir = request.getfixturevalue(source)
     sql = f"""

@@ -3,9 +3,11 @@
 import json
 
 from stockwright.plans import quality
+from stockwright.plans.orders import merge_line_changes
 from stockwright.schema import REJECTED_ROWS
 from stockwright.sources.store import Store
-from tests.support import rows_of
+from tests.shop import SHOP
+from tests.support import change, rows_of
 
 
 def test_every_checked_row_is_accepted_or_quarantined_once(spark, awkward_dir, store_dir):
@@ -25,6 +27,21 @@ def test_repeated_inserts_are_quarantined_whole(spark, awkward_dir, store_dir):
     assert read_back == rows_of(rejected, "change_id", "outcome")
 
 
+def test_merging_again_changes_nothing_and_incomplete_lines_are_quarantined_once(spark, export, store_dir):
+    feed = [
+        change(1, "LINE", "UPDATE", 10, product_id=1, unit_price=9, quantity=5),
+        change(2, "LINE", "UPDATE", 10, product_id=1, unit_price=8),
+        change(3, "LINE", "DELETE", 10, product_id=2),
+        change(4, "LINE", "DELETE", 10),
+    ]
+    data_dir = export(**SHOP, order_changes=feed * 2)
+    for _ in ("first run", "rerun"):
+        lines = merge_line_changes(spark, data_dir, store_dir)
+        assert rows_of(lines.where("order_id = 10")) == [(10, 1, 9, 5, None, 1)]
+    refused = Store(spark, data_dir, store_dir).read(REJECTED_ROWS)
+    assert rows_of(refused, "row_key", "reason") == [("2", "quantity:null"), ("4", "product_id:null")]
+
+
 def test_every_foreign_key_holds_after_the_initial_load(spark, awkward_dir, store_dir):
     counts = quality.store_initial_load(spark, awkward_dir, store_dir)
     assert quality.check_foreign_keys(spark, awkward_dir, store_dir).isEmpty()
