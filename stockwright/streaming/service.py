@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockwright.schema import Table
+from stockwright.session import default_settings
 from stockwright.sources.folders import Folder
 from stockwright.sources.store import Store
 from stockwright.staging import parallelism, staged
 
 REPLAY_BATCHES = 3
 
+# Without a watermark, operator state only grows, so it is kept on disk rather than in memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Service:
@@ -38,10 +47,15 @@ class Service:
 
         writer = stream.writeStream.foreachBatch(on_batch)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=self.store.folder.path(f"streams/{self.name}/checkpoint"))
+        with default_settings(self.store.spark, _STATE_ON_DISK):
+            return writer.start(checkpointLocation=self.store.folder.path(f"streams/{self.name}/checkpoint"))
 
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
-        self.start(stream, interval).awaitTermination()
+        query = self.start(stream, interval)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def follow(
         self,

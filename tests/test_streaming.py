@@ -1,6 +1,7 @@
 """Services that watch a folder: any order, repeats across batches, and stops at the worst moment."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -63,6 +64,14 @@ def test_batches_repeats_and_restarts_change_nothing(spark, awkward_dir, store_d
     assert len(set(events)) == len(events)
 
 
+def test_operator_state_is_kept_on_disk_without_changing_the_session(spark, export, store_dir, feed_dir):
+    line = change(1, "LINE", "INSERT", 1, product_id=1, unit_price=1, quantity=2)
+    write_table(feed_dir / "lines.parquet", ORDER_CHANGES, [line])
+    live_sales.stream_hourly_demand(spark, export(**SHOP), store_dir, feed_dir=feed_dir)
+    assert list(Path(store_dir).rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_failed_refresh_is_logged_and_tried_again(spark, export, store_dir, monkeypatch):
     failures = [OSError("disk full")]
 
