@@ -137,11 +137,7 @@ def judge_employees(records: DataFrame, employees: DataFrame, unrouted: bool = F
     placed = staged(judged).withColumn("position", F.struct(*RECORD_ORDER))
     # The hint gives the stored emails a shuffle of their own, without which a hot email is not split.
     taken_emails = employees.select("email").distinct().hint("rebalance")
-    free = (
-        accepted(placed)
-        .join(employees, "employee_id", "left_anti")
-        .join(taken_emails, "email", "left_anti")
-    )
+    free = accepted(placed).join(employees, "employee_id", "left_anti").join(taken_emails, "email", "left_anti")
     winners = first_accepted(free, "position", ("employee_id", "email"))
     flagged = with_parent_found(placed, "position", winners, "_won")
     return checkpointed(_also_reject(flagged, F.when(~F.col("_won"), "key:duplicate")).drop("position", "_won"))

@@ -35,6 +35,10 @@ _LISTING = "name string, size bigint, modified_at timestamp_ntz"
 _ARROW_LISTING = pa.schema([("name", pa.string()), ("size", pa.int64()), ("modified_at", pa.timestamp("us"))])
 _BATCH_FILES = 10_000
 _BATCH_BYTES = 16 << 20
+_LARGEST_FILE = 2**31 - 2 * _BATCH_BYTES
+
+# The payload of a file that cannot be read. No text decodes from it, so the file counts as an error.
+_UNREADABLE = b"\xff"
 
 
 def land(deliveries: DataFrame, folder: str) -> None:
@@ -182,9 +186,17 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         payloads, size = [], 0
         for end, name in enumerate(batch["name"].to_pylist(), 1):
-            with files.open_input_stream(f"{root}/{name}", compression=None) as source:
-                payloads.append(source.read())
+            payloads.append(_read_file(files, f"{root}/{name}"))
             size += len(payloads[-1])
             if size >= _BATCH_BYTES or end == len(batch):
                 yield batch[end - len(payloads) : end].append_column("payload", pa.array(payloads, pa.binary()))
                 payloads, size = [], 0
+
+
+def _read_file(files: fs.FileSystem, path: str) -> bytes:
+    """Give up only on what a retry would not cure; any other failure is left to fail the task."""
+    try:
+        with files.open_input_file(path) as source:
+            return source.read() if source.size() <= _LARGEST_FILE else _UNREADABLE
+    except (FileNotFoundError, PermissionError):
+        return _UNREADABLE

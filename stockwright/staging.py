@@ -58,7 +58,8 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "staged")
-    rows.write.parquet(folder)
+    # A row may hold a whole file, so the writer must not buffer a hundred before it checks their size.
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

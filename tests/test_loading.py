@@ -10,6 +10,7 @@ from stockwright.plans import files as jobs
 from stockwright.plans import loader, responses
 from stockwright.plans.catalogue import REQUEST_OUTCOMES
 from stockwright.schema import CUSTOMERS, EMPLOYEES, PRODUCTS
+from stockwright.sources import landing
 from stockwright.sources.store import Store
 from stockwright.streaming.tables import stream_landing_load
 from tests import row_by_row
@@ -105,6 +106,16 @@ def test_a_missing_landing_folder_is_an_error(spark, export, tmp_path):
         jobs.landing_folder_load(spark, export(), landing_dir=tmp_path / "mistyped")
 
 
+def test_a_file_that_cannot_be_opened_is_an_error_and_the_others_load(spark, export, tmp_path):
+    (tmp_path / "a.csv").write_text("company_name\nAcme")
+    (tmp_path / "b.csv").write_text("company_name\nLost")
+    listing = landing.list_files(spark, tmp_path).replace("b.csv", "taken away since.csv", subset="name")
+    store = Store(spark, export())
+    loader.load_folder(store, tmp_path, listing)
+    ledger = rows_of(store.read(loader.FILE_LEDGER), "source_name", "status", "customers_loaded")
+    assert ledger == [("a.csv", "archive", 1), ("b.csv", "error", 0)]
+
+
 def test_the_quarantine_names_the_rule_that_a_record_nearly_met(spark, export, store_dir):
     delivered = files(
         ("firms.csv", "company_name,email\nAcme,nope"),
