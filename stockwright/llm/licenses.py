@@ -43,7 +43,7 @@ def find_licenses(
         return F.struct(
             identifiers.alias("license_sentences"),
             F.sort_array(F.array_distinct(matching["license"])).alias("licenses"),
-            F.lit(list(CATEGORIES))[F.array_min(matching["category"])].alias("license_category"),
+            F.get(F.lit(list(CATEGORIES)), F.array_min(matching["category"])).alias("license_category"),
         )
 
     normalised = _normalised_sentences(whole_text(), keywords)
