@@ -12,6 +12,10 @@ import numpy as np
 _ITERATIONS = 100
 _TOLERANCE = 1e-5
 
+# What is assumed before any evidence: positives are rare, and a vote speaks for one.
+_INITIAL_PRIOR = 0.02
+_INITIAL_ACCURACY = 0.6
+
 # How many documents' worth of belief that a voter ignores its parent, and that it ignores the label.
 _INDEPENDENCE_WEIGHT = 4.0
 _IRRELEVANCE_WEIGHT = 1.0
@@ -36,7 +40,7 @@ class LabelModel:
         """Fit to counted combinations of votes and labels. A label is NaN where it is unknown, as all may be."""
         fired = _unpacked(votes, voters)
         unknown = np.isnan(labels)
-        beliefs = np.where(unknown, 1 - 0.98 * 0.4 ** fired.sum(axis=1), labels)
+        beliefs = np.where(unknown, 1 - (1 - _INITIAL_PRIOR) * (1 - _INITIAL_ACCURACY) ** fired.sum(axis=1), labels)
         for _ in range(_ITERATIONS):
             model = cls._most_likely(fired, counts * np.stack([1 - beliefs, beliefs]))
             previous, beliefs = beliefs, np.where(unknown, model.posterior(votes), labels)
@@ -63,7 +67,7 @@ class LabelModel:
         contexts = np.stack([_parent_votes(fired, parents) == vote for vote in (0, 1)], axis=-1)
         chances = np.einsum("lc,cvp->vlp", mass, contexts * fired[:, :, None]) + _INDEPENDENCE_WEIGHT * by_label[..., None]
         return cls(
-            prior=(totals[1] + 0.5) / (totals.sum() + 1),
+            prior=(totals[1] + _INITIAL_PRIOR) / (totals.sum() + 1),
             parents=parents,
             firing=chances / (np.einsum("lc,cvp->vlp", mass, contexts) + _INDEPENDENCE_WEIGHT),
             accuracies=(firings[:, 1] + 0.5) / (firings.sum(axis=1) + 1),

@@ -24,10 +24,12 @@ from stockwright.llm.voters import LEXICONS, PATTERNS, Voters
 
 _LEARNED_LEXICONS = 8
 _LEARNED_TERMS = 2_000
-_LEXICON_PRECISION = 0.8
+
+# Of n terms that have nothing to do with toxicity, about n to this power pass for telling by chance.
+_CHANCE_EXPONENT = 0.25
 
 # The penalty on each weight, against a loss that is summed over documents.
-_SPARSITY = 0.5
+_PENALTY = 0.3
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Train on all of ``docs``, helped by the ``(doc_id, toxic)`` rows of ``labels`` if there are any.
 
-        Labels with a null are ignored, and several for one id are averaged. At most ``max_labels`` are used,
+        Labels with a null are ignored, and so are those of an id that disagree. At most ``max_labels`` are used,
         chosen by a hash of the id, so that they can be broadcast. The classifier weighs at most ``max_terms``.
         """
         voters = voters or Voters(LEXICONS, PATTERNS)
@@ -69,7 +71,7 @@ class ToxicityModel:
 
         belief = batch_function(believe, "belief double", BATCH_BYTES)(F.col("text"))["belief"]
         unlabelled = docs.select(whole_text())
-        terms = _telling_terms(term_counts(unlabelled, belief), label_model.prior, 0.5, max_terms)
+        terms = _telling_terms(term_counts(unlabelled, belief), label_model.prior, max_terms)
         return cls(terms, *_regression(unlabelled, belief, terms, label_model.prior), voters, label_model)
 
 
@@ -92,29 +94,29 @@ def _with_labels(texts: DataFrame, labels: DataFrame | None, max_labels: int) ->
     if labels is None:
         return texts.withColumn("label", F.lit(None).cast("double"))
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).cast("double").alias("label")).dropna()
-    means = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    return texts.join(F.broadcast(written(means.orderBy(F.xxhash64("doc_id")).limit(max_labels))), "doc_id", "left")
+    agreed = known.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
+    return texts.join(F.broadcast(written(agreed.orderBy(F.xxhash64("doc_id")).limit(max_labels))), "doc_id", "left")
 
 
 def _learned_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
     """Deal the terms that go with toxic labels into several lexicons, which can then bear each other out."""
     count, toxic = labelled.agg(F.count("*"), F.sum("label")).first()
     base_rate = ((toxic or 0) + 0.5) / (count + 1)
-    terms = _telling_terms(term_counts(labelled, F.col("label")), base_rate, _LEXICON_PRECISION, _LEARNED_TERMS)
+    terms = _telling_terms(term_counts(labelled, F.col("label")), base_rate, _LEARNED_TERMS)
     return {f"learned_{n + 1}": terms[n::_LEARNED_LEXICONS] for n in range(min(_LEARNED_LEXICONS, len(terms)))}
 
 
-def _telling_terms(counts: DataFrame, base_rate: float, precision: float, limit: int) -> list[str]:
-    """Return, best first, the terms that are positive more often than any of so many would be by chance."""
+def _telling_terms(counts: DataFrame, base_rate: float, limit: int) -> list[str]:
+    """Return, best first, the terms whose documents are mostly positive, and too many for that to be chance."""
     counts = written(counts.where("docs > 1"))
-    chance = math.log(counts.count() + 1)
-    telling = counts.where((F.col("positive") >= precision * F.col("docs")) & (surprise(base_rate) > chance))
+    chance = (1 - _CHANCE_EXPONENT) * math.log(counts.count() + 1)
+    telling = counts.where((2 * F.col("positive") >= F.col("docs")) & (surprise(base_rate) > chance))
     return [row.term for row in telling.orderBy(surprise(base_rate).desc(), "term").take(limit)]
 
 
 def _fit_label_model(texts: DataFrame, voters: Voters) -> LabelModel:
     vote = batch_function(lambda batch: {"votes": voters.votes(batch)}, "votes bigint", BATCH_BYTES)
-    by_votes = texts.select(vote(F.col("text"))["votes"].alias("votes"), F.round("label").alias("label"))
+    by_votes = texts.select(vote(F.col("text"))["votes"].alias("votes"), "label")
     table = by_votes.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
     return LabelModel.fit(*(table[name].to_numpy() for name in ("votes", "count", "label")), len(voters.names))
 
@@ -139,8 +141,8 @@ def _regression(texts: DataFrame, belief: Column, terms: list[str], prior: float
     examples = CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(groups)
     regression = LogisticRegression(
         weightCol="mass",
-        regParam=_SPARSITY / groups.agg(F.sum("docs")).first()[0],
-        elasticNetParam=0.9,
+        regParam=_PENALTY / groups.agg(F.sum("docs")).first()[0],
+        elasticNetParam=0.5,
         standardization=False,
         maxIter=40,
     ).fit(examples.select("features", masses.alias("label", "mass")))
