@@ -55,10 +55,11 @@ class Automaton:
         while (windows[windows] != windows).any():
             windows = windows[windows]
 
+        edges = [state << 32 | word for state, moves in enumerate(builder.moves) for word in moves]
         return cls(
             vocabulary=items.vocabulary.cast(pa.binary()),
             item_ids=item_ids,
-            edges=np.array([state << 32 | word for state, moves in enumerate(builder.moves) for word in moves], np.int64),
+            edges=np.array(edges, np.int64),
             targets=np.array([target for moves in builder.moves for target in moves.values()], np.int32),
             links=links.astype(np.int32),
             lengths=lengths.astype(np.int32),

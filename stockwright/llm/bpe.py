@@ -52,7 +52,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> Columns:
         phrase_ids, distinct_phrases, text_bounds = phrases(texts)
-        words, phrase_bounds = self.pretokenizer.split(distinct_phrases.cast(pa.large_string()).to_numpy(False).tolist())
+        words, phrase_bounds = self.pretokenizer.split(distinct_phrases)
         specials = [word for word in set(words) if isinstance(word, int)]
         numbers = {special: number for number, special in enumerate(specials)}
         word_ids = np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int64)
@@ -70,7 +70,8 @@ class Vocabulary:
         known = (ids >= 0) & (ids < len(self.spellings))
         known[known] = self.spellings.is_valid().to_numpy(False)[ids[known]]
         tokens = lists(self.spellings.take(ids[known]), rows[known], len(token_ids))
-        return {"decoded": [data.decode(errors="replace") for data in pc.binary_join(tokens, self.separator).to_pylist()]}
+        joined = pc.binary_join(tokens, self.separator)
+        return {"decoded": [data.decode(errors="replace") for data in joined.to_pylist()]}
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

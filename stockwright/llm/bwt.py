@@ -13,8 +13,6 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyarrow import fs
 
-from stockwright.llm.arrays import bounds_of
-
 _BLOCK_ROWS = 1 << 18
 _ROW_MASK = (1 << 32) - 1
 
@@ -140,7 +138,7 @@ def _extended_prefixes(prefixes: _ColumnFile, upper: np.ndarray, lower: np.ndarr
 @contextmanager
 def _own_folder(parent: str) -> Iterator[fs.FileSystem]:
     """Make a folder that no other task or attempt uses, and remove it afterwards."""
-    files, root = fs.FileSystem.from_uri(parent.replace("s3a://", "s3://", 1))
+    files, root = fs.FileSystem.from_uri(parent)
     folder = f"{root}/{uuid.uuid4().hex}"
     files.create_dir(folder)
     try:

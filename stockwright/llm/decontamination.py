@@ -49,8 +49,9 @@ def find_contamination(
     automata = written(dealt.groupBy("shard").applyInArrow(build, f"{SCHEMA}, shard bigint"))
 
     earlier = private_name()
-    nothing = {"longest_match": F.lit(0), "item_ids": F.array().cast("array<string>"), "hit_spans": F.array().cast(_SPANS)}
-    docs = docs.withColumns(nothing)
+    docs = docs.withColumns(
+        {"longest_match": F.lit(0), "item_ids": F.array().cast("array<string>"), "hit_spans": F.array().cast(_SPANS)}
+    )
     for first in range(0, shards, shards_per_pass):
         rows = automata.where(F.col("shard").between(first, first + shards_per_pass - 1)).toArrow()
         match = partial(_match, [Automaton.from_row(rows.slice(row, 1)) for row in range(len(rows))], window)
@@ -110,8 +111,7 @@ def _spans(texts: pa.Array, words: Words, first: np.ndarray, last: np.ndarray) -
     data, bounds = flat_bytes(texts)
     trailing = np.flatnonzero(~starts_character(data))
     rows = words.text_of(first)
-    origin, start, end = (
-        places - np.searchsorted(trailing, places) for places in (bounds[rows], words.starts[first], words.ends[last - 1])
-    )
+    places = np.stack([bounds[rows], words.starts[first], words.ends[last - 1]])
+    origin, start, end = places - np.searchsorted(trailing, places)
     spans = structs(start=start - origin, end=end - origin, first_word=first - words.bounds[rows], n_words=last - first)
     return lists(spans, rows, len(texts))

@@ -65,11 +65,11 @@ class LabelModel:
         correlations = sum(_shared_information(fired, weights) for weights in mass) / max(totals.sum(), 1)
         parents = _spanning_tree(correlations)
         contexts = np.stack([_parent_votes(fired, parents) == vote for vote in (0, 1)], axis=-1)
-        chances = np.einsum("lc,cvp->vlp", mass, contexts * fired[:, :, None]) + _INDEPENDENCE_WEIGHT * by_label[..., None]
+        met, fired_in = (np.einsum("lc,cvp->vlp", mass, cases) for cases in (contexts, contexts * fired[:, :, None]))
         return cls(
             prior=(totals[1] + _INITIAL_PRIOR) / (totals.sum() + 1),
             parents=parents,
-            firing=chances / (np.einsum("lc,cvp->vlp", mass, contexts) + _INDEPENDENCE_WEIGHT),
+            firing=(fired_in + _INDEPENDENCE_WEIGHT * by_label[..., None]) / (met + _INDEPENDENCE_WEIGHT),
             accuracies=(firings[:, 1] + 0.5) / (firings.sum(axis=1) + 1),
             correlations=correlations,
         )

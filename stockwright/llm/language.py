@@ -155,7 +155,9 @@ def _tally(languages: list[str], scripts: np.ndarray, batches: Iterator[pa.Recor
 def _identify(model: LanguageModel, penalty: int, texts: pa.Array) -> Columns:
     words, text_bounds = letter_words(texts, model.scripts)
     if not model.languages or not len(words):
-        return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)), "lang_spans": [[]] * len(texts)}
+        return {
+            "lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)), "lang_spans": [[]] * len(texts)
+        }
     scores, readable = model.word_scores(words, penalty // 2)
     scores, readable = scores.take(words.ids, axis=0), readable[words.ids]
     labels = best_path(scores, words.bounds, penalty)

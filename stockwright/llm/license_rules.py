@@ -100,9 +100,7 @@ SENTENCES = {
 }
 
 # Every known sentence has a word that begins with one of these. Other sentences are not looked at further.
-KEYWORDS = (
-    "licen", "under", "governed", "subject", "version", "permission", "redistribution", "software", "domain", "reserved"
-)
+KEYWORDS = "licen under governed subject version permission redistribution software domain reserved".split()
 
 # Earlier rules use up their sentences, so a longer licence comes before one that is part of it.
 RULES = (

@@ -99,7 +99,8 @@ class MergeTable:
                 nodes = self.trie.get_indexer(nodes << 9 | symbols[places]) + 1
                 places = places + 1
                 whole = np.flatnonzero(self.node_tokens[nodes] != _NONE)
-                token_at[starts[walkers[whole]]], reached[walkers[whole]] = self.node_tokens[nodes[whole]], places[whole]
+                token_at[starts[walkers[whole]]] = self.node_tokens[nodes[whole]]
+                reached[walkers[whole]] = places[whole]
                 going = np.flatnonzero((nodes > 0) & (places < limits[walkers]))
                 walkers, nodes, places = walkers[going], nodes[going], places[going]
             starts, limits = reached[reached < limits], limits[reached < limits]

@@ -24,7 +24,7 @@ _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _BEFORE_END_OF_WIDE_SPACE = byte_class(rb"[\xC2\x80\x81\x9A]")
 
 
-def phrases(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+def phrases(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     """Cut texts where white space begins, which no word spans, so that equal phrases need encoding only once.
 
     Returns the number of every phrase, the distinct phrases, and the bounds of the texts among the phrases.
@@ -36,7 +36,8 @@ def phrases(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     cut[gaps[~_BEFORE_END_OF_WIDE_SPACE[data[gaps - 2]]]] = True
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
-    return *numbered(binaries(data, cuts)), np.searchsorted(cuts, bounds)
+    ids, distinct = numbered(binaries(data, cuts))
+    return ids, distinct.cast(pa.large_string()).to_numpy(False).tolist(), np.searchsorted(cuts, bounds)
 
 
 class Pretokenizer:
@@ -44,8 +45,9 @@ class Pretokenizer:
 
     def __init__(self, settings: dict):
         added = settings["added_tokens"]
-        if any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip")):
-            raise ValueError("Added tokens that strip or need white space are not supported.")
+        strips = any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
+        if strips or any(regex.search(r"\s", token["content"]) for token in added):
+            raise ValueError("Added tokens that hold, strip or need white space are not supported.")
         if settings["normalizer"] and any(token["normalized"] for token in added):
             raise ValueError("Added tokens that are normalised are not supported.")
         self._special_ids = {token["content"]: token["id"] for token in added}
@@ -55,15 +57,16 @@ class Pretokenizer:
         self._pattern = regex.compile(pattern)
         steps = _steps(settings["normalizer"], "normalizers")
         self._normalizers = [_normalizer(step) for step in steps if not (drops_space and _only_merges_space(step))]
-        self._without_vocabulary = json.dumps(
-            {**settings, "added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        )
+        no_model = {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self._without_vocabulary = json.dumps(settings | no_model)
 
     def split(self, texts: list[str]) -> tuple[list[str | int], np.ndarray]:
         """Return the words of all texts, with special tokens as their ids, and the bounds of each text's."""
         everything = "".join(texts)
         recent = {letter for letter in set(everything) if unicodedata.ucd_3_2_0.category(letter) == "Cn"}
-        split = partial(self._any_words, recent, Tokenizer.from_str(self._without_vocabulary)) if recent else self._words
+        split = self._words
+        if recent:
+            split = partial(self._any_words, recent, Tokenizer.from_str(self._without_vocabulary))
         if self._specials.search(everything):
             split = partial(self._with_specials, split)
         found = list(map(split, texts))

@@ -1,7 +1,9 @@
 """DuckDB SQL that restates what SQL can express of the corpus jobs."""
 
 PAGE_SITE_RULES = """
-    WITH rules(site, prefix) AS (VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')),
+    WITH rules(site, prefix) AS (
+        VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')
+    ),
     parts AS (
         SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS found,
                translate(found.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,

@@ -19,6 +19,7 @@ from stockwright.llm.arrays import binaries, bounds_of, flat_bytes, lists, runs,
 from stockwright.llm.frames import Columns, batch_function, map_batches, private_name, row_key, with_fields, written
 from stockwright.llm.pieces import collections, cut_pieces, repeated_stretches
 from stockwright.operators.groups import attach
+from stockwright.sources.folders import Folder
 from stockwright.staging import new_folder, parallelism
 
 _PIECES = "key binary, copies bigint, start int, length int, anchor bigint, anchor_offset int, piece binary"
@@ -44,7 +45,9 @@ def remove_repeats(
         raise ValueError("min_length must be between 1 and 2**20.")
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(data.alias("data"), row_key().alias("key"), F.lit(1).cast("bigint").alias("copies"))
-    search = _Search(min_length, crowd, collection_bytes, new_folder(docs.sparkSession, "suffixes"))
+    sort_files = Folder(docs.sparkSession, new_folder(docs.sparkSession, "suffixes"))
+    sort_files.make()
+    search = _Search(min_length, crowd, collection_bytes, sort_files.uri())
     anchor_lengths = sorted({max(min_length // 3, 1), min_length - min_length // 16, min_length})
     key, found = private_name(), private_name()
     per_text = (
@@ -93,7 +96,8 @@ class _Search:
         variants = pieces.groupBy("anchor").agg(F.count("*").alias("variants"))
         wanted = attach(pieces, variants, ["anchor"]).select("*", "holder.*").hint("merge")
         fetched = texts.drop("copies").join(wanted, "key").withColumn("data", F.expr("substr(data, start + 1, length)"))
-        return written(fetched.selectExpr("data", "piece AS key", "copies", "anchor", "anchor_offset", "length", "variants"))
+        described = ("piece AS key", "copies", "anchor", "anchor_offset", "length", "variants")
+        return written(fetched.selectExpr("data", *described))
 
     def _sort(self, pieces: DataFrame, piece_bytes: int) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

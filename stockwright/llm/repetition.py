@@ -139,7 +139,9 @@ def _own_ends(starts: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(starts + n, np.append(starts[1:], starts[-1:] + n))
 
 
-def _top_gram_chars(words: Words, chars_before: np.ndarray, n: int, starts: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+def _top_gram_chars(
+    words: Words, chars_before: np.ndarray, n: int, starts: np.ndarray, kinds: np.ndarray
+) -> np.ndarray:
     """Count the characters that each text's commonest n-gram covers."""
     keys = np.sort(kinds.astype(np.int64) << 32 | starts)
     kinds, starts = np.divmod(keys, 1 << 32)

@@ -83,7 +83,8 @@ def find_secrets(
         return F.sort_array(F.concat(*(ranked(kind, spans) for kind, spans in found.items()), *further))
 
     def named(span: Column) -> Column:
-        return F.struct(F.lit(kinds)[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+        kind = F.lit(kinds)[span["rank"]]
+        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     return with_fields(docs, F.struct(F.transform(let(whole_text(), findings), named).alias("secrets")))
 
@@ -117,7 +118,8 @@ def peak_entropy(run: Column, window: int) -> Column:
     def enter(state: Column, code: Column, full: Column) -> Column:
         count = F.ascii(F.substring(state["counts"], code, 1))
         total = state["total"] + gains[count]
-        return tally(F.overlay(state["counts"], F.char(count + 1), code), total, F.least(state["least"], F.when(full, total)))
+        least = F.least(state["least"], F.when(full, total))
+        return tally(F.overlay(state["counts"], F.char(count + 1), code), total, least)
 
     def least_total(codes: Column) -> Column:
         def slide(state: Column, place: Column) -> Column:

@@ -41,6 +41,10 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 _STRANGERS_PER_BUCKET = 32
 _SHARD_NODES = 20_000
 
+_FOREST = (
+    "shard bigint, part bigint, nodes bigint, fingerprints array<bigint>, buckets array<bigint>, parents array<bigint>"
+)
+
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """Add the ``fingerprint`` of each text, as the signed integer that has its 64 bits.
@@ -118,11 +122,9 @@ def _forests(prints: DataFrame, radius: int, tree_nodes: int) -> DataFrame:
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shards = max(parallelism(prints.sparkSession), count * len(masks) // _SHARD_NODES)
     parts = F.ceil(F.col("size") / tree_nodes)
+    shard = F.when(parts > 1, F.col("bucket").bitwiseOR(-(2**63))).otherwise(F.pmod("bucket", F.lit(shards)))
     dealt = attach(entries, sizes.hint("merge"), ["bucket"]).select(
-        F.when(parts > 1, F.col("bucket").bitwiseOR(-(2**63))).otherwise(F.pmod("bucket", F.lit(shards))).alias("shard"),
-        F.pmod(F.xxhash64("fingerprint"), parts).alias("part"),
-        "fingerprint",
-        "bucket",
+        shard.alias("shard"), F.pmod(F.xxhash64("fingerprint"), parts).alias("part"), "fingerprint", "bucket"
     )
 
     def grow(members: pa.Table) -> pa.Table:
@@ -130,8 +132,7 @@ def _forests(prints: DataFrame, radius: int, tree_nodes: int) -> DataFrame:
         arrays = {name: [values] for name, values in vars(forest).items()}
         return pa.table({"shard": members["shard"][:1], "part": members["part"][:1], "nodes": [len(members)], **arrays})
 
-    arrays = "fingerprints array<bigint>, buckets array<bigint>, parents array<bigint>"
-    return written(dealt.groupBy("shard", "part").applyInArrow(grow, f"shard bigint, part bigint, nodes bigint, {arrays}"))
+    return written(dealt.groupBy("shard", "part").applyInArrow(grow, _FOREST))
 
 
 def _links(forests: DataFrame, radius: int, broadcast_nodes: int) -> DataFrame:

@@ -117,7 +117,8 @@ def _telling_terms(counts: DataFrame, base_rate: float, limit: int) -> list[str]
 def _fit_label_model(texts: DataFrame, voters: Voters) -> LabelModel:
     vote = batch_function(lambda batch: {"votes": voters.votes(batch)}, "votes bigint", BATCH_BYTES)
     by_votes = texts.select(vote(F.col("text"))["votes"].alias("votes"), "label")
-    table = by_votes.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    table = by_votes.groupBy("votes", "label").count().toArrow()
+    table = table.sort_by([("votes", "ascending"), ("label", "ascending")])
     return LabelModel.fit(*(table[name].to_numpy() for name in ("votes", "count", "label")), len(voters.names))
 
 

@@ -98,7 +98,8 @@ def rule_index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     usable = F.col("kind").isin("site", "pattern") & F.col("action").isin("allow", "block") & (F.col("rule") != "")
     is_site, rule = F.col("kind") == "site", F.col("rule")
     # A token is literal only between two characters that end it: not at an open end, and not beside a wildcard.
-    delimited = F.when(is_site, F.concat(F.lit("."), rule, F.when(rule.contains("/"), "").otherwise("/"))).otherwise(rule)
+    end_of_host = F.when(rule.contains("/"), "").otherwise("/")
+    delimited = F.when(is_site, F.concat(F.lit("."), rule, end_of_host)).otherwise(rule)
     literal = F.regexp_extract_all(_lowered(delimited), F.lit(rf"(?<=[^a-z0-9*]){_TOKEN}(?=[^a-z0-9*])"), 0)
     choices = written(rules.where(usable).select("kind", "rule", "action", F.explode_outer(literal).alias("token")))
     frequencies = url_tokens.join(choices, "token", "left_semi").groupBy("token").agg(F.count("*").alias("urls"))
