@@ -28,10 +28,12 @@ MIN_LANGUAGE_SCORE = 0.5
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one of the languages that the corpus is labelled with.
 
-    Null texts, texts without letters, unknown scripts and even mixtures go. Without any label to learn from, all do.
+    Null texts, texts without letters, unknown scripts and even mixtures go. If there is no label to learn from,
+    no language can be told from another, and all texts with letters stay.
     """
     model = LanguageModel.fit(docs.where(~held_out()))
-    return _on_texts(docs, lambda texts: identify_languages(texts, model).where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    accepted = F.col("score") >= MIN_LANGUAGE_SCORE if model.languages else F.col("text").rlike(r"\p{L}")
+    return _on_texts(docs, lambda texts: identify_languages(texts, model).where(accepted))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,12 +74,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _on_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Let an operator drop rows and rewrite ``text``, out of reach of the other columns. ``n_chars`` follows a change."""
+    """Let an operator drop rows and rewrite ``text``, out of reach of the other columns. ``n_chars`` follows."""
     result = operator(docs.select("text", F.struct("*").alias("row")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.col("text") != F.col("row.text"), length).otherwise(F.col("row.n_chars")))
+        row = row.withField("n_chars", F.when(F.expr("text <> row.text"), length).otherwise(F.col("row.n_chars")))
     return result.select(row.alias("row")).select("row.*")
 
 
