@@ -13,7 +13,6 @@ from stockwright.staging import checkpointed, parallelism, staged
 
 # A customer counts as having bought this many more products, spread like everyone's purchases.
 PRIOR_PURCHASES = 8
-FAVOURITE_CATEGORIES = 3
 _BLOCK_PLACES = 4096
 
 
@@ -43,7 +42,7 @@ def recommend_products(purchases: DataFrame, places: int) -> DataFrame:
     """Return each customer's best products among those they have not bought.
 
     ``purchases`` has one row per ``customer_id`` and ``product_id``, with the ``category_id``.
-    A product's score is its number of buyers. In the customer's favourite categories that is raised by
+    A product's score is its number of buyers. In every category that the customer buys in, that is raised by
     how much more often than others they buy there. Whoever owns n products of a best-seller list finds
     enough new ones in its first n + ``places``. So only the heads of the overall list and of those
     categories are scored, which is exact and takes work in proportion to the purchases.
@@ -56,10 +55,7 @@ def recommend_products(purchases: DataFrame, places: int) -> DataFrame:
     best_sellers = staged(scan(buyers, ["list"], [-F.col("buyers"), "product_id"], rank=running_count()))
     shares = best_sellers.groupBy("list").agg((F.sum("buyers") / max(owned.count(), 1)).alias("share"))
     liking = or_zero(F.when(F.col("list") != "all", F.col("count") / F.col("share"))) / PRIOR_PURCHASES + 1
-    # No category has more of a customer's products than the overall list, so that is always kept.
-    most_bought = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("count"), "list"))
-    favourites = on_lists.groupBy("customer_id", "list").count().withColumn("place", most_bought)
-    tastes = attach(favourites.where(F.col("place") <= FAVOURITE_CATEGORIES + 1), shares, ["list"]).select(
+    tastes = attach(on_lists.groupBy("customer_id", "list").count(), shares, ["list"]).select(
         "customer_id", "list", liking.alias("liking"), (F.col("count") + places).alias("depth")
     )
 

@@ -16,12 +16,16 @@ SHOP_HARMONICS = 6
 CATEGORY_HARMONICS = 2
 RIDGE = 10.0
 
+# A week whose lines are off the shop's curve by this much, as a logarithm, counts half in fitting that curve.
+OUTLIER_SCALE = 0.5
+
 
 def forecast_demand(dated: DataFrame, names: DataFrame, first_week: Moment, weeks: int) -> DataFrame:
     """Forecast each category's quantity for ``weeks`` weeks, from the lines before ``first_week``.
 
     The number of lines is a Poisson regression on trend and season: a detailed curve for the whole
-    shop, bent by a smoother one per category. Multiplying by the category's median quantity per line
+    shop, bent by a smoother one per category. Every week takes part; a Cauchy loss keeps closures and
+    mistyped dates from bending the shop's curve. Multiplying by the category's median quantity per line
     keeps a few huge lines from moving the forecast. Spark reduces the lines to one row per category
     and week, so each fit sees a series that the calendar bounds. ``baseline`` is the mean of the
     last ``weeks`` weeks, for comparison.
@@ -34,10 +38,11 @@ def forecast_demand(dated: DataFrame, names: DataFrame, first_week: Moment, week
     )
     past = weekly.where("week < 0").withColumn("quantity", F.col("quantity").cast("double"))
     shop = np.array(sorted(past.groupBy("week").agg(F.sum("lines")).collect()), dtype=int).reshape(-1, 2)
-    # A week with next to no lines is a closure or a mistyped date, and says nothing about demand.
-    trading = shop[shop[:, 1] >= np.median(shop[:, 1]) / 10] if len(shop) else shop
+    timeline = np.concatenate([shop[:, 0], np.arange(weeks)])
+    shop_ahead = _poisson_curve(timeline, shop[:, 1], np.ones(len(timeline)), SHOP_HARMONICS, OUTLIER_SCALE)[-weeks:]
+    shop_lines = np.concatenate([shop[:, 1], shop_ahead])
     forecasts = past.groupBy("category_id").applyInPandas(
-        lambda series: _forecast_category(series, trading[:, 0], trading[:, 1], weeks),
+        lambda series: _forecast_category(series, timeline, shop_lines, weeks),
         "category_id bigint, week int, baseline double, forecast double",
     )
     return forecasts.join(weekly, ["category_id", "week"], "left").select(
@@ -76,24 +81,24 @@ def price_elasticity(lines: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def _forecast_category(past: pd.DataFrame, shop_weeks: np.ndarray, shop_lines: np.ndarray, weeks: int) -> pd.DataFrame:
+def _forecast_category(past: pd.DataFrame, timeline: np.ndarray, shop_lines: np.ndarray, weeks: int) -> pd.DataFrame:
+    """Fit the category's share of the shop's lines, which a closure leaves as it is."""
     past = past.set_index("week").sort_index()
-    ahead = np.arange(weeks)
-    timeline = np.concatenate([shop_weeks, ahead])
-    shop_curve = _poisson_curve(timeline, shop_lines, np.ones(len(timeline)), SHOP_HARMONICS)
-    own_lines = past["lines"].reindex(shop_weeks, fill_value=0).to_numpy()
-    lines_ahead = _poisson_curve(timeline, own_lines, shop_curve, CATEGORY_HARMONICS)[-weeks:]
+    own_lines = past["lines"].reindex(timeline[:-weeks], fill_value=0).to_numpy()
+    lines_ahead = _poisson_curve(timeline, own_lines, shop_lines, CATEGORY_HARMONICS)[-weeks:]
     return pd.DataFrame(
         {
             "category_id": past["category_id"].iloc[0],
-            "week": ahead,
+            "week": timeline[-weeks:],
             "baseline": past.loc[-weeks:, "quantity"].sum() / weeks,
             "forecast": lines_ahead * max((past["quantity"] / past["lines"]).median(), 0.0),
         }
     )
 
 
-def _poisson_curve(timeline: np.ndarray, counts: np.ndarray, exposure: np.ndarray, harmonics: int) -> np.ndarray:
+def _poisson_curve(
+    timeline: np.ndarray, counts: np.ndarray, exposure: np.ndarray, harmonics: int, outlier_scale: float = np.inf
+) -> np.ndarray:
     """Fit ``counts``, which cover the start of ``timeline``, and return the expected count in all its weeks."""
     if not counts.any():
         return np.zeros(len(timeline))
@@ -106,8 +111,9 @@ def _poisson_curve(timeline: np.ndarray, counts: np.ndarray, exposure: np.ndarra
     weights[0] = np.log(counts.sum() / known_exposure.sum())
     for _ in range(50):
         expected = known_exposure * np.exp(known @ weights)
-        gradient = known.T @ (counts - expected) - penalty @ weights
-        step = np.linalg.solve(known.T @ (known * expected[:, None]) + penalty, gradient)
+        trust = 1 / (1 + (np.log((counts + 1) / (expected + 1)) / outlier_scale) ** 2)
+        gradient = known.T @ (trust * (counts - expected)) - penalty @ weights
+        step = np.linalg.solve(known.T @ (known * (trust * expected)[:, None]) + penalty, gradient)
         # Newton's method, damped so that no week's rate moves by more than a factor of e at a time.
         weights += step / max(1.0, np.abs(known @ step).max())
     return exposure * np.exp(design @ weights)

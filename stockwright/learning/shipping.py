@@ -1,56 +1,84 @@
 """The risk that an order ships after its required date."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.periods import Moment, day_of, moment
+from stockwright.operators.groups import attach
 from stockwright.staging import checkpointed
 
-LONGEST_NOTICE_DAYS = 30
-COUNTRY_BUCKETS = 1024
+# A country counts as having had this many more orders, late as often as everyone's.
+PRIOR_ORDERS = 20
+RIDGE = 1.0
 
-_CATEGORIES = ["country", "weekday", "month"]
-_FEATURES = ["notice", "log_notice", *_CATEGORIES]
+_NUMBERS = 5
+_WEEKDAYS, _MONTHS = 7, 12
+_MAX_STEPS = 25
 
 
 def late_shipment_risk(orders: DataFrame, cutoff: Moment) -> DataFrame:
     """Learn from the orders placed and shipped before ``cutoff``, and score those placed since.
 
-    The model is a logistic regression on what is known when an order is placed. Its features take a
-    bounded number of values, so the history is first counted per combination of them. Those counts
-    are fitted in a fixed order, which gives the same risks on every run.
+    The model is a logistic regression on what is known when an order is placed: its days of notice, on three
+    scales, how often its country's orders have been late, and its weekday and month.
     """
-    notice = F.datediff(day_of("required_date"), day_of("order_date"))
-    notice = F.least(F.greatest(notice, F.lit(0)), F.lit(LONGEST_NOTICE_DAYS))
     described = orders.dropna(subset=["order_date", "required_date"]).withColumns(
         {
             "late": day_of("shipped_date") > day_of("required_date"),
-            "notice": notice,
-            "log_notice": F.log1p(notice),
-            "country": F.pmod(F.xxhash64("ship_country"), F.lit(COUNTRY_BUCKETS)),
-            "weekday": F.weekday("order_date"),
-            "month": F.month("order_date"),
+            "notice": F.datediff(day_of("required_date"), day_of("order_date")),
+            "weekday_slot": F.weekday("order_date") + _NUMBERS,
+            "month_slot": F.month("order_date") + (_NUMBERS + _WEEKDAYS - 1),
         }
     )
     is_past = F.col("order_date") < moment(cutoff)
-    scored = described.where(~is_past)
     counts = checkpointed(
         described.where(is_past & (F.col("shipped_date") < moment(cutoff)))
-        .groupBy(*_FEATURES, F.col("late").cast("double").alias("label"))
-        .count()
-        .repartition(1)
-        .sortWithinPartitions(*_FEATURES, "label")
-    )
-    outcomes = dict(counts.groupBy("label").sum("count").collect())
-    if len(outcomes) < 2:
-        smoothed_rate = (outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2)
-        return scored.select("order_id", "late", F.lit(smoothed_rate).alias("risk"))
-
-    hasher = FeatureHasher(inputCols=_FEATURES, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=4096)
-    model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4).fit(hasher.transform(counts))
-    return model.transform(hasher.transform(scored)).select(
-        "order_id", "late", vector_to_array("probability")[1].alias("risk")
+        .groupBy("notice", "ship_country", "weekday_slot", "month_slot")
+        .agg(F.count("*").alias("orders"), F.count_if("late").alias("late_orders"))
     )
+    total, late = counts.agg(F.sum("orders"), F.sum("late_orders")).first()
+    overall = ((late or 0) + 1) / ((total or 0) + 2)
+    rate = (F.sum("late_orders") + PRIOR_ORDERS * overall) / (F.sum("orders") + PRIOR_ORDERS)
+    countries = counts.groupBy("ship_country").agg(F.log(rate / overall).alias("record"))
+
+    def featured(rows: DataFrame) -> DataFrame:
+        notice = F.col("notice")
+        scales = (notice / (F.abs(notice) + 3), notice / (F.abs(notice) + 14), F.asinh(notice / 30))
+        numbers = F.array(F.lit(1.0), F.coalesce("record", F.lit(0.0)), *scales)
+        return attach(rows, countries, ["ship_country"], "left").withColumn("numbers", numbers)
+
+    weights = _fit(checkpointed(featured(counts)))
+    return featured(described.where(~is_past)).select("order_id", "late", _risk(weights).alias("risk"))
+
+
+def _risk(weights: np.ndarray) -> Column:
+    table = F.lit(weights)
+    log_odds = sum(F.col("numbers")[place] * table[place] for place in range(_NUMBERS))
+    return 1 / (1 + F.exp(-(log_odds + table[F.col("weekday_slot")] + table[F.col("month_slot")])))
+
+
+def _fit(counts: DataFrame) -> np.ndarray:
+    """Newton's method. Tasks add their terms up as decimals, so no order of addition can change a weight.
+
+    The driver gets the sums for each weekday and month, and solves for two dozen weights.
+    """
+    size = _NUMBERS + _WEEKDAYS + _MONTHS
+    slopes = [f"(orders * risk - late_orders) * numbers[{a}]" for a in range(_NUMBERS)]
+    bends = [f"orders * risk * (1 - risk) * numbers[{a}] * numbers[{b}]" for a, b in np.ndindex(_NUMBERS, _NUMBERS)]
+    sums = [F.expr(f"double(sum(CAST({term} AS decimal(26, 10))))") for term in slopes + bends]
+    weights = np.zeros(size)
+    for _ in range(_MAX_STEPS):
+        gradient, curvature = RIDGE * weights, RIDGE * np.eye(size)
+        by_slots = counts.withColumn("risk", _risk(weights)).groupBy("weekday_slot", "month_slot").agg(*sums)
+        for weekday, month, *totals in sorted(by_slots.collect()):
+            # In these rows both indicators equal the constant first number.
+            spread = np.eye(size, _NUMBERS)
+            spread[[weekday, month], 0] = 1
+            gradient = gradient + spread @ totals[:_NUMBERS]
+            curvature += spread @ np.reshape(totals[_NUMBERS:], (_NUMBERS, _NUMBERS)) @ spread.T
+        step = np.linalg.solve(curvature, gradient)
+        weights = weights - step
+        if step @ gradient < 1e-3 * curvature[0, 0]:
+            break
+    return weights
