@@ -3,16 +3,16 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from stockwright.jobs import JOBS, Job
 from stockwright.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job, output, shown = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, program: str = "stockwright") -> None:
+    options = vars(_parser(jobs, program).parse_args(arguments))
+    job, output, shown = jobs[options.pop("job")], options.pop("output"), options.pop("show")
     result = job(build_session(), **options)
     if output:
         result.write.parquet(output)
@@ -20,10 +20,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stockwright", description="Run a sales, catalogue or inventory job.")
+def _parser(jobs: Mapping[str, Job], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
@@ -43,7 +43,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             continue
         allowed = typing.get_args(parameter.annotation) or (parameter.annotation,)
         read = next((number for number in (int, float, Decimal) if number in allowed), str)
-        hint = None if parameter.default is None else f"default: {parameter.default}"
-        command.add_argument(flag, type=read, default=parameter.default, help=hint)
+        required = parameter.default is parameter.empty
+        hint = None if required or parameter.default is None else f"default: {parameter.default}"
+        command.add_argument(flag, type=read, required=required, default=parameter.default, help=hint)
     command.add_argument("--output", help="write the result as Parquet to this new folder")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="else print this many rows (default: 20)")

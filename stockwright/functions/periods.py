@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 Moment = str | date | datetime
 
+# The bounds of a range that is open on that side.
+EARLIEST, LATEST = datetime.min, datetime.max
+
 DAILY, MONTHLY, QUARTERLY, YEARLY = GRAINS = ("DAILY", "MONTHLY", "QUARTERLY", "YEARLY")
 PERIOD = ["period_type", "period_start"]
 

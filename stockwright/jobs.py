@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from stockwright.plans import (
     models,
     orders,
     quality,
+    recovery,
     relations,
     reports,
     responses,
@@ -30,6 +32,7 @@ _MODULES = (
     responses,
     quality,
     catalogue,
+    recovery,
     inventory,
     orders,
     summaries,
@@ -49,6 +52,8 @@ def _is_job(name: str, member: object) -> bool:
     return is_public_function and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
 
 
-JOBS: dict[str, Job] = {
-    name: member for module in _MODULES for name, member in vars(module).items() if _is_job(name, member)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    return {name: member for module in modules for name, member in vars(module).items() if _is_job(name, member)}
+
+
+JOBS = jobs_in(*_MODULES)

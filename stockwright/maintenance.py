@@ -4,12 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright import schema
 from stockwright.operators.changes import LINE, ORDER
-from stockwright.plans import catalogue, inspection, inventory, loader, orders, quality, reports, responses
+from stockwright.plans import (
+    catalogue,
+    inspection,
+    inventory,
+    loader,
+    orders,
+    quality,
+    recovery,
+    refresh,
+    reports,
+    responses,
+    routines,
+    summaries,
+)
 from stockwright.schema import Table
 from stockwright.sources.store import Store
 from stockwright.streaming import live_sales
 
-_DECLARING = (schema, catalogue, inspection, inventory, loader, orders, quality, reports, responses, live_sales)
+_DECLARING = (
+    *(schema, catalogue, inspection, inventory, loader, orders, quality),
+    *(recovery, refresh, reports, responses, routines, summaries, live_sales),
+)
 _DECLARED = (value for module in _DECLARING for value in vars(module).values() if isinstance(value, Table))
 
 TABLES = {table.name: table for table in (*_DECLARED, ORDER.versions, LINE.versions)}
@@ -22,17 +38,3 @@ def show_table(
     if table not in TABLES:
         raise ValueError(f"There is no table {table}. Choose from: {', '.join(sorted(TABLES))}.")
     return Store(spark, data_dir, store_dir).read(TABLES[table])
-
-
-def compact_store(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_folders: int = 50
-) -> DataFrame:
-    """Rewrite each table that appends and upserts have spread over ``min_folders`` or more as one folder."""
-    store = Store(spark, data_dir, store_dir)
-    compacted = []
-    for table in TABLES.values():
-        folders = store.folder_count(table)
-        if folders >= max(min_folders, 1) and not table.partition:
-            store.replace(table, store.read(table))
-            compacted.append((table.name, folders))
-    return spark.createDataFrame(compacted, "table_name string, folders_before bigint")

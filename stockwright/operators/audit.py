@@ -3,40 +3,41 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.schema import INVENTORY, OPERATION_LOGS, PRODUCTS, Table
+from stockwright.schema import INVENTORY, OPERATION_LOGS, ORDER_CHANGES, PRODUCT_REQUESTS, PRODUCTS, Table
 
-EVENT_KEY = ("table_name", "operation_type", "source_id")
 ARCHIVED_COLUMNS = ("product_id", "product_name", "unit_price", "units_in_stock")
 
 
-def request_entries(judged: DataFrame) -> DataFrame:
+def request_entries(judged: DataFrame, source: Table = PRODUCT_REQUESTS) -> DataFrame:
     """Log every successful catalogue request."""
-    operation = F.when(F.col("op") == "ADD", "INSERT").otherwise(F.col("op"))
+    operation = F.when(F.col("op").isin("ADD", "RESTORE"), "INSERT").otherwise(F.col("op"))
     done = judged.where(F.col("status") == "OK")
-    return _entries(done, PRODUCTS, operation, "request_id", "requested_at", F.col("product_id"), F.lit(None))
+    return _entries(done, PRODUCTS, operation, source, "requested_at", F.col("product_id"), F.lit(None))
 
 
 def movement_entries(movements: DataFrame) -> DataFrame:
     note = F.lit("Stock reduced automatically for an order line")
-    return _entries(movements, INVENTORY, F.lit("UPDATE"), "change_id", "changed_at", F.col("product_id"), note)
+    return _entries(movements, INVENTORY, F.lit("UPDATE"), ORDER_CHANGES, "changed_at", F.col("product_id"), note)
 
 
 def unbooked_entries(movements: DataFrame) -> DataFrame:
     note = F.lit("Stock could not be updated: there is no warehouse")
-    return _entries(movements, INVENTORY, F.lit("ERROR"), "change_id", "changed_at", F.lit(None), note)
+    return _entries(movements, INVENTORY, F.lit("ERROR"), ORDER_CHANGES, "changed_at", F.lit(None), note)
 
 
 def alert_entries(alerts: DataFrame) -> DataFrame:
     note = F.concat(F.lit("Stock is at or below the reorder level: "), F.col("stock_after").cast("string"))
-    return _entries(alerts, INVENTORY, F.lit("ALERT"), "change_id", "changed_at", F.col("product_id"), note)
+    return _entries(alerts, INVENTORY, F.lit("ALERT"), ORDER_CHANGES, "changed_at", F.col("product_id"), note)
 
 
 def failure_entry(spark: SparkSession, table: Table, error: Exception) -> DataFrame:
-    """Log that maintaining ``table`` failed."""
+    """Log that maintaining ``table`` failed. A failure has no source row, so each one is a new event."""
     note = f"{type(error).__name__}: {error}"[: OPERATION_LOGS.field("additional_info").max_length]
     return spark.range(1, numPartitions=1).select(
         F.lit(table.name).alias("table_name"),
         F.lit("ERROR").alias("operation_type"),
+        F.lit(None).cast("string").alias("source_table"),
+        F.lit(None).cast("bigint").alias("source_id"),
         F.current_user().alias("user_name"),
         F.lit(note).alias("additional_info"),
     )
@@ -60,12 +61,13 @@ def archived_product() -> Column:
 
 
 def _entries(
-    rows: DataFrame, table: Table, operation: Column, source: str, time: str, record: Column, note: Column
+    rows: DataFrame, table: Table, operation: Column, source: Table, time: str, record: Column, note: Column
 ) -> DataFrame:
     return rows.select(
         F.lit(table.name).alias("table_name"),
         operation.alias("operation_type"),
-        F.col(source).alias("source_id"),
+        F.lit(source.name).alias("source_table"),
+        F.col(source.key[0]).alias("source_id"),
         record.cast("bigint").alias("record_id"),
         F.col(time).alias("operation_date"),
         "user_name",

@@ -27,6 +27,9 @@ MESSAGES = {
     "BAD_VALUE": "The name or the price is missing or does not fit its column.",
     "NOT_FOUND": "The product does not exist.",
     "BLOCKED": "Order lines, stock rows or summaries still refer to the product.",
+    "EXISTS": "The product is in the catalogue.",
+    "NOT_ARCHIVED": "The archive has no image of the product.",
+    "BAD_IMAGE": "The product's latest image cannot be read, or its values do not fit.",
 }
 
 
@@ -155,6 +158,7 @@ def with_message(judged: DataFrame) -> DataFrame:
     done = (
         F.when(F.col("op") == "ADD", F.format_string("Product added with id %d and code %s.", "product_id", code))
         .when(F.col("op") == "UPDATE", "Product updated.")
+        .when(F.col("op") == "RESTORE", "Product restored.")
         .otherwise("Product deleted.")
     )
     message = F.when(F.col("status") == "OK", done)
@@ -211,6 +215,23 @@ def duplicates(products: DataFrame, lines: DataFrame) -> DataFrame:
     return attach(counted, groups, group).select("product_id", "survivor_id", "group_size", "line_count")
 
 
+def judge_merges(found: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give each of the ``duplicates`` a ``status``. One that shares an order with another of its group cannot merge."""
+    ordered = lines.select("order_id", "product_id").join(found.select("product_id", "survivor_id"), "product_id")
+    together = ordered.groupBy("order_id", "survivor_id").count().where("count > 1")
+    in_conflict = attach(ordered, together, ["order_id", "survivor_id"], "left_semi").select("product_id").distinct()
+    status = F.when(F.expr("product_id = survivor_id"), "SURVIVOR").when(F.col("conflict"), "CONFLICT")
+    return with_parent_found(found, "product_id", in_conflict, "conflict").select(
+        "product_id", "survivor_id", status.otherwise("MERGED").alias("status")
+    )
+
+
+def moved_to_survivors(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """Replace the ``product_id`` of every row that belongs to a merged product by its ``survivor_id``."""
+    joined = rows.join(merged, "product_id", "left")
+    return joined.withColumn("product_id", F.coalesce("survivor_id", "product_id")).select(*rows.columns)
+
+
 def history(products: DataFrame, judged_updates: DataFrame) -> DataFrame:
     """Return each product's versions: the stored one, then one per update that changes name or price."""
     tracked = ["product_name", "unit_price"]

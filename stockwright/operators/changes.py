@@ -9,8 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions.periods import day_of
-from stockwright.operators.constraints import listed
+from stockwright.operators.constraints import column_violations, listed
 from stockwright.operators.groups import latest
 from stockwright.schema import ID, MOMENT, ORDER_CHANGES, ORDER_DETAILS, ORDER_HEADERS, Table, plain_fields
 
@@ -36,7 +35,7 @@ class Entity:
     @property
     def versions(self) -> Table:
         fields = (*map(self.table.field, self.key), *plain_fields(changed_at=MOMENT, change_id=ID))
-        return Table(f"{self.table.name}_versions", fields, key=self.table.key)
+        return Table(f"{self.table.name}_versions", fields, self.table.key, self.table.partition)
 
     def changes(self, feed: DataFrame, *ops: str) -> DataFrame:
         """Return this entity's rows with one of ``ops``, by default any known one."""
@@ -86,8 +85,7 @@ def merged(stored: DataFrame, deciding: DataFrame, entity: Entity) -> DataFrame:
     return stored.join(deciding, entity.key, "left_anti").unionByName(written_rows(stored, deciding, entity))
 
 
-def touched_days(feed: DataFrame, orders: DataFrame, deciding_orders: DataFrame) -> DataFrame:
-    """Return the days that the feed's orders are dated, before the merge and after it."""
-    before = orders.join(feed.select("order_id").distinct(), "order_id", "left_semi").select("order_date")
-    after = deciding_orders.where(F.col("op") != "DELETE").select("order_date")
-    return before.unionByName(after).select(day_of("order_date").alias("sales_day")).dropna().distinct()
+def column_problems() -> Column:
+    """List what an insert or update of either entity breaks of its table's column rules, or give null."""
+    of_order, of_line = (listed(column_violations(each.table, each.key + each.values)) for each in (ORDER, LINE))
+    return F.when(F.col("entity") == ORDER.name, of_order).otherwise(of_line)

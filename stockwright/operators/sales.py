@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from stockwright.functions.money import line_amount
 from stockwright.functions.periods import DAILY, MONTHLY, period_start
 
+SUMS = ("line_count", "quantity", "revenue")
+
 
 def named_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Return each product's name and category; a category that does not exist is null."""
@@ -45,6 +47,19 @@ def product_sales(dated: DataFrame, grain: str = DAILY) -> DataFrame:
     )
 
 
+def sales_difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Return what must be added to the ``product_sales`` of some dated lines to get those of others."""
+    taken_back = product_sales(before).withColumns({name: -F.col(name) for name in SUMS})
+    return added_up(product_sales(after).unionByName(taken_back))
+
+
+def added_up(sales: DataFrame, grain: str = DAILY) -> DataFrame:
+    """Add up ``product_sales`` and differences by period. Rows that cancel out are dropped."""
+    by_period = sales.groupBy(period_start(grain, "sales_day").alias("sales_day"), "product_id")
+    totals = by_period.agg(*(F.sum(name).alias(name) for name in SUMS))
+    return totals.where(" OR ".join(f"{name} <> 0" for name in SUMS))
+
+
 def sales_facts(orders: DataFrame, lines: DataFrame, names: DataFrame) -> DataFrame:
     """Return one wide row per line whose order exists, even if it lacks a date or a product."""
     return (

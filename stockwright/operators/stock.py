@@ -58,13 +58,23 @@ def booked_rows(movements: DataFrame, inventory: DataFrame, warehouse_id: int) -
     )
 
 
-def low_stock_alerts(
+def pooled(inventory: DataFrame) -> DataFrame:
+    """Make one row of all that a warehouse has for a product. If any quantity is unknown, so is their sum."""
+    return inventory.groupBy("warehouse_id", "product_id").agg(
+        F.when(F.count("quantity") == F.count("*"), F.sum("quantity")).alias("quantity"),
+        F.min("created_at").alias("created_at"),
+        F.max("updated_at").alias("updated_at"),
+    )
+
+
+def running_stock(
     movements: DataFrame, inventory: DataFrame, products: DataFrame, warehouse_id: int, time: str = "changed_at"
 ) -> DataFrame:
-    """Return every movement that, in the order of ``time``, leaves stock at or below the reorder level.
+    """Return the ``stock_after`` every movement, in the order of ``time``, and whether it raises an ``alert``.
 
-    The movement that creates a stock row is no update of it, and so raises no alert.
+    Stock at or below the reorder level does. The movement that creates a stock row is no update of it, and does not.
     """
+    is_low = F.expr("(stock_after <= reorder_level AND (stocked OR position > 1)) IS TRUE")
     running = scan(
         staged(movements.select("change_id", "product_id", "changed_at", "received_at", "user_name", "quantity")),
         ["product_id"],
@@ -75,7 +85,6 @@ def low_stock_alerts(
     return (
         attach(running, _opening_stock(inventory, products, warehouse_id), ["product_id"])
         .withColumn("stock_after", (F.col("opening") - F.col("moved")).cast(QUANTITY_TOTAL))
-        .where("stock_after <= reorder_level AND (stocked OR position > 1)")
         .select(
             "change_id",
             "product_id",
@@ -85,6 +94,7 @@ def low_stock_alerts(
             "user_name",
             "stock_after",
             "reorder_level",
+            is_low.alias("alert"),
         )
     )
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.money import cents, mean_in_cents
 from stockwright.functions.periods import GRAINS, PERIOD, Moment, each_period, moment, period_end
+from stockwright.operators.constraints import listed
 from stockwright.operators.groups import best
-from stockwright.operators.sales import categorised
+from stockwright.operators.sales import SUMS, categorised
 from stockwright.schema import QUANTITY_TOTAL
 
 SUMMARY_COLUMNS = [
@@ -52,10 +53,12 @@ def summarise(
     )
 
 
-def summarise_categories(sales: DataFrame, names: DataFrame, periods: DataFrame | None = None) -> DataFrame:
+def summarise_categories(
+    sales: DataFrame, names: DataFrame, grains: Sequence[str] = GRAINS, periods: DataFrame | None = None
+) -> DataFrame:
     """Return a summary per category and period, with the category's own top product."""
     return (
-        _in_periods(sales.join(categorised(names), "product_id"), GRAINS, periods)
+        _in_periods(sales.join(categorised(names), "product_id"), grains, periods)
         .groupBy("category_id", *PERIOD, "product_name")
         .agg(*_sums())
         .groupBy("category_id", *PERIOD)
@@ -116,16 +119,31 @@ def is_overall() -> Column:
 
 def is_listed(rows: DataFrame, periods: DataFrame, name: str) -> DataFrame:
     """Add a flag that tells whether a row's period is among ``periods``, which the calendar bounds."""
-    listed = F.broadcast(periods.select(*PERIOD, F.lit(True).alias(name)))
-    return rows.join(listed, PERIOD, "left").fillna({name: False})
+    flags = F.broadcast(periods.select(*PERIOD, F.lit(True).alias(name)))
+    return rows.join(flags, PERIOD, "left").fillna({name: False})
 
 
-def replace_summaries(stored: DataFrame, fresh: DataFrame, replaced: Column) -> DataFrame:
-    """Swap the stored rows that match ``replaced`` for ``fresh``.
-
-    Rows go by what was asked for, not by what came back, so an emptied period loses its row.
-    """
-    return stored.where(~replaced).unionByName(fresh, allowMissingColumns=True)
+def audit(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Compare two sets of summaries by value, and give every period of either a ``finding``."""
+    compared = sorted(set(SUMMARY_COLUMNS) - {*PERIOD, "period_end"})
+    stored, expected = (
+        rows.select(*PERIOD, F.struct(*compared).alias(side))
+        for side, rows in (("stored", stored), ("expected", expected))
+    )
+    differences = listed(F.when(F.expr(f"NOT stored.{name} <=> expected.{name}"), name) for name in compared)
+    finding = (
+        F.when(F.col("expected").isNull(), "ORPHANED")
+        .when(F.col("stored").isNull(), "MISSING")
+        .when(differences.isNotNull(), "STALE")
+        .otherwise("CURRENT")
+    )
+    return stored.join(expected, PERIOD, "full").select(
+        *PERIOD,
+        finding.alias("finding"),
+        F.when(finding == "STALE", differences).otherwise("").alias("differences"),
+        F.col("stored.total_revenue").alias("stored_revenue"),
+        F.col("expected.total_revenue").alias("expected_revenue"),
+    )
 
 
 def chart_series(
@@ -164,7 +182,7 @@ def _seller_totals(
 
 
 def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("line_count", "quantity", "revenue")]
+    return [F.sum(name).alias(name) for name in SUMS]
 
 
 def _rounded_totals() -> dict[str, Column]:

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.money import or_zero
+from stockwright.functions.periods import moment
 from stockwright.functions.text import match_name
 from stockwright.operators import audit, catalogue, stock
 from stockwright.operators.catalogue import requests_of
 from stockwright.operators.groups import stacked
 from stockwright.operators.similarity import similar_pairs
-from stockwright.plans.common import keep_last_id, last_id
-from stockwright.plans.inventory import STOCK_BOOKINGS
+from stockwright.plans.common import archive, keep_last_id, last_id, log_events
+from stockwright.plans.inventory import unbooked_movements
 from stockwright.schema import (
+    BY_PRODUCT,
     COUNT,
     DELETED_RECORDS_ARCHIVE,
     ID,
@@ -23,6 +26,7 @@ from stockwright.schema import (
     PRODUCT_CATEGORIES,
     PRODUCT_REQUESTS,
     PRODUCTS,
+    QUANTITY_TOTAL,
     SALES_SUMMARIES,
     SUPPLIERS,
     TEXT,
@@ -31,7 +35,7 @@ from stockwright.schema import (
     plain_fields,
 )
 from stockwright.sources.store import Store
-from stockwright.staging import checkpointed
+from stockwright.staging import checkpointed, staged
 
 ADD, UPDATE, DELETE = "ADD", "UPDATE", "DELETE"
 
@@ -54,6 +58,7 @@ PRODUCT_PATCHES = Table(
         },
     ),
     key=("product_id",),
+    partition=BY_PRODUCT,
 )
 
 ASSIGNED_IDS = Table(
@@ -117,7 +122,8 @@ def audit_log(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     """Complete the operation log with what the open requests and unbooked lines cause, and return it.
 
     Adds, updates, deletes and stock are each judged against the tables as they stand, none of which
-    changes. Events that are in the log already are not logged again.
+    changes. No event is logged twice, whether this job or the one that applies it comes first. Restores,
+    merges and failed refreshes have no row in either feed, and are left out of the result.
     """
     store = Store(spark, data_dir, store_dir)
     products = store.read(PRODUCTS)
@@ -130,18 +136,17 @@ def audit_log(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     ]
     entries = list(map(audit.request_entries, judged))
 
-    feed = store.unseen(STOCK_BOOKINGS, store.read(ORDER_CHANGES))
-    movements = checkpointed(stock.movements_of(stock.line_writes(feed, products)))
+    movements = checkpointed(unbooked_movements(store))
     warehouse_id = stock.first_warehouse(store.read(WAREHOUSES))
     if warehouse_id is None:
         entries.append(audit.unbooked_entries(movements))
     else:
-        alerts = stock.low_stock_alerts(movements, store.read(INVENTORY), products, warehouse_id)
+        alerts = stock.running_stock(movements, store.read(INVENTORY), products, warehouse_id).where("alert")
         entries += [audit.movement_entries(movements), audit.alert_entries(alerts)]
-    store.append_missing(OPERATION_LOGS, stacked(entries), audit.EVENT_KEY)
-    return store.read(OPERATION_LOGS).select(
-        *audit.EVENT_KEY, "log_id", "record_id", "operation_date", "user_name", "additional_info"
-    )
+    log_events(store, stacked(entries))
+    from_feeds = store.read(OPERATION_LOGS).where(F.col("source_table").isin(PRODUCT_REQUESTS.name, ORDER_CHANGES.name))
+    event = ("table_name", "operation_type", "source_id")
+    return from_feeds.select(*event, "log_id", "record_id", "operation_date", "user_name", "additional_info")
 
 
 def assign_ids(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -176,6 +181,33 @@ def duplicate_products(spark: SparkSession, data_dir: str, store_dir: str | None
     return catalogue.duplicates(store.read(PRODUCTS), store.read(ORDER_DETAILS))
 
 
+def merge_duplicate_products(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Move each duplicate product's lines and stock to its survivor, then archive, delete and log it.
+
+    A duplicate that shares an order with another of its group is a ``CONFLICT`` and stays, because an order holds
+    a product only once. Returns the groups as they were found, with what each product has afterwards.
+    """
+    store = Store(spark, data_dir, store_dir)
+    products, lines = store.read(PRODUCTS), store.read(ORDER_DETAILS)
+    judged = staged(catalogue.judge_merges(staged(catalogue.duplicates(products, lines)), lines))
+    merged = judged.where(F.col("status") == "MERGED").select("product_id", "survivor_id")
+    as_request = {"op": F.lit(DELETE), "status": F.lit("OK"), "requested_at": moment(store.run_time)}
+    deletions = merged.withColumns({**as_request, "user_name": F.current_user()})
+    with store.step():
+        store.replace(ORDER_DETAILS, catalogue.moved_to_survivors(lines, merged))
+        store.replace(INVENTORY, stock.pooled(catalogue.moved_to_survivors(store.read(INVENTORY), merged)))
+        store.replace(PRODUCTS, products.join(merged, "product_id", "left_anti"))
+        archive(store, audit.archive_rows(deletions, products))
+        log_events(store, audit.request_entries(deletions, source=PRODUCTS))
+    inventory = store.read(INVENTORY)
+    held = inventory.groupBy("product_id").agg(F.sum("quantity").alias("stock_quantity"))
+    return (
+        catalogue.usage_counts(judged, line_count=store.read(ORDER_DETAILS), stock_rows=inventory)
+        .join(held, "product_id", "left")
+        .withColumn("stock_quantity", or_zero("stock_quantity").cast(QUANTITY_TOTAL))
+    )
+
+
 def similar_product_names(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, threshold: float = 0.8
 ) -> DataFrame:
@@ -223,7 +255,7 @@ def process_requests(store: Store, *ops: str) -> DataFrame:
         if UPDATE in ops:
             products = catalogue.apply_patches(products, advance_patches(store, judged[UPDATE]))
         if DELETE in ops:
-            store.append(DELETED_RECORDS_ARCHIVE, audit.archive_rows(judged[DELETE], products))
+            archive(store, audit.archive_rows(judged[DELETE], products))
             products = products.join(catalogue.deleted_products(judged[DELETE]), "product_id", "left_anti")
         if ops == (ADD,):
             store.append(PRODUCTS, added)
@@ -236,15 +268,16 @@ def record_outcomes(store: Store, judged: DataFrame) -> None:
     """Answer every judged request, and log the successful ones."""
     with store.step():
         store.append(REQUEST_OUTCOMES, catalogue.with_message(judged))
-        store.append(OPERATION_LOGS, audit.request_entries(judged))
+        log_events(store, audit.request_entries(judged))
 
 
 def advance_patches(store: Store, judged_updates: DataFrame) -> DataFrame:
     """Fold successful updates into the patches of earlier runs, and return those of the updated products."""
     new = catalogue.patches_of(judged_updates)
-    earlier = store.read(PRODUCT_PATCHES).join(new.select("product_id").distinct(), "product_id", "left_semi")
+    partitions = store.partitions_of(PRODUCT_PATCHES, new)
+    earlier = store.read(PRODUCT_PATCHES, partitions).join(new.select("product_id").distinct(), "product_id", "semi")
     patches = checkpointed(catalogue.fold_patches(new.unionByName(earlier)))
-    store.upsert(PRODUCT_PATCHES, patches)
+    store.upsert(PRODUCT_PATCHES, patches, partitions)
     return patches
 
 

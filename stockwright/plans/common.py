@@ -1,21 +1,29 @@
-"""Inputs, side outputs and default dates that several jobs share."""
+"""Inputs and side outputs that several jobs share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions.planning import row_in_partition
 from stockwright.operators import sales
 from stockwright.operators.constraints import quarantine_rows
 from stockwright.operators.groups import stacked
-from stockwright.schema import ORDER_DETAILS, ORDER_HEADERS, PRODUCT_CATEGORIES, PRODUCTS, REJECTED_ROWS, Table
+from stockwright.schema import (
+    DELETED_RECORDS_ARCHIVE,
+    OPERATION_LOGS,
+    ORDER_DETAILS,
+    ORDER_HEADERS,
+    PRODUCT_CATEGORIES,
+    PRODUCTS,
+    REJECTED_ROWS,
+    Table,
+)
 from stockwright.sources.store import Store
+from stockwright.staging import parallelism
 
-# The reporting calendar that jobs use unless they are given other dates: three years of orders,
-# exported at the turn of the year, and two months of feeds after that.
-HISTORY_START = "2022-01-01"
-HISTORY_END = "2024-12-31"
-FEEDS_START = "2025-01-01"
-FEEDS_END = "2025-02-28"
-LOAD_TIME = "2025-03-01"
+# What every summary and sales report is computed from.
+SALES_TABLES = (ORDER_HEADERS, ORDER_DETAILS, PRODUCTS, PRODUCT_CATEGORIES)
+
+_IDS_PER_WRITE = 10**12
 
 
 def read_dated_lines(store: Store, *order_columns: str, where: Column | None = None) -> DataFrame:
@@ -39,6 +47,25 @@ def quarantine(store: Store, check_name: str, *judged: tuple[Table, DataFrame])
     store.append_missing(REJECTED_ROWS, stacked(quarantine_rows(rows, table, check_name) for table, rows in judged))
 
 
+def log_events(store: Store, entries: DataFrame) -> None:
+    """Add to the operation log the events that it lacks. Every job logs through here, so none is logged twice."""
+    with store.step():
+        store.append(OPERATION_LOGS, with_serial_ids(store, store.unseen(OPERATION_LOGS, entries), "log_id"))
+
+
+def archive(store: Store, images: DataFrame) -> None:
+    with store.step():
+        store.append(DELETED_RECORDS_ARCHIVE, with_serial_ids(store, images, "archive_id"))
+
+
+def with_serial_ids(store: Store, rows: DataFrame, column: str) -> DataFrame:
+    """Number rows that are written once, above all earlier ones and with gaps: of n tasks, each takes every n-th id."""
+    first = store.mark(f"next_id/{column}") or 1
+    store.set_mark(f"next_id/{column}", first + _IDS_PER_WRITE)
+    tasks = parallelism(store.spark)
+    return rows.coalesce(tasks).withColumn(column, row_in_partition() * tasks + F.spark_partition_id() + F.lit(first))
+
+
 def last_id(store: Store, table: Table, at_least: int | None = 0) -> int:
     """Return the highest id that the table has or has ever given out; 0 if there is nothing to go by."""
     stored = store.read(table).agg(F.max(table.key[0])).first()[0]

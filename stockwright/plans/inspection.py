@@ -1,11 +1,12 @@
 """Jobs that show what the delivered files hold and what the loader will make of it, without loading."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.periods import Moment, moment
 from stockwright.operators import deliveries, loading
-from stockwright.plans.common import LOAD_TIME
 from stockwright.schema import DELIVERIES, ID, MOMENT, PRODUCTS, TEXT, Table, plain_fields
 from stockwright.sources import landing, records
 from stockwright.sources.records import RECORD_KEY
@@ -67,10 +68,11 @@ def route_records(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return store.read(ROUTED_RECORDS).select(*RECORD_KEY, "file_format", "entity")
 
 
-def apply_defaults(spark: SparkSession, data_dir: str, *, run_time: Moment = LOAD_TIME) -> DataFrame:
+def apply_defaults(spark: SparkSession, data_dir: str, *, run_time: Moment | None = None) -> DataFrame:
     """Fill the counts that product records omit with the table's defaults; explicit nulls stay null."""
     products = loading.route(records.file_records(_files(spark, data_dir))).where(F.col("entity") == loading.PRODUCT)
-    return loading.with_defaults(products, PRODUCTS, loading.PRODUCT_COUNTS).withColumn("created_at", moment(run_time))
+    filled = loading.with_defaults(products, PRODUCTS, loading.PRODUCT_COUNTS)
+    return filled.withColumn("created_at", moment(run_time or datetime.now()))
 
 
 def repeat_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

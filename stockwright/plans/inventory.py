@@ -1,18 +1,21 @@
 """Jobs that book order lines against stock, raise alerts and report on what is held."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.money import or_zero
 from stockwright.functions.periods import Moment, within
 from stockwright.operators import audit, stock, stock_reports
-from stockwright.plans.common import FEEDS_END, FEEDS_START, quarantine, read_dated_lines
+from stockwright.operators.changes import LINE
+from stockwright.operators.groups import stacked
+from stockwright.plans.common import log_events, quarantine, read_dated_lines
 from stockwright.schema import (
     DAY,
     ID,
     INVENTORY,
     MOMENT,
-    OPERATION_LOGS,
     ORDER_CHANGES,
     ORDER_DETAILS,
     PRODUCTS,
@@ -25,8 +28,11 @@ from stockwright.schema import (
 from stockwright.sources.store import Store
 from stockwright.staging import checkpointed
 
+# How the lines that cannot be booked appear in the quarantine.
+STOCK_CHECK, NO_WAREHOUSE = "stock", "warehouse_id:unknown"
+
 # Every line change that has been dealt with, so that none is booked twice. One that was refused
-# has no warehouse.
+# has no warehouse. While there is no warehouse at all, movements stay open.
 STOCK_BOOKINGS = Table("stock_bookings", plain_fields(change_id=ID, warehouse_id=ID, product_id=ID), key=("change_id",))
 
 STOCK_ALERTS = Table(
@@ -51,21 +57,16 @@ DAILY_STOCK_LEVELS = Table(
 
 
 def apply_inventory(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    *,
-    warehouse_id: int | None = None,
-    alerts: bool = False,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, warehouse_id: int | None = None
 ) -> DataFrame:
     """Subtract inserted and updated lines from a warehouse's stock, creating missing stock rows.
 
-    A change is booked once, however often the job runs. With ``alerts`` the same step also raises
-    the low-stock alerts. Returns the inventory, with each row's bookings and whether it is new.
+    A change is booked once, however often the job runs, and raises its low-stock alert in the same step.
+    Returns the inventory, with each row's bookings and whether it is new.
     """
     store = Store(spark, data_dir, store_dir)
     before = store.read(INVENTORY).select(*INVENTORY.key, F.lit(False).alias("created"))
-    book_changes(store, store.read(ORDER_CHANGES), warehouse_id, alert_order="changed_at" if alerts else None)
+    book_changes(store, store.read(ORDER_CHANGES), warehouse_id)
     return read_booked_inventory(store).join(before, list(INVENTORY.key), "left").fillna({"created": True})
 
 
@@ -74,23 +75,19 @@ def low_stock_alerts(
 ) -> DataFrame:
     """Raise and log an alert for every unbooked movement that leaves stock at or below the reorder level.
 
-    The inventory itself is left to ``apply_inventory``. Returns all alerts raised so far.
+    The inventory itself is left to ``apply_inventory``. Returns all alerts raised so far, by any job.
     """
     store = Store(spark, data_dir, store_dir)
     warehouse_id = _warehouse(store, warehouse_id)
     if warehouse_id is not None:
-        movements = stock.movements_of(_unbooked_writes(store, store.read(ORDER_CHANGES)))
-        _raise_alerts(store, movements, store.read(INVENTORY), warehouse_id, "changed_at")
+        movements = unbooked_movements(store)
+        levels = stock.running_stock(movements, store.read(INVENTORY), store.read(PRODUCTS), warehouse_id)
+        _raise_alerts(store, checkpointed(levels.where("alert")))
     return store.read(STOCK_ALERTS).drop("received_at")
 
 
 def daily_stock_levels(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    *,
-    start: Moment = FEEDS_START,
-    end: Moment = FEEDS_END,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, start: Moment, end: Moment
 ) -> DataFrame:
     """Store each moved product's closing stock for every day, counting on from the exported stock."""
     store = Store(spark, data_dir, store_dir)
@@ -120,15 +117,15 @@ def stock_reconciliation(spark: SparkSession, data_dir: str, store_dir: str | No
 
 
 def reorder_suggestions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: Moment = FEEDS_START
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: Moment | None = None
 ) -> DataFrame:
     """Suggest what to order so that stock covers thirty days of the demand before ``today``."""
     store = Store(spark, data_dir, store_dir)
     products, inventory = store.read(PRODUCTS), store.read(INVENTORY)
-    return stock_reports.reorder_suggestions(products, inventory, read_dated_lines(store), today)
+    return stock_reports.reorder_suggestions(products, inventory, read_dated_lines(store), today or date.today())
 
 
-def stock_valuation(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, year: int = 2024) -> DataFrame:
+def stock_valuation(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, year: int) -> DataFrame:
     """Value the stock of each warehouse and category, and show how much of it did not sell in ``year``."""
     store = Store(spark, data_dir, store_dir)
     recent = read_dated_lines(store, where=within("order_date", f"{year}-01-01", f"{year + 1}-01-01"))
@@ -136,26 +133,35 @@ def stock_valuation(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def book_changes(
-    store: Store, feed: DataFrame, warehouse_id: int | None = None, alert_order: str | None = None
-) -> None:
-    """Book the feed's new movements in one step. ``alert_order`` names the time to raise alerts by."""
+    store: Store, feed: DataFrame, warehouse_id: int | None = None, alert_order: str = "changed_at"
+) -> DataFrame:
+    """Book the feed's new movements and raise their alerts, in the order of ``alert_order``, in one step.
+
+    Only the partitions of the moved products are read and rewritten. Returns ``(change_id, stock_after, alert)``.
+    """
     warehouse_id = _warehouse(store, warehouse_id)
-    writes = checkpointed(_unbooked_writes(store, feed))
+    partitions = store.partitions_of(INVENTORY, LINE.changes(feed, "INSERT", "UPDATE"))
+    inventory, products = store.read(INVENTORY, partitions), store.read(PRODUCTS, partitions)
+    writes = checkpointed(stock.line_writes(store.unseen(STOCK_BOOKINGS, feed), products))
     movements = stock.movements_of(writes)
-    inventory = store.read(INVENTORY)
     booked_in = F.when(F.col("reason").isNull(), F.lit(warehouse_id))
     with store.step():
-        store.append(STOCK_BOOKINGS, writes.withColumn("warehouse_id", booked_in))
         if warehouse_id is None:
-            quarantine(store, "stock", (ORDER_CHANGES, writes.fillna({"reason": "warehouse_id:unknown"})))
-            store.append(OPERATION_LOGS, audit.unbooked_entries(movements))
-            return
-        quarantine(store, "stock", (ORDER_CHANGES, writes))
-        store.append(OPERATION_LOGS, audit.movement_entries(movements))
-        moved = movements.select(F.lit(warehouse_id).cast(ID).alias("warehouse_id"), "product_id").distinct()
-        store.upsert(INVENTORY, stock.booked_rows(movements, inventory, warehouse_id), keys=moved)
-        if alert_order:
-            _raise_alerts(store, movements, inventory, warehouse_id, alert_order)
+            quarantine(store, STOCK_CHECK, (ORDER_CHANGES, writes.fillna({"reason": NO_WAREHOUSE})))
+            log_events(store, audit.unbooked_entries(movements))
+            unknown = (f"CAST(NULL AS {QUANTITY_TOTAL}) AS stock_after", "boolean(NULL) AS alert")
+            return movements.selectExpr("change_id", *unknown)
+        store.append(STOCK_BOOKINGS, writes.withColumn("warehouse_id", booked_in))
+        quarantine(store, STOCK_CHECK, (ORDER_CHANGES, writes))
+        store.upsert(INVENTORY, stock.booked_rows(movements, inventory, warehouse_id), partitions)
+        levels = checkpointed(stock.running_stock(movements, inventory, products, warehouse_id, alert_order))
+        _raise_alerts(store, levels.where("alert"), audit.movement_entries(movements))
+    return levels.select("change_id", "stock_after", "alert")
+
+
+def unbooked_movements(store: Store) -> DataFrame:
+    feed = store.unseen(STOCK_BOOKINGS, store.read(ORDER_CHANGES))
+    return stock.movements_of(stock.line_writes(feed, store.read(PRODUCTS)))
 
 
 def read_booked_inventory(store: Store) -> DataFrame:
@@ -174,13 +180,7 @@ def _warehouse(store: Store, chosen: int | None = None) -> int | None:
     return chosen
 
 
-def _unbooked_writes(store: Store, feed: DataFrame) -> DataFrame:
-    return stock.line_writes(store.unseen(STOCK_BOOKINGS, feed), store.read(PRODUCTS))
-
-
-def _raise_alerts(store: Store, movements: DataFrame, inventory: DataFrame, warehouse_id: int, order: str) -> None:
-    alerts = checkpointed(stock.low_stock_alerts(movements, inventory, store.read(PRODUCTS), warehouse_id, order))
-    new_alerts = store.unseen(STOCK_ALERTS, alerts)
+def _raise_alerts(store: Store, alerts: DataFrame, *other_entries: DataFrame) -> None:
     with store.step():
-        store.append(STOCK_ALERTS, new_alerts)
-        store.append(OPERATION_LOGS, audit.alert_entries(new_alerts))
+        store.append(STOCK_ALERTS, store.unseen(STOCK_ALERTS, alerts))
+        log_events(store, stacked([*other_entries, audit.alert_entries(alerts)]))

@@ -1,16 +1,18 @@
 """The steps that all loading jobs share: judging records, storing them, and keeping the ledger of files.
 
 Every record ends up in ``loaded_records``, with the row it became, or in ``rejected_records``, with
-the reason. Every file gets a line in ``file_ledger``, and is not loaded a second time.
+the reason. Every attempt at a file gets a line in ``file_ledger``, and only a failed file gets another.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators import loading
-from stockwright.operators.groups import stacked
+from stockwright.operators.groups import latest, stacked
 from stockwright.operators.loading import CUSTOMER, EMPLOYEE, PRODUCT, REJECTED, accepted
-from stockwright.plans.common import LOAD_TIME, last_id
+from stockwright.plans.common import last_id, with_serial_ids
 from stockwright.schema import (
     COUNT,
     CUSTOMERS,
@@ -44,8 +46,12 @@ FILE_LEDGER = Table(
     "file_ledger",
     plain_fields(
         delivery_id=ID,
+        attempt=COUNT,
         received_at=MOMENT,
         source_name=TEXT,
+        name=TEXT,
+        digest=TEXT,
+        converted="boolean",
         status=TEXT,
         stored_name=TEXT,
         records=COUNT,
@@ -54,7 +60,15 @@ FILE_LEDGER = Table(
         employees_loaded=COUNT,
         rejected=COUNT,
     ),
-    key=("delivery_id",),
+    key=("delivery_id", "attempt"),
+)
+
+# The states in which files were read, and day folders found to hold nothing new. Neither is opened again
+# until its size or time changes.
+SEEN_ENTRIES = Table(
+    "seen_entries",
+    plain_fields(name=TEXT, size=COUNT, modified_at=MOMENT, digest=TEXT, sighting=ID),
+    key=tuple(landing.ENTRY),
 )
 
 _HAS_PARTLY_LOADED_FILES = "loader/partly_loaded_files"
@@ -67,27 +81,57 @@ _TARGETS = {
 }
 
 
-def default_run_time(landing_dir: str | None) -> str | None:
-    """Live files are stamped by the clock. Exported ones get a fixed time, so that a replay is repeatable."""
-    return None if landing_dir else LOAD_TIME
+@dataclass(frozen=True)
+class Files:
+    """The files that were read, one row each, and the ``blocks`` of those that are ``readable`` throughout."""
 
+    described: DataFrame
+    blocks: DataFrame
 
-def load_folder(store: Store, folder: str, listing: DataFrame) -> None:
-    """Route and load the listed CSV and JSON files that are not in the ledger yet, in one step."""
-    files = new_files(store, folder, listing.where(records.file_format().isNotNull()))
-    routed = staged(loading.route(unsettled(store, records.file_records(files))).sortWithinPartitions("entity"))
 
-    def judge_entity(entity: str) -> DataFrame:
-        return judge(store, entity, routed.where(F.col("entity") == entity))
+def load_folder(store: Store, folder: str, entries: DataFrame) -> None:
+    """Route and load the CSV and JSON files in or below ``entries`` that are new, in one step."""
+    with store.step():
+        files = new_files(store, folder, entries)
+        if not files.described.isEmpty():
+            _load(store, files)
 
-    judged = side_by_side(store.spark, judge_entity, [*_TARGETS, REJECTED])
-    stored_name = F.regexp_replace("source_name", r"(\.[^.]*)\z", f"_{store.run_time:%Y%m%d_%H%M%S}$1")
-    store_files(store, files, judged, stored_name)
+
+def retry_files(store: Store, folder: str, code_page: str | None) -> None:
+    """Read the files again whose latest attempt failed, and load them in one step.
+
+    One whose bytes have changed since is left out, because it is a new delivery.
+    """
+    failed = staged(latest_attempts(store).where(F.col("status") == "error"))
+    attempts = failed.select("delivery_id", "digest", (F.col("attempt") + 1).alias("attempt"))
+    blocks, described = _read(failed, folder, code_page)
+    _load(store, _files(blocks, described.join(attempts, ["delivery_id", "digest"])))
 
 
-def new_files(store: Store, folder: str, listing: DataFrame) -> DataFrame:
-    """Read the listed files, apart from those in the ledger, which are not opened."""
-    return staged(landing.read_files(listing.join(store.read(FILE_LEDGER), "delivery_id", "left_anti"), folder))
+def latest_attempts(store: Store) -> DataFrame:
+    return latest(store.read(FILE_LEDGER), ["delivery_id"], ["attempt"])
+
+
+def new_files(store: Store, folder: str, entries: DataFrame, wanted: Column | None = None) -> Files:
+    """Read the new deliveries, or the ``wanted`` ones among them, and note them as seen. Call it within a step.
+
+    A file that has the same name and bytes as when it was last read is the same delivery, whatever its time says.
+    So touching, copying or restoring the folder loads nothing twice.
+    """
+    seen = store.read(SEEN_ENTRIES)
+    listed = landing.with_contents(entries.join(seen, landing.ENTRY, "left_anti"), folder)
+    unseen = listed.join(seen, landing.ENTRY, "left_anti").join(store.read(FILE_LEDGER), "delivery_id", "left_anti")
+    unseen = staged(unseen.where(landing.is_folder() | records.file_format().isNotNull()))
+    pending = unseen.where(~landing.is_folder())
+    blocks, described = _read(pending if wanted is None else pending.where(wanted), folder)
+
+    busy = pending.select(F.concat(F.substring_index("name", "/", 1), F.lit("/")).alias("name")).distinct()
+    quiet = unseen.where(landing.is_folder() & F.col("modified_at").isNotNull()).join(busy, "name", "left_anti")
+    sightings = stacked([pending.join(described.select("name", "digest"), "name"), quiet])
+    store.append(SEEN_ENTRIES, with_serial_ids(store, sightings, "sighting"))
+
+    earlier = latest(seen.join(described, "name", "left_semi"), ["name"], ["sighting"])
+    return _files(blocks, described.join(earlier, ["name", "digest"], "left_anti").withColumn("attempt", F.lit(1)))
 
 
 def load_entity(store: Store, entity: str, routed: DataFrame) -> DataFrame:
@@ -135,13 +179,13 @@ def store_records(store: Store, judged: dict[str, DataFrame]) -> DataFrame:
     return all_outcomes
 
 
-def store_files(store: Store, files: DataFrame, judged: dict[str, DataFrame], stored_name: Column) -> None:
+def store_files(store: Store, files: Files, judged: dict[str, DataFrame], stored_name: Column) -> None:
     """Store the judged records of ``files``, and enter each file in the ledger under ``stored_name``.
 
-    Only a file that cannot be read is an ``error``; one whose records all fail is still archived.
+    Only a file that cannot be decoded or parsed is an ``error``; one whose records all fail is still archived.
     """
-    status = F.when(records.is_readable(), "archive").otherwise("error")
-    described = files.select(*records.ORIGIN, status.alias("status"), stored_name.alias("stored_name"))
+    status = F.when(F.col("readable"), "archive").otherwise("error")
+    described = files.described.withColumns({"status": status, "stored_name": stored_name})
     loaded = F.col("reason").isNull()
     counts = [
         F.count("*").alias("records"),
@@ -160,5 +204,28 @@ def rejected_records(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).withColumn("record_data", F.to_json("fields"))
 
 
+def _read(listed: DataFrame, folder: str, code_page: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Return the blocks of the listed files, and a row for each file that could be opened."""
+    blocks = landing.read_blocks(listed, folder, code_page)
+    blocks = staged(blocks.withColumn("readable", records.is_readable()), large_rows=True)
+    of_file = F.every("readable").alias("readable"), F.max_by("digest", "part").alias("digest")
+    return blocks, staged(blocks.groupBy(*records.ORIGIN, "name", "converted").agg(*of_file))
+
+
+def _files(blocks: DataFrame, described: DataFrame) -> Files:
+    return Files(described, blocks.join(described.where("readable").select("name"), "name", "left_semi"))
+
+
+def _load(store: Store, files: Files) -> None:
+    routed = staged(loading.route(unsettled(store, records.file_records(files.blocks))).sortWithinPartitions("entity"))
+
+    def judge_entity(entity: str) -> DataFrame:
+        return judge(store, entity, routed.where(F.col("entity") == entity))
+
+    judged = side_by_side(store.spark, judge_entity, [*_TARGETS, REJECTED])
+    stored_name = F.regexp_replace("source_name", r"(\.[^.]*)\z", f"_{store.run_time:%Y%m%d_%H%M%S}$1")
+    store_files(store, files, judged, stored_name)
+
+
 def _all_outcomes(store: Store) -> DataFrame:
     return stacked([store.read(LOADED_RECORDS), store.read(REJECTED_RECORDS)])

@@ -1,18 +1,20 @@
 """Jobs that learn from the history. Those with a ``cutoff`` hold back what follows it, to be judged against."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.periods import Moment, moment
 from stockwright.learning import categories, customers, demand, shipping
 from stockwright.operators.constraints import with_parent_found
-from stockwright.plans.common import FEEDS_START, read_dated_lines, read_product_names, read_valued_orders
+from stockwright.plans.common import read_dated_lines, read_product_names, read_valued_orders
 from stockwright.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, PRODUCT_CATEGORIES, PRODUCTS
 from stockwright.sources.store import Store
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, cutoff: Moment = "2024-09-30", weeks: int = 13
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, cutoff: Moment, weeks: int = 13
 ) -> DataFrame:
     """Forecast each category's weekly demand from ``cutoff`` on, beside what was sold and a flat baseline."""
     store = Store(spark, data_dir, store_dir)
@@ -26,7 +28,7 @@ def price_elasticity(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def category_suggestions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, cutoff: Moment = "2021-03-01"
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, cutoff: Moment
 ) -> DataFrame:
     """Learn categories from the names of products created before ``cutoff``, and suggest one for all others."""
     store = Store(spark, data_dir, store_dir)
@@ -40,22 +42,23 @@ def category_suggestions(
 
 
 def late_shipment_risk(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, cutoff: Moment = "2024-07-01"
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, cutoff: Moment
 ) -> DataFrame:
     """Learn which orders ship after their required date, and score those placed from ``cutoff`` on."""
     return shipping.late_shipment_risk(Store(spark, data_dir, store_dir).read(ORDER_HEADERS), cutoff)
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: Moment = FEEDS_START, segments: int = 5
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: Moment | None = None, segments: int = 5
 ) -> DataFrame:
     """Cluster customers by how recently, how often and how much they bought before ``today``."""
     store = Store(spark, data_dir, store_dir)
-    return customers.segment_customers(store.read(CUSTOMERS), read_valued_orders(store), today, segments)
+    orders = read_valued_orders(store)
+    return customers.segment_customers(store.read(CUSTOMERS), orders, today or date.today(), segments)
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, cutoff: Moment = "2024-07-01", places: int = 10
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, cutoff: Moment, places: int = 10
 ) -> DataFrame:
     """Learn from the purchases before ``cutoff`` which products to offer each customer that they lack."""
     store = Store(spark, data_dir, store_dir)

@@ -1,46 +1,39 @@
 """Jobs that apply the feed of order changes, and keep the summaries in step with it."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.money import or_zero
-from stockwright.functions.periods import MONTHLY, YEARLY, day_of, next_period, period_start, within
-from stockwright.operators import audit, changes, sales, summaries
+from stockwright.functions.periods import LATEST, MONTHLY, YEARLY, Moment, moment, next_period, period_start, within
+from stockwright.operators import changes, entry, summaries
 from stockwright.operators.changes import LINE, ORDER, Entity
 from stockwright.operators.groups import stacked
-from stockwright.plans.common import quarantine, read_dated_lines, read_product_names
+from stockwright.plans.common import quarantine
 from stockwright.plans.inventory import book_changes
-from stockwright.plans.summaries import HAS_CATEGORY_SUMMARIES, read_summaries
+from stockwright.plans.refresh import apply_changes, logging_failure, merge_changes, start_summaries
+from stockwright.plans.summaries import read_summaries
 from stockwright.schema import (
     COUNT,
     DAY,
-    EXACT_TOTAL,
     ID,
     INVENTORY,
     MONEY_TOTAL,
-    OPERATION_LOGS,
     ORDER_CHANGES,
     ORDER_DETAILS,
     ORDER_HEADERS,
     QUANTITY_TOTAL,
-    SALES_SUMMARIES,
+    TEXT,
     Table,
     plain_fields,
 )
 from stockwright.sources.store import Store
-from stockwright.staging import side_by_side, staged
-
-# What the summaries are made of. With it, a refresh joins only the lines of the touched days,
-# although it recomputes their whole years. All rows of a day are replaced together.
-DAILY_PRODUCT_SALES = Table(
-    "daily_product_sales",
-    plain_fields(sales_day=DAY, product_id=ID, line_count=COUNT, quantity=QUANTITY_TOTAL, revenue=EXACT_TOTAL),
-    key=("sales_day",),
+from stockwright.staging import staged
+
+# The answer to every write that went through order entry. One that has an answer is never entered again.
+ENTRY_OUTCOMES = Table(
+    "entry_outcomes",
+    plain_fields(change_id=ID, outcome=TEXT, stock_after=QUANTITY_TOTAL, alert="boolean"),
+    key=("change_id",),
 )
 
 MONTH_CLOSES = Table(
@@ -57,17 +50,19 @@ MONTH_CLOSES = Table(
     key=("close_month",),
 )
 
-_SUMMARIES_IN_STEP = "summaries/in_step_with_orders"
-
 
-def merge_order_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def merge_order_changes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, received_before: Moment = LATEST
+) -> DataFrame:
     """Merge the feed's order inserts, updates and deletes into the orders table. The last change wins."""
-    return _merge_alone(Store(spark, data_dir, store_dir), ORDER)
+    return _merge_alone(Store(spark, data_dir, store_dir), ORDER, received_before)
 
 
-def merge_line_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def merge_line_changes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, received_before: Moment = LATEST
+) -> DataFrame:
     """Merge the feed's line changes into the lines table, and quarantine those that lack a required value."""
-    return _merge_alone(Store(spark, data_dir, store_dir), LINE)
+    return _merge_alone(Store(spark, data_dir, store_dir), LINE, received_before)
 
 
 def refresh_summaries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -99,101 +94,38 @@ def month_end_close(spark: SparkSession, data_dir: str, store_dir: str | None =
             received = feed.where(within("received_at", month, next_period(MONTHLY, month)))
             with store.step():
                 book_changes(store, received)
-                apply_changes(store, received, rewrite=True)
+                apply_changes(store, received)
                 heading = {"close_month": F.lit(month), "changes": F.lit(change_count)}
                 others = store.read(MONTH_CLOSES).where(F.col("close_month") != month)
                 store.replace(MONTH_CLOSES, others.unionByName(_control_totals(store).withColumns(heading)))
     return store.read(MONTH_CLOSES)
 
 
-def start_summaries(store: Store) -> None:
-    """Summarise all stored orders, unless the summaries have been kept in step with them."""
-    if store.mark(_SUMMARIES_IN_STEP):
-        return
-    with store.step():
-        daily = sales.product_sales(read_dated_lines(store))
-        store.replace(DAILY_PRODUCT_SALES, daily.sortWithinPartitions("sales_day"))
-        store.replace(SALES_SUMMARIES, _summarise(store, store.read(DAILY_PRODUCT_SALES)))
-        store.set_mark(_SUMMARIES_IN_STEP, 1)
-
-
-def outdate_summaries(store: Store) -> None:
-    """Note that orders or lines changed without a refresh, so that the next one starts afresh."""
-    store.set_mark(_SUMMARIES_IN_STEP, 0)
+def order_entry_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Accept or refuse each new write under the tables' constraints; then book stock, alert and refresh summaries.
 
-
-def apply_changes(store: Store, feed: DataFrame, rewrite: bool = False) -> DataFrame:
-    """Merge a batch of changes and refresh the periods it touches, in one step. Returns those periods.
-
-    With ``rewrite`` the orders and lines are written out whole; otherwise only their changed rows are.
+    Each write meets the orders and lines that the ones before it have left. Refused writes are quarantined and
+    have no effect. Everything is published in one step. Returns the outcome of all writes entered so far.
     """
-    orders_before = store.read(ORDER_HEADERS)
-    deciding = side_by_side(store.spark, partial(_decide, store, feed), (ORDER, LINE))
-    with store.step():
-        for entity, decided in deciding.items():
-            _merge(store, decided, entity, rewrite)
-        return _refresh(store, staged(changes.touched_days(feed, orders_before, deciding[ORDER])))
-
-
-@contextmanager
-def logging_failure(store: Store) -> Iterator[None]:
-    """Write an ERROR row to the operation log if the summaries cannot be brought up to date."""
-    try:
-        yield
-    except Exception as error:
-        store.append(OPERATION_LOGS, audit.failure_entry(store.spark, SALES_SUMMARIES, error))
-        raise
-
-
-def _merge_alone(store: Store, entity: Entity) -> DataFrame:
-    feed = store.read(ORDER_CHANGES)
-    incomplete = entity.changes(feed).withColumn("reason", changes.missing_values(entity)).dropna(subset="reason")
+    store = Store(spark, data_dir, store_dir)
+    judged = staged(entry.judge_writes(store.unseen(ENTRY_OUTCOMES, store.read(ORDER_CHANGES)), store.read))
+    accepted = judged.where(F.col("outcome") == entry.OK)
+    with logging_failure(store), store.step():
+        quarantine(store, "entry", (ORDER_CHANGES, judged.withColumn("reason", F.nullif("outcome", F.lit(entry.OK)))))
+        store.append(ENTRY_OUTCOMES, judged.join(book_changes(store, accepted), "change_id", "left"))
+        apply_changes(store, accepted, skip_outdated=False)
+    return store.read(ENTRY_OUTCOMES)
+
+
+def _merge_alone(store: Store, entity: Entity, received_before: Moment) -> DataFrame:
+    feed = entity.changes(store.read(ORDER_CHANGES)).where(F.col("received_at") < moment(received_before))
+    incomplete = feed.withColumn("reason", changes.missing_values(entity)).dropna(subset="reason")
     with store.step():
         quarantine(store, "merge", (ORDER_CHANGES, incomplete.distinct()))
-        _merge(store, _decide(store, feed, entity), entity, rewrite=True)
-        outdate_summaries(store)
+        merge_changes(store, feed, [entity], store.partitions_of(entity.table, feed))
     return store.read(entity.table).drop("created_at", "updated_at")
 
 
-def _decide(store: Store, feed: DataFrame, entity: Entity) -> DataFrame:
-    versions = store.read(entity.versions) if store.has(entity.versions) else None
-    return staged(changes.deciding_changes(feed, entity, versions))
-
-
-def _merge(store: Store, deciding: DataFrame, entity: Entity, rewrite: bool) -> None:
-    stored = store.read(entity.table)
-    if rewrite:
-        store.replace(entity.table, changes.merged(stored, deciding, entity))
-    else:
-        store.upsert(entity.table, changes.written_rows(stored, deciding, entity), keys=deciding)
-    store.upsert(entity.versions, deciding)
-
-
-def _refresh(store: Store, days: DataFrame) -> DataFrame:
-    periods = summaries.periods_of(days)
-    first, last = days.agg(F.min("sales_day"), F.max("sales_day")).first()
-    if first is None:
-        return periods
-    orders = store.read(ORDER_HEADERS).where(day_of("order_date").between(first, last))
-    orders = orders.join(F.broadcast(days), day_of("order_date") == F.col("sales_day"), "left_semi")
-    daily = sales.product_sales(sales.dated_lines(orders, store.read(ORDER_DETAILS)))
-    store.upsert(DAILY_PRODUCT_SALES, daily, keys=days)
-
-    whole_years = F.col("sales_day").between(date(first.year, 1, 1), date(last.year, 12, 31))
-    fresh = _summarise(store, store.read(DAILY_PRODUCT_SALES).where(whole_years), periods)
-    stored = summaries.is_listed(store.read(SALES_SUMMARIES), periods, "touched")
-    store.replace(SALES_SUMMARIES, summaries.replace_summaries(stored, fresh, F.col("touched")))
-    return periods
-
-
-def _summarise(store: Store, daily: DataFrame, periods: DataFrame | None = None) -> DataFrame:
-    names = read_product_names(store)
-    fresh = [summaries.summarise(daily, names, periods=periods)]
-    if store.mark(HAS_CATEGORY_SUMMARIES):
-        fresh.append(summaries.summarise_categories(daily, names, periods))
-    return stacked(fresh)
-
-
 def _control_totals(store: Store) -> DataFrame:
     yearly_revenue = F.sum(F.when(F.col("period_type") == YEARLY, F.col("total_revenue")))
     totals = stacked(

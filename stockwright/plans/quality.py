@@ -2,17 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.text import is_email, is_national_id
 from stockwright.operators import constraints
 from stockwright.operators.catalogue import requests_of
-from stockwright.operators.changes import LINE, ORDER
+from stockwright.operators.changes import LINE, ORDER, column_problems
 from stockwright.operators.groups import stacked
 from stockwright.operators.hierarchy import resolve_chains
 from stockwright.plans.common import keep_last_id, last_id, quarantine
-from stockwright.plans.orders import outdate_summaries
 from stockwright.schema import (
     BUSINESS_TABLES,
     CUSTOMERS,
@@ -52,11 +51,10 @@ def check_columns(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Split incoming orders, lines and products by required values, text length and numeric precision."""
     store = Store(spark, data_dir, store_dir)
     writes = store.read(ORDER_CHANGES).where("entity IN ('ORDER', 'LINE') AND op IN ('INSERT', 'UPDATE')").distinct()
-    of_order, of_line = (_violations(entity.table, entity.key + entity.values) for entity in (ORDER, LINE))
-    reason = F.when(F.col("entity") == ORDER.name, of_order).otherwise(of_line)
-    changes = checkpointed(writes.withColumn("reason", reason))
+    changes = checkpointed(writes.withColumn("reason", column_problems()))
     adds = requests_of(store.read(PRODUCT_REQUESTS), "ADD")
-    requests = checkpointed(adds.withColumn("reason", _violations(PRODUCTS, ["product_name", "unit_price"])))
+    violations = constraints.column_violations(PRODUCTS, ["product_name", "unit_price"])
+    requests = checkpointed(adds.withColumn("reason", constraints.listed(violations)))
     with store.step():
         store.replace(ACCEPTED_CHANGES, changes.where("reason IS NULL"))
         store.replace(ACCEPTED_REQUESTS, requests.where("reason IS NULL"))
@@ -130,7 +128,6 @@ def store_initial_load(spark: SparkSession, data_dir: str, store_dir: str | None
             rejected[table] = in_background(spark, partial(rejected_keys, table))
     with store.step():
         keep_last_id(store, PRODUCTS, last_id(store, PRODUCTS))
-        outdate_summaries(store)
         for table in given:
             store.replace(table, accepted(table))
         refused = ((table, given[table].join(keys.result(), list(table.key))) for table, keys in rejected.items())
@@ -146,7 +143,3 @@ def store_initial_load(spark: SparkSession, data_dir: str, store_dir: str | None
         .agg(F.sum("rows_read").alias("rows_read"), F.sum("accepted").alias("accepted"))
         .withColumn("rejected", F.col("rows_read") - F.col("accepted"))
     )
-
-
-def _violations(table: Table, columns: list[str]) -> Column:
-    return constraints.listed(constraints.column_violations(table, columns))

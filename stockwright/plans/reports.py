@@ -1,20 +1,14 @@
 """Sales reports. Apart from the fact table, they only read."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.periods import MONTHLY, Moment, as_date, moment, next_period, within
+from stockwright.functions.periods import EARLIEST, LATEST, MONTHLY, Moment, as_date, moment, next_period, within
 from stockwright.operators import analysis, sales, sketches, stock_reports
-from stockwright.plans.common import (
-    FEEDS_START,
-    HISTORY_END,
-    HISTORY_START,
-    read_dated_lines,
-    read_product_names,
-    read_valued_orders,
-)
+from stockwright.plans.common import read_dated_lines, read_product_names, read_valued_orders
 from stockwright.schema import (
     AMOUNT,
     DAY,
@@ -58,8 +52,8 @@ def sales_analysis(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    start: Moment = HISTORY_START,
-    end: Moment = HISTORY_END,
+    start: Moment = EARLIEST,
+    end: Moment = LATEST,
 ) -> DataFrame:
     """Rank the sales from ``start`` to ``end`` by revenue, with each row's previous and next revenue.
 
@@ -74,8 +68,8 @@ def product_sales(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    start: Moment = HISTORY_START,
-    end: Moment = HISTORY_END,
+    start: Moment = EARLIEST,
+    end: Moment = LATEST,
 ) -> DataFrame:
     """List the rows of the sales analysis with the order time that it leaves out, and without ranking them."""
     store = Store(spark, data_dir, store_dir)
@@ -88,14 +82,12 @@ def sales_fact_build(
     """Write the wide table of order lines, partitioned by month: all of it, or the month of one date."""
     store = Store(spark, data_dir, store_dir)
     facts = sales.sales_facts(store.read(ORDER_HEADERS), store.read(ORDER_DETAILS), read_product_names(store))
-    # Rebalancing gathers a small month into few files, and splits a hot one over many tasks.
-    facts = facts.hint("rebalance", "order_month")
     if month is None:
         store.replace(SALES_FACTS, facts)
     else:
         first_day = as_date(month).replace(day=1)
         in_month = within("order_date", first_day, next_period(MONTHLY, first_day))
-        store.replace_partition(SALES_FACTS, first_day, facts.where(in_month))
+        store.rewrite(SALES_FACTS, [first_day], lambda _: facts.where(in_month))
     return store.read(SALES_FACTS)
 
 
@@ -133,12 +125,7 @@ def net_order_value(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def revenue_running_totals(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    *,
-    start: Moment = HISTORY_START,
-    end: Moment = HISTORY_END,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, start: Moment, end: Moment
 ) -> DataFrame:
     """Give each category a gap-free daily series with trailing, year-to-date and year-earlier revenue."""
     store = Store(spark, data_dir, store_dir)
@@ -153,10 +140,10 @@ def supplier_scorecard(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def shipping_punctuality(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: Moment = FEEDS_START
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, today: Moment | None = None
 ) -> DataFrame:
     """Report per month and country how many orders shipped late or are overdue, and how long shipping took."""
-    return analysis.shipping_punctuality(Store(spark, data_dir, store_dir).read(ORDER_HEADERS), today)
+    return analysis.shipping_punctuality(Store(spark, data_dir, store_dir).read(ORDER_HEADERS), today or date.today())
 
 
 def approx_period_reach(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -8,27 +8,52 @@ After ``register``, a session can run::
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockwright.functions.periods import Moment, as_datetime
+from stockwright.functions.periods import EARLIEST, LATEST, Moment, as_datetime
 from stockwright.functions.text import national_id_rule
 from stockwright.operators.analysis import IN_TIME, sales_by_instant
-from stockwright.operators.ordering import Slices
-from stockwright.operators.sales import dated_lines
-from stockwright.plans.common import FEEDS_START, HISTORY_START, read_product_names
+from stockwright.operators.ordering import following, previous, scan
+from stockwright.plans.common import SALES_TABLES, read_dated_lines, read_product_names
 from stockwright.plans.summaries import ensure_summaries
 from stockwright.schema import (
     BUSINESS_TABLES,
     DELETED_RECORDS_ARCHIVE,
+    EXACT_TOTAL,
+    MOMENT,
     OPERATION_LOGS,
-    ORDER_DETAILS,
-    ORDER_HEADERS,
+    QUANTITY_TOTAL,
     SALES_SUMMARIES,
+    TEXT,
+    Table,
+    plain_fields,
 )
 from stockwright.sources.store import Store
+from stockwright.staging import staged
 
-# Neither global order passes through one task. The view comes cut into slots of time order, and the
-# distinct revenues are cut into bands of one part in a thousand. The unpartitioned windows see one
-# row per slot or band.
+_NEIGHBOUR = f"struct<order_date: {MOMENT}, total_revenue: {EXACT_TOTAL}>"
+
+# The rows of the sales analysis, each with its neighbours in time. They are written in that order, so a range
+# of time skips all other files by their statistics, and only its first and last row lose a neighbour.
+SALES_BY_INSTANT = Table(
+    "sales_by_instant",
+    plain_fields(
+        order_date=MOMENT,
+        product_name=TEXT,
+        category_name=TEXT,
+        total_quantity=QUANTITY_TOTAL,
+        total_revenue=EXACT_TOTAL,
+        avg_price="decimal(14,6)",
+        before=_NEIGHBOUR,
+        after=_NEIGHBOUR,
+    ),
+    key=tuple(IN_TIME),
+)
+
+_WRITTEN_FOR = "sales_by_instant/written_for"
+
+# The rank does not pass through one task. The distinct revenues are cut into bands of one part in a thousand,
+# and the unpartitioned window sees one row per band.
 _SALES_ANALYSIS = """
 CREATE OR REPLACE TEMPORARY FUNCTION sales_analysis(range_start TIMESTAMP_NTZ, range_end TIMESTAMP_NTZ)
 RETURNS TABLE
@@ -36,13 +61,6 @@ RETURN
 WITH sold AS (
     SELECT * FROM sales_by_instant WHERE order_date >= range_start AND order_date <= range_end
 ),
-slot_edges AS (
-    SELECT slot,
-           lag(max_by(total_revenue, (order_date, product_name, category_name))) OVER (ORDER BY slot) AS before,
-           lead(min_by(total_revenue, (order_date, product_name, category_name))) OVER (ORDER BY slot) AS after
-    FROM sold
-    GROUP BY slot
-),
 revenues AS (
     SELECT total_revenue, count(*) AS ties, floor(asinh(total_revenue) * 1000) AS band
     FROM sold
@@ -59,10 +77,9 @@ ranks AS (
     FROM revenues JOIN bands USING (band)
 )
 SELECT product_name, category_name, total_quantity, total_revenue, avg_price, revenue_rank,
-       coalesce(lag(total_revenue) OVER in_slot, before) AS prev_period_revenue,
-       coalesce(lead(total_revenue) OVER in_slot, after) AS next_period_revenue
-FROM sold LEFT JOIN ranks USING (total_revenue) LEFT JOIN slot_edges USING (slot)
-WINDOW in_slot AS (PARTITION BY slot ORDER BY order_date, product_name, category_name)
+       if(before.order_date >= range_start, before.total_revenue, NULL) AS prev_period_revenue,
+       if(after.order_date <= range_end, after.total_revenue, NULL) AS next_period_revenue
+FROM sold LEFT JOIN ranks USING (total_revenue)
 ORDER BY total_revenue DESC, product_name
 """
 
@@ -102,10 +119,15 @@ GROUP BY valid
 
 
 def register(store: Store) -> None:
-    """Make the store's tables, as they are now, and the three routines available to the session's SQL."""
-    for table in (*BUSINESS_TABLES.values(), SALES_SUMMARIES, OPERATION_LOGS, DELETED_RECORDS_ARCHIVE):
+    """Make the store's tables, as they are now, and the three routines available to the session's SQL.
+
+    What the routines read is rebuilt first if the sales have changed, so no call has to join orders and lines.
+    """
+    _ensure_sales_by_instant(store)
+    ensure_summaries(store)
+    derived = (SALES_SUMMARIES, SALES_BY_INSTANT, OPERATION_LOGS, DELETED_RECORDS_ARCHIVE)
+    for table in (*BUSINESS_TABLES.values(), *derived):
         store.read(table).createOrReplaceTempView(table.name)
-    _sales_in_slots(store).createOrReplaceTempView("sales_by_instant")
     for definition in (_SALES_ANALYSIS, _SALES_CHART_DATA, _VALID_NATIONAL_ID):
         store.spark.sql(definition)
 
@@ -115,23 +137,23 @@ def sql_reports(
     data_dir: str,
     store_dir: str | None = None,
     *,
-    start: Moment = HISTORY_START,
-    end: Moment = FEEDS_START,
+    start: Moment = EARLIEST,
+    end: Moment = LATEST,
     query: str | None = None,
 ) -> DataFrame:
     """Run a SQL query on the tables and routines; by default, an overview that calls all three routines.
 
     The query may use the parameters ``:start`` and ``:end``.
     """
-    store = Store(spark, data_dir, store_dir)
-    ensure_summaries(store)
-    register(store)
+    register(Store(spark, data_dir, store_dir))
     return spark.sql(query or _OVERVIEW, args={"start": str(as_datetime(start)), "end": str(as_datetime(end))})
 
 
-def _sales_in_slots(store: Store) -> DataFrame:
-    """A SQL function cannot sample its input, so the slots are fixed here, from a sample of the lines."""
-    orders, lines, names = store.read(ORDER_HEADERS), store.read(ORDER_DETAILS), read_product_names(store)
-    # SQL hashes slots to tasks, which evens out only if each task gets many.
-    slices = Slices(lines, [], IN_TIME, lambda some: dated_lines(orders, some).join(names, "product_id"), per_task=8)
-    return slices.locate(sales_by_instant(dated_lines(orders, lines), names), "slot")
+def _ensure_sales_by_instant(store: Store) -> None:
+    state = store.state_of(*SALES_TABLES)
+    if store.mark(_WRITTEN_FOR) != state:
+        sold = staged(sales_by_instant(read_dated_lines(store), read_product_names(store)))
+        sale = F.struct("order_date", "total_revenue")
+        with store.step():
+            store.replace(SALES_BY_INSTANT, scan(sold, [], IN_TIME, before=previous(sale), after=following(sale)))
+            store.set_mark(_WRITTEN_FOR, state)

@@ -1,13 +1,18 @@
 """Jobs that build, store and serve the calendar summaries of sales."""
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.periods import (
     DAILY,
+    EARLIEST,
+    GRAINS,
+    LATEST,
     MONTHLY,
+    PERIOD,
     QUARTERLY,
     YEARLY,
     Moment,
@@ -18,17 +23,30 @@ from stockwright.functions.periods import (
     within,
 )
 from stockwright.operators import summaries
+from stockwright.operators.groups import stacked
 from stockwright.operators.sales import categorised, product_sales
-from stockwright.operators.summaries import SUMMARY_COLUMNS, is_listed, is_overall, replace_summaries, summarise
-from stockwright.plans.common import HISTORY_END, read_dated_lines, read_product_names
-from stockwright.schema import SALES_SUMMARIES
+from stockwright.operators.summaries import SUMMARY_COLUMNS, is_listed, is_overall, summarise
+from stockwright.plans.common import SALES_TABLES, read_dated_lines, read_product_names, with_serial_ids
+from stockwright.schema import DAY, MONEY_TOTAL, SALES_SUMMARIES, TEXT, Table, plain_fields
 from stockwright.sources.store import Store
 from stockwright.staging import checkpointed
 
-HAS_CATEGORY_SUMMARIES = "summaries/per_category"
+# What the latest audit found.
+SUMMARY_FINDINGS = Table(
+    "summary_findings",
+    plain_fields(
+        period_type=TEXT,
+        period_start=DAY,
+        finding=TEXT,
+        differences=TEXT,
+        stored_revenue=MONEY_TOTAL,
+        expected_revenue=MONEY_TOTAL,
+    ),
+    key=("period_type", "period_start"),
+)
 
-_BACKFILL_START = "2022-01-15"
-_BACKFILL_END = "2024-12-01"
+_HAS_CATEGORY_SUMMARIES = "summaries/per_category"
+_COMPLETE_FOR = "summaries/complete_for"
 
 
 def daily_summary(
@@ -70,12 +88,7 @@ def yearly_summary(
 
 
 def backfill_summaries(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    *,
-    start: Moment = _BACKFILL_START,
-    end: Moment = _BACKFILL_END,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, start: Moment, end: Moment
 ) -> DataFrame:
     """Rebuild the days from ``start`` to ``end``, then every month, quarter and year active in between.
 
@@ -87,24 +100,51 @@ def backfill_summaries(
     last_day = first_day + timedelta(days=(as_datetime(end) - as_datetime(start)).days)
     whole_years = within("order_date", date(first_day.year, 1, 1), date(last_day.year + 1, 1, 1))
     sales = product_sales(read_dated_lines(store, where=whole_years))
-    candidates = checkpointed(SALES_SUMMARIES.conform(summarise(sales, read_product_names(store)), store.run_time))
+    candidates = checkpointed(summarise(sales, read_product_names(store)))
 
     is_daily = F.col("period_type") == DAILY
     active = summaries.active_periods(candidates.where(is_daily).selectExpr("period_start AS sales_day"), start, end)
     days = is_daily & F.col("period_start").between(first_day, last_day)
-    rebuilt = is_overall() & (days | F.col("active"))
-    stored, fresh = (is_listed(rows, active, "active") for rows in (store.read(SALES_SUMMARIES), candidates))
-    store.replace(SALES_SUMMARIES, replace_summaries(stored, fresh.where(rebuilt), rebuilt))
+    rebuilt = days | F.col("listed")
+    store_summaries(store, is_listed(candidates, active, "listed").where(rebuilt), is_overall() & rebuilt, active)
     return read_summaries(store)
 
 
+def current_period_summaries(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, now: Moment | None = None
+) -> DataFrame:
+    """Rebuild the day, month, quarter and year that contain ``now``, by default the present. Meant to run nightly.
+
+    Returns the summary table, with the id of each row and the time at which it was made.
+    """
+    store = Store(spark, data_dir, store_dir, now or datetime.now())
+    today = store.run_time.date()
+    periods = summaries.periods_of(spark.range(1, numPartitions=1).select(F.lit(today).alias("sales_day")))
+    this_year = within("order_date", date(today.year, 1, 1), date(today.year + 1, 1, 1))
+    sales = product_sales(read_dated_lines(store, where=this_year))
+    store_summaries(store, all_summaries(store, sales, periods=periods), F.col("listed"), periods)
+    stored = store.read(SALES_SUMMARIES).where(is_overall())
+    return stored.select(*PERIOD, "summary_id", *SUMMARY_COLUMNS[len(PERIOD) :], "created_at")
+
+
+def summary_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Check the stored summaries against the orders and lines, and mend the stale, missing and orphaned ones.
+
+    Returns what was found before mending. Rows that are right keep their id and their creation time.
+    """
+    store = Store(spark, data_dir, store_dir)
+    expected = checkpointed(summarise(product_sales(read_dated_lines(store)), read_product_names(store)))
+    with store.step():
+        store.replace(SUMMARY_FINDINGS, summaries.audit(read_summaries(store), expected))
+        wrong = store.read(SUMMARY_FINDINGS).where(F.col("finding") != "CURRENT")
+        store_summaries(store, expected.join(wrong, PERIOD, "left_semi"), is_overall() & F.col("listed"), wrong)
+        if not store.mark(_HAS_CATEGORY_SUMMARIES):
+            mark_complete(store)
+    return store.read(SUMMARY_FINDINGS)
+
+
 def active_periods(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    *,
-    start: Moment = _BACKFILL_START,
-    end: Moment = _BACKFILL_END,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, start: Moment, end: Moment
 ) -> DataFrame:
     """List the months, quarters and years that a backfill of the range would rebuild, writing nothing."""
     store = Store(spark, data_dir, store_dir)
@@ -119,13 +159,13 @@ def sales_chart_data(
     store_dir: str | None = None,
     *,
     period_type: str | None = None,
-    start: Moment = "2022-02-01",
-    end: Moment = HISTORY_END,
+    start: Moment = EARLIEST,
+    end: Moment = LATEST,
     category_id: int | None = None,
 ) -> DataFrame:
     """Serve the stored periods that lie wholly inside a date range, as one series per grain.
 
-    A store without summaries gets them first. Rows for a category come from ``category_summaries``.
+    Summaries that are incomplete or stale are rebuilt first. Rows for a category come from ``category_summaries``.
     """
     store = Store(spark, data_dir, store_dir)
     ensure_summaries(store)
@@ -138,8 +178,8 @@ def category_summaries(spark: SparkSession, data_dir: str, store_dir: str | None
     per_category = F.col("category_id").isNotNull()
     fresh = summaries.summarise_categories(product_sales(read_dated_lines(store)), read_product_names(store))
     with store.step():
-        _store_summaries(store, fresh, per_category)
-        store.set_mark(HAS_CATEGORY_SUMMARIES, 1)
+        store_summaries(store, fresh, per_category)
+        store.set_mark(_HAS_CATEGORY_SUMMARIES, 1)
     return store.read(SALES_SUMMARIES).where(per_category).select(*fresh.columns)
 
 
@@ -161,15 +201,39 @@ def read_summaries(store: Store) -> DataFrame:
     return store.read(SALES_SUMMARIES).where(is_overall()).select(*SUMMARY_COLUMNS)
 
 
-def ensure_summaries(store: Store) -> None:
-    """Summarise all periods, unless the store has overall summaries already."""
-    if read_summaries(store).isEmpty():
-        fresh = summarise(product_sales(read_dated_lines(store)), read_product_names(store))
-        _store_summaries(store, fresh, is_overall())
+def ensure_summaries(store: Store, daily_sums: Table | None = None) -> None:
+    """Summarise all periods, from the lines or from ``daily_sums``, unless the summaries are complete and current."""
+    if store.mark(_COMPLETE_FOR) != store.state_of(*SALES_TABLES):
+        sales = store.read(daily_sums) if daily_sums else product_sales(read_dated_lines(store))
+        with store.step():
+            store_summaries(store, all_summaries(store, sales), F.lit(True))
+            mark_complete(store)
+
 
+def mark_complete(store: Store) -> None:
+    """Note that every period is summarised. That holds until orders, lines or the catalogue are written again."""
+    store.set_mark(_COMPLETE_FOR, store.state_of(*SALES_TABLES))
 
-def _store_summaries(store: Store, fresh: DataFrame, replaced: Column) -> None:
-    store.replace(SALES_SUMMARIES, replace_summaries(store.read(SALES_SUMMARIES), fresh, replaced))
+
+def all_summaries(
+    store: Store, sales: DataFrame, grains: Sequence[str] = GRAINS, periods: DataFrame | None = None
+) -> DataFrame:
+    """Summarise sales overall and, if the store keeps such rows, per category."""
+    kinds = [summarise, summaries.summarise_categories] if store.mark(_HAS_CATEGORY_SUMMARIES) else [summarise]
+    return stacked(kind(sales, read_product_names(store), grains, periods) for kind in kinds)
+
+
+def store_summaries(store: Store, fresh: DataFrame, replaced: Column, periods: DataFrame | None = None) -> None:
+    """Swap the stored rows that match ``replaced`` for ``fresh`` ones, which get new ids and the time of the run.
+
+    ``replaced`` may test whether a row's period is ``listed`` in ``periods``. Rows go by what was asked for,
+    not by what came back, so an emptied period loses its row.
+    """
+    stored = store.read(SALES_SUMMARIES)
+    kept = (stored if periods is None else is_listed(stored, periods, "listed")).where(~replaced).drop("listed")
+    with store.step():
+        stamped = SALES_SUMMARIES.conform(with_serial_ids(store, fresh, "summary_id"), store.run_time)
+        store.replace(SALES_SUMMARIES, kept.unionByName(stamped))
 
 
 def _summarise_grain(store: Store, grain: str, start: date | None) -> DataFrame:
@@ -178,7 +242,7 @@ def _summarise_grain(store: Store, grain: str, start: date | None) -> DataFrame:
         asked &= F.col("period_start") == start
         in_period = within("order_date", start, next_period(grain, start))
     sales = product_sales(read_dated_lines(store, where=in_period), grain)
-    _store_summaries(store, summarise(sales, read_product_names(store), [grain]), is_overall() & asked)
+    store_summaries(store, summarise(sales, read_product_names(store), [grain]), is_overall() & asked)
     return read_summaries(store).where(asked)
 
 

@@ -23,6 +23,10 @@ SHARE = "decimal(3,2)"
 
 RUN_TIME = "<run time>"
 
+# Runs of consecutive ids are dealt over a store's buckets, so the newest orders or products share few of them.
+BY_ORDER = "pmod(order_id >> 16, {buckets})"
+BY_PRODUCT = "pmod(product_id >> 16, {buckets})"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -38,12 +42,11 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. ``identity`` names a column that the store numbers as rows are appended."""
+    """A table. ``partition`` is the SQL expression that a store divides it by, to rewrite only what changes."""
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
-    identity: str | None = None
     partition: str | None = None
     exported: bool = False
 
@@ -161,6 +164,7 @@ PRODUCTS = Table(
         *_ROW_TIMES,
     ),
     key=("product_id",),
+    partition=BY_PRODUCT,
     exported=True,
 )
 
@@ -182,6 +186,7 @@ ORDER_HEADERS = Table(
         Field("last_change_id", ID),
     ),
     key=("order_id",),
+    partition=BY_ORDER,
     exported=True,
 )
 
@@ -197,6 +202,7 @@ ORDER_DETAILS = Table(
         Field("last_change_id", ID),
     ),
     key=("order_id", "product_id"),
+    partition=BY_ORDER,
     exported=True,
 )
 
@@ -210,6 +216,7 @@ INVENTORY = Table(
         *_ROW_TIMES,
     ),
     key=("warehouse_id", "product_id"),
+    partition=BY_PRODUCT,
     exported=True,
 )
 
@@ -291,16 +298,16 @@ DELIVERIES = Table(
     exported=True,
 )
 
+# An event is an operation that one row of ``source_table``, such as a request, caused.
 OPERATION_LOGS = Table(
     "operation_logs",
     (
-        *plain_fields(log_id=ID, table_name=TEXT, operation_type=TEXT, source_id=ID, record_id=ID),
+        *plain_fields(log_id=ID, table_name=TEXT, operation_type=TEXT, source_table=TEXT, source_id=ID, record_id=ID),
         Field("operation_date", MOMENT, default=RUN_TIME),
         Field("user_name"),
         Field("additional_info", max_length=4000),
     ),
-    key=("log_id",),
-    identity="log_id",
+    key=("source_id", "source_table", "table_name", "operation_type"),
 )
 
 DELETED_RECORDS_ARCHIVE = Table(
@@ -309,14 +316,13 @@ DELETED_RECORDS_ARCHIVE = Table(
         archive_id=ID, table_name=TEXT, record_id=ID, record_data=TEXT, deletion_date=MOMENT, deleted_by=TEXT
     ),
     key=("archive_id",),
-    identity="archive_id",
 )
 
 # A row with neither a category nor a product summarises all sales of its period.
 SALES_SUMMARIES = Table(
     "sales_summaries",
     (
-        *plain_fields(period_type=TEXT, period_start=DAY, period_end=DAY),
+        *plain_fields(summary_id=ID, period_type=TEXT, period_start=DAY, period_end=DAY),
         Field("category_id", ID, parent="product_categories"),
         Field("product_id", ID, parent="products"),
         *plain_fields(
@@ -326,6 +332,7 @@ SALES_SUMMARIES = Table(
             top_selling_product=TEXT,
             top_selling_category=TEXT,
         ),
+        Field("created_at", MOMENT, default=RUN_TIME),
     ),
     key=("period_type", "period_start", "category_id", "product_id"),
 )
@@ -336,3 +343,34 @@ REJECTED_ROWS = Table(
     plain_fields(check_name=TEXT, table_name=TEXT, row_key=TEXT, reason=TEXT, row_data=TEXT),
     key=("check_name", "table_name", "row_key"),
 )
+
+# The exported tables that only the recovery jobs read.
+ARCHIVED_RECORDS = Table("archived_records", DELETED_RECORDS_ARCHIVE.fields, key=("archive_id",), exported=True)
+
+NEW_WAREHOUSES = Table("new_warehouses", WAREHOUSES.fields, key=WAREHOUSES.key, exported=True)
+
+RESTORE_REQUESTS = Table(
+    "restore_requests",
+    plain_fields(request_id=ID, requested_at=MOMENT, product_id=ID, user_name=TEXT),
+    key=("request_id",),
+    exported=True,
+)
+
+QUARANTINED_RECORDS = Table(
+    "quarantined_records",
+    plain_fields(
+        quarantine_id=ID,
+        quarantined_at=MOMENT,
+        target_table=TEXT,
+        reason=TEXT,
+        product_id=ID,
+        product_name=TEXT,
+        category_id=ID,
+        supplier_id=ID,
+        unit_price="decimal(18,4)",
+        warehouse_id=ID,
+        quantity=QUANTITY,
+    ),
+    key=("quarantine_id",),
+    exported=True,
+)

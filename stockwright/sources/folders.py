@@ -16,6 +16,11 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def uri(self) -> str:
+        """Return where PyArrow finds the existing folder, given Spark's default file system and its mounts."""
+        resolved = self._files.resolvePath(self._new_path(self.location))
+        return resolved.toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))
 

@@ -1,80 +1,113 @@
 """The landing folder, where CSV and JSON files wait to be loaded. Files are never moved or removed.
 
-A file can simply be moved into the folder. Its modification time is then its time of receipt, and
-its id is a hash of its name, time and size, so a name that is used again is a new delivery.
-``land`` instead writes deliveries that already have an id, under a label made of time, id and name.
-Other subfolders are left alone.
+A file can simply be moved into the folder, or into a subfolder that is named for a day, such as ``2025-03-01``.
+Its modification time is then its time of receipt. ``land`` instead writes deliveries that already have an id,
+into the folder of their day and under a label made of time, id and name. Other subfolders are left alone.
 
 Files are listed and read with Arrow's file systems inside tasks. Spark's own file sources skip
 empty files, names that start with an underscore and, in a stream, names that they have seen before;
 all of these need a place in the ledger.
 """
 
-import os
+import codecs
+import hashlib
+import re
+import time
 import uuid
-import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from stockwright.sources.records import ORIGIN
+from stockwright.sources.blocks import csv_blocks, json_blocks
+from stockwright.sources.folders import Folder
+from stockwright.sources.records import ORIGIN, file_format
 from stockwright.staging import parallelism
 
+# What a listing tells of a file, or of a day's folder, whose name then ends in a slash.
+ENTRY = ["name", "size", "modified_at"]
+
+BLOCK_BYTES = 256 << 10
+
 # A label is URL-encoded. One that is too long for a file name continues in subfolders.
 _LABEL = r"(?s)\A(\d{4}-\d\d-\d\d \d\d:\d\d:[\d.]+)_(-?\d+)_(.*)"
 _LABEL_BREAK = "/~"
 _NAME_LENGTH = 200
+_DAY = r"\d{4}-\d\d-\d\d"
 
 _LISTING = "name string, size bigint, modified_at timestamp_ntz"
 _ARROW_LISTING = pa.schema([("name", pa.string()), ("size", pa.int64()), ("modified_at", pa.timestamp("us"))])
-_BATCH_FILES = 10_000
-_BATCH_BYTES = 16 << 20
-_LARGEST_FILE = 2**31 - 2 * _BATCH_BYTES
+_BATCH_ROWS = 10_000
+_BATCH_BYTES = 4 << 20
 
-# The payload of a file that cannot be read. No text decodes from it, so the file counts as an error.
-_UNREADABLE = b"\xff"
+# A folder that changed more recently than this may change again without getting a new time.
+_SETTLING_NS = 60 * 10**9
 
 
 def land(deliveries: DataFrame, folder: str) -> None:
     """Write each delivery as a file of its own, unless it is there already."""
     label = F.url_encode(F.concat_ws("_", F.col("received_at").cast("string"), "delivery_id", "source_name"))
     name = F.regexp_replace(label, f"(.{{{_NAME_LENGTH}}})(?=.)", f"$1{_LABEL_BREAK}")
-    location = _absolute(folder)
-    files, root = _open_folder(location)
-    files.create_dir(root)
-    named = deliveries.select(name.alias("name"), "payload")
-    named.mapInArrow(partial(_write_files, location), "name string").write.format("noop").mode("append").save()
+    named = deliveries.select(F.concat_ws("/", F.col("received_at").cast("date"), name).alias("name"), "payload")
+    Folder(deliveries.sparkSession, str(folder)).make()
+    write = partial(_write_files, _uri(deliveries.sparkSession, folder))
+    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the ``name`` and the origin of each landed file, without opening any."""
-    location = _existing(folder)
-    return _with_origin(spark.range(1, numPartitions=1).mapInArrow(lambda _: _listing(location), _LISTING))
+def entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the files and the day folders that lie directly in the folder."""
+    uri = _uri(spark, folder)
+    return spark.range(1, numPartitions=1).mapInArrow(lambda _: _top_level(uri), _LISTING)
 
 
 def watch(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``list_files`` as a stream, which has a batch whenever the folder has changed.
-
-    The batch lists all files; the ledger of loaded files tells which of them are new.
-    """
+    """Return ``entries`` as a stream, with a batch for every trigger. The driver itself lists nothing."""
     spark.dataSource.register(LandingFolder)
-    return _with_origin(spark.readStream.load(_existing(folder), LandingFolder.name()))
+    return spark.readStream.load(_uri(spark, folder), LandingFolder.name())
+
+
+def is_folder() -> Column:
+    return F.col("name").endswith("/")
+
+
+def with_contents(listed: DataFrame, folder: str) -> DataFrame:
+    """Add to ``entries`` the files in their day folders, listed in parallel, and give every file its origin."""
+    spark = listed.sparkSession
+    listed = listed.repartition(parallelism(spark), "name").mapInArrow(partial(_descend, _uri(spark, folder)), _LISTING)
+    own_name = F.regexp_replace("name", rf"\A{_DAY}/", "")
+    label = F.try_url_decode(F.replace(own_name, F.lit(_LABEL_BREAK), F.lit("")))
+    received_at = F.regexp_extract(label, _LABEL, 1).try_cast("timestamp_ntz")
+    delivery_id = F.regexp_extract(label, _LABEL, 2).try_cast("bigint")
+    labelled = received_at.isNotNull() & delivery_id.isNotNull()
+    return listed.where(labelled | ~own_name.contains("/")).select(
+        *ENTRY,
+        F.when(labelled, delivery_id).otherwise(F.xxhash64(*ENTRY)).alias("delivery_id"),
+        F.when(labelled, received_at).otherwise(F.col("modified_at")).alias("received_at"),
+        F.when(labelled, F.regexp_extract(label, _LABEL, 3)).otherwise(own_name).alias("source_name"),
+    )
 
 
-def read_files(listing: DataFrame, folder: str) -> DataFrame:
-    """Turn listed files into deliveries by reading their payloads, spread over the cluster.
+def read_blocks(listed: DataFrame, folder: str, code_page: str | None = None) -> DataFrame:
+    """Read CSV and JSON files of any size as ``blocks``, spread over the cluster.
 
+    The last ``part`` of a file has the ``digest`` of all its bytes. A file that is not UTF-8 is ``converted`` if
+    ``code_page`` can read it. One that cannot be opened gives no block, and so is met again by the next load.
     Spark cannot know the size of the result, so write it down before joining it with anything.
     """
-    spread = listing.select(*ORIGIN, "name").repartition(parallelism(listing.sparkSession), "name")
-    schema = f"{spread.schema.toDDL()}, payload binary"
-    return spread.mapInArrow(partial(_read_files, _absolute(folder)), schema).drop("name")
+    if code_page:
+        codecs.lookup(code_page)
+    spark = listed.sparkSession
+    spread = listed.select(*ORIGIN, "name", file_format().alias("file_format")).repartition(parallelism(spark), "name")
+    added = "part bigint, records_before bigint, payload binary, digest string, converted boolean"
+    schema = StructType([*spread.schema, *StructType.fromDDL(added)])
+    return spread.mapInArrow(partial(_read_files, _uri(spark, folder), to_arrow_schema(schema), code_page), schema)
 
 
 class LandingFolder(DataSource):
@@ -88,84 +121,77 @@ class LandingFolder(DataSource):
         return _LISTING
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _FolderChanges(self.options["path"])
+        return _Looks(self.options["path"])
 
 
-class _FolderChanges(DataSourceStreamReader):
-    """An offset sums up the folder's listing, so it stays small however many files there are."""
+class _Looks(DataSourceStreamReader):
+    """An offset is the time of a look into the folder. Which files are new is for the loader's tables to say."""
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def __init__(self, uri: str):
+        self.uri = uri
 
     def initialOffset(self) -> dict:
-        return {"files": 0, "checksum": 0}
+        return {"time": 0}
 
     def latestOffset(self) -> dict:
-        offset = self.initialOffset()
-        for entry in _walk(self.folder):
-            offset["files"] += 1
-            offset["checksum"] += zlib.crc32(repr(entry).encode())
-        return offset
+        return {"time": time.time_ns()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(self.folder)]
+        return [InputPartition(self.uri)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return _listing(partition.value)
+        return _top_level(partition.value)
 
 
-def _with_origin(listing: DataFrame) -> DataFrame:
-    label = F.try_url_decode(F.replace("name", F.lit(_LABEL_BREAK), F.lit("")))
-    received_at = F.regexp_extract(label, _LABEL, 1).try_cast("timestamp_ntz")
-    delivery_id = F.regexp_extract(label, _LABEL, 2).try_cast("bigint")
-    labelled = received_at.isNotNull() & delivery_id.isNotNull()
-    return listing.where(labelled | ~F.col("name").contains("/")).select(
-        "name",
-        F.when(labelled, delivery_id).otherwise(F.xxhash64("name", "modified_at", "size")).alias("delivery_id"),
-        F.when(labelled, received_at).otherwise(F.col("modified_at")).alias("received_at"),
-        F.when(labelled, F.regexp_extract(label, _LABEL, 3)).otherwise(F.col("name")).alias("source_name"),
-    )
+def _uri(spark: SparkSession, folder: str) -> str:
+    """Resolve the folder as Spark would, so that tasks never take a path without a scheme for their own disk."""
+    resolved = Folder(spark, str(folder))
+    if not resolved.exists("."):
+        raise FileNotFoundError(f"There is no landing folder {folder}.")
+    return resolved.uri()
 
 
-def _absolute(folder: str) -> str:
-    """Resolve a local path here, because tasks have another working directory."""
-    location = str(folder).removeprefix("file://").removeprefix("file:")
-    return location if ":/" in location else os.path.abspath(location)
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += len(row.get("payload", b""))
+        if size >= _BATCH_BYTES or len(batch) == _BATCH_ROWS:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, size = [], 0
+    if batch:
+        yield pa.RecordBatch.from_pylist(batch, schema)
 
 
-def _existing(folder: str) -> str:
-    location = _absolute(folder)
-    files, root = _open_folder(location)
-    if files.get_file_info(root).type != fs.FileType.Directory:
-        raise FileNotFoundError(f"There is no landing folder {location}.")
-    return location
+def _file_entry(found: fs.FileInfo, root: str) -> dict:
+    return {"name": found.path[len(root) + 1 :], "size": found.size, "modified_at": found.mtime_ns // 1000}
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("/"):
-        return fs.LocalFileSystem(), folder
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1).rstrip("/"))
+def _top_level(uri: str) -> Iterator[pa.RecordBatch]:
+    """A day folder gets a time only if that shows every later change. Object stores give folders none."""
+    files, root = fs.FileSystem.from_uri(uri)
 
+    def entry(found: fs.FileInfo) -> dict:
+        if found.is_file:
+            return _file_entry(found, root)
+        settled = files.type_name in ("local", "hdfs") and found.mtime_ns < time.time_ns() - _SETTLING_NS
+        return {"name": f"{found.base_name}/", "size": 0, "modified_at": found.mtime_ns // 1000 if settled else None}
 
-def _walk(folder: str) -> Iterator[dict]:
-    files, root = _open_folder(folder)
-    pending = [root]
-    while pending:
-        for entry in files.get_file_info(fs.FileSelector(pending.pop())):
-            if entry.is_file:
-                yield {"name": entry.path[len(root) + 1 :], "size": entry.size, "modified_at": entry.mtime_ns // 1000}
-            elif len(entry.base_name) >= _NAME_LENGTH:
-                pending.append(entry.path)
+    listed = files.get_file_info(fs.FileSelector(root))
+    return _in_batches((entry(x) for x in listed if x.is_file or re.fullmatch(_DAY, x.base_name)), _ARROW_LISTING)
 
 
-def _listing(folder: str) -> Iterator[pa.RecordBatch]:
-    entries = _walk(folder)
-    while batch := list(islice(entries, _BATCH_FILES)):
-        yield pa.RecordBatch.from_pylist(batch, _ARROW_LISTING)
+def _descend(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        yield batch
+        days = (f"{root}/{name[:-1]}" for name in batch["name"].to_pylist() if name.endswith("/"))
+        inside = (found for day in days for found in files.get_file_info(fs.FileSelector(day, True, recursive=True)))
+        yield from _in_batches((_file_entry(found, root) for found in inside if found.is_file), _ARROW_LISTING)
 
 
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = _open_folder(folder)
+def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = fs.FileSystem.from_uri(uri)
     for batch in batches:
         for name, payload in zip(batch["name"].to_pylist(), batch["payload"]):
             path = f"{root}/{name}"
@@ -173,30 +199,47 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 continue
             # A reader must never see half a file, and no loader takes a file with this suffix.
             draft = f"{root}/.{uuid.uuid4().hex}.draft"
-            if _LABEL_BREAK in name:
-                files.create_dir(path.rpartition("/")[0])
+            files.create_dir(path.rpartition("/")[0])
             with files.open_output_stream(draft) as out:
                 out.write(payload.as_py() or b"")
             files.move(draft, path)
         yield batch.select(["name"])
 
 
-def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = _open_folder(folder)
-    for batch in batches:
-        payloads, size = [], 0
-        for end, name in enumerate(batch["name"].to_pylist(), 1):
-            payloads.append(_read_file(files, f"{root}/{name}"))
-            size += len(payloads[-1])
-            if size >= _BATCH_BYTES or end == len(batch):
-                yield batch[end - len(payloads) : end].append_column("payload", pa.array(payloads, pa.binary()))
-                payloads, size = [], 0
+def _read_files(
+    uri: str, schema: pa.Schema, code_page: str | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files, root = fs.FileSystem.from_uri(uri)
+    listed = (file for batch in batches for file in batch.to_pylist())
+    return _in_batches((block for file in listed for block in _read_file(files, root, file, code_page)), schema)
 
 
-def _read_file(files: fs.FileSystem, path: str) -> bytes:
-    """Give up only on what a retry would not cure; any other failure is left to fail the task."""
+def _read_file(files: fs.FileSystem, root: str, file: dict, code_page: str | None) -> Iterator[dict]:
     try:
-        with files.open_input_file(path) as source:
-            return source.read() if source.size() <= _LARGEST_FILE else _UNREADABLE
+        source = files.open_input_file(f"{root}/{file['name']}")
     except (FileNotFoundError, PermissionError):
-        return _UNREADABLE
+        return
+    with source:
+        converted = bool(code_page) and not _decodes(source, "utf-8") and _decodes(source, code_page)
+        decoder = codecs.getincrementaldecoder(code_page)() if converted else None
+        digest = hashlib.sha256()
+
+        def read(size: int) -> bytes:
+            data = source.read(size)
+            digest.update(data)
+            return decoder.decode(data).encode() if converted else data
+
+        cut = csv_blocks if file["file_format"] == "csv" else json_blocks
+        for part, (before, payload) in enumerate(cut(read, BLOCK_BYTES)):
+            block = {"part": part, "records_before": before, "payload": payload}
+            yield {**file, **block, "digest": digest.hexdigest(), "converted": converted}
+
+
+def _decodes(source: pa.NativeFile, encoding: str) -> bool:
+    try:
+        deque(codecs.iterdecode(iter(partial(source.read, BLOCK_BYTES), b""), encoding), maxlen=0)
+        return True
+    except UnicodeDecodeError:
+        return False
+    finally:
+        source.seek(0)

@@ -1,7 +1,7 @@
 """Turning delivered CSV and JSON bytes into records, without leaving the JVM.
 
-Deliveries have ``delivery_id``, ``received_at``, ``source_name`` and ``payload``. A record keeps the
-first three, and adds:
+Deliveries have ``delivery_id``, ``received_at``, ``source_name`` and ``payload``. One that comes in
+blocks has a row for each, with the number of ``records_before`` it. A record keeps the first three, and adds:
 
 ``seq``
     its position in the delivery, from 1;
@@ -31,8 +31,8 @@ _BLOCK_RECORDS = 256
 
 # A quote is special only at the start of a cell. Possessive repeats keep the matching linear.
 _QUOTED = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED}"?)?+[^,\n]*+'
-_ROW = rf"(?=[^\n]){_CELL}(?:,{_CELL})*+"
+_CELL = rf'(?:"{_QUOTED}"?)?+[^,\r\n]*+'
+CSV_ROW = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
 # Read as text, a JSON string could not be told from other values, and Spark would respell numbers.
 # So before parsing, "text" is tagged as ":text" and 1.50 as "1.50:". A value's first character then
@@ -87,8 +87,8 @@ def csv_rows(deliveries: DataFrame) -> DataFrame:
 
     CRLF and CR read as LF, and empty lines are skipped. Without any row the header is null.
     """
-    rows = F.regexp_extract_all(F.regexp_replace(payload_text(), r"\r\n?", "\n"), F.lit(_ROW), 0)
-    return deliveries.select(*ORIGIN, computed_once(rows).alias("rows")).withColumn(
+    rows = F.regexp_extract_all(F.regexp_replace(payload_text(), r"\r\n?", "\n"), F.lit(CSV_ROW), 0)
+    return deliveries.select(*ORIGIN, _records_before(deliveries), computed_once(rows).alias("rows")).withColumn(
         "header", csv_cells(F.get("rows", 0))
     )
 
@@ -106,15 +106,16 @@ def csv_records(deliveries: DataFrame) -> DataFrame:
     """
     rows = (
         _with_columns_by_name(csv_rows(deliveries))
-        .select(*ORIGIN, "names", "columns", F.posexplode("rows").alias("seq", "row"))
+        .select(*ORIGIN, "records_before", "names", "columns", F.posexplode("rows").alias("seq", "row"))
         .where("seq > 0")
+        .withColumn("seq", F.expr("records_before + seq"))
     )
     return (
         _dealt_out(rows)
         .withColumn("cells", computed_once(csv_cells(F.col("row"))))
         .selectExpr(
             *ORIGIN,
-            "bigint(seq) AS seq",
+            "seq",
             "'csv' AS file_format",
             "map_from_arrays(names, transform(columns, c -> coalesce(get(cells, c), ''))) AS fields",
             "CAST(NULL AS map<string, string>) AS kinds",
@@ -128,7 +129,9 @@ def json_records(deliveries: DataFrame) -> DataFrame:
     An element that is no object, or an empty one, is described by one field with an empty name.
     Numbers keep their spelling, and a repeated key takes its last value.
     """
-    elements = deliveries.select(*ORIGIN, F.posexplode(_json_elements()).alias("seq", "element"))
+    elements = deliveries.select(
+        *ORIGIN, _records_before(deliveries), F.posexplode(_json_elements()).alias("seq", "element")
+    ).withColumn("seq", F.expr("records_before + seq + 1"))
     members = (
         _dealt_out(elements)
         .withColumn("members", F.expr("from_json(if(element LIKE '{%', element, NULL), 'map<string, string>')"))
@@ -141,7 +144,7 @@ def json_records(deliveries: DataFrame) -> DataFrame:
         .withColumns({"names": names, "values": F.expr("transform(columns, c -> map_values(members)[c])")})
         .select(
             *ORIGIN,
-            (F.col("seq").cast("bigint") + 1).alias("seq"),
+            "seq",
             F.lit("json").alias("file_format"),
             F.map_from_arrays("names", F.transform("values", _json_text)).alias("fields"),
             F.map_from_arrays("names", F.transform("values", _json_kind)).alias("kinds"),
@@ -149,6 +152,10 @@ def json_records(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _records_before(deliveries: DataFrame) -> Column:
+    return F.expr("records_before" if "records_before" in deliveries.columns else "0L AS records_before")
+
+
 def _with_columns_by_name(rows: DataFrame) -> DataFrame:
     """Add the distinct ``names`` in ``header``, and the last of the ``columns`` that each one heads."""
     return rows.withColumn("names", F.array_distinct("header")).withColumn(

@@ -1,42 +1,33 @@
 """The tables that jobs read and write: an export, overlaid with what jobs have written since.
 
-Every write goes to a new Parquet folder, and nothing is ever overwritten or removed. When all
-writes of a step have succeeded, a small JSON index naming each table's current folders is put in
-place with one rename. A job that stops halfway therefore leaves every table as it was, and can
-simply be run again. A store takes one writer at a time.
+A table is a list of plain Parquet folders. Every write goes to a new one, and nothing is ever overwritten or
+removed. When all writes of a step have succeeded, a small JSON index naming each table's current folders is put
+in place with one rename. A job that stops halfway therefore leaves every table as it was, and can simply be run
+again. A store takes one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, wait
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import reduce
-from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.periods import Moment, as_datetime
-from stockwright.functions.planning import row_in_partition
 from stockwright.schema import Table
 from stockwright.sources.folders import Folder
-from stockwright.staging import in_background, new_folder, parallelism
+from stockwright.staging import in_background, new_folder, shuffle_partitions
 
-# Rows and removed keys carry the number of upserts before them, so a key hides only older rows.
-_AGE = "_upserts_before"
+# Stands among a table's folders for its data set in the export.
+_EXPORT = "<export>"
+_PARTITION = "partition"
 
-
-@dataclass(frozen=True)
-class _Contents:
-    """The folders of a table, relative to the store. A partitioned table has one per partition."""
-
-    with_export: bool = False
-    rows: Sequence[str] = ()
-    removed_keys: Sequence[str] = ()
-    identity_before_last_write: int = 0
+_Folders = list[str]
 
 
 class Store:
@@ -49,7 +40,7 @@ class Store:
         self.data_dir = str(data_dir)
         self.folder = Folder(spark, str(store_dir or new_folder(spark, "store")))
         self._run_time = run_time
-        self._writes: dict[str, Future[_Contents]] = {}
+        self._writes: dict[str, Future[_Folders]] = {}
         self._in_step = False
         self._load_index()
 
@@ -62,45 +53,40 @@ class Store:
         """Tell whether the table was exported or has been written."""
         return table.exported or table.name in self._tables or table.name in self._writes
 
-    def folder_count(self, table: Table) -> int:
-        """Return the number of folders in the store that reading the table takes."""
-        contents = self._contents(table)
-        return len(contents.rows) + len(contents.removed_keys)
-
-    def read(self, table: Table) -> DataFrame:
-        """Return the table as it is now, with its declared schema. Later writes do not affect it."""
-        contents = self._contents(table)
-        pieces = self._read_rows(table, contents.rows)
-        if contents.with_export:
-            pieces.append(self.read_export(table).selectExpr("*", f"0 AS {_AGE}"))
-        if not pieces:
-            nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
-        rows = reduce(DataFrame.unionByName, pieces)
-        if contents.removed_keys:
-            schema = ", ".join([*(f"{name} {table.field(name).type}" for name in table.key), f"{_AGE} int"])
-            removed = self.spark.read.schema(schema).parquet(*map(self.folder.path, contents.removed_keys))
-            hidden = [*(rows[name] == removed[name] for name in table.key), rows[_AGE] <= removed[_AGE]]
-            rows = rows.join(removed, hidden, "left_anti")
-        return rows.selectExpr(*table.columns)
+    def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
+        """Return the table as it is now, with its declared schema. Later writes do not affect it.
+
+        Given ``partitions``, the folders of all others are not opened. Rows that were appended or exported
+        without partitions are still among the result.
+        """
+        folders = self._folders(table)
+        return self._scan(table, folders if partitions is None else _holding(folders, partitions))
 
     def read_export(self, table: Table) -> DataFrame:
         """Return the table as it was exported, before any job changed it."""
-        return self.spark.read.schema(table.ddl).parquet(f"{self.data_dir}/{table.name}.parquet")
+        return self._scan(table, [_EXPORT])
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> list:
+        """Return the partitions of ``table`` that rows belong in. The calendar or a setting bounds their number."""
+        return [value for (value,) in rows.select(self._partition(table)).distinct().collect()]
 
     def unseen(self, ledger: Table, rows: DataFrame) -> DataFrame:
-        """Return the rows whose id is not in ``ledger``, reading only the range of ids they span."""
+        """Return the rows whose key is not in ``ledger``, reading only the range that they span of its first column."""
         if not self.has(ledger):
             return rows
-        (key,) = ledger.key
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        return rows.join(self.read(ledger).where(F.col(key).between(lowest, highest)), key, "left_anti")
+        lowest, highest = rows.agg(F.min(ledger.key[0]), F.max(ledger.key[0])).first()
+        nearby = self.read(ledger).where(F.col(ledger.key[0]).between(lowest, highest))
+        return rows.join(nearby, list(ledger.key), "left_anti")
 
-    def mark(self, name: str) -> int | None:
-        """Return a number that an earlier step left, such as the last id it gave."""
+    def state_of(self, *tables: Table) -> str:
+        """Return a text that changes whenever one of the tables is written. Kept as a mark, it shows what is stale."""
+        return hashlib.sha256(json.dumps(list(map(self._folders, tables))).encode()).hexdigest()
+
+    def mark(self, name: str) -> int | str | None:
+        """Return a value that an earlier step left, such as the last id it gave."""
         return self._marks.get(name)
 
-    def set_mark(self, name: str, value: int) -> None:
+    def set_mark(self, name: str, value: int | str) -> None:
         with self.step():
             self._marks[name] = value
 
@@ -126,97 +112,83 @@ class Store:
             self._in_step = False
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table, numbering them if it has an identity column."""
-        self._start(table, lambda old: self._with_rows(table, old, rows))
+        self._start(table, lambda old: [*old, *self._write(table, rows)])
 
-    def append_missing(self, table: Table, rows: DataFrame, key: Sequence[str] = ()) -> None:
-        """Add the rows whose ``key``, by default the table's, is not stored yet."""
-        self.append(table, rows.join(self.read(table), list(key or table.key), "left_anti"))
+    def append_missing(self, table: Table, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored yet."""
+        self.append(table, rows.join(self.read(table), list(table.key), "left_anti"))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._start(table, lambda old: self._with_rows(table, _Contents(), rows))
-
-    def replace_partition(self, table: Table, value: object, rows: DataFrame) -> None:
-        """Make ``rows``, which may be none, the partition ``value``; other partitions stay as they are."""
+        self._start(table, lambda old: self._write(table, rows, partitioned=bool(table.partition)))
 
-        def write(old: _Contents) -> _Contents:
-            kept = [folder for folder in old.rows if not folder.endswith(f"/{table.partition}={value}")]
-            return self._with_rows(table, replace(old, rows=kept), rows)
+    def rewrite(self, table: Table, partitions: Sequence[object], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace what ``read`` gives for ``partitions`` by what ``change`` makes of it. Other folders stay."""
 
-        self._start(table, write)
+        def write(old: _Folders) -> _Folders:
+            touched = _holding(old, partitions)
+            kept = sorted(set(old).difference(touched))
+            return [*kept, *self._write(table, change(self._scan(table, touched)), partitioned=True)]
 
-    def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Swap the stored rows that have one of ``keys`` for ``rows``, writing only the difference.
+        if partitions:
+            self._start(table, write)
 
-        ``keys`` has each key once, and includes those of ``rows``, which are the default.
-        """
-
-        def write(old: _Contents) -> _Contents:
-            folder = _new_folder(table)
-            removed = (rows if keys is None else keys).selectExpr(*table.key, f"{len(old.removed_keys)} AS {_AGE}")
-            removal = in_background(self.spark, lambda: removed.write.parquet(self.folder.path(folder)))
-            contents = self._with_rows(table, replace(old, removed_keys=[*old.removed_keys, folder]), rows)
-            removal.result()
-            return contents
-
-        self._start(table, write)
+    def upsert(self, table: Table, rows: DataFrame, partitions: Sequence[object] | None = None) -> None:
+        """Write ``rows`` over the stored ones with their keys, by rewriting the partitions that they belong in."""
+        rows = table.conform(rows, self.run_time)
+        partitions = self.partitions_of(table, rows) if partitions is None else partitions
+        self.rewrite(table, partitions, lambda old: old.join(rows, list(table.key), "left_anti").unionByName(rows))
 
-    def _start(self, table: Table, write: Callable[[_Contents], _Contents]) -> None:
+    def _start(self, table: Table, write: Callable[[_Folders], _Folders]) -> None:
         with self.step():
-            old = self._contents(table)
+            old = self._folders(table)
             self._writes[table.name] = in_background(self.spark, lambda: write(old))
 
-    def _contents(self, table: Table) -> _Contents:
+    def _folders(self, table: Table) -> _Folders:
         if table.name in self._writes:
             return self._writes[table.name].result()
-        return self._tables.get(table.name, _Contents(with_export=table.exported))
-
-    def _with_rows(self, table: Table, contents: _Contents, rows: DataFrame) -> _Contents:
-        if table.identity:
-            last = self._last_identity(table, contents)
-            contents = replace(contents, identity_before_last_write=last)
-            if table.identity not in rows.columns:
-                rows = _numbered(rows, table.identity, last)
-        folder = _new_folder(table)
-        rows = table.conform(rows, self.run_time).selectExpr("*", f"{len(contents.removed_keys)} AS {_AGE}")
-        rows.write.parquet(self.folder.path(folder), partitionBy=table.partition)
-        partitions = self.folder.names(f"{folder}/{table.partition}=*") if table.partition else None
-        written = [folder] if partitions is None else [f"{folder}/{name}" for name in partitions]
-        return replace(contents, rows=[*contents.rows, *written])
-
-    def _last_identity(self, table: Table, contents: _Contents) -> int:
-        highest = (rows.agg(F.max(table.identity)).first()[0] for rows in self._read_rows(table, contents.rows[-1:]))
-        return next(highest, None) or contents.identity_before_last_write
-
-    def _read_rows(self, table: Table, folders: Sequence[str]) -> list[DataFrame]:
-        """Read folders in one scan, or in one per write if they are partitions."""
-        paths = map(self.folder.path, folders)
-        scans = groupby(paths, lambda path: {"basePath": path.rpartition("/")[0]} if table.partition else {})
-        schema = f"{table.ddl}, {_AGE} int"
-        return [self.spark.read.schema(schema).options(**options).parquet(*group) for options, group in scans]
+        return self._tables.get(table.name, [_EXPORT] if table.exported else [])
+
+    def _partition(self, table: Table) -> Column:
+        return F.expr(table.partition.format(buckets=self._buckets))
+
+    def _scan(self, table: Table, folders: _Folders) -> DataFrame:
+        if not folders:
+            nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
+        written = [self.folder.path(folder) for folder in folders if folder != _EXPORT]
+        exported = [f"{self.data_dir}/{table.name}.parquet"] if _EXPORT in folders else []
+        scans = (self.spark.read.schema(table.ddl).parquet(*paths) for paths in (written, exported) if paths)
+        return reduce(DataFrame.unionByName, scans)
+
+    def _write(self, table: Table, rows: DataFrame, partitioned: bool = False) -> _Folders:
+        folder = f"tables/{table.name}/{uuid.uuid4().hex}"
+        rows = table.conform(rows, self.run_time)
+        if not partitioned:
+            rows.write.parquet(self.folder.path(folder))
+            return [folder]
+        # Rebalancing gathers a small partition into few files, and splits a hot one over many tasks.
+        dealt = rows.withColumn(_PARTITION, self._partition(table)).hint("rebalance", _PARTITION)
+        dealt.write.parquet(self.folder.path(folder), partitionBy=_PARTITION)
+        return [f"{folder}/{name}" for name in self.folder.names(f"{folder}/{_PARTITION}=*")]
 
     def _load_index(self) -> None:
         latest = self.folder.last_name("index/*.json")
         index = json.loads(self.folder.read_text(f"index/{latest}")) if latest else {}
         self._version = index.get("version", 0)
+        self._buckets = index.get("buckets", shuffle_partitions(self.spark))
         self._marks = index.get("marks", {})
-        self._tables = {name: _Contents(**contents) for name, contents in index.get("tables", {}).items()}
+        self._tables = index.get("tables", {})
 
     def _publish(self) -> None:
         self._tables.update({name: write.result() for name, write in self._writes.items()})
         self._writes.clear()
         self._version += 1
-        tables = {name: asdict(contents) for name, contents in self._tables.items()}
-        index = {"version": self._version, "marks": self._marks, "tables": tables}
+        index = {"version": self._version, "buckets": self._buckets, "marks": self._marks, "tables": self._tables}
         self.folder.create_text(f"index/{self._version:010d}.json", json.dumps(index, indent=1))
 
 
-def _new_folder(table: Table) -> str:
-    return f"tables/{table.name}/{uuid.uuid4().hex}"
-
-
-def _numbered(rows: DataFrame, column: str, last: int) -> DataFrame:
-    """Number rows above ``last`` without a shuffle: of n tasks, each takes every n-th number."""
-    tasks = parallelism(rows.sparkSession)
-    return rows.coalesce(tasks).withColumn(column, row_in_partition() * tasks + F.spark_partition_id() + (last + 1))
+def _holding(folders: _Folders, partitions: Iterable[object]) -> _Folders:
+    """Return the folders that may hold rows of ``partitions``."""
+    wanted = {"", *map(str, partitions)}
+    return [folder for folder in folders if folder.partition(f"/{_PARTITION}=")[2] in wanted]

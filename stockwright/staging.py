@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 K = TypeVar("K")
 T = TypeVar("T")
 
+# Spark reads thousands of rows of a row group at once, so large rows need groups that hold few bytes.
+_FOR_LARGE_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.max": 100, "compression": "none"}
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Tell whether all tasks of the session run in a single process."""
@@ -49,7 +52,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def staged(rows: DataFrame, spark: SparkSession | None = None, large_rows: bool = False) -> DataFrame:
     """Write ``rows`` as Parquet and read them back, in ``spark`` if it is given.
 
     A checkpoint keeps Spark's estimate of its size; this result has a measured one, and can be read
@@ -58,8 +61,7 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "staged")
-    # A row may hold a whole file, so the writer must not buffer a hundred before it checks their size.
-    rows.write.option("parquet.page.size.row.check.min", 1).parquet(folder)
+    rows.write.options(**(_FOR_LARGE_ROWS if large_rows else {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -58,6 +58,7 @@ HOURLY_DEMAND = Table(
         category_id=ID, hour_start=MOMENT, line_count=COUNT, total_quantity=QUANTITY_TOTAL, total_revenue=EXACT_TOTAL
     ),
     key=("category_id", "hour_start"),
+    partition="trunc(date(hour_start), 'month')",
 )
 
 
@@ -125,9 +126,10 @@ def stream_hourly_demand(
             return
         by_category = lines.join(categorised(read_product_names(store)), "product_id").groupBy(*key)
         added = checkpointed(by_category.agg(*sums))
-        earlier = store.read(HOURLY_DEMAND).join(added, key, "left_semi")
+        months = store.partitions_of(HOURLY_DEMAND, added)
+        earlier = store.read(HOURLY_DEMAND, months).join(added, key, "left_semi")
         with store.step():
-            store.upsert(HOURLY_DEMAND, added.unionByName(earlier).groupBy(*key).agg(*sums))
+            store.upsert(HOURLY_DEMAND, added.unionByName(earlier).groupBy(*key).agg(*sums), months)
             store.set_mark("hourly_demand/next_batch", batch_id + 1)
 
     Service(store, "hourly_demand", add).follow(ORDER_CHANGES, feed_dir, interval, prepare=new_lines)

@@ -7,7 +7,7 @@ from stockwright.operators.changes import LINE
 from stockwright.plans import loader
 from stockwright.plans.catalogue import REQUEST_OUTCOMES, UPDATE, advance_patches, record_outcomes
 from stockwright.plans.inventory import STOCK_ALERTS, book_changes, read_booked_inventory
-from stockwright.plans.orders import apply_changes, logging_failure, start_summaries
+from stockwright.plans.refresh import apply_changes, logging_failure, start_summaries
 from stockwright.plans.summaries import read_summaries
 from stockwright.schema import DELIVERIES, ORDER_CHANGES, PRODUCT_REQUESTS, PRODUCTS
 from stockwright.sources import landing, records
@@ -27,9 +27,9 @@ def stream_landing_load(
     interval: str | None = None,
 ) -> DataFrame:
     """Load each newly landed file exactly once, and return the records that have been loaded."""
-    store = Store(spark, data_dir, store_dir, loader.default_run_time(landing_dir))
+    store = Store(spark, data_dir, store_dir)
     folder = str(landing_dir or store.folder.path("landing"))
-    service = Service(store, "landing", lambda listing, _: loader.load_folder(store, folder, listing))
+    service = Service(store, "landing", lambda entries, _: loader.load_folder(store, folder, entries))
     if landing_dir:
         service.run(landing.watch(spark, folder), interval)
     else:
@@ -49,9 +49,7 @@ def stream_inventory(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the inventory current from a stream of line changes, subtracting each exactly once."""
-    store = Store(spark, data_dir, store_dir)
-    service = Service(store, "inventory", lambda changes, _: book_changes(store, changes))
-    service.follow(ORDER_CHANGES, feed_dir, interval, prepare=LINE.changes)
+    store = _book_stream(Store(spark, data_dir, store_dir), "inventory", feed_dir, interval)
     return read_booked_inventory(store)
 
 
@@ -63,10 +61,8 @@ def stream_low_stock_alerts(
     feed_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the inventory current, and raise low-stock alerts in the order in which changes arrive."""
-    store = Store(spark, data_dir, store_dir)
-    service = Service(store, "alerts", lambda changes, _: book_changes(store, changes, alert_order="received_at"))
-    service.follow(ORDER_CHANGES, feed_dir, interval, prepare=LINE.changes)
+    """Keep the inventory current likewise, and return the low-stock alerts, raised in the order of arrival."""
+    store = _book_stream(Store(spark, data_dir, store_dir), "alerts", feed_dir, interval)
     return store.read(STOCK_ALERTS).drop("warehouse_id", "changed_at")
 
 
@@ -114,13 +110,20 @@ def stream_product_updates(
     store = Store(spark, data_dir, store_dir)
 
     def update(requests: DataFrame, batch_id: int) -> None:
-        products = store.read(PRODUCTS)
+        partitions = store.partitions_of(PRODUCTS, requests)
+        products = store.read(PRODUCTS, partitions)
         updates = catalogue.requests_of(store.unseen(REQUEST_OUTCOMES, requests), UPDATE)
         judged = checkpointed(catalogue.judge_updates(updates, catalogue.lifetimes(products)))
         with store.step():
             record_outcomes(store, judged)
             patches = advance_patches(store, judged)
-            store.upsert(PRODUCTS, catalogue.apply_patches(products, patches, "inner"), keys=patches)
+            store.upsert(PRODUCTS, catalogue.apply_patches(products, patches, "inner"), partitions)
 
     Service(store, "product_updates", update).follow(PRODUCT_REQUESTS, feed_dir, interval)
     return store.read(PRODUCTS).select("product_id", *catalogue.PATCHED_COLUMNS, "updated_at")
+
+
+def _book_stream(store: Store, name: str, feed_dir: str | None, interval: str | None) -> Store:
+    service = Service(store, name, lambda changes, _: book_changes(store, changes, alert_order="received_at"))
+    service.follow(ORDER_CHANGES, feed_dir, interval, prepare=LINE.changes)
+    return store

@@ -4,8 +4,8 @@ import csv
 import io
 import json
 import re
-from collections import namedtuple
-from datetime import date
+from collections import defaultdict, namedtuple
+from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 Record = namedtuple("Record", "delivery_id seq file_format value")
@@ -249,3 +249,113 @@ class Catalogue:
         kept = ("product_id", "product_name", "unit_price", "units_in_stock")
         self.archive.append({key: product[key] for key in kept})
         return "OK"
+
+
+def enter_orders(tables):
+    """Return ``(change_id, outcome, stock_after, alert)`` for each write of the feed."""
+    customers, employees = (
+        {None, *(row[f"{name}_id"] for row in tables[f"{name}s"])} for name in ("customer", "employee")
+    )
+    levels = {row["product_id"]: row["reorder_level"] for row in tables["products"]}
+    warehouse = min((row["warehouse_id"] for row in tables["warehouses"]), default=None)
+    stock = {row["product_id"]: row["quantity"] for row in tables["inventory"] if row["warehouse_id"] == warehouse}
+    orders, lines = {row["order_id"] for row in tables["order_headers"]}, defaultdict(set)
+    for row in tables["order_details"]:
+        lines[row["order_id"]].add(row["product_id"])
+    limits = {"status": 20, "ship_city": 50, "ship_country": 50, "ship_address": 200}
+    feed = {(row["changed_at"], row["change_id"]): row for row in tables["order_changes"]}
+    results = []
+    for _, write in sorted(feed.items()):
+        op, order, product, is_order = write["op"], write["order_id"], write["product_id"], write["entity"] == "ORDER"
+        if op not in ("INSERT", "UPDATE", "DELETE") or write["entity"] not in ("ORDER", "LINE"):
+            continue
+        if is_order:
+            keys, key, valid = orders, order, all(len(write[name] or "") <= limit for name, limit in limits.items())
+            has_parents = write["customer_id"] in customers and write["employee_id"] in employees
+        else:
+            keys, key, valid = lines[order], product, None not in (product, write["quantity"], write["unit_price"])
+            has_parents = order in orders and product in levels
+        faults = {
+            "NOT_FOUND": op != "INSERT" and key not in keys,
+            "BAD_VALUE": op != "DELETE" and not valid,
+            "DUPLICATE": op == "INSERT" and key in keys,
+            "NO_PARENT": op != "DELETE" and not has_parents,
+            "HAS_LINES": op == "DELETE" and is_order and lines[order],
+        }
+        outcome, after, alert = next(filter(faults.get, faults), "OK"), None, None
+        if outcome == "OK":
+            (keys.remove if op == "DELETE" else keys.add)(key)
+            if op != "DELETE" and not is_order and warehouse is not None:
+                stocked, before = product in stock, stock.get(product, 0)
+                after = stock[product] = None if before is None else before - write["quantity"]
+                alert = stocked and None not in (after, levels[product]) and after <= levels[product]
+        results.append((write["change_id"], outcome, after, alert))
+    return results
+
+
+def restore(tables):
+    """Return the outcome of each restore request."""
+    stored = {row["product_id"] for row in tables["products"]}
+    by_age = sorted(
+        tables["archived_records"], key=lambda row: (row["deletion_date"] or datetime.min, row["archive_id"])
+    )
+    images = {
+        row["record_id"]: row for row in by_age if row["table_name"] == "products" and row["record_id"] is not None
+    }
+    results = []
+    requests = {(row["requested_at"], row["request_id"], row["product_id"]) for row in tables["restore_requests"]}
+    for _, request, key in sorted(requests):
+        outcome = ("EXISTS" if key in stored else "BAD_IMAGE" if key in images else "NOT_ARCHIVED", *[None] * 4)
+        image = outcome[0] == "BAD_IMAGE" and json_document((images[key]["record_data"] or "").encode())
+        if isinstance(image, dict):
+            name, price = image.get("product_name"), money(image.get("unit_price"))
+            given = image.get("units_in_stock", 0)
+            units = number(given, 3, 10**12)
+            if name and is_name(name) and price is not None and (given is None or units is not None):
+                outcome = ("OK", images[key]["archive_id"], name, price, units)
+                stored.add(key)
+        results.append((request, key, *outcome))
+    return results
+
+
+def retry_quarantine(tables):
+    """Return the outcome of each quarantined product and stock row."""
+    known = {}
+    for data_type, name, key, label in (
+        ("categories", "product_categories", "category_id", "category_name"),
+        ("suppliers", "suppliers", "supplier_id", "company_name"),
+    ):
+        lists = [row["payload"] for row in in_arrival_order(tables, "master") if row["data_type"] == data_type]
+        offers = [offer for payload in lists for offer in json_values(payload) if isinstance(offer, dict)]
+        offered = (integer(offer.get(key)) for offer in offers if offer.get(label) and is_name(offer[label]))
+        known[key] = {None, *offered, *(row[key] for row in tables[name])}
+    warehouses = {row["warehouse_id"] for row in tables["warehouses"] + tables["new_warehouses"]}
+    products = {row["product_id"] for row in tables["products"]}
+    stock_keys = {(row["warehouse_id"], row["product_id"]) for row in tables["inventory"]}
+    waiting = sorted(tables["quarantined_records"], key=lambda row: (row["quarantined_at"], row["quarantine_id"]))
+    last, results = max([0, *products, *(row["product_id"] or 0 for row in waiting)]), []
+    for row in (row for row in waiting if row["target_table"] == "products"):
+        key, price = row["product_id"], money(row["unit_price"])
+        faults = {
+            "BAD_VALUE": not row["product_name"] or not is_name(row["product_name"]) or price is None,
+            "NO_CATEGORY": row["category_id"] not in known["category_id"],
+            "NO_SUPPLIER": row["supplier_id"] not in known["supplier_id"],
+            "DUPLICATE": key in products,
+        }
+        if (outcome := next(filter(faults.get, faults), "LOADED")) == "LOADED":
+            if key is None:
+                key = last = last + 1
+            products.add(key)
+        results.append((row["quarantine_id"], "products", outcome, key, price if outcome == "LOADED" else None))
+    for row in (row for row in waiting if row["target_table"] == "inventory"):
+        key = row["warehouse_id"], row["product_id"]
+        faults = {
+            "BAD_VALUE": None in key,
+            "NO_WAREHOUSE": key[0] not in warehouses,
+            "NO_PRODUCT": key[1] not in products,
+            "DUPLICATE": key in stock_keys,
+        }
+        if (outcome := next(filter(faults.get, faults), "LOADED")) == "LOADED":
+            stock_keys.add(key)
+        results.append((row["quarantine_id"], "inventory", outcome, key[1], None))
+    return results

@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -12,9 +13,26 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from stockwright.schema import BUSINESS_TABLES, DELIVERIES, ORDER_CHANGES, PRODUCT_REQUESTS
-
-EXPORTED_TABLES = (*BUSINESS_TABLES.values(), ORDER_CHANGES, PRODUCT_REQUESTS, DELIVERIES)
+from stockwright import schema
+
+EXPORTED_TABLES = [value for value in vars(schema).values() if isinstance(value, schema.Table) and value.exported]
+
+_HISTORY = {"start": "2022-01-01", "end": "2024-12-31"}
+
+# The dates that suit the sample exports, and that the jobs' SQL is written for.
+SAMPLE_DATES = {
+    **dict.fromkeys(["sales_analysis", "product_sales", "revenue_running_totals"], _HISTORY),
+    **dict.fromkeys(["backfill_summaries", "active_periods"], {"start": "2022-01-15", "end": "2024-12-01"}),
+    **dict.fromkeys(["reorder_suggestions", "shipping_punctuality", "customer_segments"], {"today": "2025-01-01"}),
+    **dict.fromkeys(["late_shipment_risk", "product_recommendations"], {"cutoff": "2024-07-01"}),
+    **dict.fromkeys(["apply_defaults", "landing_folder_load"], {"run_time": "2025-03-01"}),
+    "sales_chart_data": {"start": "2022-02-01", "end": "2024-12-31"},
+    "sql_reports": {"start": "2022-01-01", "end": "2025-01-01"},
+    "daily_stock_levels": {"start": "2025-01-01", "end": "2025-02-28"},
+    "stock_valuation": {"year": 2024},
+    "demand_forecast": {"cutoff": "2024-09-30"},
+    "category_suggestions": {"cutoff": "2021-03-01"},
+}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -28,6 +46,11 @@ _ARROW_TYPES = {
 _READERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 
 
+def dated(job):
+    """Bind a job to the dates of the sample exports."""
+    return partial(job, **SAMPLE_DATES.get(job.__name__, {}))
+
+
 def write_table(path, table, rows):
     """Write dictionaries as Parquet. Decimals, dates and times may be given as text."""
     columns = {}

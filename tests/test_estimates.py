@@ -2,13 +2,16 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
+from stockwright.learning.customers import recommend_products
 from stockwright.plans import models, reports
 from stockwright.plans.common_sql import cents, dated_lines, in_periods
-from tests.support import assert_same_rows, query, read_export, rows_of
+from tests.shop import SHOP
+from tests.support import assert_same_rows, dated, query, read_export, rows_of, settings, table
 
 MONTH = "date_trunc('month', order_date)::DATE"
 
@@ -61,7 +64,7 @@ def test_frequent_names_are_all_found_and_rare_ones_are_not(spark, any_dir):
 
 
 def test_the_forecast_beats_the_flat_baseline(spark, large_dir):
-    forecast = models.demand_forecast(spark, large_dir)
+    forecast = dated(models.demand_forecast)(spark, large_dir)
     errors = ("sum(abs(forecast - actual_quantity))", "sum(abs(baseline - actual_quantity))")
     shape = ("min(forecast)", "count(*) / count(DISTINCT category_id)")
     [(learned, flat, lowest, weeks)] = rows_of(forecast, *errors, *shape)
@@ -77,7 +80,7 @@ def test_the_forecast_is_finite_and_shows_what_was_sold(spark, awkward_dir):
              (SELECT range::INT AS week FROM range(13))
         WHERE category_id IS NOT NULL GROUP BY category_id, week HAVING min(day) < 0 ORDER BY 1, 2
     """
-    found = rows_of(models.demand_forecast(spark, awkward_dir))
+    found = rows_of(dated(models.demand_forecast)(spark, awkward_dir))
     assert_same_rows([row[:4] for row in found], query(awkward_dir, sql).fetchall())
     assert all(0 <= row[4] < math.inf for row in found)
 
@@ -110,17 +113,17 @@ def drop_later_labels_and_change_case(tables):
 def test_what_is_held_back_does_not_influence_a_model(spark, sample_dir, export, job, alter, columns):
     tables = read_export(sample_dir)
     alter(tables)
-    assert rows_of(job(spark, export(**tables)), *columns) == rows_of(job(spark, sample_dir), *columns)
+    assert rows_of(dated(job)(spark, export(**tables)), *columns) == rows_of(dated(job)(spark, sample_dir), *columns)
 
 
 def test_suggested_categories_are_mostly_right(spark, medium_dir):
     measures = ("avg(int(actual_category_id = suggested_category_id))", "every((confidence BETWEEN 0 AND 1) IS TRUE)")
-    [(accuracy, in_range)] = rows_of(models.category_suggestions(spark, medium_dir), *measures)
+    [(accuracy, in_range)] = rows_of(dated(models.category_suggestions)(spark, medium_dir), *measures)
     assert accuracy > 0.75 and in_range
 
 
 def test_late_orders_get_higher_risks(spark, large_dir):
-    scored = models.late_shipment_risk(spark, large_dir).toPandas()
+    scored = dated(models.late_shipment_risk)(spark, large_dir).toPandas()
     assert scored["risk"].between(0, 1).all()
     known = scored.dropna().astype({"late": bool})
     late, punctual = known["late"].sum(), (~known["late"]).sum()
@@ -129,7 +132,7 @@ def test_late_orders_get_higher_risks(spark, large_dir):
 
 
 def test_segments_are_tight(spark, large_dir):
-    found = rows_of(models.customer_segments(spark, large_dir))
+    found = rows_of(dated(models.customer_segments)(spark, large_dir))
     sql = f"""
         SELECT customer_id, DATE '2025-01-01' - max(order_date)::DATE, count(DISTINCT order_id), {cents("sum(amount)")}
         FROM {dated_lines()} JOIN customers USING (customer_id) WHERE order_date < '2025-01-01' GROUP BY 1 ORDER BY 1
@@ -154,7 +157,7 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark
     before, after, offered = defaultdict(set), defaultdict(set), defaultdict(list)
     for is_training, customer, product in query(data_dir, sql).fetchall():
         (before if is_training else after)[customer].add(product)
-    for customer, *offer in rows_of(models.product_recommendations(spark, data_dir)):
+    for customer, *offer in rows_of(dated(models.product_recommendations)(spark, data_dir)):
         offered[customer].append(offer)
     assert offered.keys() <= before.keys()
 
@@ -169,3 +172,27 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark
         hits += len(after[customer].intersection(products))
         plain_hits += len(after[customer].intersection(candidates[:10]))
     assert hits > plain_hits or source == "awkward_dir"
+
+
+@pytest.mark.parametrize("job", [models.demand_forecast, models.late_shipment_risk])
+def test_a_model_repeats_exactly_however_the_work_is_divided(spark, medium_dir, job):
+    with settings(spark, {"spark.sql.shuffle.partitions": 7}):
+        divided_otherwise = rows_of(dated(job)(spark, medium_dir))
+    assert rows_of(dated(job)(spark, medium_dir)) == divided_otherwise
+
+
+def test_closures_and_a_mistyped_date_do_not_bend_the_forecast(spark, export):
+    mondays = [date(2024, 1, 1) + timedelta(weeks=week) for week in range(39)]
+    days = [date(1924, 5, 5), *(day for week, day in enumerate(mondays) for _ in range(1 if week % 10 == 7 else 100))]
+    orders = table("order_id order_date", *enumerate(days))
+    lines = table("order_id product_id unit_price quantity", *((order, 1, 1, 1) for order in range(len(days))))
+    forecast = dated(models.demand_forecast)(spark, export(**{**SHOP, "order_headers": orders, "order_details": lines}))
+    assert [value for (value,) in rows_of(forecast, "forecast")] == pytest.approx([100] * 13, rel=0.05)
+
+
+def test_a_customers_fifth_category_still_counts(spark):
+    own = [(1, 10 * category + n, category) for category in range(1, 6) for n in range(1 if category == 5 else 2)]
+    others = [(2, 59, 5), *((3, 90 + n, 9) for n in range(10))]
+    purchases = spark.createDataFrame(own + others, "customer_id bigint, product_id bigint, category_id bigint")
+    best = recommend_products(purchases, places=1).where("customer_id = 1")
+    assert rows_of(best, "product_id", "score") == [(59, 2.25)]

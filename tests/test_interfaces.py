@@ -77,3 +77,14 @@ def test_the_command_line_passes_typed_options_and_writes_the_result(spark, expo
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "total_revenue") == [(89,)]
     cli.main(["sales_chart_data", *places, "--end", "2024-03-01"])
     assert "Loose" in capsys.readouterr().out
+
+
+def test_the_command_line_asks_for_dates_that_have_no_default(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["backfill_summaries", "--data-dir", "anywhere"])
+    assert "--start, --end" in capsys.readouterr().err
+
+
+def test_the_analysis_routine_reads_neither_orders_nor_lines(spark, export):
+    report = routines.sql_reports(spark, export(**SHOP), query="SELECT * FROM sales_analysis(:start, :end)")
+    assert report.count() == 5 and all("/sales_by_instant/" in path for path in report.inputFiles())

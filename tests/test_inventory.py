@@ -1,10 +1,11 @@
 import pytest
 
-from stockwright.plans import inventory
+from stockwright.plans import catalogue, inventory
 from stockwright.schema import OPERATION_LOGS, REJECTED_ROWS
 from stockwright.sources.store import Store
+from stockwright.streaming import tables
 from tests.shop import SHOP
-from tests.support import change, rows_of
+from tests.support import change, request, rows_of
 
 CHANGES = [
     change(1, "LINE", "INSERT", 20, product_id=1, unit_price=1, quantity=2),
@@ -20,9 +21,9 @@ CHANGES = [
 
 def test_updates_subtract_again_and_a_rerun_subtracts_nothing(spark, export, store_dir):
     data_dir = export(**SHOP, order_changes=CHANGES)
-    booked = inventory.apply_inventory(spark, data_dir, store_dir, alerts=True)
+    booked = inventory.apply_inventory(spark, data_dir, store_dir)
     assert rows_of(booked) == [(1, 1, 3, 2, False), (1, 2, -7, 2, True)]
-    again = inventory.apply_inventory(spark, data_dir, store_dir, alerts=True)
+    again = inventory.apply_inventory(spark, data_dir, store_dir)
     assert rows_of(again, "quantity", "movements") == [(-7, 2), (3, 2)]
 
     store = Store(spark, data_dir, store_dir)
@@ -55,3 +56,33 @@ def test_another_warehouse_can_be_named(spark, export):
     assert rows_of(booked, "warehouse_id", "product_id", "quantity") == [(1, 1, 8), (2, 1, -5), (2, 2, -7)]
     with pytest.raises(ValueError, match="no warehouse 3"):
         inventory.apply_inventory(spark, data_dir, warehouse_id=3)
+
+
+@pytest.mark.parametrize(
+    "first, second",
+    [
+        (inventory.apply_inventory, inventory.low_stock_alerts),
+        (inventory.low_stock_alerts, inventory.apply_inventory),
+        (tables.stream_inventory, tables.stream_low_stock_alerts),
+        (tables.stream_low_stock_alerts, tables.stream_inventory),
+    ],
+)
+def test_booking_and_alerting_in_either_order_lose_and_double_nothing(spark, export, store_dir, first, second):
+    data_dir = export(**SHOP, order_changes=CHANGES)
+    first(spark, data_dir, store_dir)
+    second(spark, data_dir, store_dir)
+    store = Store(spark, data_dir, store_dir)
+    assert rows_of(store.read(inventory.STOCK_ALERTS), "change_id", "stock_after") == [(2, 3), (5, -7)]
+    assert rows_of(inventory.read_booked_inventory(store)) == [(1, 1, 3, 2), (1, 2, -7, 2)]
+    logged = rows_of(store.read(OPERATION_LOGS), "operation_type", "source_id")
+    assert logged == [("ALERT", 2), ("ALERT", 5), ("UPDATE", 1), ("UPDATE", 2), ("UPDATE", 4), ("UPDATE", 5)]
+
+
+def test_the_log_is_the_same_before_and_after_the_jobs_that_apply_its_events(spark, export, store_dir):
+    add = request(1, "ADD", product_name="Saw", category_id=1, supplier_id=1, unit_price=2)
+    places = spark, export(**SHOP, order_changes=CHANGES, product_requests=[add]), store_dir
+    before = rows_of(catalogue.audit_log(*places))
+    catalogue.add_products(*places)
+    inventory.apply_inventory(*places)
+    assert len({row[:3] for row in before}) == len(before) == 7
+    assert rows_of(catalogue.audit_log(*places)) == before

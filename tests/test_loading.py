@@ -2,7 +2,9 @@
 
 import json
 import os
+import shutil
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -12,9 +14,10 @@ from stockwright.plans.catalogue import REQUEST_OUTCOMES
 from stockwright.schema import CUSTOMERS, EMPLOYEES, PRODUCTS
 from stockwright.sources import landing
 from stockwright.sources.store import Store
+from stockwright.staging import shared_folder
 from stockwright.streaming.tables import stream_landing_load
 from tests import row_by_row
-from tests.support import assert_same_rows, files, read_export, rows_of
+from tests.support import assert_same_rows, dated, files, read_export, rows_of
 
 EMPLOYEE_HEADER = ",".join(row_by_row.EMPLOYEE_FIELDS)
 
@@ -70,7 +73,7 @@ def test_the_employee_loader_takes_only_lower_case_csv_files(spark, awkward_dir,
 
 def test_the_folder_load_accounts_for_every_file_and_record(spark, awkward_dir, store_dir, tables, loaded):
     ledger = row_by_row.ledger(tables)
-    assert_same_rows(rows_of(jobs.landing_folder_load(spark, awkward_dir, store_dir)), ledger)
+    assert_same_rows(rows_of(dated(jobs.landing_folder_load)(spark, awkward_dir, store_dir)), ledger)
 
     store = Store(spark, awkward_dir, store_dir)
     for entity, target in (("product", PRODUCTS), ("customer", CUSTOMERS), ("employee", EMPLOYEES)):
@@ -81,7 +84,7 @@ def test_the_folder_load_accounts_for_every_file_and_record(spark, awkward_dir,
     assert all(reason and json.loads(record) for reason, record in quarantined)
 
 
-def test_dropped_files_load_once_and_a_reused_name_loads_again(spark, export, store_dir, tmp_path):
+def test_a_touched_file_is_not_loaded_again_but_a_redelivered_one_is(spark, export, store_dir, tmp_path):
     data_dir, folder = export(), tmp_path / "in box"
     (folder / "archive").mkdir(parents=True)
     (folder / "archive" / "old.csv").write_text("company_name\nLeft alone")
@@ -97,8 +100,70 @@ def test_dropped_files_load_once_and_a_reused_name_loads_again(spark, export, st
     first = load()
     assert first == [("_staff_20250405_060708.csv", "archive", 3, 2), ("empty_20250405_060708.JSON", "error", 0, 0)]
     os.utime(folder / "_staff.csv", (2e9, 2e9))
-    assert load() == [("_staff_20250405_060708.csv", "archive", 3, 0), *first]
-    assert len(list(folder.rglob("*.*"))) == 4
+    assert load() == first
+    (folder / "2025-04-05").mkdir()
+    shutil.copy(folder / "_staff.csv", folder / "2025-04-05")
+    (folder / "_staff.csv").write_text(employee_file((3, "c")))
+    again = [("_staff_20250405_060708.csv", "archive", *counts) for counts in ((1, 1), (3, 0))]
+    assert load() == [*again, *first]
+    assert len(list(folder.rglob("*.*"))) == 5
+
+
+def test_a_day_folder_without_news_is_not_listed_again(spark, export, store_dir, tmp_path):
+    day = tmp_path / "in" / "2025-01-01"
+    day.mkdir(parents=True)
+    places = spark, export(), store_dir
+    os.utime(day, (1e9, 1e9))
+    jobs.landing_folder_load(*places, landing_dir=day.parent)
+    (day / "a.csv").write_text("company_name\nAcme")
+    os.utime(day, (1e9, 1e9))
+    assert jobs.landing_folder_load(*places, landing_dir=day.parent).isEmpty()
+    os.utime(day, (1.1e9, 1.1e9))
+    assert jobs.landing_folder_load(*places, landing_dir=day.parent).count() == 1
+
+
+def test_files_in_many_blocks_load_whole_or_not_at_all(spark, export, store_dir, monkeypatch):
+    monkeypatch.setattr(landing, "BLOCK_BYTES", 16)
+    names = [f"Żółć {number},\n🔧" for number in range(40)]
+    as_csv = "\n".join(["company_name", *(f'"{name}"' for name in names)]).encode()
+    as_json = json.dumps([{"company_name": name} for name in names], ensure_ascii=False).encode()
+    payloads = {"a.csv": as_csv, "b.json": as_json, "c.csv": as_csv + b"\xff", "d.json": as_json[:-1] + b",]"}
+    data_dir = export(deliveries=files(*payloads.items(), ("e.json", b'{"all": ' + as_json + b"}")))
+    ledger = rows_of(jobs.landing_folder_load(spark, data_dir, store_dir), "delivery_id", "status", "records")
+    assert ledger == [(1, "archive", 40), (2, "archive", 40), (3, "error", 0), (4, "error", 0), (5, "archive", 0)]
+    found = rows_of(Store(spark, data_dir, store_dir).read(loader.LOADED_RECORDS), "delivery_id", "seq", "record_name")
+    assert found == [(delivery, seq, name) for delivery in (1, 2) for seq, name in enumerate(names, 1)]
+
+
+def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, export, tmp_path):
+    data_dir = Path(export(deliveries=files(("a.csv", "company_name\nAcme")))).as_uri()
+    mount, hadoop = f"/{tmp_path.name}", spark._jsc.hadoopConfiguration()
+    shared_folder(spark)
+    hadoop.set(f"fs.viewfs.mounttable.shop.link.{mount}", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://shop/")
+    try:
+        assert rows_of(jobs.landing_folder_load(spark, data_dir, f"{mount}/store"), "customers_loaded") == [(1,)]
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")
+    assert list(tmp_path.glob("store/landing/*/*.csv")) and not Path(mount).exists()
+
+
+def test_failed_files_are_retried_in_their_code_page(spark, export, store_dir):
+    staff = employee_file((1, "ż"), (2, "ó")).encode("cp1250")
+    delivered = files(
+        ("old.csv", staff), ("undefined.csv", staff + b"\x81"), ("cut.json", "[{"), ("new.csv", employee_file((3, "ż")))
+    )
+    places = spark, export(deliveries=delivered), store_dir
+    for _ in ("first run", "rerun"):
+        assert rows_of(jobs.retry_failed_files(*places, code_page="cp1250", run_time="2025-03-02")) == [
+            (1, True, "archive", "old_20250302_000000.csv", 2, 0, 0, 1, 1),
+            (2, False, "error", "undefined_20250302_000000.csv", 0, 0, 0, 0, 0),
+            (3, False, "error", "cut_20250302_000000.json", 0, 0, 0, 0, 0),
+        ]
+    store = Store(*places)
+    assert rows_of(store.read(EMPLOYEES), "employee_id", "email") == [(2, "ó"), (3, "ż")]
+    attempts = store.read(loader.FILE_LEDGER).where("delivery_id = 1")
+    assert rows_of(attempts, "attempt", "status") == [(1, "error"), (2, "archive")]
 
 
 def test_a_missing_landing_folder_is_an_error(spark, export, tmp_path):
@@ -106,14 +171,18 @@ def test_a_missing_landing_folder_is_an_error(spark, export, tmp_path):
         jobs.landing_folder_load(spark, export(), landing_dir=tmp_path / "mistyped")
 
 
-def test_a_file_that_cannot_be_opened_is_an_error_and_the_others_load(spark, export, tmp_path):
+def test_a_file_that_cannot_be_opened_waits_and_the_others_load(spark, export, tmp_path):
     (tmp_path / "a.csv").write_text("company_name\nAcme")
-    (tmp_path / "b.csv").write_text("company_name\nLost")
-    listing = landing.list_files(spark, tmp_path).replace("b.csv", "taken away since.csv", subset="name")
-    store = Store(spark, export())
-    loader.load_folder(store, tmp_path, listing)
-    ledger = rows_of(store.read(loader.FILE_LEDGER), "source_name", "status", "customers_loaded")
-    assert ledger == [("a.csv", "archive", 1), ("b.csv", "error", 0)]
+    (tmp_path / "b.csv").write_text("company_name\nLate")
+    store, entries = Store(spark, export()), landing.entries(spark, tmp_path)
+
+    def ledger():
+        return rows_of(store.read(loader.FILE_LEDGER), "source_name", "status", "customers_loaded")
+
+    loader.load_folder(store, tmp_path, entries.replace("b.csv", "taken away since.csv", subset="name"))
+    assert ledger() == [("a.csv", "archive", 1)]
+    loader.load_folder(store, tmp_path, entries)
+    assert ledger() == [("a.csv", "archive", 1), ("b.csv", "archive", 1)]
 
 
 def test_the_quarantine_names_the_rule_that_a_record_nearly_met(spark, export, store_dir):

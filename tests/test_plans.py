@@ -12,6 +12,7 @@ from stockwright.plans import loader
 from stockwright.plans.reports import product_sales
 from stockwright.sources import landing
 from stockwright.sources.store import Store
+from tests.support import dated
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 # These two report a line per table, even for an empty one.
@@ -43,15 +44,15 @@ def plans(spark, monkeypatch):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_runs_on_empty_tables_without_cross_joins_or_row_udfs(spark, export, plans, name):
-    result = JOBS[name](spark, export())
+    result = dated(JOBS[name])(spark, export())
     assert len(result.collect()) == TABLE_COUNTS.get(name, 0)
     assert not [shape for plan in (*plans, physical_plan(result)) for shape in UNSCALABLE if shape in plan]
 
 
 def test_landed_files_are_not_taken_for_small_enough_to_broadcast(spark, export, tmp_path):
-    (tmp_path / "large.csv").write_bytes(random.Random(9).randbytes(2_000_000))
-    files = loader.new_files(Store(spark, export()), tmp_path, landing.list_files(spark, tmp_path))
-    assert int(str(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > 1_000_000
+    (tmp_path / "large.csv").write_text(random.Random(9).randbytes(1_000_000).hex())
+    files = loader.new_files(Store(spark, export()), tmp_path, landing.entries(spark, tmp_path))
+    assert int(str(files.blocks._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > 1_000_000
 
 
 def test_a_date_range_and_the_needed_columns_reach_the_scan(spark, sample_dir):

@@ -101,7 +101,7 @@ def test_records_are_routed_to_an_output_per_entity(spark, awkward_dir, store_di
     assert_same_rows(rows_of(routed), [(*record[:3], row_by_row.entity(record)) for record in records])
     written = Store(spark, awkward_dir, store_dir).read(inspection.ROUTED_RECORDS).inputFiles()
     folders = {path.split("/")[-2] for path in written}
-    assert folders == {"entity=product", "entity=customer", "entity=employee", "entity=rejected"}
+    assert folders == {f"partition={entity}" for entity in ("product", "customer", "employee", "rejected")}
 
 
 def test_only_absent_counts_get_their_default(spark, awkward_dir, records):
@@ -117,7 +117,7 @@ def test_only_absent_counts_get_their_default(spark, awkward_dir, records):
         for record in records
         if row_by_row.entity(record) == "product"
     ]
-    assert_same_rows(rows_of(inspection.apply_defaults(spark, awkward_dir)), expected)
+    assert_same_rows(rows_of(inspection.apply_defaults(spark, awkward_dir, run_time="2025-03-01")), expected)
 
 
 def test_headers_are_matched_with_the_closest_layout(spark, awkward_dir, tables):

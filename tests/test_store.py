@@ -5,14 +5,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from stockwright.maintenance import compact_store, show_table
-from stockwright.schema import ID, OPERATION_LOGS, ORDER_HEADERS, PRODUCT_CATEGORIES, TEXT, Table, plain_fields
+from stockwright.maintenance import show_table
+from stockwright.plans.common import log_events
+from stockwright.schema import ID, ORDER_HEADERS, PRODUCT_CATEGORIES, TEXT, Table, plain_fields
 from stockwright.sources.store import Store
 from stockwright.staging import shared_folder, staged
 from tests.shop import SHOP
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
-NOTES = Table("notes", plain_fields(id=ID, note=TEXT), key=("id",))
+NOTES = Table("notes", plain_fields(id=ID, note=TEXT), key=("id",), partition="id % {buckets}")
 
 
 def notes(spark, *ids, note="a"):
@@ -43,17 +44,17 @@ def test_a_failed_step_changes_nothing(spark, reopen):
         assert (seen.has(NOTES), seen.mark("progress"), seen.read(PRODUCT_CATEGORIES).count()) == (False, None, 2)
 
 
-def test_upserts_replace_and_remove_by_key_without_touching_files(spark, reopen, store_dir):
+def test_an_upsert_rewrites_its_partitions_and_touches_no_file(spark, reopen, store_dir):
     store = reopen()
-    store.replace(NOTES, notes(spark, 1, 2, 3))
+    store.append(NOTES, notes(spark, 1, 2, 3))
+    store.upsert(NOTES, notes(spark, 1, 4, note="b"))
     before, files_before = store.read(NOTES), set(Path(store_dir).rglob("*"))
-    store.upsert(NOTES, notes(spark, 1, 4, note="b"), keys=notes(spark, 1, 2, 3, 4))
-    store.upsert(NOTES, notes(spark, 2, note="c"), keys=notes(spark, 2, 4))
-    store.append(NOTES, notes(spark, 3, note="d"))
-    assert rows_of(reopen().read(NOTES)) == [(1, "b"), (2, "c"), (3, "d")]
-    store.upsert(NOTES, notes(spark, 1, note="e"))
-    assert rows_of(reopen().read(NOTES)) == [(1, "e"), (2, "c"), (3, "d")]
-    assert rows_of(before) == [(1, "a"), (2, "a"), (3, "a")]
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        reopen().upsert(NOTES, notes(spark, 4, note="c"))
+    after = reopen().read(NOTES)
+    assert rows_of(after) == [(1, "b"), (2, "a"), (3, "a"), (4, "c")]
+    assert rows_of(before) == [(1, "b"), (2, "a"), (3, "a"), (4, "b")]
+    assert {path.split("/")[-2] for path in set(after.inputFiles()) ^ set(before.inputFiles())} == {"partition=1"}
     assert files_before < set(Path(store_dir).rglob("*"))
 
 
@@ -61,32 +62,21 @@ def test_one_partition_is_replaced_alone(spark, reopen):
     by_note = Table("by_note", NOTES.fields, partition="note")
     store = reopen()
     store.replace(by_note, spark.sql("FROM VALUES (1, 'a'), (2, 'b'), (3, 'c'), (4, NULL) AS t(id, note) SELECT *"))
-    store.replace_partition(by_note, "a", notes(spark, 5))
-    store.replace_partition(by_note, "b", notes(spark))
+    store.rewrite(by_note, ["a"], lambda _: notes(spark, 5))
+    store.rewrite(by_note, ["b"], lambda _: notes(spark))
     assert rows_of(reopen().read(by_note)) == [(3, "c"), (4, None), (5, "a")]
 
 
-def test_identities_are_positive_and_rise_from_append_to_append(spark, reopen):
-    log = Table("log", plain_fields(entry=ID, id=ID), identity="entry")
-    for first, last in ((0, 500), (500, 500), (500, 1000)):
-        reopen().append(log, spark.range(first, last, numPartitions=7))
-    entries = [entry for _, entry in rows_of(reopen().read(log), "id", "entry")]
-    assert len(set(entries)) == 1000
-    assert 0 < min(entries[:500]) and max(entries[:500]) < min(entries[500:])
-
-
-def test_compaction_keeps_rows_and_identities(spark, reopen):
+def test_log_ids_are_positive_and_rise_from_append_to_append(spark, reopen):
+    for first, last in ((0, 500), (500, 500), (400, 1000)):
+        event = ("id AS source_id", "'feed' AS source_table", "'notes' AS table_name", "'INSERT' AS operation_type")
+        log_events(reopen(), spark.range(first, last, numPartitions=7).selectExpr(*event))
     store = reopen()
-    for number in (1, 2):
-        store.append(OPERATION_LOGS, spark.range(3).selectExpr("id AS source_id"))
-        store.upsert(PRODUCT_CATEGORIES, spark.sql(f"SELECT 1L AS category_id, 'Name {number}' AS category_name"))
-    log = rows_of(store.read(OPERATION_LOGS))
-
-    places = (spark, store.data_dir, store.folder.location)
-    assert rows_of(compact_store(*places, min_folders=2)) == [("operation_logs", 2), ("product_categories", 4)]
-    assert rows_of(show_table(*places, table="product_categories"), "category_name") == [("Garden",), ("Name 2",)]
-    reopen().append(OPERATION_LOGS, spark.range(1).selectExpr("id AS source_id"))
-    assert rows_of(show_table(*places))[:-1] == log
+    ids = [
+        log_id for _, log_id in rows_of(show_table(spark, store.data_dir, store.folder.location), "source_id", "log_id")
+    ]
+    assert len(set(ids)) == len(ids) == 1000
+    assert 0 < min(ids[:500]) and max(ids[:500]) < min(ids[500:])
 
 
 def test_a_second_writer_is_refused(spark, reopen):

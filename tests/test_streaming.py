@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stockwright.plans import orders
+from stockwright.plans import refresh
 from stockwright.plans.inventory import book_changes
 from stockwright.schema import INVENTORY, OPERATION_LOGS, ORDER_CHANGES, PRODUCT_REQUESTS
 from stockwright.sources.store import Store
@@ -78,7 +78,7 @@ def test_a_failed_refresh_is_logged_and_tried_again(spark, export, store_dir, mo
     def fail_once(store, feed):
         if failures:
             raise failures.pop()
-        orders.apply_changes(store, feed)
+        refresh.apply_changes(store, feed)
 
     monkeypatch.setattr(tables, "apply_changes", fail_once)
     data_dir = export(**SHOP, order_changes=[change(1, "ORDER", "DELETE", 12)])
