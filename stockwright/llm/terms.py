@@ -4,7 +4,7 @@ A text's terms are its lower-cased words and the stems of its longer words. A st
 and a ``*``, which is crude but needs no knowledge of the language.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,17 +49,16 @@ class Terms:
         return cls(pairs >> 32, pairs & 0xFFFFFFFF, vocabulary)
 
 
-def term_counts(docs: DataFrame, weight: Column) -> DataFrame:
-    """Count for each ``term`` its ``docs``, and their ``positive`` mass: the sum of a weight between 0 and 1."""
+def term_counts(texts: DataFrame, weigh: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """Count for each ``term`` its ``docs``, and their ``positive`` mass: the sum of their weights, from 0 to 1."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             terms = Terms.of(batch["text"])
-            positive = np.bincount(terms.ids, batch["weight"].to_numpy()[terms.texts])
+            positive = np.bincount(terms.ids, weigh(batch)[terms.texts])
             yield {"term": terms.vocabulary, "docs": np.bincount(terms.ids), "positive": positive}
 
-    weighted = docs.select("text", weight.cast("double").alias("weight"))
-    counted = map_batches(weighted, count, "term string, docs bigint, positive double", BATCH_BYTES)
+    counted = map_batches(texts, count, "term string, docs bigint, positive double", BATCH_BYTES)
     return counted.groupBy("term").agg(F.sum("docs").alias("docs"), F.round(F.sum("positive"), 6).alias("positive"))
 
 

@@ -7,13 +7,14 @@ Texts are never shuffled.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.arrays import lists
@@ -61,18 +62,18 @@ class ToxicityModel:
         chosen by a hash of the id, so that they can be broadcast. The classifier weighs at most ``max_terms``.
         """
         voters = voters or Voters(LEXICONS, PATTERNS)
-        texts = _with_labels(docs.select("doc_id", whole_text()), labels, max_labels)
+        texts = _with_labels(docs.select("doc_id", whole_text()), labels, max_labels).select("text", "label")
         if labels is not None:
             voters = Voters({**voters.lexicons, **_learned_lexicons(texts.where("label IS NOT NULL"))}, voters.patterns)
         label_model = _fit_label_model(texts, voters)
 
-        def believe(batch: pa.Array) -> Columns:
-            return {"belief": label_model.posterior(voters.votes(batch))}
+        def believe(batch: pa.Array) -> np.ndarray:
+            return label_model.posterior(voters.votes(batch))
 
-        belief = batch_function(believe, "belief double", BATCH_BYTES)(F.col("text"))["belief"]
         unlabelled = docs.select(whole_text())
-        terms = _telling_terms(term_counts(unlabelled, belief), label_model.prior, max_terms)
-        return cls(terms, *_regression(unlabelled, belief, terms, label_model.prior), voters, label_model)
+        counts = term_counts(unlabelled, lambda batch: believe(batch["text"]))
+        terms = _telling_terms(counts, label_model.prior, max_terms)
+        return cls(terms, *_regression(unlabelled, believe, terms, label_model.prior), voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -102,7 +103,7 @@ def _learned_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
     """Deal the terms that go with toxic labels into several lexicons, which can then bear each other out."""
     count, toxic = labelled.agg(F.count("*"), F.sum("label")).first()
     base_rate = ((toxic or 0) + 0.5) / (count + 1)
-    terms = _telling_terms(term_counts(labelled, F.col("label")), base_rate, _LEARNED_TERMS)
+    terms = _telling_terms(term_counts(labelled, lambda batch: batch["label"].to_numpy()), base_rate, _LEARNED_TERMS)
     return {f"learned_{n + 1}": terms[n::_LEARNED_LEXICONS] for n in range(min(_LEARNED_LEXICONS, len(terms)))}
 
 
@@ -122,19 +123,20 @@ def _fit_label_model(texts: DataFrame, voters: Voters) -> LabelModel:
     return LabelModel.fit(*(table[name].to_numpy() for name in ("votes", "count", "label")), len(voters.names))
 
 
-def _regression(texts: DataFrame, belief: Column, terms: list[str], prior: float) -> tuple[np.ndarray, float]:
+def _regression(
+    texts: DataFrame, believe: Callable[[pa.Array], np.ndarray], terms: list[str], prior: float
+) -> tuple[np.ndarray, float]:
     """Fit to soft labels: documents with the same terms become one toxic and one harmless row, both weighted."""
     if not terms:
         return np.empty(0), math.log(prior / (1 - prior))
     vocabulary = pa.array(terms, pa.string())
 
-    def present(batch: pa.Array) -> Columns:
+    def example(batch: pa.Array) -> Columns:
         found = Terms.of(batch, vocabulary)
-        return {"terms": lists(vocabulary.take(found.ids), found.texts, len(batch))}
+        return {"terms": lists(vocabulary.take(found.ids), found.texts, len(batch)), "belief": believe(batch)}
 
-    present_terms = batch_function(present, "terms array<string>", BATCH_BYTES)(F.col("text"))["terms"]
     groups = written(
-        texts.select(present_terms.alias("terms"), belief.alias("belief"))
+        with_fields(texts, batch_function(example, "terms array<string>, belief double", BATCH_BYTES)("text"))
         .groupBy("terms")
         .agg(F.count("*").alias("docs"), F.sum("belief").alias("toxic"))
     )
