@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.money import cents, line_amount, mean_in_cents, or_zero
 from stockwright.functions.periods import MONTHLY, Moment, as_date, day_of, each_day, period_start, within
 from stockwright.functions.text import is_cancelled
-from stockwright.operators.ordering import following, previous, rank, running_count, running_sum, scan
+from stockwright.operators.ordering import Slices, following, previous, rank, running_count, running_sum, scan
 from stockwright.operators.sales import categorised, product_sales
 from stockwright.schema import EXACT_TOTAL, QUANTITY_TOTAL
 from stockwright.staging import staged
@@ -31,7 +31,9 @@ def ranked_sales(dated: DataFrame, names: DataFrame) -> DataFrame:
     sold = staged(sales_by_instant(dated, names))
     revenue = F.col("total_revenue")
     neighbours = {"prev_period_revenue": previous(revenue), "next_period_revenue": following(revenue)}
-    ranked = rank(sold, [], -revenue, "revenue_rank", onto=scan(sold, [], IN_TIME, **neighbours))
+    by_time, by_revenue = Slices.of(sold, [], IN_TIME, [-revenue])
+    with_neighbours = scan(sold, [], IN_TIME, slices=by_time, **neighbours)
+    ranked = rank(sold, [], -revenue, "revenue_rank", onto=with_neighbours, slices=by_revenue)
     return ranked.select(*sold.columns, "revenue_rank", *neighbours).drop("order_date")
 
 

@@ -82,14 +82,16 @@ def scan(
     keys: Sequence[str],
     order: Sequence[Column | str],
     onto: DataFrame | None = None,
+    slices: "Slices | None" = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add a column per measure, taken over each group of ``keys`` in ascending ``order``, nulls first.
 
     With no keys, all rows form one group. ``stored`` is read several times, so it should be a written
-    table. ``onto`` may give the same rows with further columns, such as those of another scan.
+    table. ``onto`` may give the same rows with further columns, such as those of another scan, and
+    ``slices`` the bounds for this order if they are known already.
     """
-    slices = Slices(stored, keys, order)
+    slices = slices or Slices.of(stored, keys, order)[0]
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     carried = (
         slices.at_edges(slices.locate(stored))
@@ -104,16 +106,23 @@ def scan(
     )
 
 
-def rank(stored: DataFrame, keys: Sequence[str], value: Column, name: str, onto: DataFrame | None = None) -> DataFrame:
+def rank(
+    stored: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    name: str,
+    onto: DataFrame | None = None,
+    slices: "Slices | None" = None,
+) -> DataFrame:
     """Add each row's rank in its group: one plus the number of rows with a lower ``value``.
 
-    The result is sorted by keys and rank. ``stored`` and ``onto`` are as for ``scan``.
+    The result is sorted by keys and rank. ``stored``, ``onto`` and ``slices`` are as for ``scan``.
 
     A value that is so common that slices begin with it is dealt out over all of them. It forms a tier
     of its own, while each other tier is the inside of one slice; so a rank is the rank within the
     tier's share of a slice plus the rows of earlier tiers.
     """
-    slices = Slices(stored, keys, [value])
+    slices = slices or Slices.of(stored, keys, [value])[0]
 
     def in_tiers(rows: DataFrame) -> DataFrame:
         located = slices.locate(slices.locate(rows, "_last"), _SLICE, before_equal_bounds=True)
@@ -148,31 +157,31 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return placed.withColumn(name, start + F.col(name)).drop(_SLICE)
 
 
+@dataclass(frozen=True)
 class Slices:
-    """Bounds that cut rows into slices of a sort order. A sample decides their balance, never a result.
+    """Bounds that cut rows into slices of a sort order. A sample decides their balance, never a result."""
 
-    There is a task per core and, as far as the rows fill them, per shuffle partition. If ``stored``
-    lacks some of the columns, ``complete`` adds them to the sample.
-    """
+    count: int
+    key: Column
+    bounds: Column
+
+    @classmethod
+    def of(cls, stored: DataFrame, keys: Sequence[str], *orders: Sequence[Column | str]) -> list["Slices"]:
+        """Slice the rows in each of several orders, from one count and one sample.
 
-    def __init__(
-        self,
-        stored: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[Column | str],
-        complete: Callable[[DataFrame], DataFrame] = lambda sample: sample,
-        per_task: int = 1,
-    ):
+        There is a slice per core and, as far as the rows fill them, per shuffle partition.
+        """
         spark, size = stored.sparkSession, max(stored.count(), 1)
-        tasks = max(spark.sparkContext.defaultParallelism, min(shuffle_partitions(spark), size // MIN_SLICE_ROWS))
-        self.count = tasks * per_task
-        sample = complete(stored.sample(min(1.0, SAMPLE_ROWS_PER_SLICE * self.count / size), seed=0))
-        self.key = F.struct(F.struct(F.lit(0), *keys).alias("group"), F.struct(*order).alias("order"))
-        evenly_spaced = f"filter(keys, (key, index) -> (index + 1) % (size(keys) DIV {self.count} + 1) = 0) AS keys"
-        bounds = sample.agg(F.sort_array(F.collect_list(self.key)).alias("keys")).selectExpr(evenly_spaced)
+        count = max(spark.sparkContext.defaultParallelism, min(shuffle_partitions(spark), size // MIN_SLICE_ROWS))
+        sample = stored.sample(min(1.0, SAMPLE_ROWS_PER_SLICE * count / size), seed=0)
+        group = F.struct(F.lit(0), *keys).alias("group")
+        sort_keys = {f"keys_{n}": F.struct(group, F.struct(*order).alias("order")) for n, order in enumerate(orders)}
+        in_order = sample.agg(*(F.sort_array(F.collect_list(key)).alias(name) for name, key in sort_keys.items()))
+        evenly_spaced = "filter({0}, (key, index) -> (index + 1) % (size({0}) DIV {1} + 1) = 0) AS {0}"
+        bounds = checkpointed(in_order.selectExpr(*(evenly_spaced.format(name, count) for name in sort_keys)))
         # As a subquery the bounds reach each task as one block of bytes. As a literal they would be
         # objects, and unpacking thousands of those takes a task longer than its rows do.
-        self.bounds = checkpointed(bounds).scalar()
+        return [cls(count, key, bounds.select(name).scalar()) for name, key in sort_keys.items()]
 
     def locate(self, rows: DataFrame, name: str = _SLICE, before_equal_bounds: bool = False) -> DataFrame:
         """Add the number of each row's slice, found by binary search."""

@@ -24,6 +24,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._files.isFile(self._resolve(name))
+
     def make(self, name: str = ".") -> None:
         self._files.mkdirs(self._resolve(name))
 
