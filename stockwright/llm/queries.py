@@ -18,6 +18,8 @@ from stockwright.llm.repeats import remove_repeats
 from stockwright.llm.repetition import measure_repetition
 from stockwright.llm.simhash import near_duplicates
 from stockwright.llm.toxicity import ToxicityModel, score_toxicity
+from stockwright.sources.folders import Folder
+from stockwright.staging import parallelism
 
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -26,6 +28,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``documents``. A single file may be a single row group, which only one task can read, so it is dealt out."""
+    docs = read_table(spark, folder, "documents")
+    is_one_file = Folder(spark, str(folder)).is_file("documents.parquet")
+    return docs.repartition(parallelism(spark), "doc_id") if is_one_file else docs
+
+
 def held_out() -> Column:
     """Mark the third of all documents whose labels no model learns from, so that models can be measured on them."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
@@ -82,7 +91,7 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str, *, shingle: int = 3,
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from the documents that are not held out, and predict the language of all documents."""
-    model = LanguageModel.fit(read_table(spark, data_dir, "documents").where(~held_out()))
+    model = LanguageModel.fit(read_documents(spark, data_dir).where(~held_out()))
     return identify_languages(_texts(spark, data_dir), model).select(
         "doc_id", held_out(), "lang_pred", "score", _listed(F.col("lang_spans"), "lang").alias("spans")
     )
@@ -134,7 +143,7 @@ def url_filter(spark: SparkSession, data_dir: str, *, rules: str | None = None)
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+    return read_documents(spark, folder).select("doc_id", "text")
 
 
 def _count(values: Column) -> Column:
