@@ -17,7 +17,7 @@ from stockwright.llm import bpe
 from stockwright.llm.decontamination import decontaminate
 from stockwright.llm.frames import written
 from stockwright.llm.language import LanguageModel, identify_languages
-from stockwright.llm.queries import held_out, load_vocabulary, read_table
+from stockwright.llm.queries import held_out, load_vocabulary, read_documents, read_table
 from stockwright.llm.secrets import redact_secrets
 from stockwright.llm.simhash import drop_near_duplicates
 from stockwright.session import build_session
@@ -67,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pass ``documents`` through all stages, each reading from Parquet what the one before has written."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
