@@ -61,7 +61,7 @@ def _risk(weights: np.ndarray) -> Column:
 def _fit(counts: DataFrame) -> np.ndarray:
     """Newton's method. Tasks add their terms up as decimals, so no order of addition can change a weight.
 
-    The driver gets the sums for each weekday and month, and solves for two dozen weights.
+    Only the sums for each weekday and month are collected, to solve for two dozen weights.
     """
     size = _NUMBERS + _WEEKDAYS + _MONTHS
     slopes = [f"(orders * risk - late_orders) * numbers[{a}]" for a in range(_NUMBERS)]

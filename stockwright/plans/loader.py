@@ -128,7 +128,8 @@ def new_files(store: Store, folder: str, entries: DataFrame, wanted: Column | No
     busy = pending.select(F.concat(F.substring_index("name", "/", 1), F.lit("/")).alias("name")).distinct()
     quiet = unseen.where(landing.is_folder() & F.col("modified_at").isNotNull()).join(busy, "name", "left_anti")
     sightings = stacked([pending.join(described.select("name", "digest"), "name"), quiet])
-    store.append(SEEN_ENTRIES, with_serial_ids(store, sightings, "sighting"))
+    if not unseen.isEmpty():
+        store.append(SEEN_ENTRIES, with_serial_ids(store, sightings, "sighting"))
 
     earlier = latest(seen.join(described, "name", "left_semi"), ["name"], ["sighting"])
     return _files(blocks, described.join(earlier, ["name", "digest"], "left_anti").withColumn("attempt", F.lit(1)))

@@ -68,7 +68,7 @@ def entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``entries`` as a stream, with a batch for every trigger. The driver itself lists nothing."""
+    """Return ``entries`` as a stream, with a batch for every trigger. Only tasks list anything."""
     spark.dataSource.register(LandingFolder)
     return spark.readStream.load(_uri(spark, folder), LandingFolder.name())
 
