@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +32,13 @@ def row_key() -> Column:
     return F.unhex(F.left(F.sha2(F.concat_ws("", *parts), 256), F.lit(32)))
 
 
+def one_row_per(rows: DataFrame, key: str) -> DataFrame:
+    """Keep any one row of each key. Every task drops its own repeats before the shuffle, which a join can reuse."""
+    place = private_name()
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col(place) == 1).drop(place)
+
+
 def private_name() -> str:
     """Name a working column so that it clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"

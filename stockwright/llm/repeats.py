@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.arrays import binaries, bounds_of, flat_bytes, lists, runs, structs
-from stockwright.llm.frames import Columns, batch_function, map_batches, private_name, row_key, with_fields, written
+from stockwright.llm.frames import (
+    Columns,
+    batch_function,
+    map_batches,
+    one_row_per,
+    private_name,
+    row_key,
+    with_fields,
+    written,
+)
 from stockwright.llm.pieces import collections, cut_pieces, repeated_stretches
 from stockwright.operators.groups import attach
 from stockwright.sources.folders import Folder
@@ -53,7 +62,7 @@ def remove_repeats(
     per_text = (
         search.stretches(texts, anchor_lengths)
         .groupBy(F.col("key").alias(key))
-        .agg(F.collect_list(F.struct("start", "end")).alias(found))
+        .agg(F.collect_set(F.struct("start", "end")).alias(found))
     )
     joined = attach(docs.withColumn(key, row_key()), per_text, [key], "left")
     return with_fields(joined, batch_function(_remove, _RESULT)(data, found)).drop(key, found)
@@ -95,9 +104,9 @@ class _Search:
         )
         variants = pieces.groupBy("anchor").agg(F.count("*").alias("variants"))
         wanted = attach(pieces, variants, ["anchor"]).select("*", "holder.*").hint("merge")
-        fetched = texts.drop("copies").join(wanted, "key").withColumn("data", F.expr("substr(data, start + 1, length)"))
+        fetched = one_row_per(texts.drop("copies"), "key").join(wanted, "key")
         described = ("piece AS key", "copies", "anchor", "anchor_offset", "length", "variants")
-        return written(fetched.selectExpr("data", *described))
+        return written(fetched.selectExpr("substr(data, start + 1, length) AS data", *described))
 
     def _sort(self, pieces: DataFrame, piece_bytes: int) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

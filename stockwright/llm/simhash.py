@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -23,6 +23,7 @@ from stockwright.llm.frames import (
     Columns,
     batch_function,
     map_batches,
+    one_row_per,
     private_name,
     row_key,
     whole_text,
@@ -75,14 +76,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
 
     Null ids come last. Among equal ids a digest of the text decides, and of repeated rows any one stays.
     """
-    key, place = private_name(), private_name()
+    key = private_name()
     prints = fingerprints(docs.select("doc_id", "text", row_key().alias("key")), shingle)
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     smallest = written(prints.groupBy("fingerprint").agg(F.min(precedence).alias("label")))
     winners = smallest_labels(smallest, radius).select(F.col("label.key").alias(key)).distinct()
-    first = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
-    unrepeated = docs.withColumn(key, row_key()).withColumn(place, first).where(F.col(place) == 1)
-    return unrepeated.join(winners, key, "left_semi").drop(key, place)
+    return one_row_per(docs.withColumn(key, row_key()), key).join(winners, key, "left_semi").drop(key)
 
 
 def smallest_labels(
