@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from stockwright.llm.arrays import sigmoid
+
 _ITERATIONS = 100
 _TOLERANCE = 1e-5
 
@@ -75,10 +77,6 @@ class LabelModel:
         )
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
 def _unpacked(votes: np.ndarray, voters: int) -> np.ndarray:
     return votes[:, None] >> np.arange(voters) & 1
 

@@ -1,27 +1,20 @@
-"""The terms of texts, and those among them that are typical of a class of documents.
+"""The terms of texts.
 
 A text's terms are its lower-cased words and the stems of its longer words. A stem is the first five characters
 and a ``*``, which is crude but needs no knowledge of the language.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from stockwright.llm.arrays import bounds_of, distinct, numbered, owners, ranges
-from stockwright.llm.frames import Columns, map_batches
 from stockwright.llm.words import NOT_SPACE, Words
 
 _STEM_LENGTH = 5
 
-# Terms are counted once per batch before they are shuffled, so larger batches save work.
-BATCH_BYTES = 4 << 20
-
 
 @dataclass(frozen=True)
 class Terms:
@@ -39,38 +32,27 @@ class Terms:
         if vocabulary is None:
             ids, vocabulary = numbered(terms)
         else:
-            ids = pc.index_in(terms, vocabulary.cast(pa.large_string())).fill_null(-1).to_numpy()
+            ids = _places(terms, vocabulary)
         order = np.flatnonzero(ids >= 0)[np.argsort(chunk_of[ids >= 0], kind="stable")]
         sizes = np.bincount(chunk_of[order], minlength=len(chunks.vocabulary))
         places = np.flatnonzero(sizes[chunks.ids])
         used = chunks.ids[places]
         found = ids[order][ranges(bounds_of(sizes)[used], sizes[used])]
-        pairs = distinct(np.repeat(owners(chunks.bounds)[places], sizes[used]) << 32 | found)
-        return cls(pairs >> 32, pairs & 0xFFFFFFFF, vocabulary)
-
-
-def term_counts(texts: DataFrame, weigh: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """Count for each ``term`` its ``docs``, and their ``positive`` mass: the sum of their weights, from 0 to 1."""
+        return cls._of_pairs(np.repeat(owners(chunks.bounds)[places], sizes[used]), found, vocabulary)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            terms = Terms.of(batch["text"])
-            positive = np.bincount(terms.ids, weigh(batch)[terms.texts])
-            yield {"term": terms.vocabulary, "docs": np.bincount(terms.ids), "positive": positive}
+    def among(self, vocabulary: pa.Array) -> "Terms":
+        """Keep the terms of another vocabulary, under their numbers there."""
+        ids = _places(self.vocabulary, vocabulary)[self.ids]
+        return self._of_pairs(self.texts[ids >= 0], ids[ids >= 0], vocabulary)
 
-    counted = map_batches(texts, count, "term string, docs bigint, positive double", BATCH_BYTES)
-    return counted.groupBy("term").agg(F.sum("docs").alias("docs"), F.round(F.sum("positive"), 6).alias("positive"))
-
-
-def surprise(base_rate: float) -> Column:
-    """For ``term_counts``, the log-likelihood ratio of a term's own positive rate, if higher, against the base."""
-    positive, negative = F.col("positive"), F.col("docs") - F.col("positive")
+    @classmethod
+    def _of_pairs(cls, texts: np.ndarray, ids: np.ndarray, vocabulary: pa.Array) -> "Terms":
+        pairs = distinct(texts << 32 | ids)
+        return cls(pairs >> 32, pairs & 0xFFFFFFFF, vocabulary)
 
-    def part(mass: Column, expected: float) -> Column:
-        return F.when(mass > 0, mass * F.log(mass / F.col("docs") / expected)).otherwise(0.0)
 
-    higher = positive > base_rate * F.col("docs")
-    return F.when(higher, part(positive, base_rate) + part(negative, 1 - base_rate)).otherwise(0.0)
+def _places(terms: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    return pc.index_in(terms, vocabulary.cast(terms.type)).fill_null(-1).to_numpy()
 
 
 def _terms_of_chunks(chunks: pa.Array) -> tuple[np.ndarray, pa.Array]:

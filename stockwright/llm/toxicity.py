@@ -6,43 +6,30 @@ Hand labels are optional. They give further lexicons, in any language, and tie t
 Texts are never shuffled.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.arrays import lists
+from stockwright.llm.classifier import BATCH_BYTES, Label, TermClassifier
 from stockwright.llm.frames import Columns, batch_function, whole_text, with_fields, written
-from stockwright.llm.label_model import LabelModel, sigmoid
-from stockwright.llm.terms import BATCH_BYTES, Terms, surprise, term_counts
+from stockwright.llm.label_model import LabelModel
+from stockwright.llm.terms import Terms
 from stockwright.llm.voters import LEXICONS, PATTERNS, Voters
 
-_LEARNED_LEXICONS = 8
-_LEARNED_TERMS = 2_000
-
-# Of n terms that have nothing to do with toxicity, about n to this power pass for telling by chance.
-_CHANCE_EXPONENT = 0.25
-
-# The penalty on each weight, against a loss that is summed over documents.
-_PENALTY = 0.3
+# Log-odds on hand-labelled texts: what a term must add to enter the lexicon, and what makes a text surely toxic.
+_TERM_LOG_ODDS, _SURE_LOG_ODDS = 0.5, 2.2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of a text's ``terms`` and the ``bias`` add up to its log-odds of being toxic.
-
-    ``voters`` and ``label_model`` show how the training labels came about. Scoring does not use them.
-    """
+    """Only the ``classifier`` scores. ``voters`` and ``label_model`` show how its training labels came about."""
 
-    terms: list[str]
-    weights: np.ndarray
-    bias: float
+    classifier: TermClassifier
     voters: Voters
     label_model: LabelModel
 
@@ -55,25 +42,27 @@ class ToxicityModel:
         *,
         max_labels: int = 200_000,
         max_terms: int = 10_000,
+        max_cells: int = 2_000_000,
     ) -> "ToxicityModel":
-        """Train on all of ``docs``, helped by the ``(doc_id, toxic)`` rows of ``labels`` if there are any.
+        """Train on ``docs``, helped by the ``(doc_id, toxic)`` rows of ``labels`` if there are any.
 
         Labels with a null are ignored, and so are those of an id that disagree. At most ``max_labels`` are used,
-        chosen by a hash of the id, so that they can be broadcast. The classifier weighs at most ``max_terms``.
+        chosen by a hash of the id, so that they can be broadcast. Votes and terms are counted over all documents.
+        The classifier weighs at most ``max_terms`` terms. It is fitted on a sample of the documents if these
+        terms occur in them more than ``max_cells`` times.
         """
         voters = voters or Voters(LEXICONS, PATTERNS)
+        fit_classifier = partial(TermClassifier.fit, max_terms=max_terms, max_cells=max_cells)
         texts = _with_labels(docs.select("doc_id", whole_text()), labels, max_labels).select("text", "label")
         if labels is not None:
-            voters = Voters({**voters.lexicons, **_learned_lexicons(texts.where("label IS NOT NULL"))}, voters.patterns)
+            learned = _learned_lexicons(texts.where("label IS NOT NULL"), fit_classifier)
+            voters = Voters({**voters.lexicons, **learned}, voters.patterns)
         label_model = _fit_label_model(texts, voters)
 
-        def believe(batch: pa.Array) -> np.ndarray:
-            return label_model.posterior(voters.votes(batch))
+        def posterior(batch: pa.RecordBatch, terms: Terms) -> np.ndarray:
+            return label_model.posterior(voters.votes(batch["text"], terms))
 
-        unlabelled = docs.select(whole_text())
-        counts = term_counts(unlabelled, lambda batch: believe(batch["text"]))
-        terms = _telling_terms(counts, label_model.prior, max_terms)
-        return cls(terms, *_regression(unlabelled, believe, terms, label_model.prior), voters, label_model)
+        return cls(fit_classifier(docs.select(whole_text()), posterior, label_model.prior), voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -81,11 +70,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
     Only the text counts. A null or empty one scores like any text that has none of the model's terms.
     """
-    vocabulary, weights, bias = pa.array(model.terms, pa.string()), model.weights, model.bias
 
     def score(texts: pa.Array) -> Columns:
-        terms = Terms.of(texts, vocabulary)
-        scores = sigmoid(bias + np.bincount(terms.texts, weights[terms.ids], len(texts)))
+        scores = model.classifier.probabilities(texts)
         return {"score": scores, "predicted": (scores >= threshold).astype(np.int32)}
 
     return with_fields(docs, batch_function(score, "score double, predicted int", BATCH_BYTES)(whole_text()))
@@ -99,54 +86,20 @@ def _with_labels(texts: DataFrame, labels: DataFrame | None, max_labels: int) ->
     return texts.join(F.broadcast(written(agreed.orderBy(F.xxhash64("doc_id")).limit(max_labels))), "doc_id", "left")
 
 
-def _learned_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
-    """Deal the terms that go with toxic labels into several lexicons, which can then bear each other out."""
+def _learned_lexicons(
+    labelled: DataFrame, fit_classifier: Callable[[DataFrame, Label, float], TermClassifier]
+) -> dict[str, dict[str, float]]:
+    """Make voters of the terms that explain toxic labels: for one, two and three of them, and for their weight."""
     count, toxic = labelled.agg(F.count("*"), F.sum("label")).first()
-    base_rate = ((toxic or 0) + 0.5) / (count + 1)
-    terms = _telling_terms(term_counts(labelled, lambda batch: batch["label"].to_numpy()), base_rate, _LEARNED_TERMS)
-    return {f"learned_{n + 1}": terms[n::_LEARNED_LEXICONS] for n in range(min(_LEARNED_LEXICONS, len(terms)))}
-
-
-def _telling_terms(counts: DataFrame, base_rate: float, limit: int) -> list[str]:
-    """Return, best first, the terms whose documents are mostly positive, and too many for that to be chance."""
-    counts = written(counts.where("docs > 1"))
-    chance = (1 - _CHANCE_EXPONENT) * math.log(counts.count() + 1)
-    telling = counts.where((2 * F.col("positive") >= F.col("docs")) & (surprise(base_rate) > chance))
-    return [row.term for row in telling.orderBy(surprise(base_rate).desc(), "term").take(limit)]
+    fitted = fit_classifier(labelled, lambda batch, _: batch["label"].to_numpy(), ((toxic or 0) + 0.5) / (count + 1))
+    terms = [term for term, weight in zip(fitted.terms, fitted.weights) if weight >= _TERM_LOG_ODDS]
+    weights = fitted.weights / max(_SURE_LOG_ODDS - fitted.bias, _TERM_LOG_ODDS)
+    by_count = {f"learned_{count}": dict.fromkeys(terms, 1 / count) for count in (1, 2, 3)}
+    return {**by_count, "learned_weights": dict(zip(fitted.terms, weights))}
 
 
 def _fit_label_model(texts: DataFrame, voters: Voters) -> LabelModel:
     vote = batch_function(lambda batch: {"votes": voters.votes(batch)}, "votes bigint", BATCH_BYTES)
-    by_votes = texts.select(vote(F.col("text"))["votes"].alias("votes"), "label")
-    table = by_votes.groupBy("votes", "label").count().toArrow()
+    table = with_fields(texts, vote("text")).groupBy("votes", "label").count().toArrow()
     table = table.sort_by([("votes", "ascending"), ("label", "ascending")])
     return LabelModel.fit(*(table[name].to_numpy() for name in ("votes", "count", "label")), len(voters.names))
-
-
-def _regression(
-    texts: DataFrame, believe: Callable[[pa.Array], np.ndarray], terms: list[str], prior: float
-) -> tuple[np.ndarray, float]:
-    """Fit to soft labels: documents with the same terms become one toxic and one harmless row, both weighted."""
-    if not terms:
-        return np.empty(0), math.log(prior / (1 - prior))
-    vocabulary = pa.array(terms, pa.string())
-
-    def example(batch: pa.Array) -> Columns:
-        found = Terms.of(batch, vocabulary)
-        return {"terms": lists(vocabulary.take(found.ids), found.texts, len(batch)), "belief": believe(batch)}
-
-    groups = written(
-        with_fields(texts, batch_function(example, "terms array<string>, belief double", BATCH_BYTES)("text"))
-        .groupBy("terms")
-        .agg(F.count("*").alias("docs"), F.sum("belief").alias("toxic"))
-    )
-    masses = F.posexplode(F.array(F.greatest(F.col("docs") - F.col("toxic"), F.lit(0.0)), "toxic"))
-    examples = CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(groups)
-    regression = LogisticRegression(
-        weightCol="mass",
-        regParam=_PENALTY / groups.agg(F.sum("docs")).first()[0],
-        elasticNetParam=0.5,
-        standardization=False,
-        maxIter=40,
-    ).fit(examples.select("features", masses.alias("label", "mass")))
-    return regression.coefficients.toArray(), regression.intercept

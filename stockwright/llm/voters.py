@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 
 from stockwright.llm.terms import Terms
 
-# The driver holds a count for each combination of votes, which this bounds.
-MAX_VOTERS = 22
+# The label model is fitted in memory, to a count for each combination of votes. This bounds their number.
+MAX_VOTERS = 20
 
 # Common English terms by theme. The last theme is a sign against toxicity.
 LEXICONS = {
@@ -35,9 +35,12 @@ PATTERNS = {
 
 @dataclass(frozen=True)
 class Voters:
-    """A lexicon fires if a text has one of its terms, and a pattern if it matches anywhere in the text."""
+    """A pattern fires if it matches anywhere in a text, and a lexicon if the text has one of its terms.
 
-    lexicons: Mapping[str, Sequence[str]]
+    A lexicon may also map its terms to weights. It then fires if those of the text's terms add up to 1.
+    """
+
+    lexicons: Mapping[str, Sequence[str] | Mapping[str, float]]
     patterns: Mapping[str, str]
 
     def __post_init__(self):
@@ -48,14 +51,19 @@ class Voters:
     def names(self) -> list[str]:
         return [*self.lexicons, *self.patterns]
 
-    def votes(self, texts: pa.Array) -> np.ndarray:
-        """Return for each text a number whose n-th bit tells whether the n-th voter fires."""
-        bits: dict[str, int] = {}
-        for place, lexicon in enumerate(self.lexicons.values()):
-            bits |= {term: bits.get(term, 0) | 1 << place for term in lexicon}
-        terms = Terms.of(texts, pa.array(bits.keys(), pa.string()))
+    def votes(self, texts: pa.Array, all_terms: Terms | None = None) -> np.ndarray:
+        """Return for each text a number whose n-th bit tells whether the n-th voter fires.
+
+        ``all_terms`` saves finding the terms of the texts again.
+        """
+        listed = sorted({term for lexicon in self.lexicons.values() for term in lexicon})
+        vocabulary = pa.array(listed, pa.string())
+        terms = all_terms.among(vocabulary) if all_terms else Terms.of(texts, vocabulary)
         votes = np.zeros(len(texts), np.int64)
-        np.bitwise_or.at(votes, terms.texts, np.array(list(bits.values()), np.int64)[terms.ids])
+        for place, lexicon in enumerate(self.lexicons.values()):
+            weighted = lexicon if isinstance(lexicon, Mapping) else dict.fromkeys(lexicon, 1.0)
+            weights = np.array([weighted.get(term, 0.0) for term in listed])
+            votes[np.bincount(terms.texts, weights[terms.ids], len(texts)) >= 1] |= 1 << place
         for place, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
             votes[pc.match_substring_regex(texts, pattern).to_numpy(False)] |= 1 << place
         return votes

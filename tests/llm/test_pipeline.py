@@ -63,7 +63,7 @@ def test_stages_keep_the_columns_of_an_empty_table(spark, folder, name, stage):
     assert result.collect() == [] and result.drop("n_tokens", "token_ids").dtypes == docs.dtypes
 
 
-@pytest.mark.parametrize("position, kept", enumerate([0, 1, 2, 2, 2]))
+@pytest.mark.parametrize("position, kept", list(enumerate([0, 1, 2, 2, 2])))
 def test_stages_take_rows_of_nulls(spark, folder, position, kept):
     _, stage = corpus_pipeline.STAGES[position]
     rows = stage(spark, spark.createDataFrame([(None,) * 5] * 2, SCHEMA), folder).collect()

@@ -48,12 +48,23 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     insults = ["idiot", "loser", "scum", "bullshit", "despise", "blorf"]
     texts = [f"{prose(rng, 30)} {' '.join(rng.sample(insults, 4)) if n % 5 == 0 else ''}" for n in range(600)]
     model = ToxicityModel.fit(documents(spark, texts + ODD_TEXTS))
-    assert "blorf" in model.terms
+    assert "blorf" in model.classifier.terms
     probes = ["Blorf, idiot, SCUM!", f"{prose(rng, 300_000)} blorf idiot scum", prose(rng, 40), None, ""]
     rows = by_id(score_toxicity(documents(spark, probes), model))
     assert [row.predicted for row in rows] == [1, 1, 0, 0, 0] and rows[3].score == rows[4].score > 0
 
 
+def test_many_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    rng = random.Random(3)
+    harmless = [f"w{n}" for n in range(40)]
+    texts = [f"{prose(rng, 30)} {'blorf' if n % 5 == 0 else ''}" for n in range(800)]
+    texts += [" ".join([*harmless, "blorf"])] * 100
+    labels = spark.createDataFrame(enumerate(int("blorf" in text) for text in texts), "doc_id bigint, toxic int")
+    model = ToxicityModel.fit(documents(spark, texts), labels, max_cells=3000)
+    probes = documents(spark, [" ".join([prose(rng, 30), *harmless[::3]]), "blorf"])
+    assert [row.predicted for row in by_id(score_toxicity(probes, model))] == [0, 1]
+
+
 def test_null_conflicting_and_orphaned_labels(spark):
     labels = spark.createDataFrame([(0, 1), (0, 0), (1, None), (None, 1), (99, 1)], "doc_id bigint, toxic int")
     docs = documents(spark, ODD_TEXTS)
