@@ -18,6 +18,9 @@ from stockwright.llm.pretokenizer import BYTE_OF_CHARACTER, Pretokenizer, phrase
 # Equal words are encoded once per batch, so larger batches save work.
 _BATCH_BYTES = 4 << 20
 
+_ENCODED = "n_tokens bigint, token_ids array<int>"
+_DECODED = "decoded string"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -79,8 +82,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A special token that is written out in a text becomes its id. None is added, and nothing is cut or padded.
     """
-    encoder = batch_function(vocabulary.encode, "n_tokens bigint, token_ids array<int>", _BATCH_BYTES)
-    return with_fields(docs, encoder(whole_text()))
+    return with_fields(docs, batch_function(vocabulary.encode, _ENCODED, _BATCH_BYTES)(whole_text()))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -89,4 +91,14 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     With a byte-level decoder this is the text that was encoded, and ids that split a character give U+FFFD.
     A vocabulary without a decoder gives the spellings of its tokens, joined by spaces.
     """
-    return with_fields(docs, batch_function(vocabulary.decode, "decoded string")(F.col("token_ids")))
+    return with_fields(docs, batch_function(vocabulary.decode, _DECODED)(F.col("token_ids")))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Do what ``encode`` and then ``decode`` do, with one Python worker per task instead of two."""
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        encoded = vocabulary.encode(texts)
+        return {**encoded, **vocabulary.decode(encoded["token_ids"])}
+
+    return with_fields(docs, batch_function(there_and_back, f"{_ENCODED}, {_DECODED}", _BATCH_BYTES)(whole_text()))

@@ -73,8 +73,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str, *, window: int
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None) -> DataFrame:
     """Encode every document, decode its tokens again, and report both."""
-    vocabulary = load_vocabulary(tokenizer)
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), load_vocabulary(tokenizer)).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
