@@ -1,14 +1,15 @@
 """DuckDB SQL that restates what SQL can express of the corpus jobs."""
 
-PAGE_SITE_RULES = """
+from string import ascii_lowercase, ascii_uppercase
+
+PAGE_SITE_RULES = f"""
     WITH rules(site, prefix) AS (
         VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')
     ),
     parts AS (
-        SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS found,
-               translate(found.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
-               found.path AS path
-        FROM pages
+        SELECT page_id, regexp_extract(url, '://[^/?#]*([^?#]*)', 1) AS path,
+               translate(regexp_extract(url, '://([^/?#]*)', 1), '{ascii_uppercase}', '{ascii_lowercase}') AS host
+        FROM (SELECT page_id, coalesce(url, '') AS url FROM pages)
     )
     SELECT page_id, host, path, arg_max(site || prefix, length(site || prefix)) AS rule
     FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
