@@ -1,10 +1,14 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). Before each
+shuffle, every task unites the edges that it holds, a block at a time. Graphs of all sizes take the same steps.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,66 +16,85 @@ from pyspark.sql import functions as F
 from stockwright.operators.groups import attach
 from stockwright.staging import staged
 
-# A contracted graph with at most this many edges is finished in one task.
-FINISH_EDGES = 200_000
+# A task unites about this many edges at a time, which bounds its memory.
+BLOCK_EDGES = 200_000
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Label both ends of ``(a, b)`` edges: return ``(id, component)``, where the label is a member's id.
 
-    In each pass every node merges into the neighbour, or itself, with the lowest hash. That shrinks
-    the graph by a constant factor whatever its shape, long chains included.
+    In each pass every node merges into the one with the lowest hash that any block connects it to, which may be
+    itself. That shrinks the graph by a constant factor whatever its shape, long chains included.
     """
-    edges = staged(edges.toDF("a", "b"))
     merges = []
-    while not merges or edges.count() > finish_edges:
-        salt = F.lit(len(merges))
-        leader = F.when(F.xxhash64("a", salt) < F.xxhash64("b", salt), F.col("a")).otherwise(F.col("b"))
+    for salt in map(F.lit, count()):
+        hashed = edges.toDF("a", "b").withColumns({f"{end}_hash": F.xxhash64(end, salt) for end in "ab"})
+        stars = staged(hashed.mapInArrow(partial(_stars, block_edges), "id bigint, hub bigint"))
         leaders = staged(
-            edges.select(F.explode(F.array("a", "b")).alias("id"), leader.alias("leader"))
-            .groupBy("id")
-            .agg(F.min_by("leader", F.xxhash64("leader", salt)).alias("leader"))
+            stars.groupBy("id").agg(
+                F.min_by("hub", F.xxhash64("hub", salt)).alias("leader"),
+                (F.min("hub") != F.max("hub")).alias("contested"),
+            )
         )
-        merges.append(leaders)
-        edges = staged(
-            edges.join(leaders.toDF("a", "new_a"), "a")
-            .join(leaders.toDF("b", "new_b"), "b")
-            .where("new_a <> new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            .distinct()
-        )
-    labels = staged(edges.coalesce(1).mapInArrow(_union_find, "id bigint, component bigint"))
+        merges.append(leaders.select("id", "leader"))
+        if leaders.where("contested").isEmpty():
+            break
+        edges = _contracted(stars, merges[-1])
+    labels = merges.pop().toDF("id", "component")
     for leaders in reversed(merges):
         labelled = leaders.join(labels.toDF("leader", "component"), "leader", "left")
         labels = staged(labelled.select("id", F.coalesce("component", "leader").alias("component")))
     return labels
 
 
-def linked_groups(ids: DataFrame, links: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def linked_groups(ids: DataFrame, links: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Group ``ids`` that are connected through shared keys in ``(id, key)`` rows.
 
     Returns ``(id, group_id, group_size)``, where the group's id is its smallest. The holders of a
     key are each tied to the smallest of them, so a key held by n ids gives n edges, not n squared.
     """
     hubs = links.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("holders")).where("holders > 1")
-    labels = connected_components(attach(links, hubs, ["key"]).where("id <> hub").select("id", "hub"), finish_edges)
+    labels = connected_components(attach(links, hubs, ["key"]).where("id <> hub").select("id", "hub"), block_edges)
     groups = labels.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
     return ids.join(attach(labels, groups, ["component"]), "id", "left").select(
         "id", F.coalesce("group_id", "id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
+def united(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the sets of each pair. Every member points straight to the smallest of its set, before and after."""
+    while (apart := leaders[left] != leaders[right]).any():
+        left, right = leaders[left[apart]], leaders[right[apart]]
+        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
+        while (leaders[leaders] != leaders).any():
+            leaders = leaders[leaders]
+    return leaders
+
+
+def _contracted(stars: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Return the edges between leaders. A large star shrinks to its distinct leaders before it is joined by hub."""
+    spokes = stars.join(leaders.toDF("id", "a"), "id").select("a", "hub").distinct()
+    between = spokes.join(leaders.toDF("hub", "b"), "hub").where("a <> b")
+    return between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _stars(block_edges: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie every node of a block to the one with the lowest hash that the block's edges lead to."""
+    for block in _blocks(batches, block_edges):
+        ids, firsts, ends = np.unique(np.append(block["a"], block["b"]), return_index=True, return_inverse=True)
+        by_hash = np.argsort(np.append(block["a_hash"], block["b_hash"])[firsts], kind="stable")
+        hubs = united(np.arange(len(ids)), *np.argsort(by_hash)[ends].reshape(2, -1))
+        ids = ids[by_hash].astype(np.int64)
+        yield pa.record_batch({"id": ids, "hub": ids[hubs]})
 
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
 
+def _blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
-    nodes = list(parent)
-    yield pa.record_batch({"id": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())})
+        for start in range(0, len(batch), rows):
+            held.append(batch.slice(start, rows))
+            if sum(map(len, held)) >= rows:
+                yield pa.Table.from_batches(held)
+                held = []
+    if held:
+        yield pa.Table.from_batches(held)

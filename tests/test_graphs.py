@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from stockwright.operators import hierarchy
-from stockwright.operators.components import linked_groups
+from stockwright.operators.components import connected_components, linked_groups
 from stockwright.operators.uniqueness import first_accepted
 from tests.support import rows_of
 
@@ -49,17 +49,32 @@ def test_every_member_of_a_team_counts_once(spark, parents):
     assert rows_of(hierarchy.roll_up(nodes, ["value"])) == sorted(totals.items())
 
 
-@pytest.mark.parametrize("finish_edges", [0, 1000])
-def test_groups_span_long_chains_and_hot_keys(spark, finish_edges):
+@pytest.mark.parametrize("block_edges", [1, 1000])
+def test_groups_span_long_chains_and_hot_keys(spark, block_edges):
     ids = random.Random(4).sample(range(-200, 200), 400)
     chain, crowd, loners = ids[:150], ids[150:390], ids[390:]
     links = [(node, f"link {index + step}") for index, node in enumerate(chain) for step in (0, 1)]
     links += [(node, "shared") for node in crowd] + [(loners[0], "unshared")]
-    found = linked_groups(spark.range(-200, 200), spark.createDataFrame(links, "id bigint, key string"), finish_edges)
+    found = linked_groups(spark.range(-200, 200), spark.createDataFrame(links, "id bigint, key string"), block_edges)
     groups = [chain, crowd, *([node] for node in loners)]
     assert rows_of(found) == sorted((node, min(group), len(group)) for group in groups for node in group)
 
 
+def test_loops_and_repeated_edges_are_harmless(spark):
+    edges = spark.createDataFrame([(1, 1), (2, 3), (3, 2), (2, 3), (-(2**63), 2**63 - 1)], "a bigint, b bigint")
+    labels = dict(connected_components(edges, block_edges=2).collect())
+    for members in ({1}, {2, 3}, {-(2**63), 2**63 - 1}):
+        (label,) = {labels.pop(node) for node in members}
+        assert label in members
+    assert not labels and connected_components(edges.limit(0)).collect() == []
+
+
+def test_a_long_chain_scattered_over_all_tasks_is_one_component(spark):
+    edges = spark.range(30_000).selectExpr("id", "id + 1").repartition(7, "id")
+    labels = connected_components(edges, block_edges=2_000)
+    assert [size for _, size in labels.groupBy("component").count().collect()] == [30_001]
+
+
 @pytest.mark.parametrize("walk_rows", [60, 10_000])
 def test_rejected_rows_block_nothing(spark, walk_rows):
     rng = random.Random(5)
