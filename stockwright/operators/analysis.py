@@ -16,6 +16,9 @@ from stockwright.staging import staged
 
 IN_TIME = ["order_date", "product_name", "category_name"]
 
+# How far the spans of a running total reach back before its first day.
+LEAD_IN = timedelta(days=365)
+
 
 def sales_by_instant(dated: DataFrame, names: DataFrame) -> DataFrame:
     """Add up the lines that have a category, per order time, product name and category name."""
@@ -149,7 +152,7 @@ def running_revenue(dated: DataFrame, names: DataFrame, categories: DataFrame, s
 
     The windows run over one row per day, so their length is bounded by the calendar.
     """
-    lead_in = as_date(start) - timedelta(days=365)
+    lead_in = as_date(start) - LEAD_IN
     sold = (
         product_sales(dated.where(within("order_date", lead_in, as_date(end) + timedelta(days=1))))
         .join(names, "product_id")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.money import line_amount
 from stockwright.functions.periods import DAILY, MONTHLY, period_start
 
+LINE_COLUMNS = ("order_id", "product_id", "quantity", "unit_price")
 SUMS = ("line_count", "quantity", "revenue")
 
 
@@ -27,7 +28,7 @@ def categorised(names: DataFrame) -> DataFrame:
 def dated_lines(orders: DataFrame, lines: DataFrame, *order_columns: str) -> DataFrame:
     """Return the lines whose order exists and has a date, with that date and their amount."""
     dated = orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date", *order_columns)
-    amounts = lines.select("order_id", "product_id", "quantity", "unit_price", line_amount().alias("amount"))
+    amounts = lines.select(*LINE_COLUMNS, line_amount().alias("amount"))
     return amounts.join(dated, "order_id")
 
 

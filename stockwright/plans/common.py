@@ -1,8 +1,9 @@
 """Inputs and side outputs that several jobs share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions.periods import EARLIEST, LATEST, Moment, as_date, moment
 from stockwright.functions.planning import row_in_partition
 from stockwright.operators import sales
 from stockwright.operators.constraints import quarantine_rows
@@ -15,6 +16,7 @@ from stockwright.schema import (
     PRODUCT_CATEGORIES,
     PRODUCTS,
     REJECTED_ROWS,
+    SALES_FACTS,
     Table,
 )
 from stockwright.sources.store import Store
@@ -23,15 +25,38 @@ from stockwright.staging import parallelism
 # What every summary and sales report is computed from.
 SALES_TABLES = (ORDER_HEADERS, ORDER_DETAILS, PRODUCTS, PRODUCT_CATEGORIES)
 
+_FACTS_BUILT_FROM = "sales_facts/built_from"
 _IDS_PER_WRITE = 10**12
 
 
-def read_dated_lines(store: Store, *order_columns: str, where: Column | None = None) -> DataFrame:
-    """Return the dated lines, of all orders or of those that match ``where``."""
-    orders = store.read(ORDER_HEADERS)
-    if where is not None:
-        orders = orders.where(where)
-    return sales.dated_lines(orders, store.read(ORDER_DETAILS), *order_columns)
+def read_dated_lines(
+    store: Store,
+    *order_columns: str,
+    start: Moment | None = None,
+    end: Moment | None = None,
+    end_included: bool = False,
+) -> DataFrame:
+    """Return the dated lines from ``start`` up to ``end``. A bound that is left out is open.
+
+    They come from the months of the fact table while that is current, and otherwise from orders and lines.
+    """
+    ordered = F.col("order_date")
+    wanted = ordered.isNotNull()
+    if start is not None:
+        wanted &= ordered >= moment(start)
+    if end is not None:
+        wanted &= ordered <= moment(end) if end_included else ordered < moment(end)
+    facts_current = store.mark(_FACTS_BUILT_FROM) == store.state_of(ORDER_HEADERS, ORDER_DETAILS)
+    if not facts_current or not set(order_columns) <= set(SALES_FACTS.columns):
+        return sales.dated_lines(store.read(ORDER_HEADERS).where(wanted), store.read(ORDER_DETAILS), *order_columns)
+    first, last = str(as_date(start or EARLIEST).replace(day=1)), str(as_date(end or LATEST))
+    facts = store.read(SALES_FACTS, [month for month in store.partitions(SALES_FACTS) if first <= month <= last])
+    return facts.where(wanted).select(*sales.LINE_COLUMNS, "amount", "order_date", *order_columns)
+
+
+def mark_facts_current(store: Store) -> None:
+    """Note that the fact table holds every line. That is so until orders or lines are written again."""
+    store.set_mark(_FACTS_BUILT_FROM, store.state_of(ORDER_HEADERS, ORDER_DETAILS))
 
 
 def read_product_names(store: Store) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.money import or_zero
-from stockwright.functions.periods import Moment, within
+from stockwright.functions.periods import Moment
 from stockwright.operators import audit, stock, stock_reports
 from stockwright.operators.changes import LINE
 from stockwright.operators.groups import stacked
@@ -128,7 +128,7 @@ def reorder_suggestions(
 def stock_valuation(spark: SparkSession, data_dir: str, store_dir: str | None = None, *, year: int) -> DataFrame:
     """Value the stock of each warehouse and category, and show how much of it did not sell in ``year``."""
     store = Store(spark, data_dir, store_dir)
-    recent = read_dated_lines(store, where=within("order_date", f"{year}-01-01", f"{year + 1}-01-01"))
+    recent = read_dated_lines(store, start=f"{year}-01-01", end=f"{year + 1}-01-01")
     return stock_reports.valuation(store.read(INVENTORY), store.read(PRODUCTS), recent)
 
 

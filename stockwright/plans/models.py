@@ -63,7 +63,7 @@ def product_recommendations(
     """Learn from the purchases before ``cutoff`` which products to offer each customer that they lack."""
     store = Store(spark, data_dir, store_dir)
     purchases = (
-        read_dated_lines(store, "customer_id", where=F.col("order_date") < moment(cutoff))
+        read_dated_lines(store, "customer_id", end=cutoff)
         .select("customer_id", "product_id")
         .distinct()
         .join(store.read(CUSTOMERS), "customer_id", "left_semi")

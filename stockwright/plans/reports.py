@@ -1,51 +1,24 @@
 """Sales reports. Apart from the fact table, they only read."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stockwright.functions.periods import EARLIEST, LATEST, MONTHLY, Moment, as_date, moment, next_period, within
+from stockwright.functions.periods import EARLIEST, LATEST, MONTHLY, Moment, as_date, next_period, within
 from stockwright.operators import analysis, sales, sketches, stock_reports
-from stockwright.plans.common import read_dated_lines, read_product_names, read_valued_orders
+from stockwright.plans.common import mark_facts_current, read_dated_lines, read_product_names, read_valued_orders
 from stockwright.schema import (
-    AMOUNT,
-    DAY,
-    ID,
     INVENTORY,
-    MOMENT,
-    MONEY,
     ORDER_DETAILS,
     ORDER_HEADERS,
     PRODUCT_CATEGORIES,
     PRODUCTS,
-    QUANTITY,
+    SALES_FACTS,
     SUPPLIERS,
-    TEXT,
-    Table,
-    plain_fields,
 )
 from stockwright.sources.store import Store
 
-SALES_FACTS = Table(
-    "sales_facts",
-    plain_fields(
-        order_id=ID,
-        product_id=ID,
-        order_date=MOMENT,
-        order_month=DAY,
-        customer_id=ID,
-        product_name=TEXT,
-        category_name=TEXT,
-        quantity=QUANTITY,
-        unit_price=MONEY,
-        amount=AMOUNT,
-    ),
-    key=("order_id", "product_id"),
-    partition="order_month",
-)
-
 
 def sales_analysis(
     spark: SparkSession,
@@ -79,11 +52,17 @@ def product_sales(
 def sales_fact_build(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, month: Moment | None = None
 ) -> DataFrame:
-    """Write the wide table of order lines, partitioned by month: all of it, or the month of one date."""
+    """Write the wide table of order lines, partitioned by month: all of it, or the month of one date.
+
+    After a whole build, and until orders or lines are written again, jobs that need dated lines read them from
+    this table. They then skip the join with the orders, and open only the months that they ask for.
+    """
     store = Store(spark, data_dir, store_dir)
     facts = sales.sales_facts(store.read(ORDER_HEADERS), store.read(ORDER_DETAILS), read_product_names(store))
     if month is None:
-        store.replace(SALES_FACTS, facts)
+        with store.step():
+            store.replace(SALES_FACTS, facts)
+            mark_facts_current(store)
     else:
         first_day = as_date(month).replace(day=1)
         in_month = within("order_date", first_day, next_period(MONTHLY, first_day))
@@ -129,8 +108,8 @@ def revenue_running_totals(
 ) -> DataFrame:
     """Give each category a gap-free daily series with trailing, year-to-date and year-earlier revenue."""
     store = Store(spark, data_dir, store_dir)
-    categories = store.read(PRODUCT_CATEGORIES)
-    return analysis.running_revenue(read_dated_lines(store), read_product_names(store), categories, start, end)
+    dated = read_dated_lines(store, start=as_date(start) - analysis.LEAD_IN, end=as_date(end) + timedelta(days=1))
+    return analysis.running_revenue(dated, read_product_names(store), store.read(PRODUCT_CATEGORIES), start, end)
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -165,4 +144,4 @@ def approx_frequent_products(
 
 
 def _lines_between(store: Store, start: Moment, end: Moment) -> DataFrame:
-    return read_dated_lines(store, where=F.col("order_date").between(moment(start), moment(end)))
+    return read_dated_lines(store, start=start, end=end, end_included=True)

@@ -20,7 +20,6 @@ from stockwright.functions.periods import (
     as_datetime,
     day_of,
     next_period,
-    within,
 )
 from stockwright.operators import summaries
 from stockwright.operators.groups import stacked
@@ -98,8 +97,8 @@ def backfill_summaries(
     store = Store(spark, data_dir, store_dir)
     first_day = as_date(start)
     last_day = first_day + timedelta(days=(as_datetime(end) - as_datetime(start)).days)
-    whole_years = within("order_date", date(first_day.year, 1, 1), date(last_day.year + 1, 1, 1))
-    sales = product_sales(read_dated_lines(store, where=whole_years))
+    whole_years = read_dated_lines(store, start=date(first_day.year, 1, 1), end=date(last_day.year + 1, 1, 1))
+    sales = product_sales(whole_years)
     candidates = checkpointed(summarise(sales, read_product_names(store)))
 
     is_daily = F.col("period_type") == DAILY
@@ -120,8 +119,7 @@ def current_period_summaries(
     store = Store(spark, data_dir, store_dir, now or datetime.now())
     today = store.run_time.date()
     periods = summaries.periods_of(spark.range(1, numPartitions=1).select(F.lit(today).alias("sales_day")))
-    this_year = within("order_date", date(today.year, 1, 1), date(today.year + 1, 1, 1))
-    sales = product_sales(read_dated_lines(store, where=this_year))
+    sales = product_sales(read_dated_lines(store, start=date(today.year, 1, 1), end=date(today.year + 1, 1, 1)))
     store_summaries(store, all_summaries(store, sales, periods=periods), F.col("listed"), periods)
     stored = store.read(SALES_SUMMARIES).where(is_overall())
     return stored.select(*PERIOD, "summary_id", *SUMMARY_COLUMNS[len(PERIOD) :], "created_at")
@@ -148,7 +146,7 @@ def active_periods(
 ) -> DataFrame:
     """List the months, quarters and years that a backfill of the range would rebuild, writing nothing."""
     store = Store(spark, data_dir, store_dir)
-    sold = read_dated_lines(store, where=within("order_date", start, end))
+    sold = read_dated_lines(store, start=start, end=end)
     days = sold.join(categorised(read_product_names(store)), "product_id", "left_semi")
     return summaries.active_periods(days.select(day_of("order_date").alias("sales_day")).distinct(), start, end)
 
@@ -237,11 +235,11 @@ def store_summaries(store: Store, fresh: DataFrame, replaced: Column, periods: D
 
 
 def _summarise_grain(store: Store, grain: str, start: date | None) -> DataFrame:
-    asked, in_period = F.col("period_type") == grain, None
+    asked, end = F.col("period_type") == grain, None
     if start:
         asked &= F.col("period_start") == start
-        in_period = within("order_date", start, next_period(grain, start))
-    sales = product_sales(read_dated_lines(store, where=in_period), grain)
+        end = next_period(grain, start)
+    sales = product_sales(read_dated_lines(store, start=start, end=end), grain)
     store_summaries(store, summarise(sales, read_product_names(store), [grain]), is_overall() & asked)
     return read_summaries(store).where(asked)
 

@@ -318,6 +318,24 @@ DELETED_RECORDS_ARCHIVE = Table(
     key=("archive_id",),
 )
 
+SALES_FACTS = Table(
+    "sales_facts",
+    plain_fields(
+        order_id=ID,
+        product_id=ID,
+        order_date=MOMENT,
+        order_month=DAY,
+        customer_id=ID,
+        product_name=TEXT,
+        category_name=TEXT,
+        quantity=QUANTITY,
+        unit_price=MONEY,
+        amount=AMOUNT,
+    ),
+    key=("order_id", "product_id"),
+    partition="order_month",
+)
+
 # A row with neither a category nor a product summarises all sales of its period.
 SALES_SUMMARIES = Table(
     "sales_summaries",

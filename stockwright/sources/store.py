@@ -66,6 +66,10 @@ class Store:
         """Return the table as it was exported, before any job changed it."""
         return self._scan(table, [_EXPORT])
 
+    def partitions(self, table: Table) -> list[str]:
+        """Return, as text, the partitions that the table has folders for."""
+        return sorted({_partition_name(folder) for folder in self._folders(table)} - {""})
+
     def partitions_of(self, table: Table, rows: DataFrame) -> list:
         """Return the partitions of ``table`` that rows belong in. The calendar or a setting bounds their number."""
         return [value for (value,) in rows.select(self._partition(table)).distinct().collect()]
@@ -191,4 +195,8 @@ class Store:
 def _holding(folders: _Folders, partitions: Iterable[object]) -> _Folders:
     """Return the folders that may hold rows of ``partitions``."""
     wanted = {"", *map(str, partitions)}
-    return [folder for folder in folders if folder.partition(f"/{_PARTITION}=")[2] in wanted]
+    return [folder for folder in folders if _partition_name(folder) in wanted]
+
+
+def _partition_name(folder: str) -> str:
+    return folder.partition(f"/{_PARTITION}=")[2]
