@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from stockwright.llm.arrays import ranges
+from stockwright.operators.components import united
 
 _NO_PARENT = -1
 _DISTANCES = 65
@@ -64,7 +65,7 @@ class Forest:
         values, members = np.unique(np.concatenate([probes, self.fingerprints]), return_inverse=True)
         leaders = np.arange(len(values))
         for asking, nodes in self.search(probes, buckets, radius):
-            leaders = _united(leaders, members[asking], members[len(probes) + nodes])
+            leaders = united(leaders, members[asking], members[len(probes) + nodes])
         followers = np.flatnonzero(leaders != np.arange(len(values)))
         return values[followers], values[leaders[followers]]
 
@@ -75,13 +76,3 @@ def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _edges(fingerprints: np.ndarray, parents: np.ndarray, nodes: np.ndarray | slice) -> np.ndarray:
     return parents[nodes].astype(np.int64) * _DISTANCES + hamming(fingerprints[nodes], fingerprints[parents[nodes]])
-
-
-def _united(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Join the sets of each pair. Every member points straight to the smallest of its set, before and after."""
-    while (apart := leaders[left] != leaders[right]).any():
-        left, right = leaders[left[apart]], leaders[right[apart]]
-        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
-        while (leaders[leaders] != leaders).any():
-            leaders = leaders[leaders]
-    return leaders

@@ -97,7 +97,8 @@ def smallest_labels(
         raise ValueError("radius must be between 0 and 63.")
     labelled = written(labelled)
     forests = _forests(labelled.select("fingerprint"), radius, tree_nodes)
-    components = connected_components(_links(forests, radius, broadcast_nodes)).toDF("fingerprint", "component")
+    links = written(_links(forests, radius, broadcast_nodes))
+    components = connected_components(links).toDF("fingerprint", "component")
     smallest = labelled.join(components, "fingerprint").groupBy("component").agg(F.min("label").alias("smallest"))
     return labelled.join(attach(components, smallest, ["component"]), "fingerprint", "left").select(
         "fingerprint", F.coalesce("smallest", "label").alias("label")
