@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.arrays import covered, flat_bytes, lists, runs, structs
+from stockwright.llm.arrays import bounds_of, covered, flat_bytes, lists, owners, ranges, runs, structs
 from stockwright.llm.automaton import SCHEMA, Automaton
 from stockwright.llm.frames import Columns, batch_function, private_name, whole_text, with_fields, written
 from stockwright.llm.spans import replace_spans
@@ -24,12 +24,19 @@ _RESULT = f"n_words bigint, n_hit bigint, longest_match bigint, item_ids array<s
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, *, shard_bytes: int = 2 << 20, shards_per_pass: int = 8
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    *,
+    item_coverage: float = 1.0,
+    shard_bytes: int = 2 << 20,
+    shards_per_pass: int = 8,
 ) -> DataFrame:
     """Mark the words of ``docs`` that lie in a window of the ``(item_id, text)`` rows of ``benchmark``.
 
-    A window is ``window`` consecutive words of an item, or all the words of a shorter one. Words are runs of
-    digits, letters and characters beyond ASCII, and A to Z match in either case. Adds ``n_words``, ``n_hit``,
+    A window is ``window`` consecutive words of an item, or fewer if they make up the share ``item_coverage`` of
+    it. By default a shorter item must therefore occur whole. Words are runs of digits, letters and characters
+    beyond ASCII, and A to Z match in either case. Repeated rows are judged alike. Adds ``n_words``, ``n_hit``,
     ``longest_match`` (in words, window or not), ``item_ids`` (distinct, sorted as strings) and ``hit_spans``
     (maximal runs of hit words). A null text has no words. An item without an id marks words but is not listed.
 
@@ -38,12 +45,15 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("window must be at least 1.")
+    if not 0 < item_coverage <= 1:
+        raise ValueError("item_coverage must be above 0 and at most 1.")
     items = benchmark.select(whole_text(), F.col("item_id").cast("string")).distinct()
     shards = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
 
     def build(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        texts, item_ids = shard["text"].combine_chunks(), shard["item_id"].combine_chunks()
-        return Automaton.of_items(_words(texts), item_ids, window).to_row().append_column("shard", pa.array(key))
+        words, rows = _with_excerpts(_words(shard["text"].combine_chunks()), window, item_coverage)
+        item_ids = shard["item_id"].combine_chunks().take(rows)
+        return Automaton.of_items(words, item_ids, window).to_row().append_column("shard", pa.array(key))
 
     dealt = items.withColumn("shard", F.pmod(F.xxhash64("text", "item_id"), F.lit(shards)))
     automata = written(dealt.groupBy("shard").applyInArrow(build, f"{SCHEMA}, shard bigint"))
@@ -61,13 +71,18 @@ def find_contamination(
     return docs.drop(earlier)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_coverage: float = 0.5) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_coverage: float = 0.5, *, item_coverage: float = 1.0
+) -> DataFrame:
     """Cut the spans that ``find_contamination`` marks out of ``text``, leaving a line break for each.
 
-    A document is dropped if more than ``max_coverage`` of its words are hit. A text without hits, null or not,
-    stays as it is. The columns of ``find_contamination`` are added, and describe the text before the cut.
+    A span goes once it has ``window`` words or covers the share ``item_coverage`` of an item, and the whole
+    document goes if more than ``max_coverage`` of its words are hit. Spans are judged on the input, not on what
+    is left. A text without hits, null or not, stays as it is. The columns of ``find_contamination`` are added,
+    and describe the text before the cut.
     """
-    found = find_contamination(docs, benchmark, window).where(F.col("n_hit") <= max_coverage * F.col("n_words"))
+    found = find_contamination(docs, benchmark, window, item_coverage=item_coverage)
+    found = found.where(F.col("n_hit") <= max_coverage * F.col("n_words"))
     cleaned = replace_spans(whole_text(), F.col("hit_spans"), "\n")
     return found.withColumn("text", F.when(F.col("n_hit") > 0, cleaned).otherwise(F.col("text")))
 
@@ -76,6 +91,21 @@ def _words(texts: pa.Array) -> Words:
     return Words.of_texts(pc.ascii_lower(texts), ALPHANUMERIC)
 
 
+def _with_excerpts(items: Words, window: int, item_coverage: float) -> tuple[Words, np.ndarray]:
+    """Add, as items of their own, the runs below ``window`` words that cover enough of an item without being all of it.
+
+    Also returns the item that each one stands for.
+    """
+    sizes = np.diff(items.bounds)
+    enough = np.maximum(np.ceil(np.round(sizes * item_coverage, 9)), 1).astype(np.int64)
+    counts = np.where(enough < np.minimum(sizes, window), sizes - enough + 1, 0)
+    sources = owners(bounds_of(counts))
+    lengths = np.append(sizes, enough[sources])
+    taken = ranges(np.append(items.bounds[:-1], ranges(items.bounds[:-1], counts)), lengths)
+    extended = Words(items.starts[taken], items.ends[taken], bounds_of(lengths), items.ids[taken], items.vocabulary)
+    return extended, np.append(np.arange(len(sizes)), sources)
+
+
 def _match(automata: Sequence[Automaton], window: int, texts: pa.Array, longest: pa.Array, spans: pa.Array) -> Columns:
     """Stream texts through automata, adding to the ``longest`` matches and the ``spans`` of earlier passes."""
     words = _words(texts)

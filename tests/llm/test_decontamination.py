@@ -1,7 +1,9 @@
 import hashlib
+import math
 import random
 import re
 from collections import defaultdict
+from fractions import Fraction
 
 import pytest
 
@@ -14,12 +16,13 @@ def words_of(text):
     return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode()))
 
 
-def brute_force(texts, items, window):
+def brute_force(texts, items, window, item_coverage=1):
     holders = defaultdict(set)
     for item_id, item in items:
         words = words_of(item)
-        for start in range(max(len(words) - window + 1, bool(words))):
-            holders[words[start : start + window]].add(item_id)
+        size = min(window, math.ceil(item_coverage * len(words)))
+        for start in range(len(words) - size + 1 if words else 0):
+            holders[words[start : start + size]].add(item_id)
     results = []
     for words in map(words_of, texts):
         hit, ids = set(), set()
@@ -58,6 +61,24 @@ def test_overlapping_items_over_few_words(spark, window, options):
     assert [row.longest_match for row in rows] == [longest_match(text, items) for text in texts]
 
 
+@pytest.mark.parametrize("share", [Fraction(7, 10), Fraction(1, 3)])
+def test_runs_that_cover_enough_of_a_short_item_are_hit(spark, share):
+    rng = random.Random(2)
+    items = [(size, " ".join(rng.choices("abcdefgh", k=size))) for size in (0, *range(5, 35))] + [(None, None)]
+    excerpts = [item.split()[rng.randrange(3) :][: rng.randint(1, 12)] for _, item in items[:-1] * 2]
+    texts = [f"new {' '.join(excerpt)} new" for excerpt in excerpts] + ODD_TEXTS
+    found = find_contamination(documents(spark, texts), benchmark(spark, items), item_coverage=float(share))
+    expected = brute_force(texts, items, 10, share)
+    assert expected != brute_force(texts, items, 10)
+    assert [(row.n_words, row.n_hit, row.item_ids) for row in by_id(found)] == expected
+
+
+def test_most_of_a_short_item_is_cut_on_request(spark):
+    docs, items = documents(spark, ["a b c d one two three e"]), benchmark(spark, [(1, "one two three four")])
+    assert decontaminate(docs, items).first().text == "a b c d one two three e"
+    assert decontaminate(docs, items, item_coverage=0.75).first().text == "a b c d \n e"
+
+
 def test_a_long_item_at_the_end_of_a_long_text(spark):
     rng = random.Random(1)
     item = prose(rng, 700)
