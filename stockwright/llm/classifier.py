@@ -1,10 +1,12 @@
 """A sparse logistic regression on the terms of texts, fitted to labels between 0 and 1.
 
 Counts over all texts choose the candidate terms. That alone would take every rare word of a positive text with
-many copies. The regression's weights are penalised and never negative, so it keeps only terms that explain labels.
+many near copies. The regression's weights are penalised and never negative, so it keeps only terms that explain
+labels. It weighs every candidate against every text.
 """
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -31,6 +33,10 @@ _CHANCE_EXPONENT = 0.25
 _LASSO, _RIDGE = 0.1, 0.1
 _SWEEPS = 60
 
+# The fit in Spark ends when no single weight could lower the loss by about this much.
+_TOLERANCE = 1e-6
+_REMEMBERED_STEPS, _SHORTENINGS = 20, 15
+
 # Positive texts are rare, and missing one counts as much as this many false alarms.
 _MISS_COST = 3
 
@@ -44,12 +50,20 @@ class TermClassifier:
     bias: float
 
     @classmethod
-    def fit(cls, texts: DataFrame, label: Label, base_rate: float, max_terms: int, max_cells: int) -> "TermClassifier":
-        """Fit to at most ``max_terms`` terms, on a sample of texts that holds about ``max_cells`` of them at most."""
-        terms = _telling_terms(texts, label, base_rate, max_terms)
+    def fit(cls, texts: DataFrame, label: Label, base_rate: float, max_cells: int) -> "TermClassifier":
+        """Fit to all telling terms and all texts.
+
+        If the terms occur more than ``max_cells`` times, a sample of that size gives the weights to start from,
+        and passes over all texts in Spark finish the fit.
+        """
+        terms = _telling_terms(texts, label, base_rate)
         if not terms:
             return cls([], np.empty(0), math.log(base_rate / (1 - base_rate)))
-        weights, bias = _regress(_examples(texts, label, terms, max_cells), len(terms))
+        groups = _examples(texts, label, terms)
+        share = max_cells / groups.agg(F.sum(F.size("ids") * F.col("texts"))).first()[0]
+        weights, bias = _regress(_sample(groups, share), len(terms))
+        if share < 1:
+            weights, bias = _regress_in_spark(groups, weights, bias)
         return cls([term for term, weight in zip(terms, weights) if weight], weights[weights > 0], bias)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -57,7 +71,7 @@ class TermClassifier:
         return sigmoid(self.bias + np.bincount(found.texts, self.weights[found.ids], len(texts)))
 
 
-def _telling_terms(texts: DataFrame, label: Label, base_rate: float, limit: int) -> list[str]:
+def _telling_terms(texts: DataFrame, label: Label, base_rate: float) -> list[str]:
     """Return, best first, the terms whose texts are mostly positive, and too many for that to be chance."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -75,11 +89,12 @@ def _telling_terms(texts: DataFrame, label: Label, base_rate: float, limit: int)
     surprise = likelihood_gain(positive, base_rate) + likelihood_gain(negative, 1 - base_rate)
     chance = (1 - _CHANCE_EXPONENT) * math.log(counts.count() + 1)
     telling = counts.where((positive >= max(base_rate, 0.5) * F.col("texts")) & (surprise > chance))
-    return [row.term for row in telling.orderBy(surprise.desc(), "term").take(limit)]
+    ranked = telling.select("term", surprise.alias("surprise")).toArrow()
+    return ranked.sort_by([("surprise", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
-def _examples(texts: DataFrame, label: Label, terms: list[str], max_cells: int) -> pa.Table:
-    """Merge the texts that have the same terms, and sample these groups by their size, weighting up the survivors."""
+def _examples(texts: DataFrame, label: Label, terms: list[str]) -> DataFrame:
+    """Merge the texts that have the same terms."""
     vocabulary = pa.array(terms, pa.string())
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -90,9 +105,12 @@ def _examples(texts: DataFrame, label: Label, terms: list[str], max_cells: int)
             yield {"ids": ids, "texts": np.ones(len(batch), np.int64), "positive": label(batch, found)}
 
     described = map_batches(texts, describe, "ids array<int>, texts bigint, positive double", BATCH_BYTES)
-    groups = written(_totals(described, "ids"))
-    cells = groups.agg(F.sum(F.size("ids") * F.col("texts"))).first()[0]
-    chance = F.least(F.col("texts") * (max_cells / cells), F.lit(1.0))
+    return written(_totals(described, "ids"))
+
+
+def _sample(groups: DataFrame, share: float) -> pa.Table:
+    """Sample groups by their size, weighting up the survivors. A ``share`` of 1 or more takes all as they are."""
+    chance = F.least(F.col("texts") * share, F.lit(1.0))
     draw = (F.xxhash64("ids") / 2.0**64 + 0.5).alias("draw")
     sample = groups.where(draw <= chance).withColumns({name: F.col(name) / chance for name in ("texts", "positive")})
     return sample.select("*", draw).toArrow().sort_by("draw")
@@ -103,14 +121,19 @@ def _totals(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.sum("texts").alias("texts"), F.round(F.sum("positive"), 4).alias("positive"))
 
 
-def _regress(examples: pa.Table, size: int) -> tuple[np.ndarray, float]:
-    """Coordinate descent with Newton steps of at most 1. A sweep skips the weights that would stay at 0."""
+def _unpacked(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Return the row and term of each occurrence, and each row's whole and positive mass, given the cost of a miss."""
     ids = examples["ids"].combine_chunks()
     texts, positive = examples["texts"].to_numpy(), examples["positive"].to_numpy()
-    texts, positive = texts + (_MISS_COST - 1) * positive, _MISS_COST * positive
     rows, terms = pc.list_parent_indices(ids).to_numpy(), ids.flatten().to_numpy()
+    return rows, terms, texts + (_MISS_COST - 1) * positive, _MISS_COST * positive
+
+
+def _regress(examples: pa.Table, size: int) -> tuple[np.ndarray, float]:
+    """Coordinate descent with Newton steps of at most 1. A sweep skips the weights that would stay at 0."""
+    rows, terms, texts, positive = _unpacked(examples)
     rows_of = np.split(rows[np.argsort(terms, kind="stable")], np.cumsum(np.bincount(terms, minlength=size)))
-    weights, bias, log_odds = np.zeros(size), 0.0, np.zeros(len(ids))
+    weights, bias, log_odds = np.zeros(size), 0.0, np.zeros(len(texts))
 
     def step(where: np.ndarray | slice, penalty_slope: float, lowest: float) -> float:
         chances = sigmoid(log_odds[where])
@@ -125,3 +148,77 @@ def _regress(examples: pa.Table, size: int) -> tuple[np.ndarray, float]:
         for term in np.flatnonzero((weights > 0) | (slopes < -_LASSO)):
             weights[term] += step(rows_of[term], _LASSO + _RIDGE * weights[term], -weights[term])
     return weights, float(bias)
+
+
+def _regress_in_spark(groups: DataFrame, weights: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
+    """Minimise the loss of ``_regress`` over all groups by projected L-BFGS, with one pass for each point tried."""
+    point = np.append(weights, bias)
+    is_term = np.arange(len(point)) < len(weights)
+    lowest = np.where(is_term, 0, -np.inf)
+
+    def penalised(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        loss, slopes, curvatures = _loss(groups, at)
+        penalty = _LASSO * at[:-1].sum() + _RIDGE * (at @ at) / 2
+        return loss + penalty, slopes + _LASSO * is_term + _RIDGE * at, curvatures + _RIDGE
+
+    history = deque(maxlen=_REMEMBERED_STEPS)
+    loss, slopes, curvatures = penalised(point)
+    while True:
+        free = (point > lowest) | (slopes < 0)
+        if (slopes**2 / curvatures)[free].max() < _TOLERANCE:
+            break
+        direction = _direction(slopes * free, curvatures, [(move * free, turn * free) for move, turn in history])
+        for length in 0.25 ** np.arange(_SHORTENINGS):
+            trial = np.maximum(point + length * direction, lowest)
+            found = penalised(trial)
+            if found[0] < loss:
+                history.append((trial - point, found[1] - slopes))
+                point, (loss, slopes, curvatures) = trial, found
+                break
+        else:
+            # If not even a plain step downhill helps, only rounding is left.
+            if not history:
+                break
+            history.clear()
+    return point[:-1], float(point[-1])
+
+
+def _direction(slopes: np.ndarray, curvatures: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Estimate the Newton step from earlier moves and the turns of the slopes that they caused."""
+    history = [(move, turn) for move, turn in history if move @ turn > 0]
+    direction, shares = -slopes, []
+    for move, turn in reversed(history):
+        shares.append(move @ direction / (move @ turn))
+        direction -= shares[-1] * turn
+    direction /= curvatures
+    for move, turn in history[-1:]:
+        direction *= move @ turn / (turn @ (turn / curvatures))
+    for move, turn in history:
+        direction += (shares.pop() - turn @ direction / (move @ turn)) * move
+    return direction
+
+
+def _loss(groups: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Return the loss over all groups, with its slope and curvature for each weight in ``point``, the bias last."""
+    size = len(point)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums = np.zeros((3, size))
+        for batch in batches:
+            rows, terms, texts, positive = _unpacked(pa.Table.from_batches([batch]))
+            log_odds = point[-1] + np.bincount(rows, point[terms], len(batch))
+            chances = sigmoid(log_odds)
+            sums[0, -1] += texts @ np.logaddexp(0, log_odds) - positive @ log_odds
+            for total, by_row in zip(sums[1:], (texts * chances - positive, texts * chances * (1 - chances))):
+                total += np.append(np.bincount(terms, by_row[rows], size - 1), by_row.sum())
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield {"id": seen, "loss": sums[0, seen], "slope": sums[1, seen], "curvature": sums[2, seen]}
+
+    parts = map_batches(groups, measure, "id bigint, loss double, slope double, curvature double", BATCH_BYTES)
+    names = parts.columns[1:]
+    # Decimals add up to the same in any order.
+    exact = (F.sum(F.col(name).cast("decimal(28, 12)")).cast("double").alias(name) for name in names)
+    table = parts.groupBy("id").agg(*exact).toArrow()
+    totals = np.zeros((3, size))
+    totals[:, table["id"].to_numpy()] = [table[name].to_numpy() for name in names]
+    return totals[0, -1], totals[1], totals[2]

@@ -3,7 +3,7 @@
 Lexicons and patterns vote on every document. A label model weighs their votes into a probability, and a logistic
 regression learns from these probabilities which terms mark toxic text, including terms that no voter knows.
 Hand labels are optional. They give further lexicons, in any language, and tie the label model to their meaning.
-Texts are never shuffled.
+Copies of a text are no further evidence, so each distinct text counts once.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.classifier import BATCH_BYTES, Label, TermClassifier
-from stockwright.llm.frames import Columns, batch_function, whole_text, with_fields, written
+from stockwright.llm.frames import Columns, batch_function, one_row_per, whole_text, with_fields, written
 from stockwright.llm.label_model import LabelModel
 from stockwright.llm.terms import Terms
 from stockwright.llm.voters import LEXICONS, PATTERNS, Voters
@@ -41,19 +41,18 @@ class ToxicityModel:
         voters: Voters | None = None,
         *,
         max_labels: int = 200_000,
-        max_terms: int = 10_000,
         max_cells: int = 2_000_000,
     ) -> "ToxicityModel":
         """Train on ``docs``, helped by the ``(doc_id, toxic)`` rows of ``labels`` if there are any.
 
         Labels with a null are ignored, and so are those of an id that disagree. At most ``max_labels`` are used,
-        chosen by a hash of the id, so that they can be broadcast. Votes and terms are counted over all documents.
-        The classifier weighs at most ``max_terms`` terms. It is fitted on a sample of the documents if these
-        terms occur in them more than ``max_cells`` times.
+        chosen by a hash of the id, so that they can be broadcast. Votes and terms are counted over all distinct
+        texts, and the classifier weighs every telling term. It is fitted in memory if these terms occur at most
+        ``max_cells`` times, and in Spark otherwise.
         """
         voters = voters or Voters(LEXICONS, PATTERNS)
-        fit_classifier = partial(TermClassifier.fit, max_terms=max_terms, max_cells=max_cells)
-        texts = _with_labels(docs.select("doc_id", whole_text()), labels, max_labels).select("text", "label")
+        fit_classifier = partial(TermClassifier.fit, max_cells=max_cells)
+        texts = _distinct_texts(_with_labels(docs.select("doc_id", whole_text()), labels, max_labels))
         if labels is not None:
             learned = _learned_lexicons(texts.where("label IS NOT NULL"), fit_classifier)
             voters = Voters({**voters.lexicons, **learned}, voters.patterns)
@@ -62,7 +61,7 @@ class ToxicityModel:
         def posterior(batch: pa.RecordBatch, terms: Terms) -> np.ndarray:
             return label_model.posterior(voters.votes(batch["text"], terms))
 
-        return cls(fit_classifier(docs.select(whole_text()), posterior, label_model.prior), voters, label_model)
+        return cls(fit_classifier(texts.select("text"), posterior, label_model.prior), voters, label_model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -86,6 +85,18 @@ def _with_labels(texts: DataFrame, labels: DataFrame | None, max_labels: int) ->
     return texts.join(F.broadcast(written(agreed.orderBy(F.xxhash64("doc_id")).limit(max_labels))), "doc_id", "left")
 
 
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Give each ``text`` once, with the mean ``label`` of its labelled copies.
+
+    Texts without a copy are not shuffled, as long as Spark can broadcast the digests of the others.
+    """
+    keyed = texts.select("text", "label", F.unhex(F.left(F.sha2("text", 256), F.lit(32))).alias("digest"))
+    counted = keyed.groupBy("digest").agg(F.count("*").alias("copies"), F.avg("label").alias("label"))
+    repeated = written(counted.where("copies > 1").drop("copies"))
+    merged = written(one_row_per(keyed.drop("label").join(repeated, "digest"), "digest"))
+    return keyed.join(repeated, "digest", "left_anti").unionByName(merged).select("text", "label")
+
+
 def _learned_lexicons(
     labelled: DataFrame, fit_classifier: Callable[[DataFrame, Label, float], TermClassifier]
 ) -> dict[str, dict[str, float]]:

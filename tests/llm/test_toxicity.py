@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from stockwright.llm import queries
+from stockwright.llm.classifier import TermClassifier
 from stockwright.llm.label_model import LabelModel
 from stockwright.llm.terms import Terms
 from stockwright.llm.toxicity import ToxicityModel, score_toxicity
@@ -65,6 +66,38 @@ def test_many_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     assert [row.predicted for row in by_id(score_toxicity(probes, model))] == [0, 1]
 
 
+@pytest.mark.parametrize("ending", ["", " copy {}"], ids=["exact", "near"])
+def test_copied_long_toxic_texts_do_not_push_out_a_rarer_toxic_word(spark, ending):
+    rng = random.Random(4)
+    harmless = [[f"{letter}{n}" for n in range(3000)] for letter in "abcd"]
+    clean = [f"{prose(rng, 30)} copy {n % 30}" for n in range(1500)]
+    toxic = [f"{prose(rng, 30)} {word}" for word in ["blorf"] * 100 + ["zarg"] * 20]
+    toxic += [" ".join([*words, "blorf"]) + ending.format(n) for words in harmless for n in range(30)]
+    labels = spark.createDataFrame(enumerate([0] * len(clean) + [1] * len(toxic)), "doc_id bigint, toxic int")
+    model = ToxicityModel.fit(documents(spark, clean + toxic), labels)
+    probes = documents(spark, ["zarg", "blorf", " ".join(harmless[0])])
+    assert [row.predicted for row in by_id(score_toxicity(probes, model))] == [1, 1, 0]
+
+
+def test_exact_copies_leave_the_model_as_it_is(spark):
+    rng = random.Random(5)
+    texts = [f"{prose(rng, 30)} {'idiot scum' if n % 5 == 0 else ''}" for n in range(200)]
+    once, copied = (ToxicityModel.fit(documents(spark, each)).classifier for each in (texts, texts + texts[:1] * 500))
+    assert copied.terms == once.terms and "scum" in once.terms
+    assert [*copied.weights, copied.bias] == pytest.approx([*once.weights, once.bias])
+
+
+def test_the_fit_in_spark_weighs_terms_that_its_first_sample_lacks(spark):
+    rows = [(f"t{n % 40} u{n}", 1.0) for n in range(400)] + [(f"u{n}", 0.0) for n in range(2000)]
+    texts = spark.createDataFrame(rows, "text string, label double")
+    in_memory, in_spark = (
+        TermClassifier.fit(texts, lambda batch, _: batch["label"].to_numpy(), 1 / 6, max_cells)
+        for max_cells in (400, 10)
+    )
+    assert in_spark.terms == in_memory.terms and len(in_spark.terms) == 40
+    assert [*in_spark.weights, in_spark.bias] == pytest.approx([*in_memory.weights, in_memory.bias], abs=0.01)
+
+
 def test_null_conflicting_and_orphaned_labels(spark):
     labels = spark.createDataFrame([(0, 1), (0, 0), (1, None), (None, 1), (99, 1)], "doc_id bigint, toxic int")
     docs = documents(spark, ODD_TEXTS)
