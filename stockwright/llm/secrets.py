@@ -23,10 +23,33 @@ PATTERNS = {
 }
 _SHORTEST_ASSIGNED = 8
 
+# A word has a vowel and no five consonant sounds in a row. Of those with two letters, only common ones count.
+_CLUSTER = "(?>sch|[cgpst]h|ng|ck|[b-df-hj-np-tv-xz]){5}"
+_WORD = (
+    rf"(?=[A-Z]?[a-z]*[aeiouy]|[AEIOUY])(?![A-Z]?[a-z]*{_CLUSTER})[A-Za-z][a-z]{{2,}}+"
+    rf"|(?=[A-Z]*[AEIOUY](?![a-z]))(?![A-Z]*{_CLUSTER.upper()})[A-Z]{{3,}}(?![a-z])"
+    r"|(?:[Aa][nst]|[Bb]y|[Ii][dfnst]|[Oo][fnr]|[DNTdnt]o|[Uu]p)(?![a-z])"
+)
+_ACRONYM = r"[A-Z]{3,}(?=[A-Z][a-z]{3})"
+_ABBREVIATION = r"(?:[A-Z]{1,5}|[A-Za-z][a-z]{0,4})(?![a-z])"
+
+# Fewer than 24 letters of one case that stand alone may be a word of some language, whatever their consonants.
+_LONE_WORD = r"(?<![A-Za-z0-9])(?:[A-Za-z][a-z]{1,22}+|[A-Z]{1,23}+)(?![A-Za-z0-9])"
+
+# Words, numbers and separators. Abbreviations may stand among them, but not one directly after another.
+# The id of a temporary cloud key only begins like a word.
+_WORD_LIKE = (
+    r"(?!.*ASIA[A-Z0-9]{16})"
+    rf"(?:[^A-Za-z]|{_LONE_WORD}|{_WORD}|{_ACRONYM}|{_ABBREVIATION}(?:{_WORD}|(?![A-Za-z])))*+"
+)
+
+# A name with one number inside, such as decodeBase64String.
+_NUMBERED_NAME = rf"\A(?!(?:.*?[0-9][A-Za-z]){{2}}){_WORD_LIKE}\z"
+
 # Strings that look random but are no secrets.
 ALLOWED = (
-    # Words, numbers, paths and names with a number at the end: no letter follows a digit.
-    r"\A(?!.*[0-9][A-Za-z])",
+    # Words, numbers, paths and names with a number at the end: word-like, and no letter follows a digit.
+    rf"\A(?!.*[0-9][A-Za-z]){_WORD_LIKE}\z",
     # UUIDs.
     r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z",
     # Integrity hashes of web resources and packages.
@@ -38,12 +61,17 @@ ALLOWED = (
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` is suspect if any ``window`` of it has ``threshold`` bits of entropy per character."""
+    """A run of ``alphabet`` is suspect if any ``window`` of it has ``threshold`` bits of entropy per character.
+
+    A ``fallback`` class is for thresholds so low that names reach them too. It passes over word-like strings,
+    and over runs that an earlier kind has already found from the same start.
+    """
 
     kind: str
     alphabet: str
     window: int
     threshold: float
+    fallback: bool = False
 
     def __post_init__(self):
         if not (self.alphabet.isascii() and self.alphabet.isprintable() and 1 < self.window < 128):
@@ -54,6 +82,10 @@ CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 24, 3.7),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.05),
+    # About 99% of all windows over each of these alphabets reach its threshold.
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 16, 3.1, fallback=True),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 16, 3.1, fallback=True),
+    CharacterClass("entropy_mixed", string.ascii_letters + string.digits + "+/_-", 16, 3.3, fallback=True),
 )
 
 
@@ -68,6 +100,7 @@ def find_secrets(
     by start, and then by kind in the order given. A null or empty text has none.
     """
     kinds = [*PATTERNS, *(character_class.kind for character_class in classes)]
+    is_fallback = F.lit([False] * len(PATTERNS) + [character_class.fallback for character_class in classes])
 
     def ranked(kind: str, spans: Column) -> Column:
         rank = F.lit(kinds.index(kind)).alias("rank")
@@ -80,7 +113,17 @@ def find_secrets(
         found = {kind: matches(text, pattern) for kind, pattern in PATTERNS.items()}
         found["assign"] = F.filter(found["assign"], _assigns_enough)
         further = [let(_candidates(text, classes, allowed), by_entropy)] if classes else []
-        return F.sort_array(F.concat(*(ranked(kind, spans) for kind, spans in found.items()), *further))
+        ordered = F.sort_array(F.concat(*(ranked(kind, spans) for kind, spans in found.items()), *further))
+        return let(ordered, without_repeats)
+
+    def without_repeats(spans: Column) -> Column:
+        def is_new(span: Column, place: Column) -> Column:
+            # At most one span of each kind starts at the same place.
+            earlier = F.slice(spans, F.greatest(place - len(kinds), F.lit(0)) + 1, F.least(place, F.lit(len(kinds))))
+            known = F.exists(earlier, lambda other: (other["start"] == span["start"]) & (other["end"] >= span["end"]))
+            return ~(is_fallback[span["rank"]] & known)
+
+        return F.filter(spans, is_new)
 
     def named(span: Column) -> Column:
         kind = F.lit(kinds)[span["rank"]]
@@ -155,6 +198,8 @@ def _suspect_runs(candidates: Column, character_class: CharacterClass) -> Column
             lambda run: F.struct(*((candidate["start"] + run[edge]).alias(edge) for edge in ("start", "end"))),
         )
 
+    if character_class.fallback:
+        candidates = F.filter(candidates, lambda candidate: ~candidate["value"].rlike(_NUMBERED_NAME))
     return F.flatten(F.transform(candidates, within))
 
 

@@ -83,6 +83,29 @@ def test_entropy_adds_random_strings_and_the_allow_list_suppresses_only_those(sp
     } == cases
 
 
+def test_random_keys_of_many_shapes_are_redacted_whole(spark):
+    rng = random.Random(3)
+    lower, base64 = string.ascii_lowercase + string.digits, string.ascii_letters + string.digits + "+/"
+    shapes = [("", lower, length) for length in (16, 24, 32, 40)]
+    shapes += [("", base64, 22), ("", base64, 24), ("ASIA", string.ascii_uppercase + "234567", 16)]
+    shapes += [("", string.ascii_letters, 32), ("", string.ascii_lowercase, 40)]
+    keys = [prefix + "".join(rng.choices(alphabet, k=size)) for prefix, alphabet, size in shapes for _ in range(300)]
+    rows = redact_secrets(documents(spark, [f"use {key}." for key in keys])).collect()
+    missed = Counter(shapes[row.doc_id // 300] for row in rows if row.text != "use [REDACTED].")
+    assert {shape: count for shape, count in missed.items() if count > 0.05 * 300} == {}
+
+
+def test_long_words_names_and_paths_are_no_secrets(spark):
+    texts = [
+        "Geschwindigkeitsbegrenzung Herbstzeitlosenblatt uncopyrightables anticonstitutionnellement",
+        "getElementsByTagName XMLHttpRequestUpload decodeBase64String HTTPSConnectionPool",
+        "DEFAULT_MAX_RETRY_COUNT /usr/lib/x86_64-linux-gnu how-to-read-a-csv-file-2024",
+        "2024-12-31T23:59:58 4929173650284719",
+        "getValue" * 20_000,
+    ]
+    assert [row.secrets for row in by_id(find_secrets(documents(spark, texts)))] == [[]] * len(texts)
+
+
 def test_redaction_merges_overlaps_and_keeps_everything_else(spark):
     cases = {
         f"\ufeff😀 token = '{'c0ffee12' * 4}'\ufeff and AKIA{'Q7' * 8}": "\ufeff😀 [REDACTED]'\ufeff and [REDACTED]",
