@@ -17,7 +17,7 @@ from stockwright.llm import bpe
 from stockwright.llm.decontamination import decontaminate
 from stockwright.llm.frames import written
 from stockwright.llm.language import LanguageModel, identify_languages
-from stockwright.llm.queries import held_out, load_vocabulary, read_documents, read_table
+from stockwright.llm.queries import load_vocabulary, read_documents, read_table
 from stockwright.llm.secrets import redact_secrets
 from stockwright.llm.simhash import drop_near_duplicates
 from stockwright.session import build_session
@@ -31,7 +31,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null texts, texts without letters, unknown scripts and even mixtures go. If there is no label to learn from,
     no language can be told from another, and all texts with letters stay.
     """
-    model = LanguageModel.fit(docs.where(~held_out()))
+    model = LanguageModel.fit(docs)
     accepted = F.col("score") >= MIN_LANGUAGE_SCORE if model.languages else F.col("text").rlike(r"\p{L}")
     return _on_texts(docs, lambda texts: identify_languages(texts, model).where(accepted))
 

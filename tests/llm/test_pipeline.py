@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from stockwright.llm.queries import held_out
 from tests.llm.support import prose
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -70,6 +71,13 @@ def test_stages_take_rows_of_nulls(spark, folder, position, kept):
     assert [tuple(row)[:5] for row in rows] == [(None,) * 5] * kept
 
 
+def test_a_language_whose_only_document_is_in_the_held_out_fold_is_kept(spark, folder, texts):
+    rare = spark.range(1, 20).toDF("doc_id").where(held_out()).first().doc_id
+    rows = [(0, texts["clean"], "aa", None, None), (rare, "καλημέρα σε όλο τον κόσμο", "el", None, None)]
+    kept = corpus_pipeline.filter_languages(spark, spark.createDataFrame(rows, SCHEMA), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, rare]
+
+
 def test_without_language_labels_texts_with_letters_stay(spark, folder):
     docs = spark.createDataFrame([(1, "some words", None, None, 10), (2, "12", None, None, 2)], SCHEMA)
     assert [row.doc_id for row in corpus_pipeline.filter_languages(spark, docs, folder).collect()] == [1]
