@@ -9,7 +9,7 @@ import pytest
 
 from stockwright.llm import bwt, queries
 from stockwright.llm.arrays import bounds_of
-from stockwright.llm.repeats import remove_repeats
+from stockwright.llm.repeats import _Search, remove_repeats
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 
@@ -68,6 +68,16 @@ def test_crowded_anchors_are_split_without_loss(spark):
     assert outcome(remove_repeats(documents(spark, texts), 100, crowd=3)) == brute_force(texts, 100)
 
 
+def test_near_copies_do_not_get_a_stretch_per_window(spark, tmp_path):
+    rng = random.Random(4)
+    common = prose(rng, 200, "abcdefg")[:300]
+    texts = [common[:place] + letter + common[place + 1 :] for place in range(0, 300, 5) for letter in "XY"]
+    rows = [(text.encode(), str(number).encode(), 1) for number, text in enumerate(texts)]
+    copies = spark.createDataFrame(rows, "data binary, key binary, copies bigint")
+    search = _Search(100, 2, 1 << 20, tmp_path.as_uri())
+    assert search.stretches(copies, [33, 94, 100]).count() <= 2 * search._places(copies, 33).count()
+
+
 def test_rows_with_null_or_equal_ids_are_documents_of_their_own(spark):
     rng = random.Random(3)
     copied, first, second = (prose(rng, 100) for _ in range(3))
