@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.money import cents, line_amount, mean_in_cents, or_zero
 from stockwright.functions.periods import MONTHLY, Moment, as_date, day_of, each_day, period_start, within
 from stockwright.functions.text import is_cancelled
+from stockwright.operators.groups import dealt, for_lookup
 from stockwright.operators.ordering import Slices, following, previous, rank, running_count, running_sum, scan
 from stockwright.operators.sales import categorised, product_sales
 from stockwright.schema import EXACT_TOTAL, QUANTITY_TOTAL
@@ -22,7 +23,8 @@ LEAD_IN = timedelta(days=365)
 
 def sales_by_instant(dated: DataFrame, names: DataFrame) -> DataFrame:
     """Add up the lines that have a category, per order time, product name and category name."""
-    return dated.join(categorised(names), "product_id").groupBy(*IN_TIME).agg(*_sales_figures())
+    named = dated.join(for_lookup(categorised(names)), "product_id")
+    return dealt(named, IN_TIME).groupBy(*IN_TIME).agg(*_sales_figures())
 
 
 def ranked_sales(dated: DataFrame, names: DataFrame) -> DataFrame:

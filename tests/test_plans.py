@@ -3,20 +3,25 @@
 import contextlib
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from stockwright import staging
 from stockwright.jobs import JOBS
 from stockwright.plans import loader
 from stockwright.plans.reports import product_sales
 from stockwright.sources import landing
 from stockwright.sources.store import Store
+from tests.shop import SHOP
 from tests.support import dated
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 # These two report a line per table, even for an empty one.
 TABLE_COUNTS = {"store_initial_load": 9, "loader_entry_run": 5}
+# The test session's shuffle partitions.
+SESSION_TASKS = 3
 
 
 def physical_plan(frame):
@@ -60,3 +65,28 @@ def test_a_date_range_and_the_needed_columns_reach_the_scan(spark, sample_dir):
         product_sales(spark, sample_dir, start="2024-01-01", end="2024-02-01").explain("formatted")
     assert "GreaterThanOrEqual(order_date,2024-01-01T00:00)" in explained.getvalue()
     assert "ReadSchema: struct<order_id:bigint,order_date:timestamp_ntz>" in explained.getvalue()
+
+
+def most_tasks(plans, *keys):
+    by_keys = "".join(rf"{key}#\d+L?, " for key in keys)
+    return max(map(int, re.findall(rf"hashpartitioning\({by_keys}(\d+)\)", "".join(plans))), default=0)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(staging, "ROWS_PER_TASK", 40, raising=False)
+
+
+@pytest.fixture
+def tasks_by(spark, export, plans, small_tasks):
+    """Run a job on input that fills many tasks, and tell over how many it shuffles rows by the given keys."""
+
+    def run(name, *keys):
+        result = dated(JOBS[name])(spark, export(**SHOP))
+        return most_tasks([*plans, physical_plan(result)], *keys)
+
+    return run
+
+
+def test_sales_by_instant_take_more_tasks_as_they_grow(tasks_by):
+    assert tasks_by("product_sales", "order_date", "product_name", "category_name") > SESSION_TASKS
