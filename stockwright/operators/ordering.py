@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.planning import computed_once, row_in_partition
 from stockwright.operators.groups import attach
-from stockwright.staging import checkpointed, shuffle_partitions
+from stockwright.staging import checkpointed, shuffle_partitions, tasks_for
 
 MIN_SLICE_ROWS = 100_000
 SAMPLE_ROWS_PER_SLICE = 100
@@ -169,10 +169,11 @@ class Slices:
     def of(cls, stored: DataFrame, keys: Sequence[str], *orders: Sequence[Column | str]) -> list["Slices"]:
         """Slice the rows in each of several orders, from one count and one sample.
 
-        There is a slice per core and, as far as the rows fill them, per shuffle partition.
+        There is a slice per core and, as far as the rows fill them, per shuffle partition. Where those would
+        be too large for a task, there are more.
         """
         spark, size = stored.sparkSession, max(stored.count(), 1)
-        count = max(spark.sparkContext.defaultParallelism, min(shuffle_partitions(spark), size // MIN_SLICE_ROWS))
+        count = max(tasks_for(spark, size), min(shuffle_partitions(spark), size // MIN_SLICE_ROWS))
         sample = stored.sample(min(1.0, SAMPLE_ROWS_PER_SLICE * count / size), seed=0)
         group = F.struct(F.lit(0), *keys).alias("group")
         sort_keys = {f"keys_{n}": F.struct(group, F.struct(*order).alias("order")) for n, order in enumerate(orders)}

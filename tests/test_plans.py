@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from stockwright import staging
 from stockwright.jobs import JOBS
+from stockwright.operators.ordering import Slices
 from stockwright.plans import loader
 from stockwright.plans.reports import product_sales
 from stockwright.sources import landing
@@ -90,3 +91,7 @@ def tasks_by(spark, export, plans, small_tasks):
 
 def test_sales_by_instant_take_more_tasks_as_they_grow(tasks_by):
     assert tasks_by("product_sales", "order_date", "product_name", "category_name") > SESSION_TASKS
+
+
+def test_slices_of_an_order_are_not_limited_to_the_shuffle_partitions(spark, small_tasks):
+    assert Slices.of(spark.range(399), [], ["id"])[0].count == 10
