@@ -13,7 +13,7 @@ from stockwright.operators.groups import dealt, for_lookup
 from stockwright.operators.ordering import Slices, following, previous, rank, running_count, running_sum, scan
 from stockwright.operators.sales import categorised, product_sales
 from stockwright.schema import EXACT_TOTAL, QUANTITY_TOTAL
-from stockwright.staging import staged
+from stockwright.staging import estimated_rows, staged
 
 IN_TIME = ["order_date", "product_name", "category_name"]
 
@@ -83,14 +83,13 @@ def sales_cube(orders: DataFrame, lines: DataFrame, names: DataFrame) -> DataFra
     An order has one year and one country, so order counts add up over both. Only across categories
     can an order be counted twice; rolling those up per order first avoids a distinct count.
     """
+    # Unlike grouping sets, exploding keeps the partitioning, so one shuffle serves the sums and the join with orders.
     per_order = (
-        lines.join(names, "product_id", "left")
-        .groupingSets([["order_id", "category_name"], ["order_id"]], "order_id", "category_name")
-        .agg(
-            F.grouping("category_name").alias("all_categories"),
-            F.sum("quantity").alias("quantity"),
-            F.sum(line_amount()).alias("revenue"),
-        )
+        dealt(lines.join(for_lookup(names), "product_id", "left"), ["order_id"], 2 * estimated_rows(lines))
+        .withColumn("all_categories", F.explode(F.lit([0, 1])))
+        .withColumn("category_name", F.when(F.col("all_categories") == 0, F.col("category_name")))
+        .groupBy("order_id", "all_categories", "category_name")
+        .agg(F.sum("quantity").alias("quantity"), F.sum(line_amount()).alias("revenue"))
     )
     dated = orders.where(F.col("order_date").isNotNull()).select(
         "order_id", F.year("order_date").alias("sales_year"), "ship_country"

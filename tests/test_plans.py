@@ -95,3 +95,7 @@ def test_sales_by_instant_take_more_tasks_as_they_grow(tasks_by):
 
 def test_slices_of_an_order_are_not_limited_to_the_shuffle_partitions(spark, small_tasks):
     assert Slices.of(spark.range(399), [], ["id"])[0].count == 10
+
+
+def test_the_cube_takes_more_tasks_as_orders_grow(tasks_by):
+    assert tasks_by("sales_cube", "order_id") > SESSION_TASKS
