@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators.constraints import column_violations, listed
-from stockwright.operators.groups import latest
+from stockwright.operators.groups import divided, latest
 from stockwright.schema import ID, MOMENT, ORDER_CHANGES, ORDER_DETAILS, ORDER_HEADERS, Table, plain_fields
 
 VERSION = ["changed_at", "change_id"]
 
+# Runs of 64 order ids share one of about a million slots, so the slots of any batch can be broadcast.
+_SLOT = "pmod(order_id >> 6, 1 << 20)"
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -66,6 +69,15 @@ def deciding_changes(feed: DataFrame, entity: Entity, versions: DataFrame | None
     return deciding.join(applied, entity.key, "left").where(newer).drop("_applied")
 
 
+def near_and_far(stored: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide a table, without shuffling it, into the rows of the feed's orders with some others, and the rest."""
+    return divided(stored, feed, F.expr(_SLOT))
+
+
+def near(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    return near_and_far(stored, feed)[0]
+
+
 def written_rows(stored: DataFrame, deciding: DataFrame, entity: Entity) -> DataFrame:
     """Return the table rows that the deciding inserts and updates leave. A row keeps its creation time."""
     writes = deciding.where(F.col("op") != "DELETE")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.money import line_amount
 from stockwright.functions.periods import DAILY, MONTHLY, period_start
+from stockwright.staging import estimated_rows, tasks_for
 
 LINE_COLUMNS = ("order_id", "product_id", "quantity", "unit_price")
 SUMS = ("line_count", "quantity", "revenue")
@@ -28,8 +29,8 @@ def categorised(names: DataFrame) -> DataFrame:
 def dated_lines(orders: DataFrame, lines: DataFrame, *order_columns: str) -> DataFrame:
     """Return the lines whose order exists and has a date, with that date and their amount."""
     dated = orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date", *order_columns)
-    amounts = lines.select(*LINE_COLUMNS, line_amount().alias("amount"))
-    return amounts.join(dated, "order_id")
+    joined = lines.select(*LINE_COLUMNS).join(dated, "order_id")
+    return joined.select(*LINE_COLUMNS, line_amount().alias("amount"), "order_date", *order_columns)
 
 
 def order_values(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -37,15 +38,16 @@ def order_values(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(lines.groupBy("order_id").agg(F.sum(line_amount()).alias("order_value")), "order_id")
 
 
-def product_sales(dated: DataFrame, grain: str = DAILY) -> DataFrame:
+def product_sales(dated: DataFrame, grain: str = DAILY, in_order: bool = False) -> DataFrame:
     """Add up dated lines per product and period; ``sales_day`` is the period's first day.
 
     The sums are exact and additive, so longer periods can be built from them. A best-selling
-    product shrinks to one row per period here, before any join on its id.
+    product shrinks to one row per period here, before any join on its id. With ``in_order``, each
+    task gets one stretch of the calendar, so the sums can be stored by period without another shuffle.
     """
-    return dated.groupBy(period_start(grain, "order_date").alias("sales_day"), "product_id").agg(
-        F.count("*").alias("line_count"), F.sum("quantity").alias("quantity"), F.sum("amount").alias("revenue")
-    )
+    # Quarters and years are built from months, so that no task gets a best seller's lines of a whole year.
+    parts = _line_sums(dated) if grain in (DAILY, MONTHLY) else product_sales(dated, MONTHLY)
+    return _summed(parts, grain, in_order)
 
 
 def sales_difference(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -54,11 +56,9 @@ def sales_difference(before: DataFrame, after: DataFrame) -> DataFrame:
     return added_up(product_sales(after).unionByName(taken_back))
 
 
-def added_up(sales: DataFrame, grain: str = DAILY) -> DataFrame:
+def added_up(sales: DataFrame, grain: str = DAILY, in_order: bool = False) -> DataFrame:
     """Add up ``product_sales`` and differences by period. Rows that cancel out are dropped."""
-    by_period = sales.groupBy(period_start(grain, "sales_day").alias("sales_day"), "product_id")
-    totals = by_period.agg(*(F.sum(name).alias(name) for name in SUMS))
-    return totals.where(" OR ".join(f"{name} <> 0" for name in SUMS))
+    return _summed(sales, grain, in_order).where(" OR ".join(f"{name} <> 0" for name in SUMS))
 
 
 def sales_facts(orders: DataFrame, lines: DataFrame, names: DataFrame) -> DataFrame:
@@ -79,3 +79,15 @@ def sales_facts(orders: DataFrame, lines: DataFrame, names: DataFrame) -> DataFr
             line_amount().alias("amount"),
         )
     )
+
+
+def _line_sums(dated: DataFrame) -> DataFrame:
+    return dated.selectExpr("order_date AS sales_day", "product_id", "1 AS line_count", "quantity", "amount AS revenue")
+
+
+def _summed(sales: DataFrame, grain: str, in_order: bool) -> DataFrame:
+    key = ["sales_day", "product_id"]
+    rows = sales.withColumn("sales_day", period_start(grain, "sales_day"))
+    shuffle = rows.repartitionByRange if in_order else rows.repartition
+    tasks = tasks_for(rows.sparkSession, estimated_rows(rows))
+    return shuffle(tasks, *key).groupBy(*key).agg(*(F.sum(name).alias(name) for name in SUMS))

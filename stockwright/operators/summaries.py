@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from stockwright.functions.money import cents, mean_in_cents
 from stockwright.functions.periods import GRAINS, PERIOD, Moment, each_period, moment, period_end
 from stockwright.operators.constraints import listed
-from stockwright.operators.groups import best
+from stockwright.operators.groups import attach, best, dealt
 from stockwright.operators.sales import SUMS, categorised
 from stockwright.schema import QUANTITY_TOTAL
+from stockwright.staging import estimated_rows
 
 SUMMARY_COLUMNS = [
     *PERIOD,
@@ -37,8 +38,16 @@ def summarise(
     """
     named = F.col("seller_name").isNotNull()
     is_category = F.col("kind") == "category"
+    # Null names are kept, so the category rows also hold the period's lines and revenue.
+    sellers = """stack(
+        2, 'product', product_name, product_quantity, NULL, NULL,
+        'category', category_name, quantity, line_count, revenue
+    ) AS (kind, seller_name, quantity, line_count, revenue)"""
     return (
-        _seller_totals(sales, names, grains, periods)
+        _contenders(sales, names, grains, periods)
+        .selectExpr(*PERIOD, sellers)
+        .groupBy(*PERIOD, "kind", "seller_name")
+        .agg(*_sums())
         .groupBy("period_start", "period_type")
         .agg(
             F.sum("line_count").alias("line_count"),
@@ -181,6 +190,38 @@ def _seller_totals(
     return _in_periods(by_kind, grains, periods).groupBy(*PERIOD, "kind", "seller_name").agg(*_sums())
 
 
+def _product_totals(
+    sales: DataFrame, names: DataFrame, grains: Sequence[str], periods: DataFrame | None = None
+) -> DataFrame:
+    """Add up each product's periods and name them. A product is ``pooled`` unless it has a name to itself.
+
+    The sales are shuffled once, before they are repeated per grain and before they carry names.
+    """
+    by_product = dealt(sales, ["product_id"], estimated_rows(sales) * len(grains) + estimated_rows(names))
+    totals = _in_periods(by_product, grains, periods).groupBy("product_id", *PERIOD).agg(*_sums())
+    shared = names.groupBy("product_name").agg(F.count("*").alias("namesakes")).where("namesakes > 1")
+    named = totals.join(attach(names, shared, ["product_name"], "left").hint("shuffle_hash"), "product_id", "left")
+    return named.withColumn("pooled", F.col("namesakes").isNotNull() | F.col("product_name").isNull())
+
+
+def _contenders(sales: DataFrame, names: DataFrame, grains: Sequence[str], periods: DataFrame | None) -> DataFrame:
+    """Return the product names that can lead a category in a period, with their ``product_quantity`` there.
+
+    Of the products that have a name to themselves only the best can, so each task drops the others before
+    the shuffle. Their sums go to its row, so the rows' sums still cover all sales.
+    """
+    pooled = F.col("pooled")
+    pool = F.when(pooled, F.col("product_name")).alias("pool")
+    leader = F.min(F.struct((-F.col("quantity")).alias("score"), "product_name")).alias("leader")
+    product_quantity = F.when(pooled, F.col("quantity")).otherwise(-F.col("leader.score")).alias("product_quantity")
+    return (
+        _product_totals(sales, names, grains, periods)
+        .groupBy("period_start", "category_id", "period_type", "category_name", pooled, pool)
+        .agg(*_sums(), leader)
+        .select(*PERIOD, "category_id", "category_name", *SUMS, "leader.product_name", product_quantity)
+    )
+
+
 def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in SUMS]
 

@@ -42,13 +42,17 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. ``partition`` is the SQL expression that a store divides it by, to rewrite only what changes."""
+    """A table. ``partition`` is the SQL expression that a store divides it by, to rewrite only what changes.
+
+    If it ``arrives_in_order``, each task that writes it holds rows of few partitions, so they are not shuffled again.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partition: str | None = None
     exported: bool = False
+    arrives_in_order: bool = False
 
     @property
     def columns(self) -> list[str]:

@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from stockwright.functions.periods import Moment, as_datetime
 from stockwright.schema import Table
 from stockwright.sources.folders import Folder
-from stockwright.staging import in_background, new_folder, shuffle_partitions
+from stockwright.staging import ROWS_PER_TASK, estimated_rows, in_background, new_folder, shuffle_partitions
 
 # Stands among a table's folders for its data set in the export.
 _EXPORT = "<export>"
 _PARTITION = "partition"
+_COMPRESSION = "zstd"
+
+# Partitions that have come to hold more small files than this are gathered anew when they are rewritten.
+_SMALL_FILES_PER_PARTITION = 8
 
 _Folders = list[str]
 
@@ -126,13 +130,27 @@ class Store:
         """Make ``rows`` the whole table."""
         self._start(table, lambda old: self._write(table, rows, partitioned=bool(table.partition)))
 
-    def rewrite(self, table: Table, partitions: Sequence[object], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace what ``read`` gives for ``partitions`` by what ``change`` makes of it. Other folders stay."""
+    def rewrite(
+        self,
+        table: Table,
+        partitions: Sequence[object],
+        change: Callable[[DataFrame], DataFrame],
+        split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None,
+    ) -> None:
+        """Replace what ``read`` gives for ``partitions`` by what ``change`` makes of it. Other folders stay.
+
+        ``split`` may divide those rows into the ones that ``change`` needs, and others that are only copied.
+        """
 
         def write(old: _Folders) -> _Folders:
             touched = _holding(old, partitions)
             kept = sorted(set(old).difference(touched))
-            return [*kept, *self._write(table, change(self._scan(table, touched)), partitioned=True)]
+            stored = self._scan(table, touched)
+            if split is None:
+                return [*kept, *self._write(table, change(stored), partitioned=True)]
+            needed, others = split(stored)
+            copied = self._in_partitions(table, others, gather=_are_scattered(stored, touched))
+            return [*kept, *self._write(table, change(needed), partitioned=True, copied=copied)]
 
         if partitions:
             self._start(table, write)
@@ -165,15 +183,22 @@ class Store:
         scans = (self.spark.read.schema(table.ddl).parquet(*paths) for paths in (written, exported) if paths)
         return reduce(DataFrame.unionByName, scans)
 
-    def _write(self, table: Table, rows: DataFrame, partitioned: bool = False) -> _Folders:
+    def _in_partitions(self, table: Table, rows: DataFrame, gather: bool) -> DataFrame:
+        rows = table.conform(rows, self.run_time).withColumn(_PARTITION, self._partition(table))
+        # Rebalancing gathers a small partition into few files, and splits a hot one over many tasks.
+        return rows.hint("rebalance", _PARTITION) if gather else rows
+
+    def _write(
+        self, table: Table, rows: DataFrame, partitioned: bool = False, copied: DataFrame | None = None
+    ) -> _Folders:
         folder = f"tables/{table.name}/{uuid.uuid4().hex}"
-        rows = table.conform(rows, self.run_time)
         if not partitioned:
-            rows.write.parquet(self.folder.path(folder))
+            table.conform(rows, self.run_time).write.parquet(self.folder.path(folder))
             return [folder]
-        # Rebalancing gathers a small partition into few files, and splits a hot one over many tasks.
-        dealt = rows.withColumn(_PARTITION, self._partition(table)).hint("rebalance", _PARTITION)
-        dealt.write.parquet(self.folder.path(folder), partitionBy=_PARTITION)
+        dealt = self._in_partitions(table, rows, gather=not table.arrives_in_order)
+        if copied is not None:
+            dealt = dealt.unionByName(copied)
+        dealt.write.parquet(self.folder.path(folder), partitionBy=_PARTITION, compression=_COMPRESSION)
         return [f"{folder}/{name}" for name in self.folder.names(f"{folder}/{_PARTITION}=*")]
 
     def _load_index(self) -> None:
@@ -198,5 +223,11 @@ def _holding(folders: _Folders, partitions: Iterable[object]) -> _Folders:
     return [folder for folder in folders if _partition_name(folder) in wanted]
 
 
+def _are_scattered(stored: DataFrame, folders: _Folders) -> bool:
+    """Tell whether copying the rows of ``folders`` without a shuffle could leave many small files."""
+    most_files = _SMALL_FILES_PER_PARTITION * len(folders) + estimated_rows(stored) // ROWS_PER_TASK
+    return not all(map(_partition_name, folders)) or len(stored.inputFiles()) > most_files
+
+
 def _partition_name(folder: str) -> str:
     return folder.partition(f"/{_PARTITION}=")[2]

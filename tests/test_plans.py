@@ -10,13 +10,15 @@ from pyspark.sql import DataFrameWriter
 
 from stockwright import staging
 from stockwright.jobs import JOBS
+from stockwright.operators.changes import near_and_far
 from stockwright.operators.ordering import Slices
 from stockwright.plans import loader
 from stockwright.plans.reports import product_sales
+from stockwright.schema import ORDER_HEADERS
 from stockwright.sources import landing
 from stockwright.sources.store import Store
 from tests.shop import SHOP
-from tests.support import dated
+from tests.support import dated, rows_of
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 # These two report a line per table, even for an empty one.
@@ -99,3 +101,17 @@ def test_slices_of_an_order_are_not_limited_to_the_shuffle_partitions(spark, sma
 
 def test_the_cube_takes_more_tasks_as_orders_grow(tasks_by):
     assert tasks_by("sales_cube", "order_id") > SESSION_TASKS
+
+
+def test_rows_far_from_a_change_are_shuffled_only_when_first_partitioned(spark, export, plans):
+    store = Store(spark, export(order_headers=[{"order_id": key} for key in (None, 1, 2, 3, 1000, 2000)]))
+    for key, gatherings in ((1, 2), (2, 1)):
+        feed = spark.createDataFrame([(key,)], "order_id bigint")
+        store.rewrite(
+            ORDER_HEADERS,
+            [0],
+            lambda rows, feed=feed: rows.join(feed, "order_id", "left_anti"),
+            lambda rows, feed=feed: near_and_far(rows, feed),
+        )
+        assert plans[-1].count("REBALANCE") == gatherings
+    assert rows_of(store.read(ORDER_HEADERS), "order_id") == [(None,), (3,), (1000,), (2000,)]
