@@ -115,3 +115,7 @@ def test_rows_far_from_a_change_are_shuffled_only_when_first_partitioned(spark,
         )
         assert plans[-1].count("REBALANCE") == gatherings
     assert rows_of(store.read(ORDER_HEADERS), "order_id") == [(None,), (3,), (1000,), (2000,)]
+
+
+def test_the_sql_routines_take_more_tasks_as_sales_grow(tasks_by):
+    assert tasks_by("sql_reports", "order_date", "product_name", "category_name") > SESSION_TASKS
