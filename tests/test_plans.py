@@ -18,7 +18,7 @@ from stockwright.schema import ORDER_HEADERS
 from stockwright.sources import landing
 from stockwright.sources.store import Store
 from tests.shop import SHOP
-from tests.support import dated, rows_of
+from tests.support import change, dated, rows_of
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 # These two report a line per table, even for an empty one.
@@ -119,3 +119,10 @@ def test_rows_far_from_a_change_are_shuffled_only_when_first_partitioned(spark,
 
 def test_the_sql_routines_take_more_tasks_as_sales_grow(tasks_by):
     assert tasks_by("sql_reports", "order_date", "product_name", "category_name") > SESSION_TASKS
+
+
+def test_a_close_sets_aside_the_orders_and_lines_that_are_far_from_its_changes(spark, export, plans):
+    feed = [change(1, "LINE", "DELETE", 10, product_id=1)]
+    closes = JOBS["month_end_close"](spark, export(**SHOP, order_changes=feed))
+    assert rows_of(closes, "order_count", "line_count") == [(5, 5)]
+    assert sum(bool(re.search(r"BroadcastHashJoin \[pmod.*order_id.*LeftAnti", plan)) for plan in plans) == 2
