@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.operators.changes import LINE, ORDER, VERSION, column_problems
+from stockwright.operators.changes import LINE, ORDER, VERSION, column_problems, near
 from stockwright.operators.constraints import with_parent_found
 from stockwright.operators.groups import attach, stacked
 from stockwright.operators.ordering import following, last_known, running_sum, scan
@@ -52,7 +52,9 @@ def _events(writes: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
         " (customer_id IS NULL OR in_customers) AND (employee_id IS NULL OR in_employees))"
     )
     order_ids = writes.select("order_id").distinct()
-    orders, lines = (read(table).join(order_ids, "order_id", "left_semi") for table in (ORDER_HEADERS, ORDER_DETAILS))
+    orders, lines = (
+        near(read(table), writes).join(order_ids, "order_id", "left_semi") for table in (ORDER_HEADERS, ORDER_DETAILS)
+    )
     line_keys = LINE.changes(writes).select(*LINE.key).distinct()
     stored = [
         orders.select("order_id", F.lit(ORDER.name).alias("entity")),

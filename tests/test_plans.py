@@ -11,10 +11,11 @@ from pyspark.sql import DataFrameWriter
 from stockwright import staging
 from stockwright.jobs import JOBS
 from stockwright.operators.changes import near_and_far
+from stockwright.operators.entry import judge_writes
 from stockwright.operators.ordering import Slices
 from stockwright.plans import loader
 from stockwright.plans.reports import product_sales
-from stockwright.schema import ORDER_HEADERS
+from stockwright.schema import ORDER_CHANGES, ORDER_HEADERS
 from stockwright.sources import landing
 from stockwright.sources.store import Store
 from tests.shop import SHOP
@@ -126,3 +127,9 @@ def test_a_close_sets_aside_the_orders_and_lines_that_are_far_from_its_changes(s
     closes = JOBS["month_end_close"](spark, export(**SHOP, order_changes=feed))
     assert rows_of(closes, "order_count", "line_count") == [(5, 5)]
     assert sum(bool(re.search(r"BroadcastHashJoin \[pmod.*order_id.*LeftAnti", plan)) for plan in plans) == 2
+
+
+def test_writes_are_judged_against_the_stored_rows_near_them(spark, export, plans):
+    store = Store(spark, export(**SHOP, order_changes=[change(1, "ORDER", "DELETE", 10)]))
+    assert rows_of(judge_writes(store.read(ORDER_CHANGES), store.read), "outcome") == [("HAS_LINES",)]
+    assert re.search(r"BroadcastHashJoin \[pmod.*order_id.*LeftSemi", "".join(plans))
