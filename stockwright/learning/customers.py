@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.money import cents, or_zero
 from stockwright.functions.periods import Moment, as_date, day_of, moment
-from stockwright.operators.groups import attach
+from stockwright.operators.groups import attach, dealt, for_lookup
 from stockwright.operators.ordering import running_count, scan
-from stockwright.staging import checkpointed, parallelism, staged
+from stockwright.staging import checkpointed, staged
 
 # A customer counts as having bought this many more products, spread like everyone's purchases.
 PRIOR_PURCHASES = 8
@@ -48,28 +48,33 @@ def recommend_products(purchases: DataFrame, places: int) -> DataFrame:
     categories are scored, which is exact and takes work in proportion to the purchases.
     """
     owned = staged(purchases)
+    size = max(owned.count(), 1)
     own_list = F.coalesce(F.col("category_id").cast("string"), F.lit("none"))
     on_lists = owned.withColumn("list", F.explode(F.array(own_list, F.lit("all"))))
 
-    buyers = staged(on_lists.groupBy("list", "product_id").agg(F.count("*").alias("buyers")))
+    def counted(*keys: str) -> DataFrame:
+        return dealt(on_lists, keys, 2 * size).groupBy(*keys).count()
+
+    buyers = staged(counted("list", "product_id").withColumnRenamed("count", "buyers"))
     best_sellers = staged(scan(buyers, ["list"], [-F.col("buyers"), "product_id"], rank=running_count()))
-    shares = best_sellers.groupBy("list").agg((F.sum("buyers") / max(owned.count(), 1)).alias("share"))
+    shares = best_sellers.groupBy("list").agg((F.sum("buyers") / size).alias("share"))
     liking = or_zero(F.when(F.col("list") != "all", F.col("count") / F.col("share"))) / PRIOR_PURCHASES + 1
-    tastes = attach(on_lists.groupBy("customer_id", "list").count(), shares, ["list"]).select(
+    tastes = attach(counted("customer_id", "list"), shares, ["list"]).select(
         "customer_id", "list", liking.alias("liking"), (F.col("count") + places).alias("depth")
     )
 
     # The list of a customer who owns much of the catalogue is read in blocks, by many tasks.
-    wanted = (
-        tastes.selectExpr("*", f"explode(sequence(1, depth, {_BLOCK_PLACES})) AS start")
-        .repartition(parallelism(owned.sparkSession), "customer_id", "start")
-        .selectExpr("*", f"explode(sequence(start, least(depth, start + {_BLOCK_PLACES - 1}))) AS rank")
+    blocks = tastes.selectExpr("*", f"explode(sequence(1, depth, {_BLOCK_PLACES})) AS start")
+    expected_offers = size * (2 + places // 2)
+    wanted = dealt(blocks, ["customer_id", "start"], expected_offers).selectExpr(
+        "*", f"explode(sequence(start, least(depth, start + {_BLOCK_PLACES - 1}))) AS rank"
     )
+    offers = wanted.join(for_lookup(best_sellers), ["list", "rank"]).withColumn("score", F.expr("buyers * liking"))
     ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        wanted.join(best_sellers, ["list", "rank"])
+        dealt(offers, ["customer_id", "product_id"], expected_offers)
         .groupBy("customer_id", "product_id")
-        .agg(F.max(F.col("buyers") * F.col("liking")).alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(owned, ["customer_id", "product_id"], "left_anti")
         .select("customer_id", F.row_number().over(ranking).alias("place"), "product_id", "score")
         .where(F.col("place") <= places)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.periods import Moment, moment
 from stockwright.learning import categories, customers, demand, shipping
 from stockwright.operators.constraints import with_parent_found
+from stockwright.operators.groups import dealt, for_lookup
 from stockwright.plans.common import read_dated_lines, read_product_names, read_valued_orders
 from stockwright.schema import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, PRODUCT_CATEGORIES, PRODUCTS
 from stockwright.sources.store import Store
@@ -62,11 +63,11 @@ def product_recommendations(
 ) -> DataFrame:
     """Learn from the purchases before ``cutoff`` which products to offer each customer that they lack."""
     store = Store(spark, data_dir, store_dir)
+    bought = read_dated_lines(store, "customer_id", end=cutoff).select("customer_id", "product_id")
     purchases = (
-        read_dated_lines(store, "customer_id", end=cutoff)
-        .select("customer_id", "product_id")
+        dealt(bought, bought.columns)
         .distinct()
         .join(store.read(CUSTOMERS), "customer_id", "left_semi")
-        .join(store.read(PRODUCTS).select("product_id", "category_id"), "product_id")
+        .join(for_lookup(store.read(PRODUCTS).select("product_id", "category_id")), "product_id")
     )
     return customers.recommend_products(purchases, places)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from stockwright import staging
 from stockwright.jobs import JOBS
+from stockwright.learning.customers import recommend_products
 from stockwright.operators.changes import near_and_far
 from stockwright.operators.entry import judge_writes
 from stockwright.operators.ordering import Slices
@@ -133,3 +134,8 @@ def test_writes_are_judged_against_the_stored_rows_near_them(spark, export, plan
     store = Store(spark, export(**SHOP, order_changes=[change(1, "ORDER", "DELETE", 10)]))
     assert rows_of(judge_writes(store.read(ORDER_CHANGES), store.read), "outcome") == [("HAS_LINES",)]
     assert re.search(r"BroadcastHashJoin \[pmod.*order_id.*LeftSemi", "".join(plans))
+
+
+def test_offers_take_more_tasks_as_purchases_grow(spark, small_tasks):
+    purchases = spark.range(60).selectExpr("id DIV 3 AS customer_id", "id % 7 AS product_id", "1 AS category_id")
+    assert most_tasks([physical_plan(recommend_products(purchases, 4))], "customer_id", "product_id") > SESSION_TASKS
