@@ -139,3 +139,9 @@ def test_writes_are_judged_against_the_stored_rows_near_them(spark, export, plan
 def test_offers_take_more_tasks_as_purchases_grow(spark, small_tasks):
     purchases = spark.range(60).selectExpr("id DIV 3 AS customer_id", "id % 7 AS product_id", "1 AS category_id")
     assert most_tasks([physical_plan(recommend_products(purchases, 4))], "customer_id", "product_id") > SESSION_TASKS
+
+
+def test_an_audit_adds_up_all_grains_of_a_product_after_one_shuffle(spark, export, plans):
+    JOBS["summary_audit"](spark, export(**SHOP))
+    assert re.search(r"keys=\[product_id#\d+L, period_type#\d+, period_start#\d+\]", "".join(plans))
+    assert not most_tasks(plans, "product_id", "period_type", "period_start")
