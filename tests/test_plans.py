@@ -15,6 +15,7 @@ from stockwright.operators.changes import near_and_far
 from stockwright.operators.entry import judge_writes
 from stockwright.operators.ordering import Slices
 from stockwright.plans import loader
+from stockwright.plans.refresh import start_summaries
 from stockwright.plans.reports import product_sales
 from stockwright.schema import ORDER_CHANGES, ORDER_HEADERS
 from stockwright.sources import landing
@@ -145,3 +146,9 @@ def test_an_audit_adds_up_all_grains_of_a_product_after_one_shuffle(spark, expor
     JOBS["summary_audit"](spark, export(**SHOP))
     assert re.search(r"keys=\[product_id#\d+L, period_type#\d+, period_start#\d+\]", "".join(plans))
     assert not most_tasks(plans, "product_id", "period_type", "period_start")
+
+
+def test_sums_per_product_are_stored_without_a_second_shuffle(spark, export, plans):
+    start_summaries(Store(spark, export(**SHOP)))
+    assert len(plans) == 3
+    assert "REBALANCE" not in "".join(plans)
