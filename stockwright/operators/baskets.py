@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.operators.groups import spread_join
-from stockwright.staging import parallelism, staged
+from stockwright.operators.groups import dealt, for_lookup, spread_join
+from stockwright.staging import estimated_rows, staged
 
 # A basket with more products than this is never gathered into one row.
 WIDE_BASKET = 256
@@ -34,6 +34,7 @@ class Baskets:
     count: int
     min_baskets: int
     wide_basket: int
+    expected_pairs: int
 
 
 def baskets_of(lines: DataFrame, min_baskets: int, wide_basket: int = WIDE_BASKET) -> Baskets:
@@ -43,11 +44,15 @@ def baskets_of(lines: DataFrame, min_baskets: int, wide_basket: int = WIDE_BASKE
     counts = staged(counts.where(F.col("baskets") >= min_baskets))
     sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
     is_wide = F.col("size") > wide_basket
-    count, wide = sizes.agg(F.count("*"), F.count_if(is_wide)).first()
-    holdings = items.join(counts, "product_id").select(
-        "order_id", F.array().cast("array<bigint>").alias("stem"), F.struct("baskets", "product_id").alias("item")
+    pairs_in_basket = F.ceil(F.col("size") * F.least("size", F.lit(wide_basket)) / 2)
+    count, wide, pairs = sizes.agg(F.count("*"), F.count_if(is_wide), F.sum(pairs_in_basket)).first()
+    # Spark drops a constant from a grouping but not from a shuffle, and would then shuffle twice.
+    empty_stem = F.slice(F.array("product_id"), 1, 0).cast("array<bigint>")
+    holdings = items.join(for_lookup(counts), "product_id").select(
+        "order_id", empty_stem.alias("stem"), F.struct("baskets", "product_id").alias("item")
     )
-    return Baskets(holdings, counts, staged(sizes.where(is_wide)) if wide else None, count, min_baskets, wide_basket)
+    wide_orders = staged(sizes.where(is_wide)) if wide else None
+    return Baskets(holdings, counts, wide_orders, count, min_baskets, wide_basket, pairs or 0)
 
 
 def frequent_sets(baskets: Baskets, largest: int) -> dict[int, DataFrame]:
@@ -86,18 +91,20 @@ def pair_rules(baskets: Baskets) -> DataFrame:
 def _grow(holdings: DataFrame, baskets: Baskets) -> tuple[DataFrame, DataFrame]:
     """Return the frequent sets that are one product larger, and the orders that each of them is in."""
     enough = F.col("together") >= baskets.min_baskets
+    size = max(baskets.expected_pairs, estimated_rows(holdings))
     if baskets.wide_orders is None:
-        suggested = _suggest_from_narrow(holdings)
-        frequent = staged(suggested.groupBy(*_SET).agg(F.count("*").alias("together")).where(enough))
+        suggested = _suggest_from_narrow(holdings, size)
+        frequent = staged(dealt(suggested, _SET, size).groupBy(*_SET).agg(F.count("*").alias("together")).where(enough))
         return frequent, suggested.join(frequent, _SET, "left_semi")
 
     wide = staged(holdings.join(baskets.wide_orders, "order_id"))
     aside = staged(_widest_orders(wide, baskets.min_baskets - 1))
-    suggested = _suggest_from_narrow(holdings.join(baskets.wide_orders, "order_id", "left_anti")).unionByName(
+    suggested = _suggest_from_narrow(holdings.join(baskets.wide_orders, "order_id", "left_anti"), size).unionByName(
         _suggest_from_wide(wide, aside, baskets.wide_basket)
     )
     frequent = staged(
-        suggested.groupBy(*_SET)
+        dealt(suggested, _SET, size)
+        .groupBy(*_SET)
         .count()
         .join(aside.selectExpr("stem", "item.product_id AS first", "aside AS first_aside"), ["stem", "first"], "left")
         .join(aside.selectExpr("stem", "item AS second", "aside AS second_aside"), ["stem", "second"], "left")
@@ -109,9 +116,9 @@ def _grow(holdings: DataFrame, baskets: Baskets) -> tuple[DataFrame, DataFrame]:
     return frequent, suggested.join(frequent, _SET, "left_semi").unionByName(unsuggested)
 
 
-def _suggest_from_narrow(holdings: DataFrame) -> DataFrame:
+def _suggest_from_narrow(holdings: DataFrame, size: int) -> DataFrame:
     return (
-        holdings.repartition(parallelism(holdings.sparkSession), "order_id", "stem")
+        dealt(holdings, ["order_id", "stem"], size)
         .groupBy("order_id", "stem")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .selectExpr("*", "posexplode(items.product_id) AS (index, first)")

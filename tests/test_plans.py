@@ -152,3 +152,7 @@ def test_sums_per_product_are_stored_without_a_second_shuffle(spark, export, pla
     start_summaries(Store(spark, export(**SHOP)))
     assert len(plans) == 3
     assert "REBALANCE" not in "".join(plans)
+
+
+def test_pairs_take_more_tasks_as_baskets_grow(tasks_by):
+    assert tasks_by("basket_pairs", "stem", "first", "second") > SESSION_TASKS
