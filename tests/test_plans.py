@@ -156,3 +156,9 @@ def test_sums_per_product_are_stored_without_a_second_shuffle(spark, export, pla
 
 def test_pairs_take_more_tasks_as_baskets_grow(tasks_by):
     assert tasks_by("basket_pairs", "stem", "first", "second") > SESSION_TASKS
+
+
+def test_bundles_of_every_size_take_more_tasks_as_baskets_grow(spark, export, plans, small_tasks):
+    lines = [{"order_id": order, "product_id": product, "quantity": 1} for order in range(20) for product in range(5)]
+    assert JOBS["frequent_bundles"](spark, export(order_details=lines)).count() == 15
+    assert sum(most_tasks([plan], "stem", "first", "second") > SESSION_TASKS for plan in plans) == 3
