@@ -162,3 +162,7 @@ def test_bundles_of_every_size_take_more_tasks_as_baskets_grow(spark, export, pl
     lines = [{"order_id": order, "product_id": product, "quantity": 1} for order in range(20) for product in range(5)]
     assert JOBS["frequent_bundles"](spark, export(order_details=lines)).count() == 15
     assert sum(most_tasks([plan], "stem", "first", "second") > SESSION_TASKS for plan in plans) == 3
+
+
+def test_a_backfill_takes_more_tasks_as_sales_grow(tasks_by):
+    assert tasks_by("backfill_summaries", "product_id") > SESSION_TASKS
