@@ -166,3 +166,7 @@ def test_bundles_of_every_size_take_more_tasks_as_baskets_grow(spark, export, pl
 
 def test_a_backfill_takes_more_tasks_as_sales_grow(tasks_by):
     assert tasks_by("backfill_summaries", "product_id") > SESSION_TASKS
+
+
+def test_the_nightly_summaries_take_more_tasks_as_sales_grow(tasks_by):
+    assert tasks_by("current_period_summaries", "product_id") > SESSION_TASKS
