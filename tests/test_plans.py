@@ -170,3 +170,7 @@ def test_a_backfill_takes_more_tasks_as_sales_grow(tasks_by):
 
 def test_the_nightly_summaries_take_more_tasks_as_sales_grow(tasks_by):
     assert tasks_by("current_period_summaries", "product_id") > SESSION_TASKS
+
+
+def test_daily_sums_for_a_chart_take_more_tasks_as_sales_grow(tasks_by):
+    assert tasks_by("sales_chart_data", "sales_day", "product_id") > SESSION_TASKS
