@@ -44,9 +44,9 @@ def ranked_sales(dated: DataFrame, names: DataFrame) -> DataFrame:
 
 def monthly_trend(dated: DataFrame) -> DataFrame:
     """Return each product's months, with its rank and its revenue in the adjacent calendar months."""
-    months = staged(
-        dated.groupBy("product_id", period_start(MONTHLY, "order_date").alias("month_start")).agg(*_sales_figures())
-    )
+    key = ["product_id", "month_start"]
+    lines = dated.withColumn("month_start", period_start(MONTHLY, "order_date"))
+    months = staged(dealt(lines, key).groupBy(*key).agg(*_sales_figures()))
     own_months = Window.partitionBy("product_id").orderBy("month_start")
 
     def revenue_in(offset: int) -> Column:
@@ -54,7 +54,8 @@ def monthly_trend(dated: DataFrame) -> DataFrame:
         return F.when(adjacent, F.lead("total_revenue", offset).over(own_months))
 
     neighbours = {"prev_month_revenue": revenue_in(-1), "next_month_revenue": revenue_in(1)}
-    return rank(months, ["month_start"], -F.col("total_revenue"), "revenue_rank").withColumns(neighbours)
+    ranked = rank(months, ["month_start"], -F.col("total_revenue"), "revenue_rank")
+    return dealt(ranked, ["product_id"], estimated_rows(months)).withColumns(neighbours)
 
 
 def abc_classes(products: DataFrame, lines: DataFrame, a_share: Decimal, b_share: Decimal) -> DataFrame:

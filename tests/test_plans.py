@@ -174,3 +174,7 @@ def test_the_nightly_summaries_take_more_tasks_as_sales_grow(tasks_by):
 
 def test_daily_sums_for_a_chart_take_more_tasks_as_sales_grow(tasks_by):
     assert tasks_by("sales_chart_data", "sales_day", "product_id") > SESSION_TASKS
+
+
+def test_monthly_trends_take_more_tasks_as_sales_grow(tasks_by):
+    assert tasks_by("product_monthly_trend", "product_id", "month_start") > SESSION_TASKS
