@@ -15,7 +15,7 @@ from stockwright.operators.constraints import listed
 from stockwright.operators.groups import attach, best, dealt
 from stockwright.operators.sales import SUMS, categorised
 from stockwright.schema import QUANTITY_TOTAL
-from stockwright.staging import estimated_rows
+from stockwright.staging import estimated_rows, staged
 
 SUMMARY_COLUMNS = [
     *PERIOD,
@@ -95,9 +95,13 @@ def top_sellers(sales: DataFrame, names: DataFrame, places: int) -> DataFrame:
 
     Spark applies the limit on both sides of the shuffle, so no task sorts a whole period.
     """
+    totals = _product_totals(staged(sales), names, GRAINS)
+    unique = totals.where("NOT pooled").selectExpr("*", "'product' AS kind", "product_name AS seller_name")
+    sellers = "stack(2, 'product', if(pooled, product_name, NULL), 'category', category_name) AS (kind, seller_name)"
+    pooled = totals.selectExpr("*", sellers).groupBy(*PERIOD, "kind", "seller_name").agg(*_sums())
     ranking = Window.partitionBy(*PERIOD, "kind").orderBy(F.desc("quantity"), "seller_name")
     return (
-        _seller_totals(sales, names, GRAINS)
+        pooled.unionByName(unique.select(*pooled.columns))
         .where(F.col("seller_name").isNotNull())
         .select(
             *PERIOD,
@@ -176,20 +180,6 @@ def _in_periods(sales: DataFrame, grains: Sequence[str], periods: DataFrame | No
     return spread if periods is None else spread.join(F.broadcast(periods), PERIOD, "left_semi")
 
 
-def _seller_totals(
-    sales: DataFrame, names: DataFrame, grains: Sequence[str], periods: DataFrame | None = None
-) -> DataFrame:
-    """Add up quantities per period twice: by product name and by category name.
-
-    Null names are kept, so the few category rows also hold the period's lines and revenue.
-    """
-    sellers = """stack(
-        2, 'product', product_name, NULL, NULL, 'category', category_name, line_count, revenue
-    ) AS (kind, seller_name, line_count, revenue)"""
-    by_kind = sales.join(names, "product_id", "left").selectExpr("sales_day", "quantity", sellers)
-    return _in_periods(by_kind, grains, periods).groupBy(*PERIOD, "kind", "seller_name").agg(*_sums())
-
-
 def _product_totals(
     sales: DataFrame, names: DataFrame, grains: Sequence[str], periods: DataFrame | None = None
 ) -> DataFrame:

@@ -178,3 +178,7 @@ def test_daily_sums_for_a_chart_take_more_tasks_as_sales_grow(tasks_by):
 
 def test_monthly_trends_take_more_tasks_as_sales_grow(tasks_by):
     assert tasks_by("product_monthly_trend", "product_id", "month_start") > SESSION_TASKS
+
+
+def test_top_sellers_take_more_tasks_as_sales_grow(tasks_by):
+    assert tasks_by("top_sellers_by_period", "product_id") > SESSION_TASKS
