@@ -67,11 +67,10 @@ def summarise_categories(
 ) -> DataFrame:
     """Return a summary per category and period, with the category's own top product."""
     return (
-        _in_periods(sales.join(categorised(names), "product_id"), grains, periods)
-        .groupBy("category_id", *PERIOD, "product_name")
-        .agg(*_sums())
+        _contenders(sales, categorised(names), grains, periods)
+        .where(F.col("category_name").isNotNull())
         .groupBy("category_id", *PERIOD)
-        .agg(*_sums(), best("product_name", "quantity").alias("top_selling_product"))
+        .agg(*_sums(), best("product_name", "product_quantity").alias("top_selling_product"))
         .withColumns(_rounded_totals())
         .select("category_id", *SUMMARY_COLUMNS[:-1])
     )

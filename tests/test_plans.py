@@ -182,3 +182,7 @@ def test_monthly_trends_take_more_tasks_as_sales_grow(tasks_by):
 
 def test_top_sellers_take_more_tasks_as_sales_grow(tasks_by):
     assert tasks_by("top_sellers_by_period", "product_id") > SESSION_TASKS
+
+
+def test_category_summaries_take_more_tasks_as_sales_grow(tasks_by):
+    assert tasks_by("category_summaries", "product_id") > SESSION_TASKS
