@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.money import line_amount
 from stockwright.functions.periods import DAILY, MONTHLY, period_start
+from stockwright.operators.groups import looked_up
 from stockwright.staging import estimated_rows, tasks_for
 
 LINE_COLUMNS = ("order_id", "product_id", "quantity", "unit_price")
@@ -29,7 +30,7 @@ def categorised(names: DataFrame) -> DataFrame:
 def dated_lines(orders: DataFrame, lines: DataFrame, *order_columns: str) -> DataFrame:
     """Return the lines whose order exists and has a date, with that date and their amount."""
     dated = orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date", *order_columns)
-    joined = lines.select(*LINE_COLUMNS).join(dated, "order_id")
+    joined = looked_up(lines.select(*LINE_COLUMNS), dated, ["order_id"])
     return joined.select(*LINE_COLUMNS, line_amount().alias("amount"), "order_date", *order_columns)
 
 

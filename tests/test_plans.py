@@ -15,6 +15,7 @@ from stockwright.operators.changes import near_and_far
 from stockwright.operators.entry import judge_writes
 from stockwright.operators.ordering import Slices
 from stockwright.plans import loader
+from stockwright.plans.common import read_dated_lines
 from stockwright.plans.refresh import start_summaries
 from stockwright.plans.reports import product_sales
 from stockwright.schema import ORDER_CHANGES, ORDER_HEADERS
@@ -186,3 +187,15 @@ def test_top_sellers_take_more_tasks_as_sales_grow(tasks_by):
 
 def test_category_summaries_take_more_tasks_as_sales_grow(tasks_by):
     assert tasks_by("category_summaries", "product_id") > SESSION_TASKS
+
+
+def test_the_sql_routines_join_lines_and_orders_in_more_tasks_as_they_grow(tasks_by):
+    assert tasks_by("sql_reports", "order_id") > SESSION_TASKS
+
+
+def test_lines_get_their_dates_from_many_orders_without_a_sort(spark, export, small_tasks):
+    orders = [{"order_id": key, "order_date": day} for key, day in ((1, "2024-01-31"), (2, None), (None, "2024-02-01"))]
+    lines = [{"order_id": key, "product_id": number} for number, key in enumerate((1, 1, 2, 3, None))]
+    joined = read_dated_lines(Store(spark, export(order_headers=orders, order_details=lines)))
+    assert "ShuffledHashJoin" in physical_plan(joined)
+    assert rows_of(joined, "product_id", "day(order_date)") == [(0, 31), (1, 31)]
