@@ -53,8 +53,8 @@ def product_sales(dated: DataFrame, grain: str = DAILY, in_order: bool = False)
 
 def sales_difference(before: DataFrame, after: DataFrame) -> DataFrame:
     """Return what must be added to the ``product_sales`` of some dated lines to get those of others."""
-    taken_back = product_sales(before).withColumns({name: -F.col(name) for name in SUMS})
-    return added_up(product_sales(after).unionByName(taken_back))
+    taken_back = _line_sums(before).withColumns({name: -F.col(name) for name in SUMS})
+    return added_up(_line_sums(after).unionByName(taken_back))
 
 
 def added_up(sales: DataFrame, grain: str = DAILY, in_order: bool = False) -> DataFrame:

@@ -14,6 +14,7 @@ from stockwright.learning.customers import recommend_products
 from stockwright.operators.changes import near_and_far
 from stockwright.operators.entry import judge_writes
 from stockwright.operators.ordering import Slices
+from stockwright.operators.sales import sales_difference
 from stockwright.plans import loader
 from stockwright.plans.common import read_dated_lines
 from stockwright.plans.refresh import start_summaries
@@ -199,3 +200,10 @@ def test_lines_get_their_dates_from_many_orders_without_a_sort(spark, export, sm
     joined = read_dated_lines(Store(spark, export(order_headers=orders, order_details=lines)))
     assert "ShuffledHashJoin" in physical_plan(joined)
     assert rows_of(joined, "product_id", "day(order_date)") == [(0, 31), (1, 31)]
+
+
+def test_the_difference_that_changes_make_to_sales_takes_one_shuffle(spark, export):
+    before = staging.staged(read_dated_lines(Store(spark, export(**SHOP))))
+    difference = sales_difference(before, before.where("order_id <> 13"))
+    assert physical_plan(difference).count("Exchange") == 1
+    assert rows_of(difference, "product_id", "line_count", "quantity", "revenue") == [(4, -1, -9, -9)]
