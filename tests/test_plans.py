@@ -207,3 +207,7 @@ def test_the_difference_that_changes_make_to_sales_takes_one_shuffle(spark, expo
     difference = sales_difference(before, before.where("order_id <> 13"))
     assert physical_plan(difference).count("Exchange") == 1
     assert rows_of(difference, "product_id", "line_count", "quantity", "revenue") == [(4, -1, -9, -9)]
+
+
+def test_a_chart_joins_lines_and_orders_in_more_tasks_as_they_grow(tasks_by):
+    assert tasks_by("sales_chart_data", "order_id") > SESSION_TASKS
