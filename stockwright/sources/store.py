@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from stockwright.functions.periods import Moment, as_datetime
 from stockwright.schema import Table
 from stockwright.sources.folders import Folder
-from stockwright.staging import ROWS_PER_TASK, estimated_rows, in_background, new_folder, shuffle_partitions
+from stockwright.staging import (
+    ROWS_PER_TASK,
+    estimated_rows,
+    fits_one_task,
+    in_background,
+    new_folder,
+    shuffle_partitions,
+)
 
 # Stands among a table's folders for its data set in the export.
 _EXPORT = "<export>"
@@ -149,7 +156,7 @@ class Store:
             if split is None:
                 return [*kept, *self._write(table, change(stored), partitioned=True)]
             needed, others = split(stored)
-            copied = self._in_partitions(table, others, gather=_are_scattered(stored, touched))
+            copied = self._in_partitions(table, others, gather=self._are_scattered(table, stored, touched))
             return [*kept, *self._write(table, change(needed), partitioned=True, copied=copied)]
 
         if partitions:
@@ -183,6 +190,21 @@ class Store:
         scans = (self.spark.read.schema(table.ddl).parquet(*paths) for paths in (written, exported) if paths)
         return reduce(DataFrame.unionByName, scans)
 
+    def _are_scattered(self, table: Table, stored: DataFrame, folders: _Folders) -> bool:
+        """Tell whether copying the rows of ``folders`` without a shuffle could leave many small files.
+
+        A task writes a file for each partition that it meets. For rows that are not partitioned yet, those
+        files are counted, unless the rows are so few that shuffling them costs less.
+        """
+        if all(map(_partition_name, folders)):
+            files, partitions = len(stored.inputFiles()), len(folders)
+        elif fits_one_task(stored):
+            return True
+        else:
+            met = stored.select(F.spark_partition_id(), self._partition(table).alias(_PARTITION)).distinct()
+            files, partitions = met.agg(F.count("*"), F.count_distinct(_PARTITION)).first()
+        return files > _SMALL_FILES_PER_PARTITION * partitions + estimated_rows(stored) // ROWS_PER_TASK
+
     def _in_partitions(self, table: Table, rows: DataFrame, gather: bool) -> DataFrame:
         rows = table.conform(rows, self.run_time).withColumn(_PARTITION, self._partition(table))
         # Rebalancing gathers a small partition into few files, and splits a hot one over many tasks.
@@ -223,11 +245,5 @@ def _holding(folders: _Folders, partitions: Iterable[object]) -> _Folders:
     return [folder for folder in folders if _partition_name(folder) in wanted]
 
 
-def _are_scattered(stored: DataFrame, folders: _Folders) -> bool:
-    """Tell whether copying the rows of ``folders`` without a shuffle could leave many small files."""
-    most_files = _SMALL_FILES_PER_PARTITION * len(folders) + estimated_rows(stored) // ROWS_PER_TASK
-    return not all(map(_partition_name, folders)) or len(stored.inputFiles()) > most_files
-
-
 def _partition_name(folder: str) -> str:
     return folder.partition(f"/{_PARTITION}=")[2]

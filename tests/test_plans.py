@@ -20,6 +20,7 @@ from stockwright.plans.common import read_dated_lines
 from stockwright.plans.refresh import start_summaries
 from stockwright.plans.reports import product_sales
 from stockwright.schema import ORDER_CHANGES, ORDER_HEADERS
+from stockwright.session import default_settings
 from stockwright.sources import landing
 from stockwright.sources.store import Store
 from tests.shop import SHOP
@@ -202,6 +203,20 @@ def test_lines_get_their_dates_from_many_orders_without_a_sort(spark, export, sm
     assert rows_of(joined, "product_id", "day(order_date)") == [(0, 31), (1, 31)]
 
 
+def test_a_large_export_is_partitioned_without_a_shuffle_unless_that_leaves_small_files(
+    spark, export, plans, small_tasks, tmp_path
+):
+    keys = [None, *range(1000, 1020)]
+    in_one_file = Store(spark, export(order_headers=[{"order_id": key} for key in keys]))
+    in_one_file.read(ORDER_HEADERS).repartition(len(keys)).write.parquet(str(tmp_path / "order_headers.parquet"))
+    feed = spark.createDataFrame([(1,)], "order_id bigint")
+    for store, gatherings in ((in_one_file, 1), (Store(spark, tmp_path), 2)):
+        with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+            store.rewrite(ORDER_HEADERS, [0], lambda rows: rows, lambda rows: near_and_far(rows, feed))
+        assert plans[-1].count("REBALANCE") == gatherings
+        assert rows_of(store.read(ORDER_HEADERS), "order_id") == [(key,) for key in keys]
+
+
 def test_the_difference_that_changes_make_to_sales_takes_one_shuffle(spark, export):
     before = staging.staged(read_dated_lines(Store(spark, export(**SHOP))))
     difference = sales_difference(before, before.where("order_id <> 13"))
