@@ -226,3 +226,11 @@ def test_the_difference_that_changes_make_to_sales_takes_one_shuffle(spark, expo
 
 def test_a_chart_joins_lines_and_orders_in_more_tasks_as_they_grow(tasks_by):
     assert tasks_by("sales_chart_data", "order_id") > SESSION_TASKS
+
+
+def test_a_first_close_copies_the_far_rows_of_a_large_export_without_a_shuffle(spark, export, plans, small_tasks):
+    feed = [change(1, "LINE", "DELETE", 10, product_id=1)]
+    closes = JOBS["month_end_close"](spark, export(**SHOP, order_changes=feed))
+    assert rows_of(closes, "order_count", "line_count") == [(5, 5)]
+    merges = [plan for plan in plans if re.search(r"BroadcastHashJoin \[pmod.*order_id.*LeftAnti", plan)]
+    assert [plan.count("REBALANCE") for plan in merges] == [1, 1]
