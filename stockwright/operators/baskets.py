@@ -95,7 +95,7 @@ def _grow(holdings: DataFrame, baskets: Baskets) -> tuple[DataFrame, DataFrame]:
     if baskets.wide_orders is None:
         suggested = _suggest_from_narrow(holdings, size)
         frequent = staged(dealt(suggested, _SET, size).groupBy(*_SET).agg(F.count("*").alias("together")).where(enough))
-        return frequent, suggested.join(frequent, _SET, "left_semi")
+        return frequent, suggested.join(for_lookup(frequent), _SET, "left_semi")
 
     wide = staged(holdings.join(baskets.wide_orders, "order_id"))
     aside = staged(_widest_orders(wide, baskets.min_baskets - 1))
@@ -113,7 +113,7 @@ def _grow(holdings: DataFrame, baskets: Baskets) -> tuple[DataFrame, DataFrame]:
         .where(enough)
     )
     unsuggested = frequent.select(*_SET, F.explode("both_aside").alias("order_id"))
-    return frequent, suggested.join(frequent, _SET, "left_semi").unionByName(unsuggested)
+    return frequent, suggested.join(for_lookup(frequent), _SET, "left_semi").unionByName(unsuggested)
 
 
 def _suggest_from_narrow(holdings: DataFrame, size: int) -> DataFrame:

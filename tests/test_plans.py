@@ -228,6 +228,12 @@ def test_a_chart_joins_lines_and_orders_in_more_tasks_as_they_grow(tasks_by):
     assert tasks_by("sales_chart_data", "order_id") > SESSION_TASKS
 
 
+def test_the_orders_of_many_frequent_sets_are_found_without_a_sort(spark, export, plans, small_tasks):
+    lines = [{"order_id": order, "product_id": product, "quantity": 1} for order in range(5) for product in range(4)]
+    assert rows_of(JOBS["frequent_bundles"](spark, export(order_details=lines)), "together") == [(5,)] * 5
+    assert sum(bool(re.search(r"ShuffledHashJoin \[stem.*LeftSemi", plan)) for plan in plans) == 2
+
+
 def test_a_first_close_copies_the_far_rows_of_a_large_export_without_a_shuffle(spark, export, plans, small_tasks):
     feed = [change(1, "LINE", "DELETE", 10, product_id=1)]
     closes = JOBS["month_end_close"](spark, export(**SHOP, order_changes=feed))
