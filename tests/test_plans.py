@@ -232,6 +232,10 @@ def test_a_backfill_joins_lines_and_orders_in_more_tasks_as_they_grow(tasks_by):
     assert tasks_by("backfill_summaries", "order_id") > SESSION_TASKS
 
 
+def test_the_nightly_summaries_join_lines_and_orders_in_more_tasks_as_they_grow(tasks_by):
+    assert tasks_by("current_period_summaries", "order_id") > SESSION_TASKS
+
+
 def test_the_orders_of_many_frequent_sets_are_found_without_a_sort(spark, export, plans, small_tasks):
     lines = [{"order_id": order, "product_id": product, "quantity": 1} for order in range(5) for product in range(4)]
     assert rows_of(JOBS["frequent_bundles"](spark, export(order_details=lines)), "together") == [(5,)] * 5
