@@ -56,9 +56,12 @@ def land(deliveries: DataFrame, folder: str) -> None:
     label = F.url_encode(F.concat_ws("_", F.col("received_at").cast("string"), "delivery_id", "source_name"))
     name = F.regexp_replace(label, f"(.{{{_NAME_LENGTH}}})(?=.)", f"$1{_LABEL_BREAK}")
     named = deliveries.select(F.concat_ws("/", F.col("received_at").cast("date"), name).alias("name"), "payload")
-    Folder(deliveries.sparkSession, str(folder)).make()
-    write = partial(_write_files, _uri(deliveries.sparkSession, folder))
-    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    spark = deliveries.sparkSession
+    Folder(spark, str(folder)).make()
+    write = partial(_write_files, _uri(spark, folder))
+    # The cost lies in the number of files, which the size of the input does not show.
+    spread = named.repartition(parallelism(spark), "name")
+    spread.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
 def entries(spark: SparkSession, folder: str) -> DataFrame:

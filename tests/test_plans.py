@@ -19,12 +19,12 @@ from stockwright.plans import loader
 from stockwright.plans.common import read_dated_lines
 from stockwright.plans.refresh import start_summaries
 from stockwright.plans.reports import product_sales
-from stockwright.schema import ORDER_CHANGES, ORDER_HEADERS
+from stockwright.schema import DELIVERIES, ORDER_CHANGES, ORDER_HEADERS
 from stockwright.session import default_settings
 from stockwright.sources import landing
 from stockwright.sources.store import Store
 from tests.shop import SHOP
-from tests.support import change, dated, rows_of
+from tests.support import change, dated, files, rows_of
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 # These two report a line per table, even for an empty one.
@@ -248,3 +248,17 @@ def test_a_first_close_copies_the_far_rows_of_a_large_export_without_a_shuffle(s
     assert rows_of(closes, "order_count", "line_count") == [(5, 5)]
     merges = [plan for plan in plans if re.search(r"BroadcastHashJoin \[pmod.*order_id.*LeftAnti", plan)]
     assert [plan.count("REBALANCE") for plan in merges] == [1, 1]
+
+
+def test_deliveries_from_one_partition_are_landed_by_all_cores(spark, export, tmp_path, monkeypatch):
+    deliveries = Store(spark, export(deliveries=files(*[("a.csv", "x")] * 12))).read(DELIVERIES).coalesce(1)
+    tasks, in_tasks = [], type(deliveries).mapInArrow
+
+    def recording(rows, *arguments):
+        tasks.append(rows.rdd.getNumPartitions())
+        return in_tasks(rows, *arguments)
+
+    monkeypatch.setattr(type(deliveries), "mapInArrow", recording)
+    landing.land(deliveries, tmp_path)
+    assert tasks == [SESSION_TASKS]
+    assert [path.read_text() for path in tmp_path.rglob("*.csv")] == ["x"] * 12
