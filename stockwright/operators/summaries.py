@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from stockwright.functions.money import cents, mean_in_cents
 from stockwright.functions.periods import GRAINS, PERIOD, Moment, each_period, moment, period_end
 from stockwright.operators.constraints import listed
-from stockwright.operators.groups import attach, best, dealt
+from stockwright.operators.groups import attach, best, dealt, dealt_once, stacked
 from stockwright.operators.sales import SUMS, categorised
 from stockwright.schema import QUANTITY_TOTAL
-from stockwright.staging import estimated_rows, staged
+from stockwright.staging import estimated_rows
 
 SUMMARY_COLUMNS = [
     *PERIOD,
@@ -27,6 +27,9 @@ SUMMARY_COLUMNS = [
     "top_selling_category",
 ]
 
+# Finding a top seller sorts the rows by period, and the date tells periods apart sooner than their type.
+_DATE_FIRST = ["period_start", "period_type"]
+
 
 def summarise(
     sales: DataFrame, names: DataFrame, grains: Sequence[str] = GRAINS, periods: DataFrame | None = None
@@ -36,27 +39,21 @@ def summarise(
     Totals cover all lines, but a period needs a line with a category to get a row. Top sellers go
     by quantity and by name, so products with equal names count as one.
     """
-    named = F.col("seller_name").isNotNull()
-    is_category = F.col("kind") == "category"
-    # Null names are kept, so the category rows also hold the period's lines and revenue.
-    sellers = """stack(
-        2, 'product', product_name, product_quantity, NULL, NULL,
-        'category', category_name, quantity, line_count, revenue
-    ) AS (kind, seller_name, quantity, line_count, revenue)"""
+    by_product = _by_product(sales, names, grains)
+    top_product = best("product_name", "quantity", where=F.col("product_name").isNotNull())
+    top_category = best("category_name", "quantity", where=F.col("category_name").isNotNull())
+    leaders = (
+        _name_totals(by_product, names, grains, periods)
+        .groupBy(*_DATE_FIRST)
+        .agg(top_product.alias("top_selling_product"))
+    )
+    # Null names are kept, so the categories' sums cover all lines of a period.
     return (
-        _contenders(sales, names, grains, periods)
-        .selectExpr(*PERIOD, sellers)
-        .groupBy(*PERIOD, "kind", "seller_name")
-        .agg(*_sums())
-        .groupBy("period_start", "period_type")
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            F.sum("revenue").alias("revenue"),
-            F.sum(F.when(is_category, F.col("quantity"))).alias("quantity"),
-            best("seller_name", "quantity", where=named & ~is_category).alias("top_selling_product"),
-            best("seller_name", "quantity", where=named & is_category).alias("top_selling_category"),
-        )
+        _category_totals(by_product, names, grains, periods)
+        .groupBy(*_DATE_FIRST)
+        .agg(*_sums(), top_category.alias("top_selling_category"))
         .where(F.col("top_selling_category").isNotNull())
+        .join(leaders, _DATE_FIRST, "left")
         .withColumns(_rounded_totals())
         .select(*SUMMARY_COLUMNS)
     )
@@ -66,11 +63,16 @@ def summarise_categories(
     sales: DataFrame, names: DataFrame, grains: Sequence[str] = GRAINS, periods: DataFrame | None = None
 ) -> DataFrame:
     """Return a summary per category and period, with the category's own top product."""
+    names, key = categorised(names), [*_DATE_FIRST, "category_id"]
+    by_product = _by_product(sales, names, grains)
+    leaders = (
+        _name_totals(by_product, names, grains, periods, "category_id")
+        .groupBy(*key)
+        .agg(best("product_name", "quantity").alias("top_selling_product"))
+    )
     return (
-        _contenders(sales, categorised(names), grains, periods)
-        .where(F.col("category_name").isNotNull())
-        .groupBy("category_id", *PERIOD)
-        .agg(*_sums(), best("product_name", "product_quantity").alias("top_selling_product"))
+        _category_totals(by_product, names, grains, periods, "category_id")
+        .join(leaders, key)
         .withColumns(_rounded_totals())
         .select("category_id", *SUMMARY_COLUMNS[:-1])
     )
@@ -94,13 +96,16 @@ def top_sellers(sales: DataFrame, names: DataFrame, places: int) -> DataFrame:
 
     Spark applies the limit on both sides of the shuffle, so no task sorts a whole period.
     """
-    totals = _product_totals(staged(sales), names, GRAINS)
-    unique = totals.where("NOT pooled").selectExpr("*", "'product' AS kind", "product_name AS seller_name")
-    sellers = "stack(2, 'product', if(pooled, product_name, NULL), 'category', category_name) AS (kind, seller_name)"
-    pooled = totals.selectExpr("*", sellers).groupBy(*PERIOD, "kind", "seller_name").agg(*_sums())
+    by_product = _by_product(sales, names, GRAINS)
+    sellers = (
+        totals(by_product, names, GRAINS).selectExpr(
+            *PERIOD, f"'{kind}' AS kind", f"{kind}_name AS seller_name", "quantity"
+        )
+        for kind, totals in (("product", _name_totals), ("category", _category_totals))
+    )
     ranking = Window.partitionBy(*PERIOD, "kind").orderBy(F.desc("quantity"), "seller_name")
     return (
-        pooled.unionByName(unique.select(*pooled.columns))
+        stacked(sellers)
         .where(F.col("seller_name").isNotNull())
         .select(
             *PERIOD,
@@ -179,36 +184,50 @@ def _in_periods(sales: DataFrame, grains: Sequence[str], periods: DataFrame | No
     return spread if periods is None else spread.join(F.broadcast(periods), PERIOD, "left_semi")
 
 
-def _product_totals(
-    sales: DataFrame, names: DataFrame, grains: Sequence[str], periods: DataFrame | None = None
-) -> DataFrame:
-    """Add up each product's periods and name them. A product is ``pooled`` unless it has a name to itself.
+def _by_product(sales: DataFrame, names: DataFrame, grains: Sequence[str]) -> DataFrame:
+    """Shuffle the sales once, before they are repeated per grain and before they carry names."""
+    return dealt_once(sales, ["product_id"], estimated_rows(sales) * len(grains) + estimated_rows(names))
 
-    The sales are shuffled once, before they are repeated per grain and before they carry names.
-    """
-    by_product = dealt(sales, ["product_id"], estimated_rows(sales) * len(grains) + estimated_rows(names))
-    totals = _in_periods(by_product, grains, periods).groupBy("product_id", *PERIOD).agg(*_sums())
-    shared = names.groupBy("product_name").agg(F.count("*").alias("namesakes")).where("namesakes > 1")
-    named = totals.join(attach(names, shared, ["product_name"], "left").hint("shuffle_hash"), "product_id", "left")
-    return named.withColumn("pooled", F.col("namesakes").isNotNull() | F.col("product_name").isNull())
+
+def _category_totals(
+    by_product: DataFrame,
+    names: DataFrame,
+    grains: Sequence[str],
+    periods: DataFrame | None = None,
+    category: str = "category_name",
+) -> DataFrame:
+    """Add up each category's periods. A task holds a row per category and day, however many products there are."""
+    days = _with_names(by_product, names).groupBy("sales_day", category).agg(*_sums())
+    return _in_periods(days, grains, periods).groupBy(*_DATE_FIRST, category).agg(*_sums())
 
 
-def _contenders(sales: DataFrame, names: DataFrame, grains: Sequence[str], periods: DataFrame | None) -> DataFrame:
-    """Return the product names that can lead a category in a period, with their ``product_quantity`` there.
+def _name_totals(
+    by_product: DataFrame, names: DataFrame, grains: Sequence[str], periods: DataFrame | None = None, *within: str
+) -> DataFrame:
+    """Add up the quantity of each product name per period, and per value of the ``within`` columns of ``names``.
 
-    Of the products that have a name to themselves only the best can, so each task drops the others before
-    the shuffle. Their sums go to its row, so the rows' sums still cover all sales.
+    A product that has a name to itself is added up where it is. The others are ``pooled``, and move on to tasks of
+    bounded size: first by name and day, so that a very common name shrinks to a row per day, and then by name.
     """
-    pooled = F.col("pooled")
-    pool = F.when(pooled, F.col("product_name")).alias("pool")
-    leader = F.min(F.struct((-F.col("quantity")).alias("score"), "product_name")).alias("leader")
-    product_quantity = F.when(pooled, F.col("quantity")).otherwise(-F.col("leader.score")).alias("product_quantity")
-    return (
-        _product_totals(sales, names, grains, periods)
-        .groupBy("period_start", "category_id", "period_type", "category_name", pooled, pool)
-        .agg(*_sums(), leader)
-        .select(*PERIOD, "category_id", "category_name", *SUMS, "leader.product_name", product_quantity)
+    quantity = F.sum("quantity").alias("quantity")
+    key = ["product_name", *within]
+    counts = dealt(names, ["product_name"]).groupBy("product_name").agg(F.count("*").alias("namesakes"))
+    flagged = attach(names, counts.where("namesakes > 1"), ["product_name"], "left").select(
+        "product_id", *key, F.expr("namesakes IS NOT NULL OR product_name IS NULL").alias("pooled")
     )
+    per_product = _in_periods(by_product, grains, periods).groupBy("product_id", *PERIOD).agg(quantity)
+    # Both filters pass unknown products, which have no name. Spark would move a filter that drops them ahead of the
+    # shuffle by product, and could then not share that shuffle.
+    alone = _with_names(per_product, flagged).where("pooled IS NOT TRUE")
+    pooled = _with_names(by_product, flagged).where("pooled IS NOT FALSE")
+    size = estimated_rows(by_product)
+    days = dealt(pooled, [*key, "sales_day"], size).groupBy(*key, "sales_day").agg(quantity)
+    per_name = _in_periods(dealt(days, key, size * len(grains)), grains, periods).groupBy(*key, *PERIOD).agg(quantity)
+    return per_name.unionByName(alone.select(*per_name.columns))
+
+
+def _with_names(by_product: DataFrame, names: DataFrame) -> DataFrame:
+    return by_product.join(names.hint("shuffle_hash"), "product_id", "left")
 
 
 def _sums() -> list[Column]:
