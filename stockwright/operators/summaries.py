@@ -29,6 +29,7 @@ SUMMARY_COLUMNS = [
 
 # Finding a top seller sorts the rows by period, and the date tells periods apart sooner than their type.
 _DATE_FIRST = ["period_start", "period_type"]
+_NAMESAKES_PER_BLOCK = 256
 
 
 def summarise(
@@ -206,26 +207,39 @@ def _name_totals(
 ) -> DataFrame:
     """Add up the quantity of each product name per period, and per value of the ``within`` columns of ``names``.
 
-    A product that has a name to itself is added up where it is. The others are ``pooled``, and move on to tasks of
-    bounded size: first by name and day, so that a very common name shrinks to a row per day, and then by name.
+    A product that has a name to itself is added up where it is. Only the others are ``pooled``, and shuffled again.
     """
-    quantity = F.sum("quantity").alias("quantity")
     key = ["product_name", *within]
     counts = dealt(names, ["product_name"]).groupBy("product_name").agg(F.count("*").alias("namesakes"))
     flagged = attach(names, counts.where("namesakes > 1"), ["product_name"], "left").select(
-        "product_id", *key, F.expr("namesakes IS NOT NULL OR product_name IS NULL").alias("pooled")
+        "product_id", *key, "namesakes", F.expr("namesakes IS NOT NULL OR product_name IS NULL").alias("pooled")
     )
-    per_product = _in_periods(by_product, grains, periods).groupBy("product_id", *PERIOD).agg(quantity)
+    per_product = _quantities(_in_periods(by_product, grains, periods), "product_id", *PERIOD)
     # Both filters pass unknown products, which have no name. Spark would move a filter that drops them ahead of the
     # shuffle by product, and could then not share that shuffle.
     alone = _with_names(per_product, flagged).where("pooled IS NOT TRUE")
     pooled = _with_names(by_product, flagged).where("pooled IS NOT FALSE")
     size = estimated_rows(by_product)
-    days = dealt(pooled, [*key, "sales_day"], size).groupBy(*key, "sales_day").agg(quantity)
-    per_name = _in_periods(dealt(days, key, size * len(grains)), grains, periods).groupBy(*key, *PERIOD).agg(quantity)
+    by_name = dealt(_pooled_days(pooled, key, size), key, size * len(grains))
+    per_name = _quantities(_in_periods(by_name, grains, periods), *key, *PERIOD)
     return per_name.unionByName(alone.select(*per_name.columns))
 
 
+def _pooled_days(pooled: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """Add up the days of products with the same ``key`` in blocks, so that no task gets all sales of a common name.
+
+    A product's days travel as one list, so its name is shuffled once and not with each of them.
+    """
+    block = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("namesakes") / _NAMESAKES_PER_BLOCK)).alias("block")
+    days = F.collect_list(F.when(F.col("pooled"), F.struct("sales_day", "quantity"))).alias("days")
+    blocks = dealt(pooled.groupBy("product_id", *key, block).agg(days), [*key, "block"], size)
+    return _quantities(blocks.select(*key, "block", F.inline("days")), *key, "block", "sales_day")
+
+
+def _quantities(sales: DataFrame, *key: str) -> DataFrame:
+    return sales.groupBy(*key).agg(F.sum("quantity").alias("quantity"))
+
+
 def _with_names(by_product: DataFrame, names: DataFrame) -> DataFrame:
     return by_product.join(names.hint("shuffle_hash"), "product_id", "left")
 

@@ -21,14 +21,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.periods import Moment, as_datetime
 from stockwright.schema import Table
 from stockwright.sources.folders import Folder
-from stockwright.staging import (
-    ROWS_PER_TASK,
-    estimated_rows,
-    fits_one_task,
-    in_background,
-    new_folder,
-    shuffle_partitions,
-)
+from stockwright.staging import estimated_rows, fits_one_task, in_background, new_folder, shuffle_partitions
 
 # Stands among a table's folders for its data set in the export.
 _EXPORT = "<export>"
@@ -37,6 +30,8 @@ _COMPRESSION = "zstd"
 
 # Partitions that have come to hold more small files than this are gathered anew when they are rewritten.
 _SMALL_FILES_PER_PARTITION = 8
+# A task divides its rows among all partitions that it meets, so a file with far less than a task's share is not small.
+_SMALL_FILE_ROWS = 25_000
 
 _Folders = list[str]
 
@@ -203,7 +198,7 @@ class Store:
         else:
             met = stored.select(F.spark_partition_id(), self._partition(table).alias(_PARTITION)).distinct()
             files, partitions = met.agg(F.count("*"), F.count_distinct(_PARTITION)).first()
-        return files > _SMALL_FILES_PER_PARTITION * partitions + estimated_rows(stored) // ROWS_PER_TASK
+        return files > _SMALL_FILES_PER_PARTITION * partitions + estimated_rows(stored) // _SMALL_FILE_ROWS
 
     def _in_partitions(self, table: Table, rows: DataFrame, gather: bool) -> DataFrame:
         rows = table.conform(rows, self.run_time).withColumn(_PARTITION, self._partition(table))

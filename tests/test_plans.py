@@ -262,3 +262,14 @@ def test_deliveries_from_one_partition_are_landed_by_all_cores(spark, export, tm
     landing.land(deliveries, tmp_path)
     assert tasks == [SESSION_TASKS]
     assert [path.read_text() for path in tmp_path.rglob("*.csv")] == ["x"] * 12
+
+
+def test_an_export_of_many_fair_sized_files_is_copied_without_a_shuffle(spark, plans, small_tasks, tmp_path):
+    orders = spark.range(0, 120_000, numPartitions=12).selectExpr("id % 60000 AS order_id", "string(id) AS text")
+    orders.selectExpr("order_id", "sha2(text, 256) AS ship_address").write.parquet(f"{tmp_path}/order_headers.parquet")
+    store, feed = Store(spark, tmp_path), spark.createDataFrame([(1,)], "order_id bigint")
+    for _ in ("from the export", "from the store"):
+        with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+            store.rewrite(ORDER_HEADERS, [0], lambda rows: rows, lambda rows: near_and_far(rows, feed))
+        assert plans[-1].count("REBALANCE") == 1
+    assert store.read(ORDER_HEADERS).count() == 120_000
