@@ -264,6 +264,22 @@ def test_deliveries_from_one_partition_are_landed_by_all_cores(spark, export, tm
     assert [path.read_text() for path in tmp_path.rglob("*.csv")] == ["x"] * 12
 
 
+@pytest.mark.parametrize("name", ["sales_chart_data", "backfill_summaries", "top_sellers_by_period"])
+def test_products_that_share_a_name_are_added_up_in_more_tasks_as_sales_grow(tasks_by, name):
+    assert tasks_by(name, "product_name", "block") > SESSION_TASKS
+
+
+def test_a_name_that_very_many_products_share_is_added_up_whole(spark, export, plans):
+    sold = [(key, "Nail", 1) for key in range(600)] + [(600, "Awl", 599), (601, "Saw", 600)]
+    tables = {
+        "products": [{"product_id": key, "product_name": name, "category_id": key % 2 + 1} for key, name, _ in sold],
+        "order_details": [{"order_id": 10, "product_id": key, "quantity": n, "unit_price": 1} for key, _, n in sold],
+    }
+    table = dated(JOBS["backfill_summaries"])(spark, export(**{**SHOP, **tables}))
+    assert rows_of(table, "total_quantity", "top_selling_product") == [(1799, "Nail")] * 4
+    assert most_tasks(plans, "product_name", "block")
+
+
 def test_an_export_of_many_fair_sized_files_is_copied_without_a_shuffle(spark, plans, small_tasks, tmp_path):
     orders = spark.range(0, 120_000, numPartitions=12).selectExpr("id % 60000 AS order_id", "string(id) AS text")
     orders.selectExpr("order_id", "sha2(text, 256) AS ship_address").write.parquet(f"{tmp_path}/order_headers.parquet")
