@@ -11,12 +11,14 @@ from pyspark.sql import DataFrameWriter
 from stockwright import staging
 from stockwright.jobs import JOBS
 from stockwright.learning.customers import recommend_products
+from stockwright.operators import sales
 from stockwright.operators.changes import near_and_far
 from stockwright.operators.entry import judge_writes
 from stockwright.operators.ordering import Slices
 from stockwright.operators.sales import sales_difference
+from stockwright.operators.summaries import periods_of, summarise, summarise_categories
 from stockwright.plans import loader
-from stockwright.plans.common import read_dated_lines
+from stockwright.plans.common import read_dated_lines, read_product_names
 from stockwright.plans.refresh import start_summaries
 from stockwright.plans.reports import product_sales
 from stockwright.schema import DELIVERIES, ORDER_CHANGES, ORDER_HEADERS
@@ -280,6 +282,21 @@ def test_a_name_that_very_many_products_share_is_added_up_whole(spark, export, p
     assert most_tasks(plans, "product_name", "block")
 
 
+def test_the_nightly_summaries_add_up_shared_names_in_more_tasks_as_sales_grow(tasks_by):
+    assert tasks_by("current_period_summaries", "product_name", "block") > SESSION_TASKS
+
+
+@pytest.mark.parametrize("summary", [summarise, summarise_categories])
+def test_totals_and_top_sellers_of_listed_periods_share_one_shuffle_of_the_sales(spark, export, summary):
+    store = Store(spark, export(**SHOP))
+    periods = periods_of(spark.sql("SELECT DATE '2024-02-01' AS sales_day"))
+    table = summary(sales.product_sales(read_dated_lines(store)), read_product_names(store), periods=periods)
+    assert len({row.period_type for row in table.collect()}) == 4
+    final_plan = physical_plan(table).partition("Initial Plan")[0]
+    shuffles = re.findall(r"(\w*Exchange) .*hashpartitioning\(product_id#\d+L, \d+\), REPARTITION", final_plan)
+    assert sorted(shuffles) == ["Exchange", "ReusedExchange", "ReusedExchange"]
+
+
 def test_an_export_of_many_fair_sized_files_is_copied_without_a_shuffle(spark, plans, small_tasks, tmp_path):
     orders = spark.range(0, 120_000, numPartitions=12).selectExpr("id % 60000 AS order_id", "string(id) AS text")
     orders.selectExpr("order_id", "sha2(text, 256) AS ship_address").write.parquet(f"{tmp_path}/order_headers.parquet")
