@@ -121,6 +121,11 @@ class Store:
         finally:
             self._in_step = False
 
+    def wait_for(self, *tables: Table) -> None:
+        """Let the step's writes to ``tables`` finish. They are still published only with the step."""
+        for table in tables:
+            self._folders(table)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         self._start(table, lambda old: [*old, *self._write(table, rows)])
 

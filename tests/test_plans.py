@@ -7,21 +7,22 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from stockwright import staging
 from stockwright.jobs import JOBS
 from stockwright.learning.customers import recommend_products
 from stockwright.operators import sales
-from stockwright.operators.changes import near_and_far
+from stockwright.operators.changes import LINE, near_and_far
 from stockwright.operators.entry import judge_writes
 from stockwright.operators.ordering import Slices
 from stockwright.operators.sales import sales_difference
 from stockwright.operators.summaries import periods_of, summarise, summarise_categories
 from stockwright.plans import loader
 from stockwright.plans.common import read_dated_lines, read_product_names
-from stockwright.plans.refresh import start_summaries
+from stockwright.plans.refresh import merge_changes, start_summaries
 from stockwright.plans.reports import product_sales
-from stockwright.schema import DELIVERIES, ORDER_CHANGES, ORDER_HEADERS
+from stockwright.schema import DELIVERIES, ORDER_CHANGES, ORDER_DETAILS, ORDER_HEADERS
 from stockwright.session import default_settings
 from stockwright.sources import landing
 from stockwright.sources.store import Store
@@ -306,3 +307,20 @@ def test_an_export_of_many_fair_sized_files_is_copied_without_a_shuffle(spark, p
             store.rewrite(ORDER_HEADERS, [0], lambda rows: rows, lambda rows: near_and_far(rows, feed))
         assert plans[-1].count("REBALANCE") == 1
     assert store.read(ORDER_HEADERS).count() == 120_000
+
+
+def test_a_task_copies_no_more_unchanged_lines_as_the_export_grows(spark, export, small_tasks, tmp_path_factory):
+    feed = Store(spark, export(order_changes=[change(1, "LINE", "DELETE", 1000, product_id=1)])).read(ORDER_CHANGES)
+    most_copied = []
+    for size in (24, 48):
+        data_dir = tmp_path_factory.mktemp("lines")
+        lines = spark.range(0, size, numPartitions=size).selectExpr("id AS order_id", "1L AS product_id")
+        lines.write.parquet(f"{data_dir}/order_details.parquet")
+        store = Store(spark, data_dir)
+        with store.step():
+            merge_changes(store, feed, [LINE], [0])
+        merged = store.read(ORDER_DETAILS)
+        assert rows_of(merged, "order_id", "product_id") == rows_of(lines, "order_id", "product_id")
+        most_copied.append(max(count for _, count in merged.groupBy(F.input_file_name()).count().collect()))
+    assert most_copied[0] == most_copied[1]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
